@@ -1,0 +1,28 @@
+"""Ways to name a costly value so that Spark evaluates it once."""
+
+from pyspark.sql import DataFrame
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``; lambdas get no subexpression elimination."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def record(**fields: str) -> str:
+    """A struct of the given fields."""
+    return "named_struct({})".format(", ".join(f"'{k}', {v}" for k, v in fields.items()))
+
+
+def with_computed(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Catalyst copies a projected expression into the filters and lambdas that use it, which would
+    parse or validate one geometry many times over. It never copies the output of a generator.
+    """
+    return with_fields(rows, record(**columns))
+
+
+def with_fields(rows: DataFrame, struct: str) -> DataFrame:
+    """Evaluate a struct once per row and add each of its fields as a column."""
+    evaluated = rows.selectExpr("*", f"{struct} AS _fields")
+    return evaluated.selectExpr("* EXCEPT (_fields)", "inline(array(_fields))")

@@ -1,0 +1,126 @@
+"""Plane geometry of single edges, each a ``struct<x1, y1, x2, y2>``.
+
+The formulas subtract coordinates before they multiply. Differences of nearby doubles are exact,
+so shared corners and walls are recognised without a tolerance, however far from the origin.
+"""
+
+
+def turn(edge: str, x: str, y: str) -> str:
+    """Positive if the point lies left of the edge, negative if right, zero if on its line."""
+    return (
+        f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1)"
+        f" - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+    )
+
+
+def low(edge: str, axis: str) -> str:
+    """The least coordinate of the edge on the axis ``'x'`` or ``'y'``."""
+    return f"least({edge}.{axis}1, {edge}.{axis}2)"
+
+
+def high(edge: str, axis: str) -> str:
+    """The greatest coordinate of the edge on the axis ``'x'`` or ``'y'``."""
+    return f"greatest({edge}.{axis}1, {edge}.{axis}2)"
+
+
+def common_range(a: str, b: str, axis: str) -> tuple[str, str]:
+    """Start and end of the range that both edges span on an axis; reversed if there is none."""
+    return f"greatest({low(a, axis)}, {low(b, axis)})", f"least({high(a, axis)}, {high(b, axis)})"
+
+
+def ranges_meet(a: str, b: str, axis: str) -> str:
+    """Whether the edges share at least one coordinate on an axis."""
+    return "({} <= {})".format(*common_range(a, b, axis))
+
+
+def ranges_overlap(a: str, b: str, axis: str) -> str:
+    """Whether the edges share more than one coordinate on an axis."""
+    return "({} < {})".format(*common_range(a, b, axis))
+
+
+def length(edge: str) -> str:
+    """The length of the edge."""
+    return f"hypot({edge}.x2 - {edge}.x1, {edge}.y2 - {edge}.y1)"
+
+
+def heading(edge: str) -> str:
+    """1 for an edge that runs east, -1 for west, 0 for a vertical one."""
+    return f"signum({edge}.x2 - {edge}.x1)"
+
+
+def _turns_to_ends(edge: str, other: str) -> tuple[str, str]:
+    return turn(edge, f"{other}.x1", f"{other}.y1"), turn(edge, f"{other}.x2", f"{other}.y2")
+
+
+def meet(a: str, b: str) -> str:
+    """Whether two edges share a point. Either may have zero length."""
+    straddles = "signum({}) * signum({}) <= 0D"
+    return (
+        f"({ranges_meet(a, b, 'x')} AND {ranges_meet(a, b, 'y')}"
+        f" AND {straddles.format(*_turns_to_ends(a, b))}"
+        f" AND {straddles.format(*_turns_to_ends(b, a))})"
+    )
+
+
+def run_together(a: str, b: str) -> str:
+    """Whether two edges share a stretch of positive length."""
+    to_start, to_end = _turns_to_ends(a, b)
+    return (
+        f"({to_start} = 0D AND {to_end} = 0D"
+        f" AND ({ranges_overlap(a, b, 'x')} OR {ranges_overlap(a, b, 'y')}))"
+    )
+
+
+def passes_through(edge: str, x: str, y: str) -> str:
+    """Whether the point lies on the edge, ends included."""
+    return (
+        f"(({edge}.x1 - {x}) * ({edge}.x2 - {x}) <= 0D"
+        f" AND ({edge}.y1 - {y}) * ({edge}.y2 - {y}) <= 0D AND {turn(edge, x, y)} = 0D)"
+    )
+
+
+def winding(edge: str, x: str, y: str) -> str:
+    """The edge's signed crossing of the ray that runs north from the point.
+
+    Over a polygon with clockwise shells this sums to 1 for a point inside and 0 for one outside.
+    """
+    return f"""CASE
+        WHEN {edge}.x1 <= {x} AND {x} < {edge}.x2 THEN IF({turn(edge, x, y)} < 0D, 1, 0)
+        WHEN {edge}.x2 <= {x} AND {x} < {edge}.x1 THEN IF({turn(edge, x, y)} > 0D, -1, 0)
+        ELSE 0 END"""
+
+
+def _climb(edge: str, x: str) -> str:
+    return f"({x} - {edge}.x1) / ({edge}.x2 - {edge}.x1) * ({edge}.y2 - {edge}.y1)"
+
+
+def height_above(a: str, b: str, x: str) -> str:
+    """How far edge ``a`` lies above edge ``b`` at ``x``. Neither may be vertical."""
+    return f"(({a}.y1 - {b}.y1) + ({_climb(a, x)} - {_climb(b, x)}))"
+
+
+def overlap_term(a: str, b: str, width: str, west_gap: str, east_gap: str) -> str:
+    """What two edges add to the area that their polygons share.
+
+    On a vertical line, the length inside both polygons is a signed sum of the distances between
+    the crossings of one and those of the other. Integrating over x gives one term per pair of
+    edges: half the area between them, over the ``width`` that both span, where they start
+    ``west_gap`` apart and end ``east_gap`` apart. Holes and concave shapes need no special case.
+    """
+    spread = f"(abs({west_gap}) + abs({east_gap}))"
+    crossed = f"({west_gap} * {west_gap} + {east_gap} * {east_gap}) / {spread}"
+    return (
+        f"(-0.25D * {heading(a)} * {heading(b)} * {width}"
+        f" * IF({west_gap} * {east_gap} < 0D, {crossed}, {spread}))"
+    )
+
+
+def squared_distance(edge: str, x: str, y: str) -> str:
+    """The squared distance from the point to the nearest point of the edge."""
+    dx, dy = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+    px, py = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
+    qx, qy = f"({x} - {edge}.x2)", f"({y} - {edge}.y2)"
+    return f"""CASE
+        WHEN {px} * {dx} + {py} * {dy} <= 0D THEN {px} * {px} + {py} * {py}
+        WHEN {qx} * {dx} + {qy} * {dy} >= 0D THEN {qx} * {qx} + {qy} * {qy}
+        ELSE {turn(edge, x, y)} * {turn(edge, x, y)} / ({dx} * {dx} + {dy} * {dy}) END"""

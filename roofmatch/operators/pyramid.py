@@ -13,6 +13,8 @@ from roofmatch.sources import BOTH
 MIN_ZOOM = 4
 BIN = ("bin_x", "bin_y")
 
+_BIN_AXES = (("bin_x", "tile_col"), ("bin_y", "tile_row"))
+
 
 def cells_as_tiles(rows: DataFrame) -> DataFrame:
     """Add the ``TILE`` columns of each row's cell."""
@@ -51,33 +53,52 @@ def with_bins(points: DataFrame, bins: int = TILE_BINS) -> DataFrame:
     return points.selectExpr("*", f"{bin_x} AS bin_x", f"{bin_y} AS bin_y")
 
 
+def in_centroid_bin(features: DataFrame) -> DataFrame:
+    """Features as points of ``weight`` 1 in the tile and bin of their centroid, one zoom below 12."""
+    binned = with_bins(in_centroid_tile(features, CELL_ZOOM - 1))
+    # The far edge of the world belongs to the last tile, and so to its last bin.
+    clamped = {name: F.expr(f"least(greatest({name}, 0), {TILE_BINS - 1})") for name in BIN}
+    return binned.withColumns({**clamped, "weight": F.lit(1)})
+
+
+def in_parent_bin(tile_features: DataFrame) -> DataFrame:
+    """Tile features in the parent of their tile, with the bin of their centroid there."""
+    return with_bins(in_parent_tile(tile_features))
+
+
 def weighted_centroid() -> list[Column]:
     """Aggregates that merge points: the summed ``weight`` and the weighted mean ``x, y``."""
     means = (F.expr(f"sum({axis} * weight) / sum(weight)").alias(axis) for axis in "xy")
     return [F.expr("sum(weight) AS weight"), *means]
 
 
-def dots(points: DataFrame, min_zoom: int = MIN_ZOOM, by: Sequence[str] = ()) -> DataFrame:
-    """Merge weighted points per bin and ``by``, in their own tiles and all down to ``min_zoom``.
+def with_coarser_bins(binned: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
+    """Each row in its own bin and in the bin around it at every zoom down to ``min_zoom``."""
+    on_world_raster = binned.withColumns(
+        {name: F.expr(f"{tile} * {TILE_BINS} + {name}") for name, tile in _BIN_AXES}
+    )
+    return with_ancestors(on_world_raster, min_zoom).withColumns(
+        {
+            name: F.expr(f"shiftright({name}, levels_up) - {tile} * {TILE_BINS}")
+            for name, tile in _BIN_AXES
+        }
+    )
+
+
+def dots(binned: DataFrame, min_zoom: int = MIN_ZOOM, by: Sequence[str] = ()) -> DataFrame:
+    """Merge weighted points per bin and ``by``, at their own zoom and all down to ``min_zoom``.
 
     Bins nest, so two shuffles serve any number of zooms: one merges the finest bins, and one brings
     together what shares a bin at ``min_zoom``, which is a bounded number of finer bins.
     """
-    finest = with_bins(points).groupBy(*TILE, *BIN, *by).agg(*weighted_centroid())
-    axes = (("x", "tile_col"), ("y", "tile_row"))
-    on_world_raster = finest.selectExpr(
-        f"* EXCEPT ({', '.join(BIN)})",
-        *(f"{tile} * {TILE_BINS} + bin_{axis} AS world_{axis}" for axis, tile in axes),
-    ).selectExpr("*", *(f"shiftright(world_{axis}, zoom - {min_zoom}) AS top_{axis}" for axis in "xy"))
-    levels = with_ancestors(on_world_raster.repartition("top_x", "top_y"), min_zoom).selectExpr(
-        "*",
-        *(
-            f"shiftright(world_{axis}, levels_up) - {tile} * {TILE_BINS} AS bin_{axis}"
-            for axis, tile in axes
-        ),
-    )
-    merged = levels.groupBy("top_x", "top_y", *TILE, *BIN, *by).agg(*weighted_centroid())
-    return merged.drop("top_x", "top_y")
+    key = [*TILE, *BIN, *by]
+    top = {
+        f"top_{name}": F.expr(f"shiftright({tile} * {TILE_BINS} + {name}, zoom - {min_zoom})")
+        for name, tile in _BIN_AXES
+    }
+    finest = binned.groupBy(*key).agg(*weighted_centroid()).withColumns(top)
+    levels = with_coarser_bins(finest.repartition(*top), min_zoom)
+    return levels.groupBy(*top, *key).agg(*weighted_centroid()).drop(*top)
 
 
 def shape_features(rows: DataFrame) -> DataFrame:
@@ -96,7 +117,7 @@ def shape_features(rows: DataFrame) -> DataFrame:
 
 def overview_features(features: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
     """The dots that the matched ones among tile features make in their ancestors."""
-    return dots(in_parent_tile(features.where("has_osm")), min_zoom).selectExpr(
+    return dots(in_parent_bin(features.where("has_osm")), min_zoom).selectExpr(
         *TILE,
         "concat(bin_x, '/', bin_y) AS feature",
         "true AS has_osm",

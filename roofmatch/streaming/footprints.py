@@ -1,10 +1,9 @@
 """Streams of arriving footprint lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roofmatch.functions.grid import CELL, CELL_ZOOM, TILE
+from roofmatch.functions.grid import CELL, TILE
 from roofmatch.operators import pyramid
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells
@@ -49,8 +48,7 @@ def tag_footprints(lines: DataFrame, buildings: DataFrame, store: Store) -> Data
 def track_dots(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep 'dots' current: per overview zoom and bin, the number and mean position of footprints."""
     features = features_of_valid(with_defects(footprint_outlines(lines)).where("defect IS NULL"))
-    points = pyramid.in_centroid_tile(features.select("x", "y"), CELL_ZOOM - 1)
-    binned = pyramid.with_bins(pyramid.with_ancestors(points.withColumn("weight", F.lit(1))))
+    binned = pyramid.with_coarser_bins(pyramid.in_centroid_bin(features.select("x", "y")))
     key = [*TILE, *pyramid.BIN]
     dots = binned.groupBy(*key).agg(*pyramid.weighted_centroid())
     return commit_batches(dots, store, lambda changed: {"dots": Change(changed, key)}, "update")

@@ -1,0 +1,19 @@
+"""Closed forms for the commonest building by far: one ring with four corners.
+
+Spark interprets lambdas but compiles plain expressions, so these are many times faster than the
+general forms in ``geometry`` and ``validity``, whose results they reproduce. They work on the
+columns that ``corners`` makes.
+"""
+
+from roofmatch.functions import grid
+from roofmatch.functions.binding import record
+
+COLUMNS = tuple(f"_{axis}{n}" for n in range(4) for axis in "xy")
+
+
+def corners(gtype: str, lonlat: str) -> str:
+    """The four corners as an array, or null for any geometry but a closed ring of five positions."""
+    ring = f"{lonlat}[0][0]"
+    is_quad = f"""{gtype} = 'Polygon' AND size({lonlat}) = 1 AND size({lonlat}[0]) = 1
+        AND size({ring}) = 5 AND {ring}[0] = {ring}[4]"""
+    return f"IF({is_quad}, {ring}, NULL)"

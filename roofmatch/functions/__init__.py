@@ -1,5 +1,5 @@
-"""Builders of Spark SQL expressions for geometry, the tile grid and the file formats.
+"""Column functions for geometry, the tile grid and the file formats.
 
-Every function takes SQL expressions as text and returns one, ready for ``selectExpr``, ``where``
-or ``pyspark.sql.functions.expr``. All of them run inside the JVM.
+Whatever reads a geometry once, position by position, is a native Spark expression. Whatever
+compares its edges with each other is an Arrow UDF, vectorized over the batch: see ``batches``.
 """

@@ -1,40 +1,55 @@
 """Polygons cut to a rectangle (Sutherland-Hodgman)."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from roofmatch.functions import geometry
-from roofmatch.functions.binding import let, record
 
 
-def clip(parts: str, west: str, south: str, east: str, north: str) -> str:
-    """The parts of oriented polygons inside a box; rings that keep no area are left out.
+def clip(geom: Column, west: Column, south: Column, east: Column, north: Column) -> Column:
+    """The part of a polygonal geometry inside a box; rings that keep no area are left out.
 
     A ring stays one ring: where a concave shape falls into pieces, they remain joined by edges
     along the border that enclose nothing. That is how tile renderers expect it, and exact in area.
     """
-    borders = ", ".join(
-        record(on_x=on_x, at=at, inward=inward)
-        for on_x, at, inward in (
-            ("true", west, "1D"),
-            ("true", east, "-1D"),
-            ("false", south, "1D"),
-            ("false", north, "-1D"),
+    borders = F.array(
+        *(
+            F.struct(F.lit(is_x).alias("is_x"), at.alias("at"), F.lit(inward).alias("inward"))
+            for is_x, low, high in ((True, west, east), (False, south, north))
+            for at, inward in ((low, 1), (high, -1))
         )
     )
-    cut = f"aggregate(array({borders}), ring, (rest, border) -> {_inner_side('rest', 'border')})"
-    has_area = f"IF(size(ring) > 3, {geometry.ring_area('ring')} != 0D, false)"
-    return f"""filter(
-        transform({geometry.map_rings(parts, cut)}, polygon -> filter(polygon, ring -> {has_area})),
-        polygon -> size(polygon) > 0)"""
 
+    def clip_polygon(polygon: Column) -> Column:
+        rings = F.transform(polygon, lambda ring: F.aggregate(borders, _open(ring), _cut, _closed))
+        return F.filter(rings, lambda ring: geometry.ring_area(ring) > 0)
 
-def _inner_side(ring: str, border: str) -> str:
-    """What remains of a closed ring on the inner side of one border, closed again."""
-    start, end = (
-        f"(IF({border}.on_x, e.x{n}, e.y{n}) - {border}.at) * {border}.inward" for n in "12"
-    )
-    crossing = f"""IF({border}.on_x,
-        {record(x=f"{border}.at", y=f"e.y1 + ({border}.at - e.x1) / (e.x2 - e.x1) * (e.y2 - e.y1)")},
-        {record(x=f"e.x1 + ({border}.at - e.y1) / (e.y2 - e.y1) * (e.x2 - e.x1)", y=f"{border}.at")})"""
-    kept = f"""array_compact(flatten(transform({geometry.ring_edges(ring)}, e -> array(
-        IF({start} >= 0D, {record(x="e.x1", y="e.y1")}, NULL),
-        IF(signum({start}) * signum({end}) < 0D, {crossing}, NULL)))))"""
-    return let("kept", kept, "concat(kept, slice(kept, 1, 1))")
+    polygons = F.filter(F.transform(geom.parts, clip_polygon), lambda rings: F.size(rings) > 0)
+    return geometry.of_parts(geom.gtype, polygons)
+
+
+def _open(ring: Column) -> Column:
+    return F.slice(ring, 2, F.size(ring))
+
+
+def _closed(corners: Column) -> Column:
+    return F.concat(corners, F.slice(corners, 1, 1))
+
+
+def _cut(corners: Column, border: Column) -> Column:
+    """The corners of a ring on the inner side of one border, and its crossings of that border."""
+
+    def depth(corner: Column) -> Column:
+        return (F.when(border.is_x, corner.x).otherwise(corner.y) - border.at) * border.inward
+
+    def along_edge(tail: Column, tip: Column) -> Column:
+        start, end = depth(tail), depth(tip)
+        share = start / (start - end)
+        crossing = geometry.position(
+            F.when(border.is_x, border.at).otherwise(tail.x + share * (tip.x - tail.x)),
+            F.when(border.is_x, tail.y + share * (tip.y - tail.y)).otherwise(border.at),
+        )
+        return F.array(F.when(start >= 0, tail), F.when(start * end < 0, crossing))
+
+    kept = F.flatten(F.zip_with(corners, _open(_closed(corners)), along_edge))
+    return F.filter(kept, lambda corner: corner.isNotNull())

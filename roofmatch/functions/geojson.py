@@ -1,70 +1,60 @@
-"""GeoJSON text to geometry columns and back."""
-
-from roofmatch.functions import geometry
-from roofmatch.functions.binding import let, record
-
-# How many levels of nesting the coordinates of each type lack, compared with a MultiPolygon.
-_MISSING_LEVELS = {"Point": 3, "LineString": 2, "Polygon": 1, "MultiPolygon": 0}
-
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_FEATURE_FIELDS = "type: string, geometry: struct<type: string, coordinates: string>, seal: bigint"
+"""GeoJSON geometries to geometry columns and back.
 
+The depth of ``coordinates`` depends on the type, so no one schema fits. They are read as text
+first, padded with brackets to the depth of a MultiPolygon, and then parsed.
+"""
 
-def _seal(text: str) -> str:
-    return f"""concat('{{"seal":', string(xxhash64({text})), '}}')"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from roofmatch.functions import geometry
 
-def _parse_sealed(text: str, value_type: str) -> str:
-    """Parse the array of ``text`` and its seal.
+RAW_GEOMETRY_TYPE = "struct<type: string, coordinates: string>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Spark's parser ignores whatever follows the first value. Only if the text is exactly one value
-    does the array have two elements, the second being the seal.
-    """
-    sealed = f"concat('[', {text}, ',', {_seal(text)}, ']')"
-    return f"from_json({sealed}, 'array<{value_type}>', {_STRICT_JSON})"
+# How many levels of nesting the coordinates of each type lack, compared with a MultiPolygon.
+_MISSING_LEVELS = {"Polygon": 1, "MultiPolygon": 0, "LineString": 2, "Point": 3}
 
 
-def is_json(text: str) -> str:
-    """Whether the text is exactly one JSON value."""
-    intact = f"coalesce(size(pair) = 2 AND get(pair, 1) = {_seal(text)}, false)"
-    return let("pair", _parse_sealed(text, "string"), intact)
+def parse_geometry(raw: Column) -> Column:
+    """The geometry of a ``RAW_GEOMETRY_TYPE``; null unless empty or nested as its type needs."""
+    gtype, text = raw["type"], raw["coordinates"]
+    padded = F.when((gtype == "Point") & text.rlike(r"^\[\s*\]$"), text)
+    for name, levels in _MISSING_LEVELS.items():
+        brackets = F.concat(F.lit("[" * levels), text, F.lit("]" * levels))
+        padded = padded.when(gtype == name, brackets)
 
+    def checked(nested: Column) -> Column:
+        numbers = geometry.of_parts(gtype, nested)
+        geom = geometry.map_positions(numbers, lambda xy: geometry.position(xy[0], xy[1]))
+        return F.when(F.forall(geometry.positions(numbers), _is_position), geom)
 
-def feature_geometry(text: str) -> str:
-    """``struct<type, coordinates>``, both as text, if the text is exactly one Feature."""
-    is_feature = rf"""size(pair) = 2 AND get(pair, 1).seal = xxhash64({text})
-        AND get(pair, 0).type = 'Feature' AND {text} RLIKE r'"\s*:\s*\['"""
-    parsed = _parse_sealed(text, f"struct<{_FEATURE_FIELDS}>")
-    return let("pair", parsed, f"IF({is_feature}, pair[0].geometry, NULL)")
+    # Passing the parsed value through a lambda keeps it from being parsed once per use.
+    parsed = F.from_json(padded, "array<array<array<array<double>>>>", STRICT_JSON)
+    return F.transform(F.array(parsed), checked)[0]
 
 
-def parse_coordinates(gtype: str, text: str) -> str:
-    """The ``parts`` of a coordinates text; null unless it is empty or nested as the type needs."""
-    padded = " ".join(
-        f"WHEN '{name}' THEN concat('{'[' * levels}', {text}, '{']' * levels}')"
-        for name, levels in _MISSING_LEVELS.items()
-    )
-    nested = f"""from_json(
-        IF({gtype} = 'Point' AND {text} = '[]', '[]', CASE {gtype} {padded} END),
-        'array<array<array<array<double>>>>', {_STRICT_JSON})"""
-    is_position = "size(p) >= 2 AND forall(p, ordinate -> ordinate IS NOT NULL)"
-    parts = geometry.map_positions("nested", record(x="p[0]", y="p[1]"))
-    checked = f"IF(forall({geometry.positions('nested')}, p -> {is_position}), {parts}, NULL)"
-    return let("nested", nested, checked)
+def _is_position(numbers: Column) -> Column:
+    return (F.array_size(numbers) >= 2) & F.forall(numbers, lambda number: number.isNotNull())
 
 
-def geometry_text(gtype: str, parts: str) -> str:
+def geometry_text(geom: str) -> Column:
     """A geometry as GeoJSON text, with every digit needed to read the same numbers back."""
-    unpadded = " ".join(
-        f"WHEN '{name}' THEN to_json(nested{'[0]' * levels})"
-        for name, levels in _MISSING_LEVELS.items()
-    )
-    nested = geometry.map_positions(parts, "array(p.x, p.y)")
-    coordinates = let("nested", nested, f"CASE {gtype} {unpadded} END")
-    return f"""concat('{{"type":"', {gtype}, '","coordinates":', {coordinates}, '}}')"""
+    gtype = F.col(f"{geom}.gtype")
+    nested = [geometry.map_positions(geom, lambda position: F.array(position.x, position.y)).parts]
+    for _ in range(max(_MISSING_LEVELS.values())):
+        nested.append(nested[-1][0])
+    by_type = (F.when(gtype == name, F.to_json(nested[n])) for name, n in _MISSING_LEVELS.items())
+    opening = F.concat(F.lit('{"type":"'), gtype, F.lit('","coordinates":'))
+    return F.concat(opening, F.coalesce(*by_type), F.lit("}"))
 
 
-def feature_text(gtype: str, parts: str, properties: str) -> str:
+def feature_text(geom: str, properties: Column) -> Column:
     """One GeoJSON Feature on one line; ``properties`` is a struct."""
-    return f"""concat('{{"type":"Feature","geometry":', {geometry_text(gtype, parts)},
-        ',"properties":', to_json({properties}), '}}')"""
+    return F.concat(
+        F.lit('{"type":"Feature","geometry":'),
+        geometry_text(geom),
+        F.lit(',"properties":'),
+        F.to_json(properties),
+        F.lit("}"),
+    )

@@ -1,146 +1,131 @@
-"""Whole geometries: their positions, edges, measures and canonical form.
+"""The geometry column, and the native expressions that build and read it.
 
-A geometry is two columns. ``gtype`` is Point, LineString, Polygon or MultiPolygon. ``parts`` nests
-polygons, rings and positions; ring 0 of a polygon is its shell. A Point or LineString is one
-polygon with one ring, so that most expressions need not look at the type.
+A geometry is a struct of ``gtype`` (Point, LineString, Polygon or MultiPolygon) and ``parts``,
+which nests polygons, rings and positions; ring 0 of a polygon is its shell. A Point or LineString
+is one polygon with one ring, so that most functions need not look at the type. A column named
+``lonlat`` is in degrees and one named ``geom`` in Web-Mercator metres.
 """
 
-from roofmatch.functions import segments
-from roofmatch.functions.binding import let, record
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 PARTS_TYPE = f"array<array<{RING_TYPE}>>"
+GEOMETRY_TYPE = f"struct<gtype: string, parts: {PARTS_TYPE}>"
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
 # Shared areas below this many square metres are rounding noise or slivers, and count as none.
 MIN_AREA = 0.0001
 
 
-def is_areal(gtype: str) -> str:
-    """Whether geometries of this type enclose an area."""
-    return f"({gtype} IN ('Polygon', 'MultiPolygon'))"
+def _field(geom: Column | str, name: str) -> Column:
+    return F.col(f"{geom}.{name}") if isinstance(geom, str) else geom[name]
 
 
-def positions(parts: str) -> str:
-    """All positions in one array, closing ones included."""
-    return f"flatten(flatten({parts}))"
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def point_count(parts: str) -> str:
-    """The number of positions, closing ones included."""
-    return f"size({positions(parts)})"
+def _per_edge(ring: Column, term: Callable[[Column, Column], Column]) -> Column:
+    n_edges = F.array_size(ring) - 1
+    return F.zip_with(F.slice(ring, 1, n_edges), F.slice(ring, 2, n_edges), term)
 
 
-def bounding_box(points: str) -> list[str]:
-    """The four ``BOX`` columns of an array of positions."""
-    return [f"array_{name[1:]}({points}.{name[0]}) AS {name}" for name in BOX]
+def position(x: Column, y: Column) -> Column:
+    """One position."""
+    return F.struct(x.alias("x"), y.alias("y"))
 
 
-def map_rings(parts: str, body: str) -> str:
-    """Replace every ring by ``body``, which sees ``ring`` and ``ring_no``."""
-    return f"transform({parts}, polygon -> transform(polygon, (ring, ring_no) -> {body}))"
+def of_parts(gtype: Column, parts: Column) -> Column:
+    """A geometry from its type and its nested positions."""
+    return F.struct(gtype.alias("gtype"), parts.alias("parts"))
 
 
-def map_positions(parts: str, body: str) -> str:
-    """Replace every position by ``body``, which sees it as ``p``."""
-    return map_rings(parts, f"transform(ring, p -> {body})")
+def of_ring(gtype: Column, ring: Column) -> Column:
+    """A geometry with one sequence of positions: a point, a line or a polygon without holes."""
+    return of_parts(gtype, F.array(F.array(ring)))
 
 
-def ring_edges(ring: str) -> str:
-    """The edges between consecutive positions; a lone position is one edge of zero length."""
-    count = f"greatest(size({ring}) - 1, 1)"
-    edge = record(x1="tail.x", y1="tail.y", x2="tip.x", y2="tip.y")
-    return (
-        f"zip_with(slice({ring}, 1, {count}), slice({ring}, -{count}, {count}),"
-        f" (tail, tip) -> {edge})"
-    )
+def point() -> Column:
+    """The Point at the row's ``x, y``."""
+    return of_ring(F.lit("Point"), F.array(F.struct("x", "y")))
 
 
-def edges(parts: str) -> str:
-    """The edges of all rings in one array."""
-    return f"flatten(transform(flatten({parts}), ring -> {ring_edges('ring')}))"
+def is_areal(geom: Column | str) -> Column:
+    """Whether the geometry encloses an area."""
+    return _field(geom, "gtype").isin("Polygon", "MultiPolygon")
 
 
-def total(items: str, term: str) -> str:
-    """The sum of ``term`` over an array, whose elements it sees as ``e``."""
-    return f"aggregate({items}, 0D, (subtotal, e) -> subtotal + {term})"
+def rings(geom: Column | str) -> Column:
+    """All rings in one array."""
+    return F.flatten(_field(geom, "parts"))
 
 
-def length(edge_list: str) -> str:
-    """The summed length of the edges."""
-    return total(edge_list, segments.length("e"))
+def positions(geom: Column | str) -> Column:
+    """All positions in one array, closing ones included."""
+    return F.flatten(rings(geom))
 
 
-def ring_area(ring: str) -> str:
-    """The area of a closed ring: positive if it runs clockwise with y pointing north."""
-    width = f"({ring}[e].x - {ring}[e - 1].x)"
-    heights = f"(({ring}[e].y - {ring}[0].y) + ({ring}[e - 1].y - {ring}[0].y))"
-    return f"({total(f'sequence(1, size({ring}) - 1)', f'{width} * {heights}')} / 2D)"
+def point_count(geom: Column | str) -> Column:
+    """The number of positions, closing ones included."""
+    return F.array_size(positions(geom))
 
 
-def area(parts: str) -> str:
-    """The area of oriented polygons: shells less holes."""
-    return total(f"transform(flatten({parts}), ring -> {ring_area('ring')})", "e")
+def bounding_box(geom: Column | str) -> list[Column]:
+    """The four ``BOX`` columns."""
+    points = positions(geom)
+    bounds = (bound(points[axis]) for bound in (F.array_min, F.array_max) for axis in "xy")
+    return [bound.alias(name) for bound, name in zip(bounds, BOX)]
 
 
-def area_and_centroid(gtype: str, edge_list: str, x0: str, y0: str) -> str:
-    """``struct<area, x, y>`` of an oriented geometry; lines are balanced by length.
+def map_rings(geom: Column | str, change: Callable[[Column], Column]) -> Column:
+    """The geometry with every ring changed."""
+    parts = F.transform(_field(geom, "parts"), lambda polygon: F.transform(polygon, change))
+    return of_parts(_field(geom, "gtype"), parts)
 
-    Moments are taken about ``x0, y0``, which must be close to the shape for small shapes far from
-    the origin to keep their precision, and is the centroid of a Point.
-    """
-    weight = f"IF({is_areal(gtype)}, -{segments.turn('e', x0, y0)} / 2D, {segments.length('e')})"
-    terms = record(
-        w=weight, x=f"(e.x1 - {x0}) + (e.x2 - {x0})", y=f"(e.y1 - {y0}) + (e.y2 - {y0})"
-    )
-    corners = f"IF({is_areal(gtype)}, 3D, 2D)"
-    result = record(
-        area=f"IF({is_areal(gtype)}, m.w, 0D)",
-        x=f"{x0} + IF(m.w = 0D, 0D, m.x / ({corners} * m.w))",
-        y=f"{y0} + IF(m.w = 0D, 0D, m.y / ({corners} * m.w))",
-    )
-    return f"""aggregate(
-        transform({edge_list}, e -> {terms}),
-        {record(w="0D", x="0D", y="0D")},
-        (m, t) -> {record(w="m.w + t.w", x="m.x + t.w * t.x", y="m.y + t.w * t.y")},
-        m -> {result})"""
 
+def map_positions(geom: Column | str, change: Callable[[Column], Column]) -> Column:
+    """The geometry with every position changed."""
+    return map_rings(geom, lambda ring: F.transform(ring, change))
 
-def oriented(parts: str) -> str:
-    """Polygons with their shells running clockwise and their holes counter-clockwise."""
-    return map_rings(parts, f"IF(({ring_area('ring')} > 0D) = (ring_no = 0), ring, reverse(ring))")
 
+def edge_lengths(geom: Column | str) -> Column:
+    """The length of every edge of every ring, in one array."""
 
-def _started_at_least_position(ring: str) -> str:
-    arrivals = f"transform({ring}, (p, i) -> IF(i > 0 AND p != {ring}[i - 1], p, NULL))"
-    start = f"greatest(int(array_position({arrivals}, array_min({ring}))), 1)"
-    rotated = f"concat(slice({ring}, k, size({ring})), slice({ring}, 2, k - 1))"
-    return let("k", start, rotated)
+    def lengths(ring: Column) -> Column:
+        return _per_edge(ring, lambda tail, tip: F.hypot(tip.x - tail.x, tip.y - tail.y))
 
+    return F.flatten(F.transform(rings(geom), lengths))
 
-def canonical(gtype: str, parts: str) -> str:
-    """The one spelling of a valid geometry, whatever its direction, start and order.
 
-    Rings are oriented and start at their least position, holes and polygons are sorted, and a
-    line takes the lesser of its two directions. Repeated positions stay.
-    """
-    rings = map_rings(oriented(parts), _started_at_least_position("ring"))
-    holes_sorted = "concat(slice(polygon, 1, 1), sort_array(slice(polygon, 2, size(polygon))))"
-    return f"""IF({is_areal(gtype)},
-        sort_array(transform({rings}, polygon -> {holes_sorted})),
-        array(array(least({parts}[0][0], reverse({parts}[0][0])))))"""
+def length(geom: Column | str) -> Column:
+    """The summed length of all rings, or of the line."""
+    return _sum(edge_lengths(geom))
 
 
-def fingerprint(gtype: str, parts: str) -> str:
-    """A 128-bit hash of a canonical geometry, as hex; copies of a shape share it."""
-    halves = (f"lpad(hex(xxhash64({seed}, {gtype}, {parts})), 16, '0')" for seed in (1, 2))
-    return f"concat({', '.join(halves)})"
+def ring_area(ring: Column) -> Column:
+    """The area inside a closed ring, whichever way it runs."""
+    base = ring[0].y
+
+    def strip(tail: Column, tip: Column) -> Column:
+        return (tip.x - tail.x) * ((tail.y - base) + (tip.y - base))
 
+    return F.when(F.array_size(ring) > 3, F.abs(_sum(_per_edge(ring, strip))) / 2).otherwise(0.0)
 
-def overlap_terms(edges_a: str, edges_b: str) -> str:
-    """The terms that sum to the area shared by two oriented polygons held in one row."""
-    west, east = segments.common_range("a", "b", "x")
-    gaps = f"transform(array({west}, {east}), at_x -> {segments.height_above('a', 'b', 'at_x')})"
-    term = segments.overlap_term("a", "b", f"({east} - {west})", "gaps[0]", "gaps[1]")
-    facing = f"filter({edges_b}, b -> {segments.ranges_overlap('a', 'b', 'x')})"
-    return f"flatten(transform({edges_a}, a -> transform({facing}, b -> {let('gaps', gaps, term)})))"
+
+def area(geom: Column | str) -> Column:
+    """The area of polygons: shells less holes."""
+
+    def signed_area(ring: Column, ring_no: Column) -> Column:
+        return F.when(ring_no == 0, 1).otherwise(-1) * ring_area(ring)
+
+    areas = F.transform(_field(geom, "parts"), lambda polygon: F.transform(polygon, signed_area))
+    return _sum(F.flatten(areas))
+
+
+def fingerprint(geom: Column | str) -> Column:
+    """A 128-bit hash of a canonical geometry, as hex; copies of a shape share it."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), geom)), 16, "0") for seed in (1, 2))
+    return F.concat(*halves)

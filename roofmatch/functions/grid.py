@@ -1,7 +1,14 @@
-"""The Web-Mercator projection and its grid of tiles. Rows count from the north."""
+"""The Web-Mercator projection and its grid of tiles. Rows count from the north.
 
-from roofmatch.functions import geometry, segments
-from roofmatch.functions.binding import let, record
+The grid functions take column names, and a zoom as a number or a column name.
+"""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from roofmatch.functions import geometry
 
 # Web-Mercator: the sphere's radius, the side of the square world in metres, and its limits.
 EARTH_RADIUS = 6378137
@@ -15,139 +22,92 @@ CELL_ZOOM = 12
 TILE_BINS = 1024
 TILE_EXTENT = 4096
 
-CELL = ("cell_col", "cell_row")
-TILE = ("zoom", "tile_col", "tile_row")
+CELL = ["cell_col", "cell_row"]
+TILE = ["zoom", "tile_col", "tile_row"]
 
-Zoom = int | str
 
-_HALF_WORLD = f"{WORLD / 2}D"
+def to_metres(degrees: Column) -> Column:
+    """A position in degrees, projected."""
+    y = F.ln(F.tan(F.radians(degrees.y) / 2 + math.pi / 4))
+    return geometry.position(F.radians(degrees.x) * EARTH_RADIUS, y * EARTH_RADIUS)
 
 
-def project_position(lon: str, lat: str) -> str:
-    """A position in degrees as ``struct<x, y>`` in metres."""
-    return record(
-        x=f"{EARTH_RADIUS}D * radians({lon})",
-        y=f"{EARTH_RADIUS}D * ln(tan(pi() / 4D + radians({lat}) / 2D))",
-    )
+def to_degrees(metres: Column) -> Column:
+    """A projected position in degrees, rounded to undo the noise of the two conversions."""
+    angles = metres.x / EARTH_RADIUS, F.atan(F.sinh(metres.y / EARTH_RADIUS))
+    return geometry.position(*(F.round(F.degrees(angle), 11) for angle in angles))
 
 
-def is_projectable(lonlat: str) -> str:
+def is_projectable(lonlat: Column | str) -> Column:
     """Whether a geometry in degrees keeps clear of the poles; null if there is none."""
-    latitudes = f"{geometry.positions(lonlat)}.y"
-    return f"greatest(array_max({latitudes}), -array_min({latitudes})) <= {MAX_LATITUDE}D"
-
-
-def project(lonlat: str) -> str:
-    """A geometry in degrees, in metres."""
-    return geometry.map_positions(lonlat, project_position("p.x", "p.y"))
-
+    return F.forall(geometry.positions(lonlat), lambda position: F.abs(position.y) <= MAX_LATITUDE)
 
-def unproject(parts: str) -> str:
-    """A geometry in metres, in degrees, rounded to undo the noise of the two conversions."""
-    lon = f"round(degrees(p.x / {EARTH_RADIUS}D), 11)"
-    lat = f"round(degrees(atan(sinh(p.y / {EARTH_RADIUS}D))), 11)"
-    return geometry.map_positions(parts, record(x=lon, y=lat))
 
+def _side(zoom: int | str) -> str:
+    return f"({WORLD}D / shiftleft(1, {zoom}))"
 
-def side(zoom: Zoom) -> str:
-    """The side of a tile in metres."""
-    return f"({WORLD}D / double(shiftleft(1, {zoom})))"
 
-
-def west_edge(col: str, zoom: Zoom) -> str:
-    """The x of a tile column's west edge."""
-    return f"(double({col}) * {side(zoom)} - {_HALF_WORLD})"
-
-
-def north_edge(row: str, zoom: Zoom) -> str:
-    """The y of a tile row's north edge."""
-    return f"({_HALF_WORLD} - double({row}) * {side(zoom)})"
+def _index(metres: str, zoom: int | str) -> Column:
+    last = f"shiftleft(1, {zoom}) - 1"
+    return F.expr(f"least(greatest(int(floor(({metres}) / {_side(zoom)})), 0), {last})")
 
 
-def _tiles_east(x: str, zoom: Zoom) -> str:
-    return f"((({x}) + {_HALF_WORLD}) / {side(zoom)})"
+def column_of(x: str, zoom: int | str) -> Column:
+    """The tile column that holds ``x``, clamped to the grid."""
+    return _index(f"({x}) + {WORLD / 2}D", zoom)
 
 
-def _tiles_south(y: str, zoom: Zoom) -> str:
-    return f"(({_HALF_WORLD} - ({y})) / {side(zoom)})"
+def row_of(y: str, zoom: int | str) -> Column:
+    """The tile row that holds ``y``, clamped to the grid."""
+    return _index(f"{WORLD / 2}D - ({y})", zoom)
 
 
-def _index(tiles: str, zoom: Zoom) -> str:
-    return f"least(greatest(int(floor({tiles})), 0), shiftleft(1, {zoom}) - 1)"
+def tile_of_point(zoom: int, prefix: str = "tile") -> dict[str, Column]:
+    """``<prefix>_col`` and ``<prefix>_row`` of the tile that holds the row's ``x, y``."""
+    return {f"{prefix}_col": column_of("x", zoom), f"{prefix}_row": row_of("y", zoom)}
 
 
-def column_of(x: str, zoom: Zoom) -> str:
-    """The tile column that holds ``x``, clamped to the grid."""
-    return _index(_tiles_east(x, zoom), zoom)
+def cell_of_point() -> dict[str, Column]:
+    """The ``CELL`` columns of the cell that holds the row's ``x, y``."""
+    return tile_of_point(CELL_ZOOM, "cell")
 
 
-def row_of(y: str, zoom: Zoom) -> str:
-    """The tile row that holds ``y``, clamped to the grid."""
-    return _index(_tiles_south(y, zoom), zoom)
+def west_edge(col: str, zoom: int | str) -> Column:
+    """The x of a tile column's west edge."""
+    return F.expr(f"({col}) * {_side(zoom)} - {WORLD / 2}D")
 
 
-def box_in_one_tile(zoom: Zoom) -> str:
-    """Whether the row's bounding box lies within a single tile."""
-    same_column = f"{column_of('xmin', zoom)} = {column_of('xmax', zoom)}"
-    return f"({same_column} AND {row_of('ymin', zoom)} = {row_of('ymax', zoom)})"
+def north_edge(row: str, zoom: int | str) -> Column:
+    """The y of a tile row's north edge."""
+    return F.expr(f"{WORLD / 2}D - ({row}) * {_side(zoom)}")
 
 
-def tile_of_point(zoom: Zoom, prefix: str = "tile") -> list[str]:
-    """``<prefix>_col`` and ``<prefix>_row`` of the tile that holds the columns ``x, y``."""
-    return [f"{column_of('x', zoom)} AS {prefix}_col", f"{row_of('y', zoom)} AS {prefix}_row"]
+def place_in_tile(x: Column, y: Column, steps: int) -> list[Column]:
+    """A point's place on a raster of ``steps`` squared over the row's ``TILE``, unclamped."""
+    offsets = x - west_edge("tile_col", "zoom"), north_edge("tile_row", "zoom") - y
+    return [F.floor(offset * steps / F.expr(_side("zoom"))).cast("int") for offset in offsets]
 
 
-def cell_of_point() -> list[str]:
-    """The ``CELL`` columns of the cell that holds the columns ``x, y``."""
-    return tile_of_point(CELL_ZOOM, "cell")
+def hilbert_index(col: Column | str, row: Column | str, zoom: int) -> Column:
+    """A tile's place on the Hilbert curve from the first to the last column of row 0."""
+    steps = F.lit([_hilbert_step(*divmod(entry, 4)) for entry in range(16)])
 
+    def descend(walk: Column, level: Column) -> Column:
+        # The lowest two bits of ``walk`` say how the curve is turned, the others where it has got.
+        corner = F.getbit(col, level) * 2 + F.getbit(row, level)
+        return F.shiftright(walk, 2) * 16 + steps[(walk % 4 * 4 + corner).cast("int")]
 
-def place_in_tile(x: str, y: str, steps: int) -> tuple[str, str]:
-    """A point's place on a raster of ``steps`` squared over the row's ``TILE``, unclamped."""
-    east = f"{steps}D * ({x} - {west_edge('tile_col', 'zoom')}) / {side('zoom')}"
-    south = f"{steps}D * ({north_edge('tile_row', 'zoom')} - {y}) / {side('zoom')}"
-    return f"int(floor({east}))", f"int(floor({south}))"
+    levels = F.sequence(F.lit(zoom - 1), F.lit(0))
+    return F.shiftright(F.aggregate(levels, F.lit(0).cast("long"), descend), 2)
 
 
-def columns_touched(gtype: str, edges: str, row: str, zoom: Zoom, margin: float = 0.0) -> str:
-    """The columns of one tile row whose closed squares, grown by ``margin``, meet a geometry.
+def _hilbert_step(turned: int, corner: int) -> int:
+    """Which quarter of the curve lies in a corner of a square, times 4, plus how it is turned.
 
-    A scan line finds them without visiting the tiles in between: the geometry occupies the spans
-    of its edges inside the row, and the spans where the row's north edge runs through its inside.
-    The result may reach one column past the geometry's bounding box.
+    Bit 0 of ``turned`` swaps column and row, and bit 1 mirrors both.
     """
-    pad = f"{margin}D / {side(zoom)}"
-    top, bottom = f"(double({row}) - {pad})", f"(double({row} + 1) + {pad})"
-    in_tiles = record(
-        x1=_tiles_east("e.x1", zoom),
-        y1=_tiles_south("e.y1", zoom),
-        x2=_tiles_east("e.x2", zoom),
-        y2=_tiles_south("e.y2", zoom),
-    )
-    in_row = f"""filter(transform({edges}, e -> {in_tiles}),
-        e -> {segments.low("e", "y")} <= {bottom} AND {segments.high("e", "y")} >= {top})"""
-
-    def x_at(y: str) -> str:
-        return f"e.x1 + ({y} - e.y1) / (e.y2 - e.y1) * (e.x2 - e.x1)"
-
-    edge_spans = f"""transform(sides, e -> IF(e.y1 = e.y2, array(e.x1, e.x2),
-        transform(array(e.y1, e.y2), v -> {x_at(f"least(greatest(v, {top}), {bottom})")})))"""
-    crossings = f"""sort_array(transform(
-        filter(sides, e -> {geometry.is_areal(gtype)} AND (e.y1 > {top}) != (e.y2 > {top})),
-        e -> {x_at(top)}))"""
-    inner_spans = let("cuts", crossings, "transform(cuts, (u, i) -> array(cuts[i - i % 2], u))")
-    spans = let("sides", in_row, f"concat({edge_spans}, {inner_spans})")
-    return f"""array_distinct(flatten(transform({spans}, span -> sequence(
-        int(ceil(array_min(span) - {pad})) - 1, int(floor(array_max(span) + {pad}))))))"""
-
-
-def hilbert_index(col: str, row: str, zoom: int) -> str:
-    """A tile's place on the Hilbert curve from the first to the last column of row 0."""
-    quadrant = "(3 * getbit(h.u, level)) ^ getbit(h.v, level)"
-    descend = record(
-        place="h.place * 4 + quadrant",
-        u="CASE quadrant WHEN 0 THEN h.v WHEN 3 THEN ~h.v ELSE h.u END",
-        v="CASE quadrant WHEN 0 THEN h.u WHEN 3 THEN ~h.u ELSE h.v END",
-    )
-    return f"""aggregate(sequence({zoom - 1}, 0), {record(place="0L", u=col, v=row)},
-        (h, level) -> {let("quadrant", quadrant, descend)}, h -> h.place)"""
+    col, row = divmod(corner ^ (3 if turned & 2 else 0), 2)
+    if turned & 1:
+        col, row = row, col
+    quarter = (3 * col) ^ row
+    return quarter * 4 + (turned ^ {0: 1, 3: 3}.get(quarter, 0))

@@ -1,18 +1,23 @@
-"""What the free-text tags of a map element mean."""
+"""What the free-text ``tags`` of a map element mean."""
 
-# Values of the tag 'building', in lower case, that deny that there is one.
-_NOT_A_BUILDING = ("no", "false", "0")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# Values of the tag 'building', in any case, that deny that there is one.
+_NOT_A_BUILDING = r"(?i)\A(no|false|0)\z"
 
-def has_building_tag(tags: str) -> str:
-    """Whether the tags declare a building. Never null."""
-    return f"coalesce(lower({tags}['building']) NOT IN {_NOT_A_BUILDING}, false)"
 
+def has_building_tag() -> Column:
+    """Whether the row's tags declare a building. Never null."""
+    value = F.col("tags")["building"]
+    return value.isNotNull() & ~value.rlike(_NOT_A_BUILDING)
 
-def clean_tag(tags: str, key: str) -> str:
-    """A tag reduced to letters, digits and spaces, so that any tile maker can take it.
+
+def clean_tag(key: str) -> Column:
+    """A tag of the row reduced to letters, digits and spaces, so that any tile maker can take it.
 
     Every other UTF-16 unit becomes a space, so a character beyond U+FFFF becomes two.
     """
-    narrow = rf"regexp_replace(coalesce({tags}['{key}'], ''), r'[\x{{10000}}-\x{{10FFFF}}]', '  ')"
-    return rf"trim(regexp_replace({narrow}, r'[^\p{{L}}\p{{Nd}}]', ' '))"
+    value = F.coalesce(F.col("tags")[key], F.lit(""))
+    narrow = F.regexp_replace(value, r"[\x{10000}-\x{10FFFF}]", "  ")
+    return F.trim(F.regexp_replace(narrow, r"[^\p{L}\p{Nd}]", " "))

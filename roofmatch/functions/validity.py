@@ -1,94 +1,108 @@
 """Validity by the simple-features standard, with the reason for every breach."""
 
-from roofmatch.functions import geometry, segments
-from roofmatch.functions.binding import let
-from roofmatch.functions.grid import MAX_LATITUDE, MAX_LONGITUDE
-
-# Rounding error of a sum of areas, relative to the summed size of its terms.
-_AREA_NOISE = 1e-12
-
-
-def defect(gtype: str, lonlat: str) -> str:
-    """The first rule that a geometry in degrees breaks, or null if it is valid."""
-    points = geometry.positions(lonlat)
-    in_range = f"abs(p.x) <= {MAX_LONGITUDE}D AND abs(p.y) <= {MAX_LATITUDE}D"
-    return f"""CASE
-        WHEN size({points}) = 0 THEN 'empty'
-        WHEN NOT forall({points}, p -> {in_range}) THEN 'out_of_range'
-        ELSE {shape_defect(gtype, lonlat)} END"""
-
-
-def shape_defect(gtype: str, parts: str) -> str:
-    """The first rule that a non-empty geometry breaks in any plane, or null if it is valid."""
-    rings = f"flatten({parts})"
-    by_edges = f"""CASE
-        WHEN exists(loops, sides -> size(sides) < 3) THEN 'too_few_points'
-        WHEN exists(loops, sides -> {_meets_itself("sides")}) THEN 'self_intersection'
-        WHEN size(loops) = 1 AND size({parts}) = 1 THEN NULL
-        WHEN exists({parts}, polygon -> size(polygon) = 0)
-            OR {let("sides", "flatten(loops)", _share_a_stretch("sides"))}
-            OR {_rings_misplaced(parts)}
-            OR exists({parts}, polygon -> {_interior_is_cut("polygon")}) THEN 'ring_layout' END"""
-    proper_edges = f"filter({geometry.ring_edges('ring')}, e -> e.x1 != e.x2 OR e.y1 != e.y2)"
-    return f"""CASE
-        WHEN {gtype} = 'Point' THEN NULL
-        WHEN {gtype} = 'LineString'
-            THEN IF(forall({parts}[0][0], p -> p = {parts}[0][0][0]), 'too_few_points', NULL)
-        WHEN exists({rings}, ring -> get(ring, 0) != get(ring, size(ring) - 1)) THEN 'open_ring'
-        ELSE {let("loops", f"transform({rings}, ring -> {proper_edges})", by_edges)} END"""
-
-
-def _meets_itself(sides: str) -> str:
-    """Whether a ring crosses, touches or doubles back on itself.
-
-    Doubling back always brings two edges together that aren't neighbours, except in a triangle.
-    """
-    beyond_neighbour = f"slice({sides}, i + 3, size({sides}) - 3)"
-    return f"""IF(size({sides}) = 3,
-        {segments.turn(f"{sides}[0]", f"{sides}[1].x2", f"{sides}[1].y2")} = 0D,
-        array_contains(
-            transform({sides}, (a, i) -> exists({beyond_neighbour}, b -> {segments.meet("a", "b")})),
-            true))"""
-
-
-def _share_a_stretch(sides: str) -> str:
-    """Whether any edge runs along another; each one runs along itself."""
-    return f"exists({sides}, a -> size(filter({sides}, b -> {segments.run_together('a', 'b')})) > 1)"
+from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 
-def _rings_misplaced(parts: str) -> str:
-    """Whether rings cross, a hole strays or nests, or polygons overlap.
-
-    In each of these cases some ground has a winding number w other than 0 and 1. The overlap of a
-    shape with itself is the integral of w squared and its area is that of w, so the first exceeds
-    the second exactly then. Each polygon is tested alone, and all of them together.
-    """
-    groups = "IF(size(polygons) = 1, polygons, concat(polygons, array(flatten(polygons))))"
-    excess = f"{geometry.total('terms', 'e')} - {geometry.area('array(rings)')}"
-    too_large = f"{excess} > {_AREA_NOISE}D * {geometry.total('terms', 'abs(e)')}"
-    terms = let("sides", geometry.edges("array(rings)"), geometry.overlap_terms("sides", "sides"))
-    return (
-        f"exists({let('polygons', geometry.oriented(parts), groups)},"
-        f" rings -> {let('terms', terms, too_large)})"
-    )
-
-
-def _interior_is_cut(polygon: str) -> str:
-    """Whether rings that touch at points form a cycle, which cuts the interior in two.
+from roofmatch.functions.batches import AREA, Shapes, owners, starts, vectorized
+from roofmatch.functions.edges import Edges, facing
+from roofmatch.functions.grid import MAX_LATITUDE, MAX_LONGITUDE
 
-    Every ring starts with a label of its own, and each contact gives its rings one label. A
-    contact between rings that already share one closes a cycle and leaves null.
+# The fewest positions, repeats not counted, of a point, a line and a closed ring.
+_MIN_POSITIONS = np.array([1, 2, 4])
+# Rounding error of a sum of areas, relative to the summed size of its terms.
+_AREA_NOISE = 1e-10
+
+
+def defect(lonlat: Column | str) -> Column:
+    """The first rule that a geometry in degrees breaks; null if it is valid or there is none."""
+    return vectorized(find_defects, "string", lonlat)
+
+
+def find_defects(geom: pa.StructArray, limits=(MAX_LONGITUDE, MAX_LATITUDE)) -> pa.Array:
+    """The ``defect`` of each geometry of a batch whose coordinates must stay within ``limits``."""
+    shapes = Shapes.of(geom).without_repeats()
+    ring_dimension = shapes.dimension[shapes.shape_of_ring]
+    in_range = (np.abs(shapes.x) <= limits[0]) & (np.abs(shapes.y) <= limits[1])
+    is_short = shapes.ring_sizes < _MIN_POSITIONS[ring_dimension]
+    breaches = {
+        "empty": shapes.totals(shapes.shape_of_point) == 0,
+        "out_of_range": shapes.totals(shapes.shape_of_point[~in_range]) > 0,
+        "open_ring": _has_open_ring(shapes),
+        "too_few_points": shapes.totals(shapes.shape_of_ring[is_short]) > 0,
+    }
+    has_rings = (shapes.dimension == AREA) & ~np.any(list(breaches.values()), axis=0)
+    polygons = shapes.keeping(has_rings[shapes.shape_of_point])
+    breaches["self_intersection"] = _meets_itself(polygons)
+    breaches["ring_layout"] = _is_badly_laid_out(polygons)
+    found = np.array(list(breaches.values())) & np.asarray(geom.is_valid())
+    return pa.array(list(breaches)).take(pa.array(found.argmax(axis=0), mask=~found.any(axis=0)))
+
+
+def _has_open_ring(shapes: Shapes) -> np.ndarray:
+    filled = np.flatnonzero(shapes.ring_sizes)
+    first = starts(shapes.ring_sizes)[filled]
+    closing = Edges.between(shapes, first + shapes.ring_sizes[filled] - 1, first)
+    is_open = (closing.x1 != closing.x2) | (closing.y1 != closing.y2)
+    return (shapes.dimension == AREA) & (shapes.totals(closing.shape[is_open]) > 0)
+
+
+def _meets_itself(shapes: Shapes) -> np.ndarray:
+    """Whether a ring crosses, touches or doubles back on itself."""
+    edges, found = Edges.of(shapes), np.zeros(len(shapes), bool)
+    for i, j in facing(edges, edges):
+        in_one_ring = (i < j) & (edges.ring[i] == edges.ring[j])
+        a, b, apart = edges[i[in_one_ring]], edges[j[in_one_ring]], (j - i)[in_one_ring]
+        are_neighbours = (apart == 1) | (apart == shapes.ring_sizes[a.ring] - 2)
+        found[a.shape[np.where(are_neighbours, a.run_together(b), a.meet(b))]] = True
+    return found
+
+
+def _is_badly_laid_out(shapes: Shapes) -> np.ndarray:
+    """Whether rings that are sound by themselves don't fit together.
+
+    If rings cross, a hole strays or nests, or polygons overlap, then some ground has a winding
+    number w other than 0 and 1, so the integral of w(w - 1) / 2 is positive. That integral is the
+    area of the holes plus the signed overlaps of all pairs of rings. It is taken for each polygon
+    alone and for all of a shape together.
     """
-    on_ring = f"exists(outlines[i], e -> {segments.passes_through('e', 'p.x', 'p.y')})"
-    contacts = f"""filter(
-        transform(array_distinct(flatten({polygon})),
-            p -> filter(sequence(0, size({polygon}) - 1), i -> {on_ring})),
-        contact -> size(contact) > 1)"""
-    outlines = f"transform({polygon}, ring -> {geometry.ring_edges('ring')})"
-    relabelled = """IF(size(met) < size(contact), NULL,
-        transform(labels, label -> IF(array_contains(met, label), met[0], label)))"""
-    step = let("met", "array_distinct(transform(contact, i -> labels[i]))", relabelled)
-    return f"""(size({polygon}) > 1 AND aggregate(
-        {let("outlines", outlines, contacts)},
-        sequence(0, size({polygon}) - 1),
-        (labels, contact) -> {step}) IS NULL)"""
+    shapes = shapes.keeping((shapes.totals(shapes.shape_of_ring) > 1)[shapes.shape_of_point])
+    edges, polygon = Edges.of(shapes), owners(shapes.polygon_sizes)
+    shape_of_polygon, n_polygons = owners(shapes.shape_sizes), len(shapes.polygon_sizes)
+    direction = np.sign(shapes.ring_areas) * np.where(shapes.is_shell, 1, -1)
+
+    found = shapes.totals(shape_of_polygon[shapes.polygon_sizes == 0]) > 0
+    within, across, noise = np.zeros((3, n_polygons))
+    within += np.bincount(polygon, np.abs(shapes.ring_areas) * ~shapes.is_shell, n_polygons)
+    contacts = set()
+    for i, j in facing(edges, edges):
+        in_two_rings = edges.ring[i] != edges.ring[j]
+        a, b = edges[i[in_two_rings]], edges[j[in_two_rings]]
+        found[a.shape[a.run_together(b)]] = True
+        # Every pair comes twice, once in each order.
+        terms = direction[a.ring] * direction[b.ring] * a.overlap_terms(b) / 2
+        in_one_polygon = polygon[a.ring] == polygon[b.ring]
+        within += np.bincount(polygon[a.ring], terms * in_one_polygon, n_polygons)
+        across += np.bincount(polygon[a.ring], terms * ~in_one_polygon, n_polygons)
+        noise += np.bincount(polygon[a.ring], np.abs(terms) * _AREA_NOISE, n_polygons)
+        touch = in_one_polygon & b.passes_through(a.x1, a.y1)
+        for ring in (a.ring[touch], b.ring[touch]):
+            contacts.update(zip(ring, zip(polygon[ring], a.x1[touch], a.y1[touch])))
+    found[shape_of_polygon[within > noise]] = True
+    found[shapes.shape_of_ring[_rings_on_cycles(contacts)]] = True
+    return found | (shapes.totals(shape_of_polygon, within + across - noise) > 0)
+
+
+def _rings_on_cycles(contacts: Iterable[tuple]) -> list[int]:
+    """A ring from each closed chain of rings and touching points; it cuts the interior in two."""
+    groups, closing = {}, []
+    for ring, point in contacts:
+        smaller, larger = sorted((groups.setdefault(end, {end}) for end in (ring, point)), key=len)
+        if smaller is larger:
+            closing.append(ring)
+        else:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return closing

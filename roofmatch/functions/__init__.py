@@ -1,5 +1,5 @@
 """Column functions for geometry, the tile grid and the file formats.
 
-Whatever reads a geometry once, position by position, is a native Spark expression. Whatever
-compares its edges with each other is an Arrow UDF, vectorized over the batch: see ``batches``.
+They take column names or SQL expressions and return columns. Most are native Spark expressions.
+Those that must compare the edges of a geometry with each other are Arrow UDFs: see ``batches``.
 """

@@ -1,55 +1,35 @@
 """Polygons cut to a rectangle (Sutherland-Hodgman)."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from roofmatch.functions import geometry
 
+# The four borders, each with the side of it that is kept.
+_BORDERS = """array(
+    named_struct('is_x', true, 'at', west, 'inward', 1),
+    named_struct('is_x', true, 'at', east, 'inward', -1),
+    named_struct('is_x', false, 'at', south, 'inward', 1),
+    named_struct('is_x', false, 'at', north, 'inward', -1))"""
 
-def clip(geom: Column, west: Column, south: Column, east: Column, north: Column) -> Column:
-    """The part of a polygonal geometry inside a box; rings that keep no area are left out.
+# Where the edge from ``p`` to ``q`` crosses the ``border``.
+_CROSSING = """named_struct(
+    'x', IF(border.is_x, border.at, p.x + (q.x - p.x) * (border.at - p.y) / (q.y - p.y)),
+    'y', IF(border.is_x, p.y + (q.y - p.y) * (border.at - p.x) / (q.x - p.x), border.at))"""
+
+
+def clip(geom: str) -> Column:
+    """The part of a polygonal geometry in the row's box ``west, south, east, north``.
 
     A ring stays one ring: where a concave shape falls into pieces, they remain joined by edges
     along the border that enclose nothing. That is how tile renderers expect it, and exact in area.
     """
-    borders = F.array(
-        *(
-            F.struct(F.lit(is_x).alias("is_x"), at.alias("at"), F.lit(inward).alias("inward"))
-            for is_x, low, high in ((True, west, east), (False, south, north))
-            for at, inward in ((low, 1), (high, -1))
-        )
-    )
-
-    def clip_polygon(polygon: Column) -> Column:
-        rings = F.transform(polygon, lambda ring: F.aggregate(borders, _open(ring), _cut, _closed))
-        return F.filter(rings, lambda ring: geometry.ring_area(ring) > 0)
-
-    polygons = F.filter(F.transform(geom.parts, clip_polygon), lambda rings: F.size(rings) > 0)
-    return geometry.of_parts(geom.gtype, polygons)
-
-
-def _open(ring: Column) -> Column:
-    return F.slice(ring, 2, F.size(ring))
-
-
-def _closed(corners: Column) -> Column:
-    return F.concat(corners, F.slice(corners, 1, 1))
-
-
-def _cut(corners: Column, border: Column) -> Column:
-    """The corners of a ring on the inner side of one border, and its crossings of that border."""
-
-    def depth(corner: Column) -> Column:
-        return (F.when(border.is_x, corner.x).otherwise(corner.y) - border.at) * border.inward
-
-    def along_edge(tail: Column, tip: Column) -> Column:
-        start, end = depth(tail), depth(tip)
-        share = start / (start - end)
-        crossing = geometry.position(
-            F.when(border.is_x, border.at).otherwise(tail.x + share * (tip.x - tail.x)),
-            F.when(border.is_x, tail.y + share * (tip.y - tail.y)).otherwise(border.at),
-        )
-        return F.array(F.when(start >= 0, tail), F.when(start * end < 0, crossing))
-
-    kept = F.flatten(F.zip_with(corners, _open(_closed(corners)), along_edge))
-    return F.filter(kept, lambda corner: corner.isNotNull())
+    p_depth, q_depth = (f"(IF(border.is_x, {v}.x, {v}.y) - border.at) * border.inward" for v in "pq")
+    cut = f"""array_compact(flatten(zip_with(
+        corners, concat(slice(corners, 2, size(corners)), slice(corners, 1, 1)),
+        (p, q) -> array(
+            IF({p_depth} >= 0, p, NULL), IF({p_depth} * {q_depth} < 0, {_CROSSING}, NULL)))))"""
+    ring = f"""aggregate({_BORDERS}, slice(ring, 2, size(ring)), (corners, border) -> {cut},
+        corners -> concat(corners, slice(corners, 1, 1)))"""
+    polygon = f"filter(transform(rings, ring -> {ring}), ring -> size(ring) > 3)"
+    parts = f"filter(transform({geom}.parts, rings -> {polygon}), rings -> size(rings) > 0)"
+    return geometry.of_parts(f"{geom}.gtype", parts)

@@ -1,52 +1,68 @@
-"""GeoJSON geometries to geometry columns and back.
-
-The depth of ``coordinates`` depends on the type, so no one schema fits. They are read as text
-first, padded with brackets to the depth of a MultiPolygon, and then parsed.
-"""
+"""GeoJSON text to geometry columns and back."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry
+# How deeply each geometry type nests the numbers of its coordinates, the commonest type first.
+_DEPTHS = {"Polygon": 3, "MultiPolygon": 4, "LineString": 2, "Point": 1}
+_PARTS_DEPTH = 4
+
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END = "end of line"
+_END_MARK = f'{{"type":"{_END}"}}'
+
 
-RAW_GEOMETRY_TYPE = "struct<type: string, coordinates: string>"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def _parse_with_end_mark(text: str, value_type: str) -> str:
+    """Parse the JSON array of ``text`` and a mark.
 
-# How many levels of nesting the coordinates of each type lack, compared with a MultiPolygon.
-_MISSING_LEVELS = {"Polygon": 1, "MultiPolygon": 0, "LineString": 2, "Point": 3}
+    Spark's parser ignores whatever follows the first value. Only if the text is exactly one value
+    does this array have two elements, the second being the mark.
+    """
+    return f"from_json('[' || {text} || ',{_END_MARK}]', 'array<{value_type}>', {_STRICT_JSON})"
 
 
-def parse_geometry(raw: Column) -> Column:
-    """The geometry of a ``RAW_GEOMETRY_TYPE``; null unless empty or nested as its type needs."""
-    gtype, text = raw["type"], raw["coordinates"]
-    padded = F.when((gtype == "Point") & text.rlike(r"^\[\s*\]$"), text)
-    for name, levels in _MISSING_LEVELS.items():
-        brackets = F.concat(F.lit("[" * levels), text, F.lit("]" * levels))
-        padded = padded.when(gtype == name, brackets)
+def is_json(text: str) -> Column:
+    """Whether the text is exactly one JSON value."""
+    return F.expr(f"slice({_parse_with_end_mark(text, 'string')}, 2, 2) <=> array('{_END_MARK}')")
 
-    def checked(nested: Column) -> Column:
-        numbers = geometry.of_parts(gtype, nested)
-        geom = geometry.map_positions(numbers, lambda xy: geometry.position(xy[0], xy[1]))
-        return F.when(F.forall(geometry.positions(numbers), _is_position), geom)
 
-    # Passing the parsed value through a lambda keeps it from being parsed once per use.
-    parsed = F.from_json(padded, "array<array<array<array<double>>>>", STRICT_JSON)
-    return F.transform(F.array(parsed), checked)[0]
+def feature_geometry(text: str) -> Column:
+    """The geometry of a text that is exactly one Feature, else null.
 
+    Its coordinates must be empty, or be positions nested as its type needs.
+    """
+    return F.coalesce(*(_geometry_of_type(text, gtype) for gtype in _DEPTHS))
 
-def _is_position(numbers: Column) -> Column:
-    return (F.array_size(numbers) >= 2) & F.forall(numbers, lambda number: number.isNotNull())
+
+def _geometry_of_type(text: str, gtype: str) -> Column:
+    """Each type needs its own schema. A text is parsed only with those of the types it names."""
+    depth, padding = _DEPTHS[gtype], _PARTS_DEPTH - _DEPTHS[gtype]
+    numbers = "array<" * depth + "double" + ">" * depth
+    feature = f"struct<type: string, geometry: struct<type: string, coordinates: {numbers}>>"
+    given = "pair[0].geometry.coordinates"
+    nested = f"IF(size({given}) = 0, array(), {'array(' * padding}{given}{')' * padding})"
+    geometry = f"""CASE
+        WHEN pair.type = array('Feature', '{_END}') AND pair[0].geometry.type = '{gtype}'
+            AND forall(flatten(flatten({nested})),
+                p -> size(p) >= 2 AND forall(p, number -> number IS NOT NULL))
+        THEN named_struct('gtype', '{gtype}', 'parts', transform({nested}, rings ->
+            transform(rings, ring -> transform(ring, p -> named_struct('x', p[0], 'y', p[1])))))
+        END"""
+    # Passing the parsed pair to a lambda keeps it from being parsed once per use.
+    return F.expr(rf"""CASE WHEN contains({text}, '"{gtype}"') OR contains({text}, r'\u00')
+        THEN transform(array({_parse_with_end_mark(text, feature)}), pair -> {geometry})[0] END""")
 
 
 def geometry_text(geom: str) -> Column:
     """A geometry as GeoJSON text, with every digit needed to read the same numbers back."""
-    gtype = F.col(f"{geom}.gtype")
-    nested = [geometry.map_positions(geom, lambda position: F.array(position.x, position.y)).parts]
-    for _ in range(max(_MISSING_LEVELS.values())):
-        nested.append(nested[-1][0])
-    by_type = (F.when(gtype == name, F.to_json(nested[n])) for name, n in _MISSING_LEVELS.items())
-    opening = F.concat(F.lit('{"type":"'), gtype, F.lit('","coordinates":'))
-    return F.concat(opening, F.coalesce(*by_type), F.lit("}"))
+    nested = f"""transform({geom}.parts,
+        rings -> transform(rings, ring -> transform(ring, p -> array(p.x, p.y))))"""
+    by_type = " ".join(
+        f"""WHEN '{gtype}' THEN to_json(named_struct(
+            'type', '{gtype}', 'coordinates', {nested}{"[0]" * (_PARTS_DEPTH - depth)}))"""
+        for gtype, depth in _DEPTHS.items()
+    )
+    return F.expr(f"CASE {geom}.gtype {by_type} END")
 
 
 def feature_text(geom: str, properties: Column) -> Column:

@@ -6,126 +6,96 @@ is one polygon with one ring, so that most functions need not look at the type.
 ``lonlat`` is in degrees and one named ``geom`` in Web-Mercator metres.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 PARTS_TYPE = f"array<array<{RING_TYPE}>>"
 GEOMETRY_TYPE = f"struct<gtype: string, parts: {PARTS_TYPE}>"
-BOX = ("xmin", "ymin", "xmax", "ymax")
+BOX = ["xmin", "ymin", "xmax", "ymax"]
 
 # Shared areas below this many square metres are rounding noise or slivers, and count as none.
 MIN_AREA = 0.0001
 
 
-def _field(geom: Column | str, name: str) -> Column:
-    return F.col(f"{geom}.{name}") if isinstance(geom, str) else geom[name]
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
-def _per_edge(ring: Column, term: Callable[[Column, Column], Column]) -> Column:
-    n_edges = F.array_size(ring) - 1
-    return F.zip_with(F.slice(ring, 1, n_edges), F.slice(ring, 2, n_edges), term)
-
-
-def position(x: Column, y: Column) -> Column:
-    """One position."""
-    return F.struct(x.alias("x"), y.alias("y"))
-
-
-def of_parts(gtype: Column, parts: Column) -> Column:
+def of_parts(gtype: str, parts: str) -> Column:
     """A geometry from its type and its nested positions."""
-    return F.struct(gtype.alias("gtype"), parts.alias("parts"))
+    return F.expr(f"named_struct('gtype', {gtype}, 'parts', {parts})")
 
 
-def of_ring(gtype: Column, ring: Column) -> Column:
-    """A geometry with one sequence of positions: a point, a line or a polygon without holes."""
-    return of_parts(gtype, F.array(F.array(ring)))
+def of_ring(gtype: str, stops: str) -> Column:
+    """The point, line or polygon that runs through an array of structs with ``x`` and ``y``."""
+    return of_parts(gtype, f"array(array(CAST(arrays_zip({stops}.x, {stops}.y) AS {RING_TYPE})))")
 
 
 def point() -> Column:
     """The Point at the row's ``x, y``."""
-    return of_ring(F.lit("Point"), F.array(F.struct("x", "y")))
+    return of_parts("'Point'", "array(array(array(struct(x, y))))")
 
 
-def is_areal(geom: Column | str) -> Column:
+def is_areal(geom: str) -> Column:
     """Whether the geometry encloses an area."""
-    return _field(geom, "gtype").isin("Polygon", "MultiPolygon")
+    return F.expr(f"{geom}.gtype IN ('Polygon', 'MultiPolygon')")
 
 
-def rings(geom: Column | str) -> Column:
-    """All rings in one array."""
-    return F.flatten(_field(geom, "parts"))
-
-
-def positions(geom: Column | str) -> Column:
+def positions(geom: str) -> Column:
     """All positions in one array, closing ones included."""
-    return F.flatten(rings(geom))
+    return F.expr(f"flatten(flatten({geom}.parts))")
 
 
-def point_count(geom: Column | str) -> Column:
+def point_count(geom: str) -> Column:
     """The number of positions, closing ones included."""
     return F.array_size(positions(geom))
 
 
-def bounding_box(geom: Column | str) -> list[Column]:
+def bounding_box(geom: str) -> dict[str, Column]:
     """The four ``BOX`` columns."""
-    points = positions(geom)
-    bounds = (bound(points[axis]) for bound in (F.array_min, F.array_max) for axis in "xy")
-    return [bound.alias(name) for bound, name in zip(bounds, BOX)]
+    xs, ys = (positions(geom)[axis] for axis in "xy")
+    return dict(zip(BOX, (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))))
 
 
-def map_rings(geom: Column | str, change: Callable[[Column], Column]) -> Column:
-    """The geometry with every ring changed."""
-    parts = F.transform(_field(geom, "parts"), lambda polygon: F.transform(polygon, change))
-    return of_parts(_field(geom, "gtype"), parts)
+def map_rings(geom: str, changed: str) -> Column:
+    """The geometry with each ``ring`` replaced by an expression of it."""
+    parts = f"transform({geom}.parts, rings -> transform(rings, ring -> {changed}))"
+    return of_parts(f"{geom}.gtype", parts)
 
 
-def map_positions(geom: Column | str, change: Callable[[Column], Column]) -> Column:
-    """The geometry with every position changed."""
-    return map_rings(geom, lambda ring: F.transform(ring, change))
+def map_positions(geom: str, x: str, y: str) -> Column:
+    """The geometry with each position ``p`` moved to two expressions of it."""
+    return map_rings(geom, f"transform(ring, p -> named_struct('x', {x}, 'y', {y}))")
 
 
-def edge_lengths(geom: Column | str) -> Column:
+def edge_lengths(geom: str) -> Column:
     """The length of every edge of every ring, in one array."""
-
-    def lengths(ring: Column) -> Column:
-        return _per_edge(ring, lambda tail, tip: F.hypot(tip.x - tail.x, tip.y - tail.y))
-
-    return F.flatten(F.transform(rings(geom), lengths))
+    return F.expr(f"""flatten(transform(flatten({geom}.parts), ring -> transform(
+        slice(ring, 2, size(ring)), (p, i) -> hypot(p.x - ring[i].x, p.y - ring[i].y))))""")
 
 
-def length(geom: Column | str) -> Column:
+def length(geom: str) -> Column:
     """The summed length of all rings, or of the line."""
-    return _sum(edge_lengths(geom))
-
-
-def ring_area(ring: Column) -> Column:
-    """The area inside a closed ring, whichever way it runs."""
-    base = ring[0].y
-
-    def strip(tail: Column, tip: Column) -> Column:
-        return (tip.x - tail.x) * ((tail.y - base) + (tip.y - base))
-
-    return F.when(F.array_size(ring) > 3, F.abs(_sum(_per_edge(ring, strip))) / 2).otherwise(0.0)
+    return F.aggregate(edge_lengths(geom), F.lit(0.0), lambda total, edge: total + edge)
 
 
-def area(geom: Column | str) -> Column:
-    """The area of polygons: shells less holes."""
+def area(geom: str) -> Column:
+    """The area of polygons whose shells run clockwise and whose holes run counter-clockwise."""
+    strips = f"""flatten(transform(flatten({geom}.parts), ring -> transform(
+        slice(ring, 2, size(ring)),
+        (p, i) -> (p.x - ring[i].x) * ((p.y - ring[0].y) + (ring[i].y - ring[0].y)) / 2)))"""
+    return F.expr(f"aggregate({strips}, 0D, (total, strip) -> total + strip)")
 
-    def signed_area(ring: Column, ring_no: Column) -> Column:
-        return F.when(ring_no == 0, 1).otherwise(-1) * ring_area(ring)
 
-    areas = F.transform(_field(geom, "parts"), lambda polygon: F.transform(polygon, signed_area))
-    return _sum(F.flatten(areas))
+def in_canonical_order(gtype: str, parts: str) -> Column:
+    """The geometry with its holes and polygons sorted, or a line in its lesser direction."""
+    ordered = f"""CASE
+        WHEN {gtype} = 'LineString' THEN array(array(least({parts}[0][0], reverse({parts}[0][0]))))
+        WHEN size({parts}) = 1 AND size({parts}[0]) = 1 THEN {parts}
+        ELSE sort_array(transform({parts},
+            rings -> concat(slice(rings, 1, 1), sort_array(slice(rings, 2, size(rings))))))
+        END"""
+    return of_parts(gtype, ordered)
 
 
-def fingerprint(geom: Column | str) -> Column:
-    """A 128-bit hash of a canonical geometry, as hex; copies of a shape share it."""
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), geom)), 16, "0") for seed in (1, 2))
-    return F.concat(*halves)
+def fingerprint(geom: str) -> Column:
+    """A 128-bit hash of a canonical geometry; copies of a shape share it."""
+    halves = (f"lpad(hex(xxhash64({seed}, {geom})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex({' || '.join(halves)})")

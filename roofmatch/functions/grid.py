@@ -1,9 +1,4 @@
-"""The Web-Mercator projection and its grid of tiles. Rows count from the north.
-
-The grid functions take column names, and a zoom as a number or a column name.
-"""
-
-import math
+"""The Web-Mercator projection and its grid of tiles. Rows count from the north."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,23 +19,27 @@ TILE_EXTENT = 4096
 
 CELL = ["cell_col", "cell_row"]
 TILE = ["zoom", "tile_col", "tile_row"]
+BIN = ["bin_x", "bin_y"]
 
 
-def to_metres(degrees: Column) -> Column:
-    """A position in degrees, projected."""
-    y = F.ln(F.tan(F.radians(degrees.y) / 2 + math.pi / 4))
-    return geometry.position(F.radians(degrees.x) * EARTH_RADIUS, y * EARTH_RADIUS)
+def to_metres(lonlat: str) -> Column:
+    """A geometry in degrees, projected."""
+    x = f"{EARTH_RADIUS} * radians(p.x)"
+    y = f"{EARTH_RADIUS} * ln(tan(pi() / 4 + radians(p.y) / 2))"
+    return geometry.map_positions(lonlat, x, y)
 
 
-def to_degrees(metres: Column) -> Column:
-    """A projected position in degrees, rounded to undo the noise of the two conversions."""
-    angles = metres.x / EARTH_RADIUS, F.atan(F.sinh(metres.y / EARTH_RADIUS))
-    return geometry.position(*(F.round(F.degrees(angle), 11) for angle in angles))
+def to_degrees(geom: str) -> Column:
+    """A projected geometry in degrees, rounded to undo the noise of the two conversions."""
+    lon = f"round(degrees(p.x / {EARTH_RADIUS}), 11)"
+    lat = f"round(degrees(atan(sinh(p.y / {EARTH_RADIUS}))), 11)"
+    return geometry.map_positions(geom, lon, lat)
 
 
-def is_projectable(lonlat: Column | str) -> Column:
+def is_projectable(lonlat: str) -> Column:
     """Whether a geometry in degrees keeps clear of the poles; null if there is none."""
-    return F.forall(geometry.positions(lonlat), lambda position: F.abs(position.y) <= MAX_LATITUDE)
+    latitudes = f"flatten(flatten({lonlat}.parts)).y"
+    return F.expr(f"greatest(array_max({latitudes}), -array_min({latitudes})) <= {MAX_LATITUDE}D")
 
 
 def _side(zoom: int | str) -> str:
@@ -62,43 +61,66 @@ def row_of(y: str, zoom: int | str) -> Column:
     return _index(f"{WORLD / 2}D - ({y})", zoom)
 
 
-def tile_of_point(zoom: int, prefix: str = "tile") -> dict[str, Column]:
-    """``<prefix>_col`` and ``<prefix>_row`` of the tile that holds the row's ``x, y``."""
-    return {f"{prefix}_col": column_of("x", zoom), f"{prefix}_row": row_of("y", zoom)}
+def tile_of_point(zoom: int) -> dict[str, Column]:
+    """The ``TILE`` columns of the tile that holds the row's ``x, y``."""
+    return dict(zip(TILE, (F.lit(zoom), column_of("x", zoom), row_of("y", zoom))))
 
 
 def cell_of_point() -> dict[str, Column]:
     """The ``CELL`` columns of the cell that holds the row's ``x, y``."""
-    return tile_of_point(CELL_ZOOM, "cell")
+    return dict(zip(CELL, (column_of("x", CELL_ZOOM), row_of("y", CELL_ZOOM))))
+
+
+def tiles_of_box(zoom: int | str, margin: float = 0.0) -> dict[str, Column]:
+    """The first and last tile column and row under the row's bounding box, grown by ``margin``."""
+    return {
+        "first_col": column_of(f"xmin - {margin}D", zoom),
+        "last_col": column_of(f"xmax + {margin}D", zoom),
+        "first_row": row_of(f"ymax + {margin}D", zoom),
+        "last_row": row_of(f"ymin - {margin}D", zoom),
+    }
+
+
+def _west_edge(col: str, zoom: int | str) -> str:
+    return f"(({col}) * {_side(zoom)} - {WORLD / 2}D)"
+
+
+def _north_edge(row: str, zoom: int | str) -> str:
+    return f"({WORLD / 2}D - ({row}) * {_side(zoom)})"
 
 
-def west_edge(col: str, zoom: int | str) -> Column:
-    """The x of a tile column's west edge."""
-    return F.expr(f"({col}) * {_side(zoom)} - {WORLD / 2}D")
+def cell_edges() -> dict[str, Column]:
+    """``west, south, east, north`` of the row's ``CELL``, in metres."""
+    return {
+        "west": F.expr(_west_edge("cell_col", CELL_ZOOM)),
+        "south": F.expr(_north_edge("cell_row + 1", CELL_ZOOM)),
+        "east": F.expr(_west_edge("cell_col + 1", CELL_ZOOM)),
+        "north": F.expr(_north_edge("cell_row", CELL_ZOOM)),
+    }
 
 
-def north_edge(row: str, zoom: int | str) -> Column:
-    """The y of a tile row's north edge."""
-    return F.expr(f"{WORLD / 2}D - ({row}) * {_side(zoom)}")
+def _place_in_tile(x: str, y: str, steps: int) -> list[str]:
+    offsets = f"{x} - {_west_edge('tile_col', 'zoom')}", f"{_north_edge('tile_row', 'zoom')} - {y}"
+    return [f"int(floor({steps} * ({offset}) / {_side('zoom')}))" for offset in offsets]
 
 
-def place_in_tile(x: Column, y: Column, steps: int) -> list[Column]:
-    """A point's place on a raster of ``steps`` squared over the row's ``TILE``, unclamped."""
-    offsets = x - west_edge("tile_col", "zoom"), north_edge("tile_row", "zoom") - y
-    return [F.floor(offset * steps / F.expr(_side("zoom"))).cast("int") for offset in offsets]
+def bin_of_point(bins: int = TILE_BINS) -> dict[str, Column]:
+    """The ``BIN`` of the row's ``x, y`` in its ``TILE``. A point outside gets a bin outside."""
+    return dict(zip(BIN, map(F.expr, _place_in_tile("x", "y", bins))))
 
 
-def hilbert_index(col: Column | str, row: Column | str, zoom: int) -> Column:
-    """A tile's place on the Hilbert curve from the first to the last column of row 0."""
-    steps = F.lit([_hilbert_step(*divmod(entry, 4)) for entry in range(16)])
+def to_tile_units(geom: str) -> Column:
+    """A geometry in the integer units of the row's ``TILE``, unclipped."""
+    return geometry.map_positions(geom, *_place_in_tile("p.x", "p.y", TILE_EXTENT))
 
-    def descend(walk: Column, level: Column) -> Column:
-        # The lowest two bits of ``walk`` say how the curve is turned, the others where it has got.
-        corner = F.getbit(col, level) * 2 + F.getbit(row, level)
-        return F.shiftright(walk, 2) * 16 + steps[(walk % 4 * 4 + corner).cast("int")]
 
-    levels = F.sequence(F.lit(zoom - 1), F.lit(0))
-    return F.shiftright(F.aggregate(levels, F.lit(0).cast("long"), descend), 2)
+def hilbert_index() -> Column:
+    """The place of the row's ``TILE`` on the Hilbert curve between the two ends of row 0."""
+    steps = ", ".join(str(_hilbert_step(*divmod(entry, 4))) for entry in range(16))
+    corner = "getbit(tile_col, level) * 2 + getbit(tile_row, level)"
+    # The lowest two bits of ``walk`` say how the curve is turned, the others where it has got to.
+    return F.expr(f"""shiftright(aggregate(sequence(greatest(zoom - 1, 0), 0), 0L, (walk, level) ->
+        shiftright(walk, 2) * 16 + array({steps})[int(walk % 4) * 4 + {corner}]), 2)""")
 
 
 def _hilbert_step(turned: int, corner: int) -> int:

@@ -21,12 +21,7 @@ def relation(a: Column | str, b: Column | str, x: Column | str, y: Column | str)
     return vectorized(_relation, result_type, a, b, x, y)
 
 
-def outline_distance(a: Column | str, b: Column | str) -> Column:
-    """The distance between two geometries that don't intersect."""
-    return vectorized(_outline_distance, "double", a, b)
-
-
-def stretches_below(a: Column | str, b: Column | str, a_yields: Column) -> Column:
+def stretches_below(a: Column | str, b: Column | str, a_yields: Column | str) -> Column:
     """The stretches, ``west`` to ``east``, where an edge ``x1, y1, x2, y2`` of a is below one of b.
 
     The ``winding`` of the stretches over a point of the edge sums to 1 if it is inside ``b``, else
@@ -59,16 +54,6 @@ def _relation(a_geom: pa.Array, b_geom: pa.Array, x: pa.Array, y: pa.Array) -> p
     )
 
 
-def _outline_distance(a_geom: pa.Array, b_geom: pa.Array) -> pa.Array:
-    a, b = Shapes.of(a_geom), Shapes.of(b_geom)
-    least = np.full(len(a), np.inf)
-    for corners, walls in ((a, Edges.of(b)), (b, Edges.of(a))):
-        pair, n_walls = corners.shape_of_point, corners.totals(walls.shape)
-        for i, j in batches.pairs_in_ranges(batches.starts(n_walls)[pair], n_walls[pair]):
-            np.minimum.at(least, pair[i], walls[j].distance_to(corners.x[i], corners.y[i]))
-    return pa.array(least)
-
-
 def _stretches_below(a_geom: pa.Array, b_geom: pa.Array, a_yields: pa.Array) -> pa.Array:
     shapes, yields = Shapes.of(a_geom), np.asarray(a_yields)
     a_edges, b_edges = Edges.of(shapes), Edges.of(Shapes.of(b_geom))

@@ -5,14 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from roofmatch.functions.batches import AREA, Shapes, places, records, starts, vectorized
 from roofmatch.functions.edges import Edges, quotient
 from roofmatch.functions.geometry import BOX, PARTS_TYPE
 from roofmatch.functions.grid import CELL_ZOOM, EARTH_RADIUS
 from roofmatch.functions.tile_runs import RUNS_TYPE, find_runs
-from roofmatch.functions.validity import find_defects
+from roofmatch.functions.validity import DEGREE_LIMITS, find_defects
 
 MEASURES = (*BOX, "area", "x", "y")
 
@@ -38,18 +37,8 @@ def measure(geom: Column | str) -> Column:
     return vectorized(_measure, f"struct<{_MEASURES_TYPE}>", geom)
 
 
-def canonical(gtype: str, parts: str) -> Column:
-    """The one spelling of prepared parts: holes and polygons sorted, a line in its lesser order."""
-    return F.expr(f"""named_struct('gtype', {gtype}, 'parts', CASE
-        WHEN {gtype} = 'LineString' THEN array(array(least({parts}[0][0], reverse({parts}[0][0]))))
-        WHEN size({parts}) = 1 AND size({parts}[0]) = 1 THEN {parts}
-        ELSE sort_array(transform({parts},
-            rings -> concat(slice(rings, 1, 1), sort_array(slice(rings, 2, size(rings))))))
-        END)""")
-
-
 def _prepare_if_valid(lonlat: pa.Array) -> pa.Array:
-    defect = find_defects(lonlat)
+    defect = find_defects(lonlat, DEGREE_LIMITS)
     is_valid = np.asarray(defect.is_null()) & np.asarray(lonlat.is_valid())
     place_among_valid = pa.array(np.cumsum(is_valid) - 1, mask=~is_valid)
     prepared = _prepare(lonlat.filter(is_valid))

@@ -4,13 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values of the tag 'building', in any case, that deny that there is one.
-_NOT_A_BUILDING = r"(?i)\A(no|false|0)\z"
+_NOT_A_BUILDING = ("no", "false", "0")
 
 
 def has_building_tag() -> Column:
     """Whether the row's tags declare a building. Never null."""
-    value = F.col("tags")["building"]
-    return value.isNotNull() & ~value.rlike(_NOT_A_BUILDING)
+    denials = "|".join(_NOT_A_BUILDING)
+    return F.expr(rf"coalesce(tags['building'] NOT RLIKE r'(?i)\A({denials})\z', false)")
 
 
 def clean_tag(key: str) -> Column:
@@ -18,6 +18,5 @@ def clean_tag(key: str) -> Column:
 
     Every other UTF-16 unit becomes a space, so a character beyond U+FFFF becomes two.
     """
-    value = F.coalesce(F.col("tags")[key], F.lit(""))
-    narrow = F.regexp_replace(value, r"[\x{10000}-\x{10FFFF}]", "  ")
-    return F.trim(F.regexp_replace(narrow, r"[^\p{L}\p{Nd}]", " "))
+    narrow = rf"regexp_replace(tags['{key}'], r'[\x{{10000}}-\x{{10FFFF}}]', '  ')"
+    return F.expr(rf"coalesce(trim(regexp_replace({narrow}, r'[^\p{{L}}\p{{Nd}}]', ' ')), '')")

@@ -29,9 +29,9 @@ def tile_runs(geom: Column | str, zoom: Column | str, margin: float = 0.0) -> Co
     return vectorized(runs, RUNS_TYPE, geom, zoom)
 
 
-def tile_count(runs: Column | str) -> Column:
+def tile_count(runs: str) -> Column:
     """The number of tiles in the runs."""
-    return F.aggregate(runs, F.lit(0), lambda count, run: count + run["last"] - run["first"] + 1)
+    return F.expr(f"aggregate({runs}, 0, (count, run) -> count + run.last - run.first + 1)")
 
 
 def find_runs(shapes: Shapes, zoom: np.ndarray | int, margin: float = 0.0) -> pa.ListArray:

@@ -10,6 +10,8 @@ from roofmatch.functions.batches import AREA, Shapes, owners, starts, vectorized
 from roofmatch.functions.edges import Edges, facing
 from roofmatch.functions.grid import MAX_LATITUDE, MAX_LONGITUDE
 
+DEGREE_LIMITS = (MAX_LONGITUDE, MAX_LATITUDE)
+
 # The fewest positions, repeats not counted, of a point, a line and a closed ring.
 _MIN_POSITIONS = np.array([1, 2, 4])
 # Rounding error of a sum of areas, relative to the summed size of its terms.
@@ -18,10 +20,10 @@ _AREA_NOISE = 1e-10
 
 def defect(lonlat: Column | str) -> Column:
     """The first rule that a geometry in degrees breaks; null if it is valid or there is none."""
-    return vectorized(find_defects, "string", lonlat)
+    return vectorized(lambda geoms: find_defects(geoms, DEGREE_LIMITS), "string", lonlat)
 
 
-def find_defects(geom: pa.StructArray, limits=(MAX_LONGITUDE, MAX_LATITUDE)) -> pa.Array:
+def find_defects(geom: pa.StructArray, limits: tuple[float, float] = (np.inf, np.inf)) -> pa.Array:
     """The ``defect`` of each geometry of a batch whose coordinates must stay within ``limits``."""
     shapes = Shapes.of(geom).without_repeats()
     ring_dimension = shapes.dimension[shapes.shape_of_ring]

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells
-from roofmatch.operators.features import prepare_features
-from roofmatch.session import derived_session
+from roofmatch.operators.features import stage_features
+from roofmatch.session import derived_session, run_together
 from roofmatch.sinks.flat import read_geojson, read_orc, write_geojson, write_orc
 from roofmatch.sinks.tile_table import read_tile_table, write_tile_table
 from roofmatch.sources import DETECTED, MAPPED
-from roofmatch.sources.archives import bare_path, read_footprint_files
+from roofmatch.sources.archives import bare_path, read_footprint_files, with_own_ids
 from roofmatch.sources.footprints import footprint_outlines
 from roofmatch.sources.ways import building_outlines, read_extract
 
@@ -37,6 +37,7 @@ def run_diff(
     source: str = "diff",
     *,
     footprint_files: Sequence[str] | None = None,
+    numbered_lines: bool = False,
     dedupe: bool = False,
     keep_unresolved: bool = False,
     strict: bool = False,
@@ -51,37 +52,40 @@ def run_diff(
         output_format: one of ``FORMATS``.
         source: 'diff' for the comparison; 'bing' or 'osm' for one cleaned input, which is written
             once per cell as the comparison sees it. The other input is then not read.
+        numbered_lines: every footprint line starts with its id and a tab. Tile features are then
+            named by these ids, instead of ids that hold for one run only.
         dedupe: label each feature over all cells, and write it once (once per tile in a pyramid).
         keep_unresolved: also write, as 'osm', buildings that touch a footprint but match none.
         strict: fail on an unreadable file or on JSON that is no feature, instead of skipping it.
     """
-    _check(extract_path.rstrip("/").endswith(".orc"), f"the extract must end in .orc: {extract_path}")
-    _check(output_format in FORMATS, f"output_format must be one of {list(FORMATS)}: {output_format}")
-    _check(source in SOURCES, f"source must be one of {list(SOURCES)}: {source}")
-    _check(num_partitions > 0, f"num_partitions must be positive: {num_partitions}")
+    _check_ending("extract_path", extract_path, ".orc")
+    _check_choice("output_format", output_format, list(FORMATS))
+    _check_choice("source", source, SOURCES)
+    if num_partitions < 1:
+        raise ValueError(f"num_partitions must be positive: {num_partitions}")
     if footprint_path is not None:
-        is_supported = bare_path(footprint_path).endswith((".geojson", ".zip"))
-        _check(is_supported, f"the footprints must end in .geojson or .zip: {footprint_path}")
+        _check_ending("footprint_path", footprint_path, ".geojson", ".zip")
         footprint_files = [footprint_path]
-    elif footprint_files is None:
-        listed = spark.conf.get(FOOTPRINT_FILES_SETTING, "").split(",")
-        footprint_files = [path.strip() for path in listed if path.strip()]
-        is_given = bool(footprint_files) or source == MAPPED
-        _check(is_given, f"give a footprint path or set {FOOTPRINT_FILES_SETTING}")
-
+    elif footprint_files is None and source != MAPPED:
+        footprint_files = _configured_files(spark)
     spark = derived_session(spark, {"spark.sql.shuffle.partitions": str(num_partitions)})
-    outlines = []
-    if source != DETECTED:
-        outlines.append(building_outlines(read_extract(spark, extract_path)))
-    if source != MAPPED:
-        outlines.append(footprint_outlines(read_footprint_files(spark, footprint_files, strict), strict))
-    comparison = Comparison(prepare_features(*outlines))
-
-    if not dedupe:
-        rows = comparison.rows(keep_unresolved) if source == "diff" else comparison.placed
+
+    def footprints() -> DataFrame:
+        lines = read_footprint_files(spark, footprint_files, strict)
+        lines = with_own_ids(lines) if numbered_lines else lines
+        return stage_features(footprint_outlines(lines, strict))
+
+    def buildings() -> DataFrame:
+        return stage_features(building_outlines(read_extract(spark, extract_path)))
+
+    if source == "diff":
+        comparison = Comparison(*run_together(spark, [footprints, buildings]))
+        rows = (comparison.distinct_rows if dedupe else comparison.rows)(keep_unresolved)
     else:
-        rows = comparison.distinct_rows(keep_unresolved) if source == "diff" else comparison.features
-        rows = in_cells(rows) if output_format == "S3" else rows
+        features = footprints() if source == DETECTED else buildings()
+        rows = features if dedupe else in_cells(features)
+    if dedupe and output_format == "S3":
+        rows = in_cells(rows)
     write, _ = FORMATS[output_format]
     write(rows, output_path)
     return rows
@@ -93,6 +97,18 @@ def read_output(spark: SparkSession, output_path: str, output_format: str = "S3"
     return read(spark, output_path)
 
 
-def _check(condition: bool, complaint: str) -> None:
-    if not condition:
-        raise ValueError(complaint)
+def _configured_files(spark: SparkSession) -> list[str]:
+    listed = spark.conf.get(FOOTPRINT_FILES_SETTING, "").split(",")
+    if paths := [path.strip() for path in listed if path.strip()]:
+        return paths
+    raise ValueError(f"give a footprint path or set {FOOTPRINT_FILES_SETTING}")
+
+
+def _check_ending(parameter: str, path: str, *endings: str) -> None:
+    if not bare_path(path).rstrip("/").endswith(endings):
+        raise ValueError(f"{parameter} must end in {' or '.join(endings)}: {path}")
+
+
+def _check_choice(parameter: str, value: str, choices: Sequence[str]) -> None:
+    if value not in choices:
+        raise ValueError(f"{parameter} must be one of {', '.join(choices)}: {value}")

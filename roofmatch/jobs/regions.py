@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.operators.comparison import Comparison
-from roofmatch.operators.features import prepare_features
-from roofmatch.operators.regions import nodes_inside, region_extracts, ways_reaching
-from roofmatch.sinks.flat import as_orc_rows, read_orc, write_orc
+from roofmatch.operators.regions import in_regions, region_extracts
+from roofmatch.sinks.flat import as_output_rows, read_orc, write_orc
 from roofmatch.sources.footprints import footprint_outlines
-from roofmatch.sources.ways import IS_BUILDING_WAY, building_outlines
+from roofmatch.sources.ways import building_outlines
 from roofmatch.storage.files import Location
 
 
@@ -19,21 +18,23 @@ def write_extracts(elements: DataFrame, regions: DataFrame, output_path: str) ->
     return elements.sparkSession.read.schema(extracts.schema).orc(output_path)
 
 
-def diff_regions(lines: DataFrame, elements: DataFrame, regions: DataFrame, output_path: str) -> None:
+def diff_regions(
+    lines: DataFrame, elements: DataFrame, regions: DataFrame, output_path: str
+) -> None:
     """Compare each region's footprint lines with the buildings of its own extract, in one job.
 
     Regions don't see each other's footprints. Each gets an ORC folder ``region_id=<id>``; the
     folders of regions that aren't listed in ``regions`` are left as they are.
     """
     footprints = footprint_outlines(lines.join(regions, "region_id", "left_semi"))
-    members = ways_reaching(elements.where(IS_BUILDING_WAY), nodes_inside(elements, regions))
-    buildings = building_outlines(elements).join(members, "id")
-    rows = Comparison(prepare_features(footprints, buildings), scope=["region_id"]).rows()
+    buildings = in_regions(building_outlines(elements), regions)
+    rows = Comparison.of_outlines(footprints, buildings, scope=["region_id"]).rows()
 
     written_before = set(Location(lines.sparkSession, output_path).children())
-    writer = as_orc_rows(rows, "region_id").hint("rebalance", "region_id").write
+    writer = as_output_rows(rows, "region_id").hint("rebalance", "region_id").write
     writer.option("partitionOverwriteMode", "dynamic").orc(output_path, "overwrite", "region_id")
     if written_before:
+        # The overwrite passes over regions that have no rows any more, so these are emptied here.
         for region in regions.join(rows, "region_id", "left_anti").toLocalIterator():
             if (folder := f"region_id={region.region_id}") in written_before:
                 write_orc(rows.limit(0), f"{output_path}/{folder}")

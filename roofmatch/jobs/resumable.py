@@ -12,46 +12,43 @@ from pyspark.sql import functions as F
 
 from roofmatch.functions.grid import CELL, CELL_ZOOM
 from roofmatch.operators.comparison import Comparison
-from roofmatch.operators.cover import in_cells
-from roofmatch.operators.pyramid import MIN_ZOOM, overview_features, shape_features
-from roofmatch.storage.scratch import scratch_scope
+from roofmatch.operators.cover import cell_by_cell, in_cells
+from roofmatch.operators.pyramid import MIN_ZOOM, next_zoom_features, shape_features
+from roofmatch.sources import DETECTED, MAPPED
 from roofmatch.storage.store import Change, Store
 
 # A unit of the comparison is the cells of one tile of this zoom, so there are at most 4,096.
 UNIT_ZOOM = 6
 
 
-def compare_in_units(store: Store, features: Callable[[], DataFrame], waves: int = 16) -> None:
+def compare_in_units(store: Store, comparison: Callable[[], Comparison], waves: int = 16) -> None:
     """Fill the store's table 'rows' with the per-cell comparison, some units at a time.
 
-    ``features`` is called by the first run only. Its result is stored by unit, each feature in
-    every cell it covers, so that a wave reads just its own units and misses no partner.
+    ``comparison`` is called by the first run only. Its features are stored by unit, each in every
+    cell it covers, so that a wave reads just its own units and misses no partner.
     """
     attempt = store.progress().get("attempt", 0) + 1
-    if not store.has("placed"):
-        placed = _with_unit(in_cells(features())).sortWithinPartitions("unit")
-        store.commit({"placed": Change(placed)}, attempt=attempt, finished_units=[])
-    placed = store.read("placed")
-    units = sorted(row.unit for row in placed.select("unit").distinct().collect())
-    finished = store.progress()["finished_units"]
+    if not store.has("features"):
+        features = _by_unit(comparison().features)
+        store.commit({"features": Change(features)}, attempt=attempt, finished_units=[])
+    features, finished = store.read("features"), store.progress()["finished_units"]
+    units = [row.unit for row in features.select("unit").distinct().collect()]
     pending = sorted(set(units) - set(finished))
-    if not pending and store.has("rows"):
-        return
-    per_wave = max(math.ceil(len(units) / waves), 1)
-    for start in range(0, max(len(pending), 1), per_wave):
-        wave = pending[start : start + per_wave]
+    per_wave = math.ceil(len(units) / waves)
+    while pending or not store.has("rows"):
+        wave, pending = pending[:per_wave], pending[per_wave:]
         finished += wave
-        with scratch_scope():
-            rows = Comparison.of_placed(placed.where(F.col("unit").isin(wave))).rows()
-            rows = rows.drop("unit").withColumn("attempt", F.lit(attempt))
-            store.commit({"rows": Change(rows)}, attempt=attempt, finished_units=finished)
+        chosen = features.where(F.col("unit").isin(wave))
+        rows = Comparison(*(chosen.where(f"source = '{name}'") for name in (DETECTED, MAPPED))).rows()
+        rows = rows.drop("unit").withColumn("attempt", F.lit(attempt))
+        store.commit({"rows": Change(rows)}, attempt=attempt, finished_units=finished)
 
 
-def _with_unit(placed: DataFrame) -> DataFrame:
+def _by_unit(features: DataFrame) -> DataFrame:
     col, row = (f"shiftright({name}, {CELL_ZOOM - UNIT_ZOOM})" for name in CELL)
-    return placed.selectExpr(
-        "*", f"{col} AS unit_col", f"{row} AS unit_row", f"shiftleft({col}, {UNIT_ZOOM}) + {row} AS unit"
-    )
+    unit = f"{col} AS unit_col", f"{row} AS unit_row", f"shiftleft({col}, {UNIT_ZOOM}) + {row} AS unit"
+    placed = cell_by_cell(in_cells(features).selectExpr("*", *unit))
+    return placed.hint("rebalance", "unit").sortWithinPartitions("unit")
 
 
 def build_pyramid_by_zoom(store: Store, rows: Callable[[], DataFrame] | None = None) -> None:
@@ -63,7 +60,7 @@ def build_pyramid_by_zoom(store: Store, rows: Callable[[], DataFrame] | None = N
     attempt = progress.get("attempt", 0) + 1
     for zoom in range(progress.get("lowest_zoom", CELL_ZOOM + 1) - 1, MIN_ZOOM - 1, -1):
         if zoom < CELL_ZOOM:
-            level = overview_features(store.read("tiles").where(f"zoom = {zoom + 1}"), zoom)
+            level = next_zoom_features(store.read("tiles").where(f"zoom = {zoom + 1}"))
         elif rows is None:
             raise ValueError(f"{store.path} holds no finished zoom to go on from")
         else:

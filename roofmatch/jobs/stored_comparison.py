@@ -1,33 +1,24 @@
 """A comparison, and optionally its pyramid, that map edits update only where they reach."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roofmatch.functions.grid import CELL, TILE
 from roofmatch.jobs.stored_map import snapshot_change
 from roofmatch.operators import pyramid
 from roofmatch.operators.comparison import Comparison
-from roofmatch.operators.cover import in_cells
-from roofmatch.operators.edits import ELEMENT, edited_map, effective_edits, ways_reached
-from roofmatch.operators.features import prepare_features
-from roofmatch.sources import MAPPED
+from roofmatch.operators.cover import in_cells, restricted_to
+from roofmatch.operators.edits import ELEMENT, effective_edits, ways_reached
+from roofmatch.operators.features import stage_features
+from roofmatch.sources import ways
 from roofmatch.sources.footprints import footprint_outlines
-from roofmatch.sources.ways import (
-    EXTRACT_COLUMNS,
-    assemble,
-    building_outlines,
-    building_ways,
-    node_positions,
-    outlines_of_assembled,
-)
-from roofmatch.storage.scratch import stage
+from roofmatch.storage.scratch import stage, stage_keys, stage_together
 from roofmatch.storage.store import Change, Store
 
-_FEATURE = ["source", "id"]
+_ROW_COLUMNS = [*CELL, "source", "id", "name", "building_type", "geom", "shape_id", "x", "y"]
 
 
 class StoredComparison:
-    """The tables 'elements', 'features', 'rows' and maybe 'tiles' of a store, always in step."""
+    """The tables 'elements', 'footprints', 'buildings', 'rows' and maybe 'tiles', kept in step."""
 
     def __init__(self, store: Store):
         self.store = store
@@ -36,13 +27,14 @@ class StoredComparison:
         """Compare footprint lines with a snapshot and store it all, unless that is done already."""
         if self.store.has("rows"):
             return
-        features = prepare_features(
-            footprint_outlines(lines.select("line_id", "line")), building_outlines(elements)
+        comparison = Comparison.of_outlines(
+            footprint_outlines(lines.select("line_id", "line")), ways.building_outlines(elements)
         )
-        rows = Comparison(features).rows()
+        rows = stage(comparison.rows().select(*_ROW_COLUMNS))
         changes = {
-            "elements": snapshot_change(elements.select(*EXTRACT_COLUMNS, "version")),
-            "features": Change(features),
+            "elements": snapshot_change(elements.select(*ways.EXTRACT_COLUMNS, "version")),
+            "footprints": Change(comparison.footprints),
+            "buildings": Change(comparison.buildings),
             "rows": Change(rows),
         }
         if with_tiles:
@@ -67,24 +59,27 @@ class StoredComparison:
         """What a batch of edits does to each table.
 
         Only the ways that the edits reach are assembled again, and only the cells that those
-        covered before or cover now are compared again.
+        covered before or cover now are compared again. For a batch of moderate size, the stored
+        tables are scanned but not shuffled.
         """
-        elements, features = self.store.read("elements"), self.store.read("features")
-        effective = stage(effective_edits(elements, edits), "effective_edits")
-        reached = ways_reached(elements, effective).withColumn("source", F.lit(MAPPED))
-        reached = stage(reached, "reached_ways")
-        rebuilt = _rebuild(edited_map(elements, effective), reached)
-
-        before_and_after = features.join(reached, _FEATURE, "left_semi").unionByName(rebuilt)
-        cells = stage(in_cells(before_and_after).select(*CELL).distinct(), "reached_cells")
-        current = features.join(reached, _FEATURE, "left_anti").unionByName(rebuilt)
-        rows = Comparison.within(current, cells).rows()
+        elements, buildings = self.store.read("elements"), self.store.read("buildings")
+        effective = stage(effective_edits(elements, edits))
+        edited = stage_keys(effective.select(*ELEMENT))
+        reached = stage_keys(ways_reached(elements, edited))
+        edited_map = elements.join(edited, ELEMENT, "left_anti").unionByName(effective)
+        rebuilt = _rebuild(edited_map.where("visible"), reached)
+
+        before_and_after = buildings.join(reached, "id", "left_semi").unionByName(rebuilt)
+        cells = stage_keys(in_cells(before_and_after).select(*CELL).distinct())
+        buildings = buildings.join(reached, "id", "left_anti").unionByName(rebuilt)
+        sides = (restricted_to(side, cells) for side in (self.store.read("footprints"), buildings))
+        rows = Comparison(*stage_together(*sides)).rows().select(*_ROW_COLUMNS)
         changes = {
             "elements": Change(effective, ELEMENT),
-            "features": Change(rebuilt, _FEATURE, replaces=reached),
+            "buildings": Change(rebuilt, ["id"], replaces=reached),
         }
         if self.store.has("tiles"):
-            rows = stage(rows, "rows")
+            rows = stage(rows)
             changes["tiles"] = self._tile_change(rows, cells)
         return {**changes, "rows": Change(rows, CELL, replaces=cells)}
 
@@ -94,26 +89,25 @@ class StoredComparison:
         An ancestor's dots are merged from the new shapes under it and from the stored features of
         the untouched tiles next to the changed ones. The rest of the pyramid isn't needed.
         """
-        before = self.rows().join(cells, list(CELL), "left_semi")
-        seen = before.unionByName(rows).groupBy(*CELL, *_FEATURE, "shape_id").count()
+        before = self.rows().join(cells, CELL, "left_semi")
+        seen = before.unionByName(rows).groupBy(*CELL, "source", "id", "shape_id").count()
         stale = pyramid.with_ancestors(pyramid.cells_as_tiles(seen.where("count = 1")))
-        stale = stage(stale.select(*TILE).distinct(), "stale_tiles")
+        stale = stage_keys(stale.select(*TILE).distinct())
 
-        shapes = pyramid.shape_features(rows).join(stale, list(TILE), "left_semi")
+        shapes = pyramid.shape_features(rows).join(stale, TILE, "left_semi")
         children = stale.selectExpr("*", "explode(sequence(0, 3)) AS child").selectExpr(
             "zoom + 1 AS zoom",
             "2 * tile_col + child % 2 AS tile_col",
             "2 * tile_row + shiftright(child, 1) AS tile_row",
         )
-        untouched = children.join(stale, list(TILE), "left_anti")
-        beside = self.tiles().join(untouched, list(TILE), "left_semi")
+        beside = self.tiles().join(children, TILE, "left_semi").join(stale, TILE, "left_anti")
         dots = pyramid.overview_features(shapes.unionByName(beside))
         return Change(shapes.unionByName(dots), TILE, replaces=stale)
 
 
 def _rebuild(elements: DataFrame, way_ids: DataFrame) -> DataFrame:
     """The features of the given ways. Only the nodes that they use are shuffled."""
-    ways = building_ways(elements.join(way_ids, "id", "left_semi"))
-    ways = stage(ways, "reached_buildings")
-    used = elements.join(ways.selectExpr("explode(refs) AS id"), "id", "left_semi")
-    return prepare_features(outlines_of_assembled(assemble(ways, node_positions(used))))
+    wanted = stage(ways.building_ways(elements.join(way_ids, "id", "left_semi")))
+    used = stage_keys(wanted.selectExpr("explode(refs) AS ref"))
+    nodes = ways.node_positions(elements).join(used, "ref", "left_semi")
+    return stage_features(ways.as_outlines(ways.assemble(wanted, nodes, how="inner")))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.operators.features import prepare_features
+from roofmatch.operators.features import stage_features
 from roofmatch.operators.releases import RELEASE, lines_of, newest_releases
 from roofmatch.sources.footprints import footprint_outlines
-from roofmatch.storage.scratch import stage
+from roofmatch.storage.scratch import stage_keys
 from roofmatch.storage.store import Change, Store
 
 
@@ -24,7 +24,7 @@ class StoredFootprints:
         if self.store.has("footprints"):
             return
         first = lines.withColumn("release_no", F.lit(1))
-        footprints = prepare_features(footprint_outlines(first))
+        footprints = stage_features(footprint_outlines(first))
         releases = first.select(*RELEASE).distinct()
         self.store.commit({"footprints": Change(footprints), "releases": Change(releases)})
 
@@ -32,8 +32,8 @@ class StoredFootprints:
         """Replace each file's footprints by its newest release, if that is newer than the stored."""
         stored = self.store.read("releases").withColumnRenamed("release_no", "stored_no")
         offered = newest_releases(updates).join(stored, "file_name", "left")
-        newer = stage(offered.where("release_no > coalesce(stored_no, 1)").select(*RELEASE), "releases")
-        footprints = prepare_features(footprint_outlines(lines_of(updates, newer)))
+        newer = stage_keys(offered.where("release_no > coalesce(stored_no, 1)").select(*RELEASE))
+        footprints = stage_features(footprint_outlines(lines_of(updates, newer)))
         self.store.commit(
             {
                 "footprints": Change(footprints, ["file_name"], replaces=newer),

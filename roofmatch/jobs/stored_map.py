@@ -9,7 +9,7 @@ from roofmatch.storage.store import Change, Store
 
 def snapshot_change(elements: DataFrame) -> Change:
     """A snapshot as the first content of a table of elements: each once, and visible."""
-    return Change(elements.dropDuplicates(list(ELEMENT)).withColumn("visible", F.lit(True)))
+    return Change(elements.dropDuplicates(ELEMENT).withColumn("visible", F.lit(True)))
 
 
 class StoredMap:

@@ -43,7 +43,7 @@ def learn_score(rows: DataFrame, key: Sequence[str], model_path: str) -> DataFra
     else:
         applied = _train_and_apply(examples, key, counts, model_path)
         scored = applied.withColumn("score", vector_to_array("probability")[list(counts).index(True)])
-    scored = stage(scored.selectExpr(*key, "label", "fold", "score", "score >= 0.5D AS predicted"), "scored")
+    scored = stage(scored.selectExpr(*key, "label", "fold", "score", "score >= 0.5D AS predicted"))
     held_out = scored.where("fold = 'test'").selectExpr("score AS rawPrediction", "double(label) AS label")
     _report(scored, model_path, area_under_roc=BinaryClassificationEvaluator().evaluate(held_out))
     return scored
@@ -58,7 +58,7 @@ def learn_class(rows: DataFrame, key: Sequence[str], model_path: str) -> DataFra
     else:
         applied = _train_and_apply(examples, key, counts, model_path)
         guessed = applied.withColumn("predicted", F.lit(list(counts))[F.col("prediction").cast("int")])
-    guessed = stage(guessed.select(*key, "label", "fold", "predicted"), "guessed")
+    guessed = stage(guessed.select(*key, "label", "fold", "predicted"))
     _report(guessed, model_path)
     return guessed
 
@@ -67,7 +67,7 @@ def _examples(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # Single precision hides the order in which sums were formed, so reruns see the same numbers.
     numbers = ", ".join(f"float(coalesce({c}, 0))" for c in rows.columns if c.startswith(PREFIX))
     fold = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN line_id % 5 = 0 THEN 'test' ELSE 'train' END"
-    return stage(rows.selectExpr(*key, "label", f"{fold} AS fold", f"array({numbers}) AS predictors"), "examples")
+    return stage(rows.selectExpr(*key, "label", f"{fold} AS fold", f"array({numbers}) AS predictors"))
 
 
 def _label_counts(examples: DataFrame) -> dict:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry, segments
-from roofmatch.functions.binding import with_computed
+from roofmatch.functions import geometry
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.skew import look_up
 from roofmatch.storage.scratch import stage
@@ -18,15 +17,15 @@ _SQUARE = ["square_x", "square_y"]
 
 def with_shape(features: DataFrame) -> DataFrame:
     """Add size, compactness and complexity of each geometry."""
-    sides = with_computed(features, sides=f"transform({geometry.edges('parts')}, e -> {segments.length('e')})")
-    return with_computed(sides, p_perimeter=geometry.total("sides", "e")).selectExpr(
+    sides = features.withColumn("sides", geometry.edge_lengths("geom"))
+    return sides.withColumn("p_perimeter", geometry.length("geom")).selectExpr(
         "* EXCEPT (sides)",
         "area AS p_area",
         "try_divide(16 * area, p_perimeter * p_perimeter) AS p_compactness",
         "array_max(sides) AS p_longest_side",
         "try_divide(area, array_max(sides)) AS p_breadth",
         "size(sides) AS p_sides",
-        "size(flatten(parts)) AS p_rings",
+        "size(flatten(geom.parts)) AS p_rings",
     )
 
 
@@ -65,7 +64,7 @@ def against_the_map(comparison: Comparison) -> DataFrame:
             F.expr("sum(detected_share) AS p_covered"),
         )
     )
-    footprints = stage(look_up(comparison.footprints, fits, ["shape_id"], "left"), "fitted")
+    footprints = stage(look_up(comparison.footprints, fits, ["shape_id"], "left"))
     rows = with_surroundings(
         with_shape(footprints),
         footprints,
@@ -78,27 +77,20 @@ def against_the_map(comparison: Comparison) -> DataFrame:
 
 def of_pairs(comparison: Comparison) -> DataFrame:
     """Every intersecting ``line_id, way_id`` with how the two fit, also next to their other partners."""
-    overlaps = stage(comparison.overlaps(), "overlaps")
-    pairs = overlaps
-    for side, name, id_name in (
-        (comparison.footprints, "footprint", "line_id"),
-        (comparison.buildings, "building", "way_id"),
-    ):
-        shape = f"{name}_shape"
-        rivals = overlaps.groupBy(shape).agg(
-            F.expr(f"count(*) AS p_{name}_partners"), F.expr(f"max(iou) AS {name}_best")
+    pairs = overlaps = comparison.overlaps()
+    for side in ("footprint", "building"):
+        rivals = overlaps.groupBy(f"{side}_shape").agg(
+            F.expr(f"count(*) AS p_{side}_partners"), F.expr(f"max(iou) AS {side}_best")
         )
-        pairs = look_up(pairs, rivals, [shape]).join(
-            side.selectExpr(f"shape_id AS {shape}", f"id AS {id_name}", f"struct(x, y) AS {name}"), shape
-        )
-    return pairs.selectExpr(
+        pairs = look_up(pairs, rivals, [f"{side}_shape"])
+    return comparison.per_building(comparison.per_footprint(pairs)).selectExpr(
         "line_id",
         "way_id",
         *(f"{name} AS p_{name}" for name in ("iou", "detected_share", "mapped_share", "building_area")),
         "int(rule = 'centroid') AS p_holds_centroid",
         "log1p(footprint_area) - log1p(building_area) AS p_size_ratio",
         "abs(log1p(footprint_area) - log1p(building_area)) AS p_size_mismatch",
-        "hypot(footprint.x - building.x, footprint.y - building.y) AS p_shift",
+        "hypot(dx, dy) AS p_shift",
         "p_footprint_partners",
         "p_building_partners",
         "footprint_best - iou AS p_footprint_prefers_another",

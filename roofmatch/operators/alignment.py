@@ -18,15 +18,15 @@ def align(moving: DataFrame, fixed: DataFrame, reach: float, passes: int) -> Dat
     of the last pairs under the last shift.
     """
     spots = moving.groupBy("x", "y").agg(F.expr("count(*) AS weight"))
-    spots = stage(spots.selectExpr("*", *grid.cell_of_point()), "moving")
-    targets = stage(_by_bucket(fixed, reach), "fixed")
+    spots = stage(spots.withColumns(grid.cell_of_point()))
+    targets = stage(_by_bucket(fixed, reach))
 
     pairs = _nearest(spots.selectExpr("*", "0D AS dx", "0D AS dy"), targets, reach)
     for _ in range(passes - 1):
-        shifts = stage(_mean_gaps(pairs).select(*CELL, "dx", "dy"), "shifts")
-        pairs = _nearest(spots.join(shifts, list(CELL)), targets, reach)
+        shifts = stage(_mean_gaps(pairs).select(*CELL, "dx", "dy"))
+        pairs = _nearest(spots.join(shifts, CELL), targets, reach)
 
-    pairs = stage(pairs, "last_pairs")
+    pairs = stage(pairs)
     return (
         look_up(pairs.drop("dx", "dy"), _mean_gaps(pairs), CELL)
         .groupBy(*CELL, "n_points", "n_pairs", "dx", "dy")

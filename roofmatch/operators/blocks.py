@@ -3,82 +3,62 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roofmatch.functions import segments
+from roofmatch.functions import overlay
 from roofmatch.operators.components import connected_components
 from roofmatch.operators.cover import in_cells
-from roofmatch.operators.skew import look_up
-from roofmatch.operators.spatial_join import candidate_pairs, edge_pairs, relate
+from roofmatch.operators.spatial_join import intersecting_each_other
 from roofmatch.storage.scratch import stage
 
 
-def find_blocks(polygons: DataFrame) -> DataFrame:
-    """``shape_id, area, block`` of each distinct shape; shapes that intersect share a block.
+def find_blocks(polygons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``shape_id, block`` of each distinct shape, and ``block, area`` of the union of each block.
 
-    ``has_neighbour`` is false for a shape that is a block by itself.
+    Shapes that intersect share a block. An area is the integral of y along the outline, and the
+    outline of a union is what remains of its members' outlines outside each other. So the union is
+    the members' summed area less that integral over the hidden stretches, and no block is ever put
+    together in one place.
     """
-    placed = in_cells(polygons)
-    neighbours = relate(candidate_pairs(placed, placed).where("a_shape_id < b_shape_id"))
-    edges = neighbours.where("intersects").selectExpr("a_shape_id AS u", "b_shape_id AS v")
+    neighbours = stage(intersecting_each_other(in_cells(polygons)))
+    edges = neighbours.selectExpr("a.shape_id AS u", "b.shape_id AS v")
     components = connected_components(edges).withColumnRenamed("node", "shape_id")
-    shapes = polygons.select("shape_id", "area").distinct().join(components, "shape_id", "left")
-    blocks = shapes.selectExpr(
-        "shape_id",
-        "area",
-        "coalesce(component, shape_id) AS block",
-        "component IS NOT NULL AS has_neighbour",
+    shapes = (
+        polygons.select("shape_id", "area")
+        .distinct()
+        .join(components, "shape_id", "left")
+        .join(_hidden_outlines(neighbours), "shape_id", "left")
     )
-    return stage(blocks, "blocks")
-
-
-def block_areas(polygons: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``block, area``: the area of the union of each block's shapes.
-
-    An area is the integral of y along the outline, and the outline of a union is what remains of
-    its members' outlines outside each other. So the union is the members' summed area less that
-    integral over the hidden stretches. No block is ever put together in one place.
-    """
-    linked = blocks.where("has_neighbour").select("shape_id", "block")
-    stretches = _hidden_stretches(polygons.join(linked, "shape_id", "left_semi"))
+    shapes = stage(shapes.selectExpr("*", "coalesce(component, shape_id) AS block"))
     # The runs of a block sum to zero but for rounding, which its distance from y = 0 would amplify.
-    hidden = (
-        stretches.join(linked, "shape_id")
-        .groupBy("block")
-        .agg(F.expr("sum(run * y) - sum(run) * min(y) AS hidden"))
-    )
-    summed = blocks.groupBy("block").agg(F.expr("sum(area) AS area"))
-    return summed.join(hidden, "block", "left").selectExpr(
-        "block", "area - greatest(hidden, 0D) AS area"
-    )
+    area = F.expr("sum(area) - greatest(sum(integral) - sum(run) * min(y), 0D) AS area")
+    return shapes.select("shape_id", "block"), shapes.groupBy("block").agg(area)
 
 
-def _hidden_stretches(polygons: DataFrame) -> DataFrame:
-    """``shape_id, run, y``: eastward extent and mean height of each stretch inside another shape.
+def _hidden_outlines(neighbours: DataFrame) -> DataFrame:
+    """Per shape, of its outline inside others: the eastward ``run``, its ``integral`` of y, a ``y``.
 
     Along an edge, the number of shapes around it changes wherever another edge starts or stops
     being above it. Of two coinciding edges, that of the higher shape id counts as above.
     """
-    placed = in_cells(polygons)
-    facing = edge_pairs(candidate_pairs(placed, placed).where("a_shape_id != b_shape_id")).where(
-        f"""west < east AND {segments.low("a", "y")} <= b_ymax AND b_ymin <= {segments.high("a", "y")}
-        AND (west_gap < 0D OR east_gap < 0D
-            OR (west_gap = 0D AND east_gap = 0D AND a_shape_id < b_shape_id))"""
-    )
-    crossing = "west + (east - west) * (west_gap / (west_gap - east_gap))"
-    edge = ["a_shape_id", "x1", "y1", "x2", "y2"]
-    steps = facing.selectExpr(
-        "a_shape_id",
-        "a.*",
-        f"""stack(2, IF(west_gap > 0D, {crossing}, west), {segments.heading("b")},
-            IF(east_gap > 0D, {crossing}, east), -{segments.heading("b")}) AS (at_x, step)""",
+    both_ways = neighbours.selectExpr("stack(2, a, b, true, b, a, false) AS (own, other, yields)")
+    below = overlay.stretches_below("own.geom", "other.geom", "yields")
+    edge = ["shape_id", "x1", "y1", "x2", "y2"]
+    steps = (
+        both_ways.withColumn("stretches", below)
+        .selectExpr("own.shape_id", "inline(stretches)")
+        .selectExpr(*edge, "stack(2, west, winding, east, -winding) AS (at_x, step)")
     )
     # A pair that shares several cells is counted in each, which doesn't change where depth is 0.
-    changes = steps.groupBy(*edge, "at_x").agg(F.expr("sum(step) AS step")).where("step != 0D")
+    changes = steps.groupBy(*edge, "at_x").agg(F.expr("sum(step) AS step")).where("step != 0")
     along = Window.partitionBy(*edge).orderBy("at_x")
-    depths = changes.select(
-        "*", F.sum("step").over(along).alias("depth"), F.lead("at_x").over(along).alias("next_x")
-    )
-    return depths.where("depth > 0D").selectExpr(
-        "a_shape_id AS shape_id",
-        "signum(x2 - x1) * (next_x - at_x) AS run",
-        "y1 + ((at_x - x1) + (next_x - x1)) / (2D * (x2 - x1)) * (y2 - y1) AS y",
+    ahead = {"depth": F.sum("step").over(along), "next_x": F.lead("at_x").over(along)}
+    return (
+        changes.withColumns(ahead)
+        .where("depth > 0")
+        .selectExpr(
+            "shape_id",
+            "signum(x2 - x1) * (next_x - at_x) AS run",
+            "y1 + ((at_x - x1) + (next_x - x1)) / (2 * (x2 - x1)) * (y2 - y1) AS y",
+        )
+        .groupBy("shape_id")
+        .agg(F.expr("sum(run) AS run"), F.expr("sum(run * y) AS integral"), F.expr("min(y) AS y"))
     )

@@ -11,7 +11,7 @@ The rules apply in each grid cell, to the whole geometries that cover it:
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -19,218 +19,194 @@ from pyspark.sql import functions as F
 
 from roofmatch.functions.geometry import MIN_AREA
 from roofmatch.functions.grid import CELL
-from roofmatch.operators.copies import copy_counts
-from roofmatch.operators.cover import in_cells
-from roofmatch.operators.features import of_source
+from roofmatch.operators.cover import in_cells, restricted_to
+from roofmatch.operators.features import stage_features
 from roofmatch.operators.skew import look_up
-from roofmatch.operators.spatial_join import candidate_pairs, relate
+from roofmatch.operators.spatial_join import candidate_pairs, once_per_pair, relate
+from roofmatch.session import run_together
 from roofmatch.sources import BOTH, DETECTED, MAPPED
-from roofmatch.storage.scratch import stage
+from roofmatch.storage.scratch import stage, stage_keys
 
 AREA_THRESHOLD = 0.75
 
 UNRESOLVED = "unresolved"
 COVERED = "covered"
 
-# The rule, if any, by which one link matches its building.
-LINK_RULE = f"""CASE WHEN holds_centroid THEN 'centroid'
-    WHEN area_ratio > {AREA_THRESHOLD}D THEN 'area' ELSE 'none' END"""
+_OUTCOME = f"""CASE WHEN by_centroid IS NULL THEN 'alone' WHEN by_centroid THEN 'centroid'
+    WHEN best_ratio > {AREA_THRESHOLD}D THEN 'area' ELSE '{UNRESOLVED}' END"""
+_LABEL = f"""CASE outcome WHEN 'alone' THEN source WHEN '{UNRESOLVED}' THEN outcome
+    ELSE '{BOTH}' END"""
 
 
 class Comparison:
-    """Features of both sources, and every view of how they agree.
+    """Staged features of both sources, and every view of how they agree.
 
-    Only features that are equal in the ``scope`` columns are compared with each other. ``placed``
-    has one row per feature and cell under comparison; by default, every cell that it covers. The
-    spatial join runs once, on first use.
+    Only features that are equal in the ``scope`` columns are compared with each other. The spatial
+    join runs once, on first use.
     """
 
-    def __init__(
-        self, features: DataFrame, scope: Sequence[str] = (), placed: DataFrame | None = None
-    ):
-        self.features = features
+    def __init__(self, footprints: DataFrame, buildings: DataFrame, scope: Sequence[str] = ()):
+        self.footprints = footprints
+        self.buildings = buildings
         self.scope = list(scope)
-        self.placed = in_cells(features) if placed is None else placed
 
     @classmethod
-    def of_placed(cls, placed: DataFrame) -> Self:
-        """Compare features that are already spread over the cells under comparison."""
-        return cls(placed.drop(*CELL).dropDuplicates(["source", "id"]), placed=placed)
-
-    @classmethod
-    def within(cls, features: DataFrame, cells: DataFrame) -> Self:
-        """Compare only in the listed cells. The other features are scanned once and set aside."""
-        placed = in_cells(features).join(cells, list(CELL), "left_semi")
-        return cls.of_placed(stage(placed, "placed"))
+    def of_outlines(cls, detected: DataFrame, mapped: DataFrame, scope: Sequence[str] = ()) -> Self:
+        """Compare the valid ones among the outlines of both sources."""
+        sides = (partial(stage_features, outlines) for outlines in (detected, mapped))
+        return cls(*run_together(detected.sparkSession, sides), scope)
 
     @classmethod
     def around(cls, footprints: DataFrame, buildings: DataFrame) -> Self:
-        """Compare a few footprints with a whole map, shuffling only the buildings of their cells."""
-        cells = stage(in_cells(footprints).select(*CELL).distinct(), "cells")
-        features = footprints.unionByName(buildings, allowMissingColumns=True)
-        return cls(features, placed=in_cells(features).join(cells, list(CELL), "left_semi"))
-
-    @property
-    def footprints(self) -> DataFrame:
-        """The detected features."""
-        return of_source(self.features, DETECTED)
+        """Compare a few footprints with a whole map, of which only their cells are kept."""
+        cells = stage_keys(in_cells(footprints).select(*CELL).distinct())
+        return cls(footprints, stage(restricted_to(buildings, cells)))
 
     @property
-    def buildings(self) -> DataFrame:
-        """The mapped features."""
-        return of_source(self.features, MAPPED)
+    def features(self) -> DataFrame:
+        """The features of both sources."""
+        return self.footprints.unionByName(self.buildings, allowMissingColumns=True)
 
     @cached_property
     def links(self) -> DataFrame:
         """Per cell, the pairs of shapes that intersect or where one holds the other's centroid.
 
-        ``area_ratio`` is the share of the footprint that the building covers; it is null unless
-        the area rule applies to the pair.
+        A link stands for ``n_footprints`` and ``n_buildings`` copies, whose lowest ids are
+        ``line_id`` and ``way_id``. From the building's centroid ``x, y`` it is ``dx, dy`` to the
+        footprint's. ``area_ratio`` is the share of the footprint that the building covers, null
+        unless the area rule applies, and ``rule`` is the one that matches the two, or 'none'.
         """
-        sides = of_source(self.placed, DETECTED), of_source(self.placed, MAPPED)
-        related = relate(candidate_pairs(*sides, self.scope), self.scope)
-        links = related.where("intersects OR holds_centroid").selectExpr(
-            *self.scope,
-            *CELL,
-            "a_shape_id AS footprint_shape",
-            "b_shape_id AS building_shape",
-            "a_area AS footprint_area",
-            "b_area AS building_area",
-            "intersects",
-            "holds_centroid",
-            "overlap",
-            """IF(intersects AND a_gtype = 'Polygon' AND b_gtype = 'Polygon',
-                try_divide(overlap, a_area), NULL) AS area_ratio""",
+        sides = in_cells(self.footprints), in_cells(self.buildings)
+        related = relate(candidate_pairs(*sides, self.scope)).where("intersects OR holds_centroid")
+        area_ratio = """IF(intersects AND a.geom.gtype = 'Polygon' AND b.geom.gtype = 'Polygon',
+            try_divide(overlap, a.area), NULL)"""
+        links = related.selectExpr(
+            "* EXCEPT (a, b)",
+            "a.shape_id AS footprint_shape",
+            "a.id AS line_id",
+            "a.n_copies AS n_footprints",
+            "a.area AS footprint_area",
+            "b.shape_id AS building_shape",
+            "b.id AS way_id",
+            "b.n_copies AS n_buildings",
+            "b.area AS building_area",
+            "b.x",
+            "b.y",
+            "a.x - b.x AS dx",
+            "a.y - b.y AS dy",
+            f"{area_ratio} AS area_ratio",
+            f"""CASE WHEN holds_centroid THEN 'centroid'
+                WHEN {area_ratio} > {AREA_THRESHOLD}D THEN 'area' ELSE 'none' END AS rule""",
         )
-        return stage(links, "links")
+        return stage(links)
 
     def contacts(self) -> DataFrame:
         """The links whose shapes intersect."""
         return self.links.where("intersects")
 
-    def yard_links(self) -> DataFrame:
-        """The links between two candidates of a cell that don't intersect each other."""
-        yards = self.links.where("NOT intersects")
-        for shape in ("footprint_shape", "building_shape"):
-            key = [*self.scope, *CELL, shape]
-            yards = yards.join(self.contacts().select(*key), key, "left_semi")
-        return yards
-
-    def candidate_links(self) -> DataFrame:
-        """The links that the rules look at: those between two candidates of a cell."""
-        return self.contacts().unionByName(self.yard_links())
-
-    def with_ids(self, links: DataFrame) -> DataFrame:
-        """One row per link and each ``line_id`` and ``way_id`` that have its two shapes."""
-        for side, shape, name in (
-            (self.footprints, "footprint_shape", "line_id"),
-            (self.buildings, "building_shape", "way_id"),
-        ):
-            ids = side.selectExpr(*self.scope, f"shape_id AS {shape}", f"id AS {name}")
-            links = links.join(ids, [*self.scope, shape])
-        return links
-
-    def _judged(self, features: DataFrame, place: Sequence[str]) -> DataFrame:
-        key = [*self.scope, *place, "source", "shape_id"]
-        ends = f"stack(2, '{DETECTED}', footprint_shape, '{MAPPED}', building_shape)"
-        evidence = (
-            self.candidate_links()
-            .selectExpr("*", f"{ends} AS (source, shape_id)")
-            .groupBy(*key)
+    def overlaps(self) -> DataFrame:
+        """Each pair of intersecting shapes once, with the shares of their areas that they share."""
+        pairs = once_per_pair(self.contacts(), [*self.scope, "footprint_shape", "building_shape"])
+        pairs = pairs.withColumn("overlap", F.expr(f"IF(overlap < {MIN_AREA}D, 0D, overlap)"))
+        return pairs.selectExpr(
+            "*",
+            "IF(overlap = 0, 0D, overlap / footprint_area) AS detected_share",
+            "IF(overlap = 0, 0D, overlap / building_area) AS mapped_share",
+            "IF(overlap = 0, 0D, overlap / (footprint_area + building_area - overlap)) AS iou",
+        )
+
+    def matches(self) -> DataFrame:
+        """The ``overlaps`` that pass a rule."""
+        return self.overlaps().where("rule != 'none'")
+
+    def per_footprint(self, links: DataFrame) -> DataFrame:
+        """Links repeated for the ``line_id`` of every copy of their footprint."""
+        ids = self.footprints.selectExpr(*self.scope, "shape_id AS footprint_shape", "id AS line_id")
+        return links.drop("line_id").join(ids, [*self.scope, "footprint_shape"])
+
+    def per_building(self, links: DataFrame) -> DataFrame:
+        """Links repeated for the ``way_id`` of every copy of their building."""
+        ids = self.buildings.selectExpr(*self.scope, "shape_id AS building_shape", "id AS way_id")
+        return links.drop("way_id").join(ids, [*self.scope, "building_shape"])
+
+    def verdicts(self, *evidence: str) -> DataFrame:
+        """Per cell and candidate ``building_shape``: its ``outcome``, and aggregates of its links."""
+        footprint = [*self.scope, *CELL, "footprint_shape"]
+        in_yards = self.links.where("NOT intersects").join(self.contacts(), footprint, "left_semi")
+        return (
+            self.contacts()
+            .unionByName(in_yards)
+            .groupBy(*self.scope, *CELL, "building_shape")
             .agg(
-                F.expr("bool_or(holds_centroid) AS holds_centroid"),
-                F.expr("max(area_ratio) AS area_ratio"),
+                F.expr("bool_or(intersects) AS is_candidate"),
+                F.expr("bool_or(holds_centroid) AS by_centroid"),
+                F.expr("max(area_ratio) AS best_ratio"),
+                *map(F.expr, evidence),
             )
+            .where("is_candidate")
+            .selectExpr("*", f"{_OUTCOME} AS outcome")
         )
-        outcome = f"""CASE WHEN holds_centroid IS NULL THEN 'alone'
-            WHEN source = '{DETECTED}' THEN '{COVERED}'
-            ELSE coalesce(nullif({LINK_RULE}, 'none'), '{UNRESOLVED}') END"""
-        label = f"""CASE WHEN outcome = 'alone' THEN source
-            WHEN outcome IN ('centroid', 'area') THEN '{BOTH}' ELSE outcome END"""
+
+    def _lone_footprints(self, footprints: DataFrame, place: Sequence[str]) -> DataFrame:
+        touched = self.contacts().selectExpr(*self.scope, *place, "footprint_shape AS shape_id")
+        return footprints.join(touched, ["shape_id", *self.scope, *place], "left_anti")
+
+    def _labelled(self, buildings: DataFrame, place: Sequence[str]) -> DataFrame:
+        shape = [*self.scope, *place, F.expr("building_shape AS shape_id")]
+        best = (F.expr(f"max({name}) AS {name}") for name in ("by_centroid", "best_ratio"))
+        verdicts = self.verdicts().groupBy(*shape).agg(*best)
         return (
-            look_up(features, evidence, key, "left")
-            .selectExpr("* EXCEPT (holds_centroid, area_ratio)", f"{outcome} AS outcome")
-            .selectExpr("*", f"{label} AS label")
+            look_up(buildings, verdicts, ["shape_id", *self.scope, *place], "left")
+            .selectExpr("* EXCEPT (by_centroid, best_ratio)", f"{_OUTCOME} AS outcome")
+            .selectExpr("*", f"{_LABEL} AS label")
         )
 
-    def cell_labels(self) -> DataFrame:
-        """Every feature in every cell, with its ``outcome`` there and the ``label`` that follows.
+    def unmapped(self) -> DataFrame:
+        """The footprints that touch no building."""
+        return self._lone_footprints(self.footprints, ())
 
-        The label is the feature's source if it is alone, 'both' if it matches, else its outcome.
-        """
-        return self._judged(self.placed, CELL)
+    def labelled_buildings(self) -> DataFrame:
+        """Every building with the best ``outcome`` that any cell gives it, and its ``label``.
 
-    def labels(self) -> DataFrame:
-        """Every feature once, with the best ``outcome`` and ``label`` that any cell gives it."""
-        return self._judged(self.features, ())
+        That is 'osm' if it is alone, 'both' if it matches, else 'unresolved'.
+        """
+        return self._labelled(self.buildings, ())
 
     def rows(self, keep_unresolved: bool = False) -> DataFrame:
         """The result per cell: lone features under their source, matched buildings as 'both'."""
-        return _as_result(self.cell_labels(), keep_unresolved)
+        footprints = self._lone_footprints(in_cells(self.footprints), CELL)
+        return _result(footprints, self._labelled(in_cells(self.buildings), CELL), keep_unresolved)
 
     def distinct_rows(self, keep_unresolved: bool = False) -> DataFrame:
         """The result with each feature at most once, whatever cells it covers."""
-        return _as_result(self.labels(), keep_unresolved)
-
-    def unmapped(self) -> DataFrame:
-        """The footprints that touch no building."""
-        touched = self.contacts().selectExpr(*self.scope, "footprint_shape AS shape_id")
-        return self.footprints.join(touched, [*self.scope, "shape_id"], "left_anti")
-
-    def overlaps(self) -> DataFrame:
-        """Each pair of intersecting shapes once, with how much they share and its ``rule``."""
-        pair = [*self.scope, "footprint_shape", "building_shape"]
-        pairs = self.contacts().drop(*CELL).dropDuplicates(pair)
-        pairs = pairs.withColumn("overlap", F.expr(f"IF(overlap < {MIN_AREA}D, 0D, overlap)"))
-        return pairs.selectExpr(
-            *pair,
-            "footprint_area",
-            "building_area",
-            "overlap",
-            "IF(overlap = 0D, 0D, overlap / footprint_area) AS detected_share",
-            "IF(overlap = 0D, 0D, overlap / building_area) AS mapped_share",
-            "IF(overlap = 0D, 0D, overlap / (footprint_area + building_area - overlap)) AS iou",
-            f"{LINK_RULE} AS rule",
-        )
-
-    def matches(self) -> DataFrame:
-        """The ``overlaps`` that pass a rule."""
-        return self.overlaps().where("rule != 'none'")
+        return _result(self.unmapped(), self.labelled_buildings(), keep_unresolved)
 
-    def tagged_footprints(self) -> DataFrame:
-        """Every footprint with ``n_touching``, ``n_matched``, ``has_osm`` and the lowest ``way_id``."""
-        copies = copy_counts(self.buildings, "building_shape", self.scope)
-        partners = (
-            look_up(self.overlaps(), copies, [*self.scope, "building_shape"])
-            .groupBy(*self.scope, F.col("footprint_shape").alias("shape_id"))
-            .agg(
-                F.expr("sum(n_copies) AS n_touching"),
-                F.expr("sum(IF(rule != 'none', n_copies, 0)) AS n_matched"),
-                F.expr("min(IF(rule != 'none', first_id, NULL)) AS way_id"),
-            )
-        )
-        tagged = look_up(self.footprints, partners, [*self.scope, "shape_id"], "left")
-        return tagged.fillna(0, ["n_touching", "n_matched"]).selectExpr(
-            "*", "n_matched > 0 AS has_osm"
-        )
+    def tagged_footprints(self, *attributes: str) -> DataFrame:
+        """Every footprint with ``n_touching``, ``n_matched`` and ``has_osm``.
 
-    def named_footprints(self) -> DataFrame:
-        """The ``tagged_footprints`` with the ``name`` and ``building_type`` of their ``way_id``."""
-        attributes = ["name", "building_type"]
-        names = self.buildings.selectExpr(*self.scope, "id AS partner", *attributes)
-        # Footprints without a match would all share the null key; their own id spreads them out.
-        tagged = self.tagged_footprints().drop(*attributes)
-        tagged = tagged.selectExpr("*", "coalesce(way_id, id) AS partner")
-        return tagged.join(names, [*self.scope, "partner"], "left").selectExpr(
-            f"* EXCEPT (partner, {', '.join(attributes)})",
-            *(f"IF(has_osm, {name}, '') AS {name}" for name in attributes),
+        ``way_id`` is its lowest matched building, whose text ``attributes`` it takes over.
+        """
+        partners = self.overlaps().groupBy(*self.scope, F.expr("footprint_shape AS shape_id"))
+        partners = partners.agg(
+            F.expr("sum(n_buildings) AS n_touching"),
+            F.expr("sum(IF(rule = 'none', 0, n_buildings)) AS n_matched"),
+            F.expr("min(IF(rule = 'none', NULL, way_id)) AS way_id"),
         )
-
-
-def _as_result(labelled: DataFrame, keep_unresolved: bool) -> DataFrame:
-    dropped = [COVERED] if keep_unresolved else [COVERED, UNRESOLVED]
-    kept = labelled.where(~F.col("label").isin(dropped))
-    return kept.withColumn("source", F.expr(f"IF(label = '{BOTH}', label, source)")).drop("label")
+        if attributes:
+            texts = self.buildings.selectExpr(*self.scope, "id AS way_id", *attributes)
+            partners = partners.join(texts, [*self.scope, "way_id"], "left")
+        footprints = self.footprints.drop(*attributes)
+        tagged = look_up(footprints, partners, ["shape_id", *self.scope], "left")
+        defaults = {"n_touching": 0, "n_matched": 0} | dict.fromkeys(attributes, "")
+        return tagged.fillna(defaults).selectExpr("*", "n_matched > 0 AS has_osm")
+
+
+def _result(lone_footprints: DataFrame, buildings: DataFrame, keep_unresolved: bool) -> DataFrame:
+    if not keep_unresolved:
+        buildings = buildings.where(f"label != '{UNRESOLVED}'")
+    buildings = buildings.withColumn("source", F.expr(f"IF(label = '{BOTH}', label, source)"))
+    footprints = lone_footprints.withColumn("outcome", F.lit("alone"))
+    return footprints.unionByName(buildings.drop("label"), allowMissingColumns=True)
 
 
 def counts_by(column: str, *values: str) -> list[Column]:

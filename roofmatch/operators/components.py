@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofmatch.operators.skew import look_up
-from roofmatch.storage.scratch import stage
+from roofmatch.storage.scratch import stage, stage_and_count
 
 EDGES_PER_TASK = 1_000_000
 
@@ -25,24 +26,29 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
-    node_type = edges.schema["u"].dataType.simpleString()
-    ranked = edges.selectExpr("u", "v", *(f"xxhash64({level}, {end}) AS {end}_rank" for end in "uv"))
-    pieces = ranked.mapInArrow(
-        lambda batches: map(_contract, _chunks(batches, edges_per_task)),
-        f"node {node_type}, root {node_type}",
-    )
-    pieces = stage(pieces, "pieces")
-    labels = pieces.groupBy("node").agg(F.expr(f"min_by(root, xxhash64({level}, root)) AS component"))
+    pieces = stage(_pieces(edges, edges_per_task, level))
+    lowest = F.expr(f"min_by(root, xxhash64({level}, root)) AS component")
+    labels = pieces.groupBy("node").agg(lowest)
     bridges = look_up(pieces, labels, ["node"]).where("root != component")
-    bridges = stage(bridges.selectExpr("root AS u", "component AS v").distinct(), "bridges")
-    n_bridges = bridges.count()
+    bridges, n_bridges = stage_and_count(bridges.selectExpr("root AS u", "component AS v").distinct())
     if not n_bridges:
         return labels
-    tasks = -(-n_bridges // edges_per_task)
-    merged = _components(bridges.repartition(tasks, "u"), edges_per_task, level + 1)
-    renamed = merged.selectExpr("node AS component", "component AS merged")
-    return look_up(labels, renamed, ["component"], "left").selectExpr(
-        "node", "coalesce(merged, component) AS component"
+    bridges = bridges.repartition(math.ceil(n_bridges / edges_per_task), "u")
+    if n_bridges <= edges_per_task:
+        merged = stage(_pieces(bridges, edges_per_task, level + 1))
+    else:
+        merged = _components(bridges, edges_per_task, level + 1)
+    relabelled = look_up(labels, merged.toDF("component", "merged"), ["component"], "left")
+    return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
+
+
+def _pieces(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
+    """``node, root`` for every chunk of edges in which the node occurs."""
+    node_type = edges.schema["u"].dataType.simpleString()
+    ranks = (f"xxhash64({level}, {end}) AS {end}_rank" for end in "uv")
+    return edges.selectExpr("u", "v", *ranks).mapInArrow(
+        lambda batches: map(_contract, _chunks(batches, edges_per_task)),
+        f"node {node_type}, root {node_type}",
     )
 
 

@@ -1,31 +1,31 @@
 """Features that have the same geometry."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofmatch.operators.skew import look_up, numbered
 
 
-def copy_counts(features: DataFrame, shape: str = "shape_id", scope: Sequence[str] = ()) -> DataFrame:
-    """Per distinct shape, named ``shape``: its ``n_copies`` and ``first_id``, their lowest id."""
-    return features.groupBy(*scope, F.col("shape_id").alias(shape)).agg(
-        F.expr("count(*) AS n_copies"), F.expr("min(id) AS first_id")
+def with_copy_counts(features: DataFrame) -> DataFrame:
+    """Add ``n_copies``, the number of features with the same shape, and their ``first_id``."""
+    counts = F.expr("count(*) AS n_copies"), F.expr("min(id) AS first_id")
+    piles = features.groupBy("shape_id").agg(*counts).where("n_copies > 1")
+    return look_up(features, piles, ["shape_id"], "left").withColumns(
+        {"n_copies": F.expr("coalesce(n_copies, 1)"), "first_id": F.expr("coalesce(first_id, id)")}
     )
 
 
-def with_copy_counts(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the ``n_copies`` and ``first_id`` that each row's shape has among the features."""
-    return look_up(rows, copy_counts(features), ["shape_id"])
+def copy_numbers(features: DataFrame) -> DataFrame:
+    """``shape_id, id`` of each feature, and ``copy_no``: its place among its copies by id."""
+    copies = numbered(features.select("shape_id", "id"), ["shape_id"], ["id"])
+    return copies.selectExpr("shape_id", "id", "place AS copy_no")
 
 
 def stable_ids(features: DataFrame) -> DataFrame:
     """``id, first_id, n_copies, copy_no`` and a ``feature_id`` that no rerun changes.
 
-    It is made of the shape and the feature's place among the copies of that shape, by id.
+    It is made of the shape and the feature's place among the copies of that shape.
     """
-    copies = features.select("id", "shape_id")
-    return with_copy_counts(numbered(copies, ["shape_id"], ["id"]), copies).selectExpr(
-        "id", "concat(shape_id, '-', place) AS feature_id", "first_id", "n_copies", "place AS copy_no"
-    )
+    feature_id = "lower(hex(shape_id)) || '-' || copy_no AS feature_id"
+    copies = with_copy_counts(copy_numbers(features))
+    return copies.selectExpr("id", feature_id, "first_id", "n_copies", "copy_no")

@@ -1,55 +1,51 @@
 """Spread features over the tiles that their geometry touches."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry, grid
-from roofmatch.functions.binding import with_computed
-from roofmatch.functions.grid import CELL_ZOOM, Zoom
+from roofmatch.functions import grid
+from roofmatch.functions.grid import CELL, CELL_ZOOM
+from roofmatch.functions.tile_runs import tile_runs
 
-_CORNERS = "_west, _east, _north, _south"
 
+def in_cells(features: DataFrame) -> DataFrame:
+    """One row per feature and grid cell that it covers, as ``cell_col, cell_row``."""
+    return _exploded(features, "cells", *CELL)
 
-def _with_corner_tiles(features: DataFrame, zoom: Zoom, margin: float) -> DataFrame:
-    return with_computed(
-        features,
-        _west=grid.column_of(f"xmin - {margin}D", zoom),
-        _east=grid.column_of(f"xmax + {margin}D", zoom),
-        _north=grid.row_of(f"ymax + {margin}D", zoom),
-        _south=grid.row_of(f"ymin - {margin}D", zoom),
-    )
+
+def cell_by_cell(placed: DataFrame) -> DataFrame:
+    """Features ``in_cells`` as features again, each of which counts as covering just its cell."""
+    own_cell = F.expr("array(struct(cell_row AS row, cell_col AS first, cell_col AS last))")
+    return placed.withColumn("cells", own_cell).drop(*CELL)
 
 
-def _columns_in_row(row: str, zoom: Zoom, margin: float) -> str:
-    touched = grid.columns_touched("gtype", geometry.edges("parts"), row, zoom, margin)
-    return f"""IF(_west = _east AND _north = _south, array(_west),
-        array_distinct(transform({touched}, c -> least(greatest(c, _west), _east))))"""
+def restricted_to(features: DataFrame, cells: DataFrame) -> DataFrame:
+    """The features that cover the listed cells, ``cell_by_cell``: to compare in those only."""
+    return cell_by_cell(in_cells(features).join(cells, CELL, "left_semi"))
 
 
-def cover(features: DataFrame, zoom: Zoom, prefix: str = "tile", margin: float = 0.0) -> DataFrame:
-    """One row per feature and tile whose closed square meets it, as ``<prefix>_col, <prefix>_row``.
+def in_tiles(features: DataFrame, margin: float = 0.0) -> DataFrame:
+    """One row per feature and tile of its ``zoom`` that it covers, as ``tile_col, tile_row``.
 
-    The work follows the tiles touched, not those of the bounding box. With a ``margin`` in metres,
-    the tiles within that distance on both axes count too. ``zoom`` may name a column.
+    With a ``margin`` in metres, the tiles within that distance on both axes count too. Only the
+    few features whose box crosses a tile border are traced edge by edge.
     """
-    row, col = f"{prefix}_row", f"{prefix}_col"
-    return (
-        _with_corner_tiles(features, zoom, margin)
-        .selectExpr("*", f"explode(sequence(_north, _south)) AS {row}")
-        .selectExpr(f"* EXCEPT ({_CORNERS})", f"{_columns_in_row(row, zoom, margin)} AS _columns")
-        .selectExpr("* EXCEPT (_columns)", f"explode_outer(_columns) AS {col}")
-        .where(f"{col} IS NOT NULL")
-    )
+    corners = grid.tiles_of_box("zoom", margin)
+    boxed = features.withColumns(corners)
+    in_one_tile = "first_col = last_col AND first_row = last_row"
+    own_tile = F.expr("array(struct(first_row AS row, first_col AS first, last_col AS last))")
+    small = boxed.where(in_one_tile).withColumn("runs", own_tile)
+    large = boxed.where(f"NOT ({in_one_tile})").withColumn("runs", tile_runs("geom", "zoom", margin))
+    return _exploded(small.unionByName(large).drop(*corners), "runs", "tile_col", "tile_row")
 
 
-def in_cells(features: DataFrame, margin: float = 0.0) -> DataFrame:
-    """One row per feature and grid cell that it covers, as ``cell_col, cell_row``."""
-    return cover(features, CELL_ZOOM, "cell", margin)
+def near_cells(features: DataFrame, margin: float) -> DataFrame:
+    """One row per feature and grid cell that lies within ``margin`` metres of it on both axes."""
+    tiles = in_tiles(features.withColumn("zoom", F.lit(CELL_ZOOM)), margin).drop("zoom")
+    return tiles.withColumnsRenamed({"tile_col": "cell_col", "tile_row": "cell_row"})
 
 
-def with_cell_count(features: DataFrame) -> DataFrame:
-    """Add ``n_cells``, the number of grid cells that each feature covers."""
-    count = f"""aggregate(sequence(_north, _south), 0,
-        (n, strip) -> n + size({_columns_in_row("strip", CELL_ZOOM, 0.0)}))"""
-    return _with_corner_tiles(features, CELL_ZOOM, 0.0).selectExpr(
-        f"* EXCEPT ({_CORNERS})", f"{count} AS n_cells"
+def _exploded(features: DataFrame, runs: str, col: str, row: str) -> DataFrame:
+    return features.selectExpr(f"* EXCEPT ({runs})", f"explode({runs}) AS run").selectExpr(
+        "* EXCEPT (run)", f"explode(sequence(run.first, run.last)) AS {col}", f"run.row AS {row}"
     )

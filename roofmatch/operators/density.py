@@ -28,7 +28,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     cores = spots.where("is_core").selectExpr("*", "shiftleft(sx, 32) + sy AS node")
     components = connected_components(_square_links(cores, radius))
     cores = look_up(cores, components, ["node"], "left")
-    cores = stage(cores.withColumn("component", F.coalesce("component", "node")), "cores")
+    cores = stage(cores.withColumn("component", F.coalesce("component", "node")))
     names = cores.groupBy("component").agg(F.expr("min(first_id) AS cluster_id"))
     cores = look_up(cores, names, ["component"])
 
@@ -40,7 +40,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     members = cores.selectExpr(*_SPOT, "weight", "cluster_id", "'core' AS role").unionByName(
         borders.withColumn("role", F.lit("border"))
     )
-    members = stage(members, "members")
+    members = stage(members)
     sizes = members.groupBy("cluster_id").agg(F.expr("sum(weight) AS n_points"))
     return points.join(look_up(members, sizes, ["cluster_id"]), _SPOT, "left").selectExpr(
         "id", "coalesce(role, 'isolated') AS role", "cluster_id", "n_points"
@@ -75,7 +75,7 @@ def _spots(points: DataFrame, radius: float, min_points: int) -> DataFrame:
         .agg(F.expr("count(*) AS weight"), F.expr("min(id) AS first_id"))
         .selectExpr("*", f"floor(x / {side}D) AS sx", f"floor(y / {side}D) AS sy")
     )
-    spots = stage(spots, "spots")
+    spots = stage(spots)
     thin = spots.groupBy(*_SQUARE).agg(F.expr("sum(weight) AS n")).where(f"n < {min_points}")
     lonely = (
         _neighbours(look_up(spots, thin, _SQUARE, "left_semi"), spots, radius, "weight")
@@ -84,7 +84,7 @@ def _spots(points: DataFrame, radius: float, min_points: int) -> DataFrame:
         .where(f"n < {min_points}")
     )
     judged = spots.join(lonely, "first_id", "left").selectExpr("* EXCEPT (n)", "n IS NULL AS is_core")
-    return stage(judged, "judged_spots")
+    return stage(judged)
 
 
 def _square_links(cores: DataFrame, radius: float) -> DataFrame:
@@ -108,7 +108,7 @@ def _square_links(cores: DataFrame, radius: float) -> DataFrame:
         .where(reaches("rim[0].x", "rim[1].x", "rim[2].y", "rim[3].y", "other_rim"))
         .selectExpr("node AS u", "other_node AS v", "rim AS u_rim", "other_rim AS v_rim", f"{proven} AS proven")
     )
-    pairs = stage(pairs, "square_pairs")
+    pairs = stage(pairs)
 
     def facing(own: str, other: str) -> DataFrame:
         members = pairs.where("NOT proven").join(cores.selectExpr(f"node AS {own}", *_SPOT), own)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.sources.ways import IS_BUILDING_WAY
+from roofmatch.sources.ways import tagged_buildings
+from roofmatch.storage.scratch import stage_keys
 
-ELEMENT = ("type", "id")
+ELEMENT = ["type", "id"]
 
 
 def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
@@ -14,23 +15,20 @@ def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     ``current`` has ``visible`` and keeps deleted elements, so that an old version that is replayed
     can't revive one. The result has its columns.
     """
-    key = list(ELEMENT)
-    content = F.struct(*(name for name in current.columns if name not in key))
-    newest = edits.groupBy(*key).agg(F.max_by(content, "version").alias("row")).select(*key, "row.*")
-    # The semi-join lets a small batch be broadcast, so that the large map is only scanned.
-    known = current.join(edits, key, "left_semi").selectExpr(*key, "version AS known_version")
-    newer = newest.join(known, key, "left").where("known_version IS NULL OR version > known_version")
-    return newer.select(*current.columns)
-
-
-def edited_map(current: DataFrame, effective: DataFrame) -> DataFrame:
-    """The visible elements after the effective edits."""
-    return current.join(effective, list(ELEMENT), "left_anti").unionByName(effective).where("visible")
-
-
-def ways_reached(current: DataFrame, effective: DataFrame) -> DataFrame:
-    """The ``id`` of each edited way, and of each building way that uses an edited node."""
-    uses = current.where(IS_BUILDING_WAY).selectExpr("id", "explode(nds.ref) AS ref")
-    edited_nodes = effective.where("type = 'node'").selectExpr("id AS ref")
+    content = ", ".join(name for name in current.columns if name not in ELEMENT)
+    newest = edits.groupBy(*ELEMENT).agg(F.expr(f"max_by(struct({content}), version) AS row"))
+    known = current.join(stage_keys(edits.select(*ELEMENT)), ELEMENT, "left_semi")
+    return (
+        newest.select(*ELEMENT, "row.*")
+        .join(known.selectExpr(*ELEMENT, "version AS known_version"), ELEMENT, "left")
+        .where("known_version IS NULL OR version > known_version")
+        .select(*current.columns)
+    )
+
+
+def ways_reached(current: DataFrame, edited: DataFrame) -> DataFrame:
+    """The ``id`` of each ``edited`` way, and of each building way that uses an edited node."""
+    uses = tagged_buildings(current).selectExpr("id", "explode(nds.ref) AS ref")
+    edited_nodes = edited.where("type = 'node'").selectExpr("id AS ref")
     reshaped = uses.join(edited_nodes, "ref", "left_semi").select("id")
-    return reshaped.unionByName(effective.where("type = 'way'").select("id")).distinct()
+    return reshaped.unionByName(edited.where("type = 'way'").select("id")).distinct()

@@ -1,8 +1,8 @@
 """From outlines to *features*: valid, projected, canonical and measured geometries.
 
-A feature has the columns of its outline, but ``parts`` in Web-Mercator metres in place of
-``lonlat``, and further its bounding box, ``area``, centroid ``x, y`` and ``shape_id``, which is
-the same for all copies of a geometry.
+A feature has the columns of its outline, but ``geom`` in Web-Mercator metres in place of
+``lonlat``. It also has its bounding box, ``area``, centroid ``x, y``, the ``cells`` that it covers
+with their number ``n_cells``, and a ``shape_id`` that all copies of its geometry share.
 """
 
 import logging
@@ -10,62 +10,45 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry, grid, validity
-from roofmatch.functions.binding import with_computed, with_fields
-from roofmatch.sources import DETECTED, MAPPED
-from roofmatch.sources.footprints import parse_lines
+from roofmatch.functions import geometry
+from roofmatch.functions.preparation import prepare, prepare_if_valid
+from roofmatch.functions.tile_runs import tile_count
 from roofmatch.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
 
-def with_defects(outlines: DataFrame) -> DataFrame:
-    """Add ``defect``: why the geometry is invalid. Null if it is valid or there is none."""
-    defect = f"IF(lonlat IS NULL, NULL, {validity.defect('gtype', 'lonlat')})"
-    return with_computed(outlines, defect=defect)
+def checked(outlines: DataFrame) -> DataFrame:
+    """Add the ``defect`` of an invalid geometry, and what a valid one is when ``prepared``."""
+    with_verdict = outlines.withColumn("verdict", prepare_if_valid("lonlat"))
+    return with_verdict.selectExpr("* EXCEPT (verdict)", "verdict.*")
 
 
-def classify_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The result of ``parse_lines``, with the class 'feature' split into 'valid' and 'invalid'."""
-    verdict = "CASE WHEN lonlat IS NULL THEN line_class WHEN defect IS NULL THEN 'valid' ELSE 'invalid' END"
-    return with_defects(parse_lines(lines, strict)).withColumn("line_class", F.expr(verdict))
-
-
-def measured(shapes: DataFrame) -> DataFrame:
-    """Add bounding box, ``shape_id``, ``area`` and centroid to rows with oriented ``parts``."""
-    boxed = shapes.selectExpr(
-        "*",
-        *geometry.bounding_box(geometry.positions("parts")),
-        f"{geometry.fingerprint('gtype', 'parts')} AS shape_id",
-    )
-    return with_fields(
-        boxed, geometry.area_and_centroid("gtype", geometry.edges("parts"), "xmin", "ymin")
+def features_of_checked(outlines: DataFrame) -> DataFrame:
+    """The features of those ``checked`` outlines that are valid."""
+    return (
+        outlines.where("prepared IS NOT NULL")
+        .selectExpr("*", "prepared.*")
+        .withColumn("geom", geometry.in_canonical_order("lonlat.gtype", "parts"))
+        .withColumns({"shape_id": geometry.fingerprint("geom"), "n_cells": tile_count("cells")})
+        .drop("lonlat", "defect", "prepared", "parts")
     )
 
 
-def features_of_valid(outlines: DataFrame) -> DataFrame:
-    """The features of outlines that are known to be valid."""
-    projected = with_computed(outlines, _metres=grid.project("lonlat"))
-    canonical = with_computed(projected, parts=geometry.canonical("gtype", "_metres"))
-    return measured(canonical.drop("lonlat", "_metres", "defect"))
+def valid_features(outlines: DataFrame) -> DataFrame:
+    """The features of the valid outlines."""
+    return features_of_checked(checked(outlines))
 
 
-def prepare_features(*outlines: DataFrame) -> DataFrame:
-    """The features of all valid outlines, computed once. Logs how many were dropped as invalid."""
-    combined = outlines[0]
-    for more in outlines[1:]:
-        combined = combined.unionByName(more, allowMissingColumns=True)
-    dropped = Observation()
-    counts = (
-        F.expr(f"count_if(defect IS NOT NULL AND source = '{source}')").alias(source)
-        for source in (DETECTED, MAPPED)
-    )
-    checked = with_defects(combined).observe(dropped, *counts)
-    features = stage(features_of_valid(checked.where("defect IS NULL")), "features")
-    log.info("invalid geometries dropped: %s", dropped.get)
-    return features
+def unchecked_features(outlines: DataFrame) -> DataFrame:
+    """The features of outlines that all have a geometry and need no check."""
+    return features_of_checked(outlines.withColumn("prepared", prepare("lonlat")))
 
 
-def of_source(features: DataFrame, source: str) -> DataFrame:
-    """The rows with one value of ``source``."""
-    return features.where(f"source = '{source}'")
+def stage_features(outlines: DataFrame) -> DataFrame:
+    """The features of the valid outlines, computed once. Logs how many were dropped as invalid."""
+    seen = Observation()
+    counts = F.expr("count(prepared) AS kept"), F.expr("count(defect) AS dropped")
+    features = stage(features_of_checked(checked(outlines).observe(seen, *counts)))
+    log.info("kept %(kept)d geometries and dropped %(dropped)d as invalid", seen.get)
+    return features

@@ -8,18 +8,13 @@ building and every label holds for a span of steps, from ``since`` up to but not
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roofmatch.functions.binding import record, with_computed
+from roofmatch.functions import geometry
 from roofmatch.functions.grid import CELL
-from roofmatch.operators.comparison import COVERED, LINK_RULE, UNRESOLVED, Comparison
+from roofmatch.operators.comparison import COVERED, UNRESOLVED, Comparison
+from roofmatch.operators.edits import ELEMENT
 from roofmatch.operators.skew import look_up
 from roofmatch.sources import BOTH, DETECTED, MAPPED
-from roofmatch.sources.ways import (
-    EXTRACT_COLUMNS,
-    WAY_TYPE,
-    building_ways,
-    node_positions,
-    path_of,
-)
+from roofmatch.sources.ways import EXTRACT_COLUMNS, building_ways, node_positions
 from roofmatch.storage.scratch import stage
 
 # The snapshot holds since ``BEGINNING``; whatever no edit replaces holds until ``END``.
@@ -35,18 +30,17 @@ def element_versions(elements: DataFrame, edits: DataFrame, step: str) -> DataFr
     An edit takes effect at the step that the expression ``step`` gives it, unless an equal or
     higher version is in effect by then. Only edited elements are sorted by time.
     """
-    key = ["type", "id"]
     columns = (*EXTRACT_COLUMNS, "version")
     snapshot = elements.selectExpr(*columns, "true AS visible", f"{BEGINNING} AS since")
     arrivals = edits.selectExpr(*columns, "visible", f"int({step}) AS since")
-    content = [name for name in snapshot.columns if name not in (*key, "since")]
+    content = ", ".join(name for name in snapshot.columns if name not in (*ELEMENT, "since"))
     newest = (
-        arrivals.unionByName(snapshot.join(edits, key, "left_semi"))
-        .groupBy(*key, "since")
-        .agg(F.max_by(F.struct(*content), "version").alias("content"))
-        .select(*key, "since", "content.*")
+        arrivals.unionByName(snapshot.join(edits, ELEMENT, "left_semi"))
+        .groupBy(*ELEMENT, "since")
+        .agg(F.expr(f"max_by(struct({content}), version) AS content"))
+        .select(*ELEMENT, "since", "content.*")
     )
-    in_time = Window.partitionBy(*key).orderBy("since")
+    in_time = Window.partitionBy(*ELEMENT).orderBy("since")
     earlier = F.max("version").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     edited = (
         newest.withColumn("earlier", earlier)
@@ -55,71 +49,76 @@ def element_versions(elements: DataFrame, edits: DataFrame, step: str) -> DataFr
         .where("visible")
         .drop("earlier")
     )
-    untouched = snapshot.join(edits, key, "left_anti").withColumn("until", F.lit(END))
-    return untouched.unionByName(stage(edited, "versions"))
+    untouched = snapshot.join(edits, ELEMENT, "left_anti").withColumn("until", F.lit(END))
+    return untouched.unionByName(stage(edited))
 
 
 def building_states(versions: DataFrame) -> DataFrame:
-    """The outlines of building ways, one for each span in which the way and its nodes stand still."""
-    ways = building_ways(versions, *_SPAN).selectExpr("*", "size(refs) AS n_points", f"{WAY_TYPE} AS gtype")
+    """The outlines of building ways, one for each span in which way and nodes stand still."""
+    ways = building_ways(versions, *_SPAN)
     per_way = [name for name in ways.columns if name != "refs"]
     nodes = node_positions(versions, "since AS node_since", "until AS node_until")
-    stop = record(
-        place="place", x="x", y="y", since="greatest(since, node_since)", until="least(until, node_until)"
-    )
-    starts = (
+    stop = """struct(place, x, y,
+        greatest(since, node_since) AS since, least(until, node_until) AS until)"""
+    states = """transform(array_distinct(stops.since),
+        start -> filter(stops, stop -> stop.since <= start AND start < stop.until))"""
+    columns = {
+        "source": F.lit(MAPPED),
+        "lonlat": geometry.of_ring("gtype", "present"),
+        "since": F.expr("array_max(present.since)"),
+        "until": F.expr("array_min(present.until)"),
+    }
+    return (
         ways.selectExpr(*per_way, "posexplode(refs) AS (place, ref)")
         .join(nodes, "ref")
         .where("node_since < until AND since < node_until")
         .groupBy(*per_way)
-        .agg(F.expr(f"sort_array(collect_list({stop})) AS stops"))
-        .selectExpr("*", "explode(array_distinct(stops.since)) AS start")
-    )
-    states = with_computed(starts, present="filter(stops, s -> s.since <= start AND start < s.until)")
-    return states.where("size(present) = n_points").selectExpr(
-        f"'{MAPPED}' AS source",
-        "id",
-        "name",
-        "building_type",
-        "gtype",
-        f"{path_of('present')} AS lonlat",
-        "start AS since",
-        "array_min(present.until) AS until",
+        .agg(F.expr(f"sort_array(collect_set({stop})) AS stops"))
+        .selectExpr(*per_way, f"explode({states}) AS present")
+        .where("size(present) = n_points")
+        .withColumns(columns)
+        .select("id", "name", "building_type", *columns)
     )
 
 
 def label_spans(comparison: Comparison) -> DataFrame:
     """``source, id, since, until, label`` for footprints that stand still and building states.
 
-    At every step the labels are those that ``Comparison.labels`` gives on the map of that step.
+    At every step the labels are those that a comparison with the map of that step gives.
     """
     features = comparison.features.fillna({"since": BEGINNING, "until": END})
-    evidence = _evidence(comparison).groupBy("source", "shape_id")
-    evidence = evidence.agg(F.expr("collect_set(struct(since, until, matched)) AS reasons"))
-    judged = look_up(features, evidence, ["source", "shape_id"], "left")
-    turns = "filter(concat(reasons.since, reasons.until), t -> since < t AND t < until)"
+    reasons = F.expr("collect_set(struct(since, until, matched)) AS reasons")
+    evidence = _evidence(comparison).groupBy("source", "shape_id").agg(reasons)
+    turns = "filter(concat(reasons.since, reasons.until), step -> since < step AND step < until)"
     cuts = f"sort_array(array_union(array(since, until), coalesce({turns}, array())))"
-    spans = with_computed(judged, cuts=cuts).selectExpr(
-        "source", "id", "reasons", "cuts", "posexplode(slice(cuts, 2, size(cuts))) AS (n, until)"
-    )
     matched = "array_max(filter(reasons, r -> r.since <= cuts[n] AND cuts[n] < r.until).matched)"
     label = f"""CASE {matched} WHEN true THEN '{BOTH}'
         WHEN false THEN IF(source = '{DETECTED}', '{COVERED}', '{UNRESOLVED}') ELSE source END"""
-    return spans.selectExpr("source", "id", "cuts[n] AS since", "until", f"{label} AS label")
+    return (
+        look_up(features, evidence, ["shape_id", "source"], "left")
+        .selectExpr("source", "id", "reasons", f"{cuts} AS cuts")
+        .selectExpr("*", "posexplode(slice(cuts, 2, size(cuts))) AS (n, until)")
+        .selectExpr("source", "id", "cuts[n] AS since", "until", f"{label} AS label")
+    )
 
 
 def _evidence(comparison: Comparison) -> DataFrame:
     """The spans in which a shape touches the other source, and whether it is ``matched`` then."""
+    contacts = comparison.contacts()
     standing = comparison.buildings.selectExpr("shape_id AS building_shape", *_SPAN).distinct()
-    touched = comparison.contacts().join(standing, "building_shape")
-    touched = touched.select(*CELL, "footprint_shape", *_SPAN)
+    touched = contacts.join(standing, "building_shape").select(*CELL, "footprint_shape", *_SPAN)
+    touched = touched.distinct()
+    always = contacts.selectExpr("*", f"{BEGINNING} AS since", f"{END} AS until")
+    # A footprint in a building's yard matches it only while another building makes it a candidate.
+    in_yard = (
+        comparison.links.where("NOT intersects")
+        .join(contacts, [*CELL, "building_shape"], "left_semi")
+        .join(touched, [*CELL, "footprint_shape"])
+    )
     footprints = touched.selectExpr(
         f"'{DETECTED}' AS source", "footprint_shape AS shape_id", *_SPAN, "false AS matched"
     )
-    always = comparison.contacts().selectExpr("*", f"{BEGINNING} AS since", f"{END} AS until")
-    # A footprint in a building's yard matches it only while some other building makes it a candidate.
-    in_yard = comparison.yard_links().join(touched.distinct(), [*CELL, "footprint_shape"])
     buildings = always.unionByName(in_yard).selectExpr(
-        f"'{MAPPED}' AS source", "building_shape AS shape_id", *_SPAN, f"{LINK_RULE} != 'none' AS matched"
+        f"'{MAPPED}' AS source", "building_shape AS shape_id", *_SPAN, "rule != 'none' AS matched"
     )
     return footprints.unionByName(buildings)

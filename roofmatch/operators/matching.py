@@ -7,13 +7,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.components import connected_components
-from roofmatch.operators.skew import look_up
-from roofmatch.storage.scratch import stage
+from roofmatch.operators.copies import copy_numbers
+from roofmatch.operators.skew import look_up, numbered
+from roofmatch.storage.scratch import stage, stage_and_count
 
 PAIRS_PER_TASK = 1_000_000
+# If one of two matched shapes has no more copies than this, all pairs of their copies are listed.
+FEW_COPIES = 8
 
 _RANK = ("cost", "line_id", "way_id")
+_ENDS = ("line_id", "way_id")
+
+
+def one_to_one(comparison: Comparison) -> DataFrame:
+    """``line_id, way_id, iou, rule`` of the matches that are chosen, best overlap first."""
+    columns = ("-round(iou, 6) AS cost", *_ENDS, "iou", "rule")
+    matches, are_piles = comparison.matches(), f"least(n_footprints, n_buildings) > {FEW_COPIES}"
+    pairs = comparison.per_building(comparison.per_footprint(matches.where(f"NOT {are_piles}")))
+    pairs = pairs.selectExpr(*columns)
+    if comparison.links.where(are_piles).count():
+        piles = _pairs_of_piles(comparison, matches.where(are_piles))
+        pairs = pairs.unionByName(piles.selectExpr(*columns))
+    return greedy_matching(pairs).drop("cost")
+
+
+def _pairs_of_piles(comparison: Comparison, piles: DataFrame) -> DataFrame:
+    """Of two matched piles of copies, only those pairs that the matching could choose.
+
+    Copies are taken in order of id. So the n-th of one pile meets the n-th of the other, give or
+    take the copies that go to partners of other shapes.
+    """
+    for shape, size in (("footprint_shape", "n_buildings"), ("building_shape", "n_footprints")):
+        partners = comparison.matches().groupBy(shape).agg(F.expr(f"sum({size}) AS all_{size}"))
+        piles = look_up(piles, partners, [shape])
+    footprints = copy_numbers(comparison.footprints).toDF("footprint_shape", "line_id", "nth")
+    buildings = copy_numbers(comparison.buildings).toDF("building_shape", "way_id", "copy_no")
+    in_reach = "sequence(nth - all_n_buildings + n_buildings, nth + all_n_footprints - n_footprints)"
+    return (
+        piles.drop(*_ENDS)
+        .join(footprints, "footprint_shape")
+        .selectExpr("*", f"explode({in_reach}) AS copy_no")
+        .join(buildings, ["building_shape", "copy_no"])
+    )
 
 
 def greedy_matching(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -21,49 +58,50 @@ def greedy_matching(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> D
 
     A pair that is the best of both its ends is taken whatever happens elsewhere, which settles
     nearly everything with two aggregations. What remains falls into tangles that don't affect
-    each other. Those of up to ``pairs_per_task`` pairs are walked in order, however long their
-    chains; larger ones are thinned again by the first step.
+    each other. Each is walked in order, ``pairs_per_task`` at a time, however long its chains.
     """
-    pairs = stage(pairs, "pairs")
-    chosen = [pairs.limit(0)]
-    while not pairs.isEmpty():
-        best = stage(_mutually_best(pairs), "best")
-        chosen.append(best)
-        for end in ("line_id", "way_id"):
-            pairs = pairs.join(best.select(end), end, "left_anti")
-        pairs = stage(pairs, "open_pairs")
-        if pairs.isEmpty():
+    pairs = stage(pairs)
+    chosen = [stage(_mutually_best(pairs))]
+    while True:
+        for end in _ENDS:
+            pairs = pairs.join(chosen[-1].select(end), end, "left_anti")
+        pairs, n_open = stage_and_count(pairs)
+        if not n_open:
+            break
+        tangled = _with_tangles(pairs)
+        if n_open <= pairs_per_task:
+            chosen.append(_walked(tangled).select(*pairs.columns))
             break
-        tangled = stage(_with_tangles(pairs), "tangles")
-        small = tangled.where(f"n_pairs <= {pairs_per_task}")
-        in_order = small.repartition("component").sortWithinPartitions("component", *_RANK)
-        chosen.append(in_order.mapInArrow(_take_while_free, small.schema).select(*pairs.columns))
-        pairs = tangled.where(f"n_pairs > {pairs_per_task}").select(*pairs.columns)
+        foremost = numbered(tangled, ["component"], _RANK).where(f"place <= {pairs_per_task}")
+        chosen.append(stage(_walked(foremost).select(*pairs.columns)))
     return reduce(DataFrame.unionByName, chosen)
 
 
 def _mutually_best(pairs: DataFrame) -> DataFrame:
-    pair = F.struct(*_RANK, *(name for name in pairs.columns if name not in _RANK))
+    pair = ", ".join([*_RANK, *(name for name in pairs.columns if name not in _RANK)])
     per_footprint, per_building = (
-        pairs.groupBy(end).agg(F.min(pair).alias("pair")).select("pair.*")
-        for end in ("line_id", "way_id")
+        pairs.groupBy(end).agg(F.expr(f"min(struct({pair})) AS pair")).select("pair.*")
+        for end in _ENDS
     )
-    return per_footprint.join(per_building, ["line_id", "way_id"], "left_semi")
+    return per_footprint.join(per_building, list(_ENDS), "left_semi")
 
 
 def _with_tangles(pairs: DataFrame) -> DataFrame:
-    keyed = pairs.selectExpr("*", "concat('line ', line_id) AS node")
-    edges = keyed.selectExpr("node AS u", "concat('way ', way_id) AS v")
-    tangled = look_up(keyed, connected_components(edges), ["node"]).drop("node")
-    sizes = tangled.groupBy("component").agg(F.expr("count(*) AS n_pairs"))
-    return look_up(tangled, sizes, ["component"])
+    keyed = pairs.selectExpr("*", "'line ' || line_id AS node")
+    edges = keyed.selectExpr("node AS u", "'way ' || way_id AS v")
+    return look_up(keyed, connected_components(edges), ["node"]).drop("node")
+
+
+def _walked(tangled: DataFrame) -> DataFrame:
+    in_order = tangled.repartition("component").sortWithinPartitions("component", *_RANK)
+    return in_order.mapInArrow(_take_while_free, tangled.schema)
 
 
 def _take_while_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, footprints, buildings = None, set(), set()
     for batch in batches:
         taken = []
-        columns = (batch[name].to_pylist() for name in ("component", "line_id", "way_id"))
+        columns = (batch[name].to_pylist() for name in ("component", *_ENDS))
         for tangle, line_id, way_id in zip(*columns):
             if tangle != current:
                 current, footprints, buildings = tangle, set(), set()

@@ -6,56 +6,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roofmatch.functions import geometry, grid
-from roofmatch.functions.binding import record, with_computed
-from roofmatch.functions.grid import CELL_ZOOM, TILE, TILE_BINS, TILE_EXTENT
+from roofmatch.functions.grid import BIN, CELL_ZOOM, TILE, TILE_BINS
 from roofmatch.sources import BOTH
 
 MIN_ZOOM = 4
-BIN = ("bin_x", "bin_y")
 
-_BIN_AXES = (("bin_x", "tile_col"), ("bin_y", "tile_row"))
+_TILE_OF_BIN = {"bin_x": "tile_col", "bin_y": "tile_row"}
 
 
 def cells_as_tiles(rows: DataFrame) -> DataFrame:
     """Add the ``TILE`` columns of each row's cell."""
-    return rows.selectExpr("*", f"{CELL_ZOOM} AS zoom", "cell_col AS tile_col", "cell_row AS tile_row")
+    tile = f"{CELL_ZOOM} AS zoom", "cell_col AS tile_col", "cell_row AS tile_row"
+    return rows.selectExpr("*", *tile)
 
 
-def in_centroid_tile(features: DataFrame, zoom: int) -> DataFrame:
-    """Add the ``TILE`` columns of the tile that holds each centroid."""
-    return features.selectExpr("*", f"{zoom} AS zoom", *grid.tile_of_point(zoom))
-
-
-def _moved_up(tiles: DataFrame, levels: str) -> DataFrame:
-    return tiles.withColumns(
-        {
-            "zoom": F.expr(f"zoom - {levels}"),
-            "tile_col": F.expr(f"shiftright(tile_col, {levels})"),
-            "tile_row": F.expr(f"shiftright(tile_row, {levels})"),
-        }
-    )
-
-
-def in_parent_tile(tiles: DataFrame) -> DataFrame:
-    """Move each row to the parent of its tile."""
-    return _moved_up(tiles, "1")
+def _tile_above(levels: str) -> dict[str, Column]:
+    indexes = {name: F.expr(f"shiftright({name}, {levels})") for name in ("tile_col", "tile_row")}
+    return {"zoom": F.expr(f"zoom - {levels}"), **indexes}
 
 
 def with_ancestors(tiles: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
     """Each row in its own tile and in every ancestor down to ``min_zoom``, ``levels_up`` away."""
     repeated = tiles.selectExpr("*", f"explode(sequence(0, zoom - {min_zoom})) AS levels_up")
-    return _moved_up(repeated, "levels_up")
-
-
-def with_bins(points: DataFrame, bins: int = TILE_BINS) -> DataFrame:
-    """Add the ``BIN`` of ``x, y`` in the row's tile. A point outside the tile gets a bin outside."""
-    bin_x, bin_y = grid.place_in_tile("x", "y", bins)
-    return points.selectExpr("*", f"{bin_x} AS bin_x", f"{bin_y} AS bin_y")
+    return repeated.withColumns(_tile_above("levels_up"))
 
 
 def in_centroid_bin(features: DataFrame) -> DataFrame:
-    """Features as points of ``weight`` 1 in the tile and bin of their centroid, one zoom below 12."""
-    binned = with_bins(in_centroid_tile(features, CELL_ZOOM - 1))
+    """Features as points of ``weight`` 1 in the tile and bin of their centroid at zoom 11."""
+    binned = features.withColumns(grid.tile_of_point(CELL_ZOOM - 1)).withColumns(grid.bin_of_point())
     # The far edge of the world belongs to the last tile, and so to its last bin.
     clamped = {name: F.expr(f"least(greatest({name}, 0), {TILE_BINS - 1})") for name in BIN}
     return binned.withColumns({**clamped, "weight": F.lit(1)})
@@ -63,70 +41,64 @@ def in_centroid_bin(features: DataFrame) -> DataFrame:
 
 def in_parent_bin(tile_features: DataFrame) -> DataFrame:
     """Tile features in the parent of their tile, with the bin of their centroid there."""
-    return with_bins(in_parent_tile(tile_features))
+    return tile_features.withColumns(_tile_above("1")).withColumns(grid.bin_of_point())
+
+
+def with_coarser_bins(binned: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
+    """Each row in its own bin and in the bin around it at every zoom down to ``min_zoom``."""
+    axes = _TILE_OF_BIN.items()
+    in_world = {name: F.expr(f"{tile} * {TILE_BINS} + {name}") for name, tile in axes}
+    in_tile = {
+        name: F.expr(f"shiftright({name}, levels_up) - {tile} * {TILE_BINS}") for name, tile in axes
+    }
+    return with_ancestors(binned.withColumns(in_world), min_zoom).withColumns(in_tile)
 
 
 def weighted_centroid() -> list[Column]:
     """Aggregates that merge points: the summed ``weight`` and the weighted mean ``x, y``."""
-    means = (F.expr(f"sum({axis} * weight) / sum(weight)").alias(axis) for axis in "xy")
+    means = (F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in "xy")
     return [F.expr("sum(weight) AS weight"), *means]
 
 
-def with_coarser_bins(binned: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
-    """Each row in its own bin and in the bin around it at every zoom down to ``min_zoom``."""
-    on_world_raster = binned.withColumns(
-        {name: F.expr(f"{tile} * {TILE_BINS} + {name}") for name, tile in _BIN_AXES}
-    )
-    return with_ancestors(on_world_raster, min_zoom).withColumns(
-        {
-            name: F.expr(f"shiftright({name}, levels_up) - {tile} * {TILE_BINS}")
-            for name, tile in _BIN_AXES
-        }
-    )
+def merge_bins(binned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One dot for the weighted points of each bin and ``by``."""
+    return binned.groupBy(*TILE, *BIN, *by).agg(*weighted_centroid())
 
 
-def dots(binned: DataFrame, min_zoom: int = MIN_ZOOM, by: Sequence[str] = ()) -> DataFrame:
-    """Merge weighted points per bin and ``by``, at their own zoom and all down to ``min_zoom``.
+def dots(binned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``merge_bins`` of the points' own zoom and of all down to ``MIN_ZOOM``.
 
     Bins nest, so two shuffles serve any number of zooms: one merges the finest bins, and one brings
-    together what shares a bin at ``min_zoom``, which is a bounded number of finer bins.
+    together what shares a bin at the lowest zoom, which is a bounded number of finer bins.
     """
-    key = [*TILE, *BIN, *by]
-    top = {
-        f"top_{name}": F.expr(f"shiftright({tile} * {TILE_BINS} + {name}, zoom - {min_zoom})")
-        for name, tile in _BIN_AXES
+    coarsest = {
+        f"coarsest_{name}": F.expr(f"shiftright({tile} * {TILE_BINS} + {name}, zoom - {MIN_ZOOM})")
+        for name, tile in _TILE_OF_BIN.items()
     }
-    finest = binned.groupBy(*key).agg(*weighted_centroid()).withColumns(top)
-    levels = with_coarser_bins(finest.repartition(*top), min_zoom)
-    return levels.groupBy(*top, *key).agg(*weighted_centroid()).drop(*top)
+    finest = merge_bins(binned, by).withColumns(coarsest).repartition(*coarsest)
+    return merge_bins(with_coarser_bins(finest), [*by, *coarsest]).drop(*coarsest)
 
 
 def shape_features(rows: DataFrame) -> DataFrame:
     """The tile features of zoom 12: each per-cell row with its whole geometry and weight 1."""
-    return cells_as_tiles(rows).selectExpr(
-        *TILE,
-        "concat(source, '/', id) AS feature",
-        f"source = '{BOTH}' AS has_osm",
-        "1L AS weight",
-        "x",
-        "y",
-        "gtype",
-        "parts",
-    )
+    attributes = "source || '/' || id AS feature", f"source = '{BOTH}' AS has_osm", "1L AS weight"
+    return cells_as_tiles(rows).selectExpr(*TILE, *attributes, "x", "y", "geom")
 
 
-def overview_features(features: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
-    """The dots that the matched ones among tile features make in their ancestors."""
-    return dots(in_parent_bin(features.where("has_osm")), min_zoom).selectExpr(
-        *TILE,
-        "concat(bin_x, '/', bin_y) AS feature",
-        "true AS has_osm",
-        "weight",
-        "x",
-        "y",
-        "'Point' AS gtype",
-        "array(array(array(struct(x, y)))) AS parts",
-    )
+def dot_features(merged: DataFrame) -> DataFrame:
+    """Dots of matched buildings as tile features."""
+    attributes = "bin_x || '/' || bin_y AS feature", "true AS has_osm", "weight"
+    return merged.selectExpr(*TILE, *attributes, "x", "y").withColumn("geom", geometry.point())
+
+
+def overview_features(features: DataFrame) -> DataFrame:
+    """The tile features that the matched ones among these make in all their ancestors."""
+    return dot_features(dots(in_parent_bin(features.where("has_osm"))))
+
+
+def next_zoom_features(features: DataFrame) -> DataFrame:
+    """The tile features that the matched ones among these make in their parents."""
+    return dot_features(merge_bins(in_parent_bin(features.where("has_osm"))))
 
 
 def build_pyramid(rows: DataFrame) -> DataFrame:
@@ -137,18 +109,13 @@ def build_pyramid(rows: DataFrame) -> DataFrame:
 
 def in_tile_units(features: DataFrame) -> DataFrame:
     """Tile features with integer positions, unclipped, and the attributes that maps style by."""
-    px, py = grid.place_in_tile("p.x", "p.y", TILE_EXTENT)
-    snapped = with_computed(features, units=geometry.map_positions("parts", record(x=px, y=py)))
-    return snapped.selectExpr(
-        "* EXCEPT (parts, units, has_osm, weight)",
-        "units AS parts",
-        "has_osm AS hasOsm",
-        f"IF(zoom < {CELL_ZOOM}, weight, NULL) AS weight",
-    )
+    weight = F.expr(f"IF(zoom < {CELL_ZOOM}, weight, NULL)")
+    snapped = features.withColumns({"geom": grid.to_tile_units("geom"), "weight": weight})
+    return snapped.withColumnsRenamed({"geom": "units", "has_osm": "hasOsm"})
 
 
 def tile_totals(features: DataFrame) -> DataFrame:
-    """Per tile: ``n_features``, their ``weight``, and ``matched_weight``, that of the matched ones."""
+    """Per tile: ``n_features``, their ``weight``, and that of the matched as ``matched_weight``."""
     return features.groupBy(*TILE).agg(
         F.expr("count(*) AS n_features"),
         F.expr("sum(weight) AS weight"),
@@ -156,21 +123,21 @@ def tile_totals(features: DataFrame) -> DataFrame:
     )
 
 
-def split_until_small(features: DataFrame, capacity: int, min_zoom: int, max_zoom: int) -> DataFrame:
+def split_until_small(features: DataFrame, capacity: int, max_zoom: int) -> DataFrame:
     """The leaves of a quadtree over centroids, with their ``n_features`` and summed ``area``.
 
     A tile with more than ``capacity`` is split, except at ``max_zoom``. All zooms are counted in
     one aggregation: a tile is a leaf if it is small and it and its siblings together are not.
     """
     counted = (
-        with_ancestors(in_centroid_tile(features, max_zoom), min_zoom)
+        with_ancestors(features.withColumns(grid.tile_of_point(max_zoom)))
         .groupBy(*TILE)
         .agg(F.expr("count(*) AS n_features"), F.expr("sum(area) AS area"))
     )
     siblings = Window.partitionBy("zoom", F.shiftright("tile_col", 1), F.shiftright("tile_row", 1))
     return (
         counted.withColumn("n_in_parent", F.sum("n_features").over(siblings))
-        .where(f"zoom = {min_zoom} OR n_in_parent > {capacity}")
+        .where(f"zoom = {MIN_ZOOM} OR n_in_parent > {capacity}")
         .where(f"zoom = {max_zoom} OR n_features <= {capacity}")
         .drop("n_in_parent")
     )

@@ -1,41 +1,55 @@
-"""The part of a map that belongs to each region."""
+"""The part of a map, or of a tile pyramid, that belongs to each region's box."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roofmatch.functions import geometry, grid
+from roofmatch.functions.grid import CELL_ZOOM, MAX_LATITUDE
+from roofmatch.operators.edits import ELEMENT
+from roofmatch.operators.pyramid import MIN_ZOOM
 from roofmatch.sources.ways import distinct_ways, node_positions
-from roofmatch.storage.scratch import stage
+from roofmatch.storage.scratch import stage, stage_keys
 
+# Positions meet the boxes that may hold them on squares of this many degrees.
 _SQUARE_DEGREES = 5
 
 
 def is_in_box(lon: str, lat: str) -> str:
-    """Whether a position lies in the box ``west, south, east, north``, edges included."""
+    """SQL for whether a position lies in the box ``west, south, east, north``, edges included."""
     return f"coalesce({lon} BETWEEN west AND east AND {lat} BETWEEN south AND north, false)"
 
 
-def nodes_inside(elements: DataFrame, regions: DataFrame) -> DataFrame:
-    """``region_id, ref`` of every node in a region's box, joined on squares of a few degrees."""
+def _step(degrees: str) -> str:
+    return f"floor(least(greatest({degrees}, -180D), 180D) / {_SQUARE_DEGREES})"
 
-    def square(degrees: str) -> str:
-        return f"floor(least(greatest({degrees}, -180D), 180D) / {_SQUARE_DEGREES})"
 
-    boxes = regions.selectExpr(
-        "*", f"explode(sequence({square('west')}, {square('east')})) AS square_x"
-    ).selectExpr("*", f"explode(sequence({square('south')}, {square('north')})) AS square_y")
-    nodes = node_positions(elements).selectExpr(
-        "*", f"{square('x')} AS square_x", f"{square('y')} AS square_y"
-    )
-    near = nodes.join(boxes, ["square_x", "square_y"])
-    return near.where(is_in_box("x", "y")).select("region_id", "ref")
+def _square(lon_step: str, lat_step: str) -> str:
+    return f"{lon_step} * 1000 + {lat_step}"
 
 
-def _way_nodes(elements: DataFrame) -> DataFrame:
-    return distinct_ways(elements).selectExpr("id", "explode(array_distinct(refs)) AS ref")
+def _square_of(lon: str, lat: str) -> str:
+    return _square(_step(lon), _step(lat))
 
 
-def ways_reaching(elements: DataFrame, inside: DataFrame) -> DataFrame:
-    """``region_id, id`` of every way with at least one of the nodes ``inside``."""
-    return _way_nodes(elements).join(inside, "ref").select("region_id", "id").distinct()
+def _boxes_by_square(regions: DataFrame) -> DataFrame:
+    boxes = (
+        regions.select("region_id", "west", "south", "east", "north")
+        .selectExpr("*", f"explode(sequence({_step('west')}, {_step('east')})) AS i")
+        .selectExpr("*", f"explode(sequence({_step('south')}, {_step('north')})) AS j")
+    )
+    return stage_keys(boxes.selectExpr("* EXCEPT (i, j)", f"{_square('i', 'j')} AS square"))
+
+
+def in_regions(outlines: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each outline once for every region whose box holds one of its positions, with ``region_id``."""
+    positions, square = "flatten(flatten(lonlat.parts))", f"p -> {_square_of('p.x', 'p.y')}"
+    inside = f"filter({positions}, p -> {is_in_box('p.x', 'p.y')})"
+    return (
+        outlines.selectExpr("*", f"explode(array_distinct(transform({positions}, {square}))) AS square")
+        .join(_boxes_by_square(regions), "square")
+        .where(f"square = array_min(transform({inside}, {square}))")
+        .select(*outlines.columns, "region_id")
+    )
 
 
 def region_extracts(elements: DataFrame, regions: DataFrame) -> DataFrame:
@@ -44,23 +58,55 @@ def region_extracts(elements: DataFrame, regions: DataFrame) -> DataFrame:
     An extract holds the nodes in the box, the ways that use any of them, the other nodes of those
     ways, and the relations with any of these as a member. So its ways assemble as in the whole map.
     """
-    inside = stage(nodes_inside(elements, regions), "nodes_inside")
-    ways = stage(ways_reaching(elements, inside), "region_ways")
-    existing = elements.where("type = 'node'").selectExpr("id AS ref")
-    used = ways.join(_way_nodes(elements), "id").join(existing, "ref", "left_semi")
-    nodes = inside.unionByName(used.select("region_id", "ref")).distinct()
-    core = nodes.selectExpr("region_id", "'node' AS type", "ref AS id").unionByName(
+    inside = (
+        node_positions(elements)
+        .selectExpr("*", f"{_square_of('x', 'y')} AS square")
+        .join(_boxes_by_square(regions), "square")
+        .where(is_in_box("x", "y"))
+        .select("region_id", "ref")
+    )
+    uses = distinct_ways(elements).selectExpr("id", "explode(array_distinct(refs)) AS ref")
+    ways = stage(uses.join(inside, "ref").select("region_id", "id").distinct())
+    nodes = inside.unionByName(ways.join(uses, "id").select("region_id", "ref")).distinct()
+    wanted = nodes.selectExpr("region_id", "'node' AS type", "ref AS id").unionByName(
         ways.selectExpr("region_id", "'way' AS type", "id")
     )
-    core = stage(core, "region_members")
-    listings = (
-        elements.where("type = 'relation'")
-        .selectExpr("id AS relation_id", "inline(members)")
-        .selectExpr("relation_id", "type", "ref AS id")
+    distinct = elements.dropDuplicates(ELEMENT)
+    core = stage(distinct.join(wanted, ELEMENT))
+
+    relations = distinct.where("type = 'relation'")
+    listings = relations.selectExpr("id AS relation_id", "explode(members) AS member")
+    listings = listings.selectExpr("relation_id", "member.type", "member.ref AS id")
+    reached = listings.join(core, ELEMENT).selectExpr("relation_id AS id", "region_id").distinct()
+    return core.unionByName(relations.join(reached, "id")).select(*elements.columns, "region_id")
+
+
+def tile_windows(regions: DataFrame) -> DataFrame:
+    """Per ``region_id`` and ``zoom`` of the pyramid, the first and last tile column and row."""
+    south, north = (
+        f"least(greatest({edge}, -{MAX_LATITUDE}D), {MAX_LATITUDE}D)" for edge in ("south", "north")
+    )
+    diagonal = f"array(struct(west AS x, {south} AS y), struct(east AS x, {north} AS y))"
+    corners = grid.tiles_of_box("zoom")
+    return (
+        regions.withColumn("lonlat", geometry.of_ring("'LineString'", diagonal))
+        .withColumn("geom", grid.to_metres("lonlat"))
+        .withColumns(geometry.bounding_box("geom"))
+        .selectExpr("*", f"explode(sequence({MIN_ZOOM}, {CELL_ZOOM})) AS zoom")
+        .withColumns(corners)
+        .select("region_id", "zoom", *corners)
     )
-    relations = listings.join(core, ["type", "id"]).selectExpr(
-        "region_id", "'relation' AS type", "relation_id AS id"
+
+
+def in_windows(tiles: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each row once for every window that holds its tile, with that window's ``region_id``."""
+    # Windows and tiles meet on the tile of the lowest zoom above them.
+    for axis in ("col", "row"):
+        own, first, last = (
+            f"shiftright({which}_{axis}, zoom - {MIN_ZOOM})" for which in ("tile", "first", "last")
+        )
+        windows = windows.withColumn(f"top_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+        tiles = tiles.withColumn(f"top_{axis}", F.expr(own))
+    return tiles.join(stage_keys(windows), ["zoom", "top_col", "top_row"]).where(
+        "tile_col BETWEEN first_col AND last_col AND tile_row BETWEEN first_row AND last_row"
     )
-    wanted = core.unionByName(relations.distinct())
-    extracts = elements.dropDuplicates(["type", "id"]).join(wanted, ["type", "id"])
-    return extracts.select(*elements.columns, "region_id")

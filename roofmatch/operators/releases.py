@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from roofmatch.operators.cover import in_cells
 from roofmatch.operators.skew import look_up
-from roofmatch.operators.spatial_join import candidate_pairs, relate
+from roofmatch.operators.spatial_join import intersecting
 from roofmatch.storage.scratch import stage
 
-RELEASE = ("file_name", "release_no")
+RELEASE = ["file_name", "release_no"]
 
 
 def newest_releases(updates: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def newest_releases(updates: DataFrame) -> DataFrame:
 
 def lines_of(updates: DataFrame, releases: DataFrame) -> DataFrame:
     """The lines of the given releases, each once however often it was delivered."""
-    lines = look_up(updates, releases, RELEASE, "left_semi")
+    lines = updates.join(releases, RELEASE, "left_semi")
     return lines.select("line_id", "region_id", *RELEASE, "line").distinct()
 
 
@@ -28,23 +28,18 @@ def with_changes(features: DataFrame) -> DataFrame:
     It is 'unchanged' if the file's other side has the same shape, else 'redrawn' if that side has
     one that intersects it, else 'removed' or 'added'. Unchanged shapes aren't tested any further.
     """
-    key = ["file_name", "side", "shape_id"]
+    scope = ["file_name", "side"]
+    key = ["shape_id", *scope]
     opposite = features.withColumn("side", F.expr("IF(side = 'old', 'new', 'old')"))
-    changed = stage(features.join(opposite.select(*key), key, "left_anti"), "changed")
-    scope = key[:2]
-    redrawn = (
-        relate(candidate_pairs(in_cells(changed), in_cells(opposite), scope), scope)
-        .where("intersects")
-        .selectExpr(*scope, "a_shape_id AS shape_id", "true AS is_redrawn")
-    )
+    changed = stage(features.join(opposite.select(*key), key, "left_anti"))
+    redrawn = intersecting(in_cells(changed), in_cells(opposite), scope)
     verdicts = (
         changed.selectExpr(*key, "false AS is_redrawn")
-        .unionByName(redrawn)
+        .unionByName(redrawn.selectExpr("a.shape_id", *scope, "true AS is_redrawn"))
         .groupBy(*key)
         .agg(F.expr("bool_or(is_redrawn) AS is_redrawn"))
     )
     change = """CASE WHEN is_redrawn IS NULL THEN 'unchanged' WHEN is_redrawn THEN 'redrawn'
         WHEN side = 'old' THEN 'removed' ELSE 'added' END"""
-    return look_up(features, verdicts, key, "left").selectExpr(
-        "* EXCEPT (is_redrawn)", f"{change} AS change"
-    )
+    judged = look_up(features, verdicts, key, "left")
+    return judged.selectExpr("* EXCEPT (is_redrawn)", f"{change} AS change")

@@ -3,58 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.functions import grid, tags
+from roofmatch.functions import geometry, grid
 from roofmatch.operators.cover import in_cells
-from roofmatch.operators.features import features_of_valid
+from roofmatch.operators.features import unchecked_features, valid_features
 from roofmatch.operators.skew import look_up
-from roofmatch.operators.spatial_join import candidate_pairs, relate
-from roofmatch.sources.relations import relation_buildings
-from roofmatch.sources.ways import assemble, distinct_ways, node_positions
+from roofmatch.operators.spatial_join import intersecting
+from roofmatch.sources.relations import relation_outlines
+from roofmatch.sources.ways import assemble, distinct_ways, node_positions, tagged_buildings
 from roofmatch.storage.scratch import stage
 
-OBSTACLES = ("relation", "node", "road")
+# Each flag, and the geometry type of the obstacles that raise it.
+OBSTACLE_FLAGS = {"on_relation": "MultiPolygon", "on_node": "Point", "on_road": "LineString"}
 
 # Roads are cut into stretches of this many edges, so that a long one doesn't meet half the town.
 _EDGES_PER_STRETCH = 4
 
 
-def obstacles(elements: DataFrame) -> DataFrame:
-    """Features, with their ``kind``, for buildings mapped as a relation or a node, and for roads."""
-    relations = (
-        relation_buildings(elements)
-        .where("status = 'ok'")
-        .selectExpr("'relation' AS kind", "'MultiPolygon' AS gtype", "lonlat")
-    )
+def stage_obstacles(elements: DataFrame) -> DataFrame:
+    """The features of buildings that are mapped as a relation or a node, and of roads."""
+    relations = valid_features(relation_outlines(elements).select("id", "lonlat"))
     nodes = (
-        node_positions(elements.where(tags.has_building_tag("tags")))
-        .where(f"abs(y) <= {grid.MAX_LATITUDE}D")
-        .selectExpr("'node' AS kind", "'Point' AS gtype", "array(array(array(struct(x, y)))) AS lonlat")
+        node_positions(tagged_buildings(elements, "node"), "id")
+        .withColumn("lonlat", geometry.point())
+        .where(grid.is_projectable("lonlat"))
     )
-    highways = distinct_ways(elements.where("tags['highway'] IS NOT NULL"))
+    others = nodes.select("id", "lonlat").unionByName(_road_stretches(elements))
+    return stage(relations.unionByName(unchecked_features(others)))
+
+
+def _road_stretches(elements: DataFrame) -> DataFrame:
+    roads = distinct_ways(elements.where("tags['highway'] IS NOT NULL"))
     starts = f"sequence(1, greatest(n_points - 1, 1), {_EDGES_PER_STRETCH})"
-    roads = (
-        assemble(highways, node_positions(elements))
+    stretch = f"array(array(slice(lonlat.parts[0][0], start, {_EDGES_PER_STRETCH + 1})))"
+    return (
+        assemble(roads, node_positions(elements), how="inner")
         .where(grid.is_projectable("lonlat"))
-        .selectExpr("lonlat[0][0] AS course", f"explode({starts}) AS start")
-        .selectExpr(
-            "'road' AS kind",
-            "'LineString' AS gtype",
-            f"array(array(slice(course, start, {_EDGES_PER_STRETCH + 1}))) AS lonlat",
-        )
+        .selectExpr("id", "lonlat", f"explode({starts}) AS start")
+        .withColumn("lonlat", geometry.of_parts("'LineString'", stretch))
+        .drop("start")
     )
-    return stage(features_of_valid(relations.unionByName(nodes).unionByName(roads)), "obstacles")
 
 
-def with_obstacle_flags(footprints: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add ``on_relation, on_node, on_road``: whether the footprint touches such an obstacle."""
-    found = obstacles(elements)
-    kinds = found.selectExpr("shape_id AS b_shape_id", "kind").distinct()
+def with_obstacle_flags(footprints: DataFrame, obstacles: DataFrame) -> DataFrame:
+    """Add the ``OBSTACLE_FLAGS``: whether the footprint touches an obstacle of that kind."""
     flags = (
-        relate(candidate_pairs(in_cells(footprints), in_cells(found)))
-        .where("intersects")
-        .join(kinds, "b_shape_id")
-        .groupBy(F.col("a_shape_id").alias("shape_id"))
-        .agg(*(F.expr(f"bool_or(kind = '{kind}') AS on_{kind}") for kind in OBSTACLES))
+        F.expr(f"bool_or(b.geom.gtype = '{gtype}') AS {flag}")
+        for flag, gtype in OBSTACLE_FLAGS.items()
     )
-    flagged = look_up(footprints, flags, ["shape_id"], "left")
-    return flagged.fillna(False, [f"on_{kind}" for kind in OBSTACLES])
+    hits = intersecting(in_cells(footprints), in_cells(obstacles)).groupBy("a.shape_id").agg(*flags)
+    return look_up(footprints, hits, ["shape_id"], "left").fillna(False, list(OBSTACLE_FLAGS))

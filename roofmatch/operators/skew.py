@@ -8,39 +8,42 @@ from pyspark.sql import functions as F
 from roofmatch.storage.scratch import stage
 
 
-def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a per-key aggregate in a way that lets Spark split a hot key across tasks.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and
     an aggregate on the join key would be joined in place. Passing its key through a generator
     makes the planner shuffle the aggregated rows once more, unless they are few and get broadcast.
     """
-    names = ", ".join(key)
     values = [name for name in summary.columns if name not in key]
-    return rows.join(summary.selectExpr(f"inline(array(struct({names})))", *values), list(key), how)
+    keyed_anew = summary.selectExpr(f"inline(array(struct({', '.join(key)})))", *values)
+    return rows.join(keyed_anew, list(key), how)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``group_size``.
 
     A window would sort a whole group in one task. Here the rows are cut into even ranges first;
-    each range is numbered on its own and offset by the sizes of the ranges before it.
+    each range is numbered on its own and offset by the sizes of the ranges before it. Without a
+    group, every partition of the result is one unbroken run of places, in order.
     """
-    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranges = stage(ranges, "ranges")
-    piece = [*group, "_range"]
-    whole_group = Window.partitionBy(*group)
-    offsets = (
-        ranges.groupBy(*piece)
-        .count()
-        .select(
-            *piece,
-            (F.sum("count").over(whole_group.orderBy("_range")) - F.col("count")).alias("_before"),
-            F.sum("count").over(whole_group).alias("group_size"),
-        )
-    )
-    place = F.col("_before") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return ranges.join(offsets, piece).withColumn("place", place).drop("_range", "_before")
+    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    counters = "spark_partition_id() AS range_no", "monotonically_increasing_id() AS row_no"
+    ranges = stage(ranges.selectExpr("*", *counters))
+
+    piece, whole_group = [*group, "range_no"], Window.partitionBy(*group)
+    totals = {
+        "last_place": F.sum("size").over(whole_group.orderBy("range_no")),
+        "group_size": F.sum("size").over(whole_group),
+    }
+    sizes = F.expr("count(*) AS size"), F.expr("max(row_no) AS last_row_no")
+    pieces = ranges.groupBy(*piece).agg(*sizes).withColumns(totals)
+    # Without a group there is one piece per partition.
+    placed = ranges.join(pieces if group else F.broadcast(pieces), piece)
+    place = "last_place - (last_row_no - row_no) AS place"
+    return placed.selectExpr(*rows.columns, place, "group_size")
 
 
 def medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -50,5 +53,5 @@ def medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> Da
         "place IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)"
     )
     return middle.groupBy(*group, "group_size").agg(
-        *(F.expr(f"avg(IF(measure = '{name}', value, NULL))").alias(name) for name in columns)
+        *(F.expr(f"avg(IF(measure = '{name}', value, NULL)) AS {name}") for name in columns)
     )

@@ -6,9 +6,6 @@ Three things keep it even, whatever the data:
   counts as one shape. Callers join the result back to features by ``shape_id``.
 * The join key is a square of 76 m, not the 10 km cell, so a dense cell is thousands of keys.
 * The few shapes that would cover many such squares meet their partners on squares of 1.2 km.
-
-Exact tests explode a pair into its facing edges and aggregate them again. That runs as generated
-code in the stage of the join, and only one short row per pair is shuffled.
 """
 
 from collections.abc import Sequence
@@ -16,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry, grid, segments
-from roofmatch.functions.binding import with_computed
+from roofmatch.functions import grid, overlay
+from roofmatch.functions.geometry import BOX
 from roofmatch.functions.grid import CELL, CELL_ZOOM
 
 FINE_ZOOM = 19
@@ -27,8 +24,18 @@ MAX_FINE_SQUARES = 64
 
 # Each pair meets in exactly one lane. Lane 0, on fine squares, joins two shapes that aren't wide.
 # On coarse squares, lane 1 joins a wide a with any b, and lane 2 any other a with a wide b.
-_LANES = {"a": "IF(_wide, array(1), array(0, 2))", "b": "IF(_wide, array(1, 2), array(0, 1))"}
-_SCALARS = ("shape_id", "gtype", "area", "x", "y", *geometry.BOX)
+_LANES = {"a": "IF(is_wide, array(1), array(0, 2))", "b": "IF(is_wide, array(1, 2), array(0, 1))"}
+_OF_SHAPE = ", ".join(["geom", "area", "x", "y", "n_cells"])
+
+
+def distinct_shapes(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each shape of features ``in_cells`` once per cell, with ``n_copies`` and their lowest ``id``."""
+    merged = placed.groupBy("shape_id", *scope, *CELL).agg(
+        F.expr("count(*) AS n_copies"),
+        F.expr("min(id) AS id"),
+        F.expr(f"first(struct({_OF_SHAPE}, {', '.join(BOX)})) AS shape"),
+    )
+    return merged.selectExpr("* EXCEPT (shape)", "shape.*")
 
 
 def candidate_pairs(
@@ -36,9 +43,9 @@ def candidate_pairs(
 ) -> DataFrame:
     """Pairs of distinct shapes in one cell whose boxes come within ``margin`` metres.
 
-    Both sides are features placed by ``in_cells``, side ``a`` with the same margin. Only rows that
-    agree in the ``scope`` columns are paired. A pair comes once per cell, with the columns of its
-    shapes prefixed ``a_`` and ``b_``.
+    Both sides are features placed in cells, side ``a`` with the same margin. Only rows that agree
+    in the ``scope`` columns are paired. A pair comes once per cell, as the structs ``a`` and ``b``
+    of ``shape_id, id, n_copies, geom, area, x, y`` and ``n_cells``.
     """
     boxes_meet = " AND ".join(
         f"a_{axis}min - {margin}D <= b_{axis}max AND b_{axis}min <= a_{axis}max + {margin}D"
@@ -46,118 +53,75 @@ def candidate_pairs(
     )
     in_first_common_square = "(a_westmost OR b_westmost) AND (a_northmost OR b_northmost)"
     # The planner doesn't see how much the explodes add, and must not broadcast on its estimate.
-    left = _by_square(a, "a", scope, margin).hint("merge")
-    right = _by_square(b, "b", scope, 0.0).drop(*CELL)
-    return left.join(right, ["square", *scope]).where(f"{boxes_meet} AND {in_first_common_square}")
+    left = _by_square(distinct_shapes(a, scope), "a", scope, margin).hint("merge")
+    right = _by_square(distinct_shapes(b, scope), "b", scope, 0.0).drop(*CELL)
+    pairs = left.join(right, ["square", *scope]).where(f"{boxes_meet} AND {in_first_common_square}")
+    return pairs.selectExpr(*scope, *CELL, "a", "b")
 
 
-def _by_square(placed: DataFrame, side: str, scope: Sequence[str], margin: float) -> DataFrame:
-    """One row per distinct shape, lane and square under the part of its box inside the cell."""
-    keys = [*scope, *CELL]
-    shapes = placed.select(*keys, *_SCALARS, "parts").dropDuplicates(["shape_id", *keys])
+def _by_square(shapes: DataFrame, side: str, scope: Sequence[str], margin: float) -> DataFrame:
+    """One row per shape, lane and square under the part of its box inside the cell."""
     per_cell = 1 << (FINE_ZOOM - CELL_ZOOM)
-
-    def within(cell: str, index: str) -> str:
-        return f"least(greatest({index}, {cell} * {per_cell}), ({cell} + 1) * {per_cell} - 1)"
-
-    bounded = with_computed(
-        shapes,
-        edges=geometry.edges("parts"),
-        _west=within("cell_col", grid.column_of(f"xmin - {margin}D", FINE_ZOOM)),
-        _east=within("cell_col", grid.column_of(f"xmax + {margin}D", FINE_ZOOM)),
-        _north=within("cell_row", grid.row_of(f"ymax + {margin}D", FINE_ZOOM)),
-        _south=within("cell_row", grid.row_of(f"ymin - {margin}D", FINE_ZOOM)),
-    )
+    corners = grid.tiles_of_box(FINE_ZOOM, margin)
+    within_cell = {
+        f"{end}_{axis}": F.expr(f"""least(greatest({end}_{axis}, cell_{axis} * {per_cell}),
+            (cell_{axis} + 1) * {per_cell} - 1)""")
+        for end in ("first", "last")
+        for axis in ("col", "row")
+    }
     west, east, north, south = (
-        f"shiftright({corner}, IF(_lane = 0, 0, {FINE_ZOOM - COARSE_ZOOM}))"
-        for corner in ("_west", "_east", "_north", "_south")
+        f"shiftright({corner}, IF(lane = 0, 0, {FINE_ZOOM - COARSE_ZOOM}))" for corner in corners
     )
-    wide = f"(_east - _west + 1) * (_south - _north + 1) > {MAX_FINE_SQUARES}"
+    n_squares = "(last_col - first_col + 1) * (last_row - first_row + 1)"
     return (
-        bounded.selectExpr("*", f"{wide} AS _wide")
-        .selectExpr("*", f"explode({_LANES[side]}) AS _lane")
-        .selectExpr("*", f"explode(sequence({west}, {east})) AS _col")
-        .selectExpr("*", f"explode(sequence({north}, {south})) AS _row")
+        shapes.withColumns(corners)
+        .withColumns(within_cell)
+        .selectExpr("*", f"{n_squares} > {MAX_FINE_SQUARES} AS is_wide")
+        .selectExpr("*", f"explode({_LANES[side]}) AS lane")
+        .selectExpr("*", f"explode(sequence({west}, {east})) AS col")
+        .selectExpr("*", f"explode(sequence({north}, {south})) AS row")
         .selectExpr(
-            f"shiftleft(shiftleft(bigint(_lane), {FINE_ZOOM}) + _col, {FINE_ZOOM}) + _row AS square",
-            f"_col = {west} AS {side}_westmost",
-            f"_row = {north} AS {side}_northmost",
-            *keys,
-            *(f"{name} AS {side}_{name}" for name in (*_SCALARS, "edges")),
+            f"shiftleft(shiftleft(bigint(lane), {FINE_ZOOM}) + col, {FINE_ZOOM}) + row AS square",
+            f"col = {west} AS {side}_westmost",
+            f"row = {north} AS {side}_northmost",
+            *scope,
+            *CELL,
+            *(f"{name} AS {side}_{name}" for name in BOX),
+            f"struct(shape_id, id, n_copies, {_OF_SHAPE}) AS {side}",
         )
     )
 
 
-def edge_pairs(candidates: DataFrame) -> DataFrame:
-    """Each edge ``a`` that lies north or south of the other shape, with each edge ``b`` of that.
+def relate(candidates: DataFrame) -> DataFrame:
+    """Add how the two shapes of each candidate pair lie to each other.
 
-    ``west`` and ``east`` bound the range of x that both edges span. Where it has a width,
-    ``west_gap`` and ``east_gap`` are the heights of ``a`` above ``b`` at its ends.
+    ``intersects`` includes touching. ``holds_centroid`` says that the centroid of ``b`` lies
+    strictly inside ``a``. ``overlap`` is the shared area. A pair ``may_recur`` in another cell if
+    both its shapes cover several.
     """
-    west, east = segments.common_range("a", "b", "x")
-    return (
-        candidates.selectExpr("* EXCEPT (a_edges)", "posexplode(a_edges) AS (a_edge_no, a)")
-        .where(f"{segments.low('a', 'x')} <= b_xmax AND b_xmin <= {segments.high('a', 'x')}")
-        .selectExpr("* EXCEPT (b_edges)", "posexplode(b_edges) AS (b_edge_no, b)")
-        .selectExpr("*", f"{west} AS west", f"{east} AS east")
-        .selectExpr(
-            "*",
-            f"IF(west < east, {segments.height_above('a', 'b', 'west')}, 0D) AS west_gap",
-            f"IF(west < east, {segments.height_above('a', 'b', 'east')}, 0D) AS east_gap",
-        )
+    related = candidates.withColumn("relation", overlay.relation("a.geom", "b.geom", "b.x", "b.y"))
+    return related.selectExpr(
+        "* EXCEPT (relation)",
+        "relation.intersects",
+        "relation.holds_point AS holds_centroid",
+        "least(relation.overlap, a.area, b.area) AS overlap",
+        "a.n_cells > 1 AND b.n_cells > 1 AS may_recur",
     )
 
 
-def relate(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """How the two shapes of each candidate pair lie to each other, per cell.
+def intersecting(a: DataFrame, b: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The related pairs of placed features that share a point, per cell."""
+    return relate(candidate_pairs(a, b, scope)).where("intersects")
 
-    ``intersects`` includes touching. ``holds_centroid`` says that the centroid of ``b`` lies
-    strictly inside ``a``. ``overlap`` is the shared area. Ids, types and areas are passed on.
-    """
-    a_areal, b_areal = geometry.is_areal("a_gtype"), geometry.is_areal("b_gtype")
-    overlap = segments.overlap_term("a", "b", "(east - west)", "west_gap", "east_gap")
-    around_centroid = segments.winding("a", "b_x", "b_y")
-    through_centroid = segments.passes_through("a", "b_x", "b_y")
-    passed_on = [f"{side}_{name}" for side in "ab" for name in ("shape_id", "gtype", "area")]
-    # Edges with no x in common neither meet nor cross each other's northward rays. The first edge
-    # of b stays regardless, to test every edge of a against the centroid exactly once.
-    sums = (
-        edge_pairs(candidates)
-        .where("west <= east OR b_edge_no = 0")
-        .groupBy(*scope, *CELL, *passed_on)
-        .agg(
-            F.expr(f"bool_or({segments.meet('a', 'b')}) AS outlines_meet"),
-            F.expr(f"sum({segments.winding('b', 'a.x1', 'a.y1')}) AS a_corners_inside"),
-            F.expr(f"sum({segments.winding('a', 'b.x1', 'b.y1')}) AS b_corners_inside"),
-            F.expr(f"sum(IF(b_edge_no = 0, {around_centroid}, 0)) AS centroid_inside"),
-            F.expr(f"bool_or(b_edge_no = 0 AND {through_centroid}) AS centroid_on_outline"),
-            F.expr(f"sum({overlap}) AS shared_area"),
-        )
-    )
-    return sums.selectExpr(
-        *scope,
-        *CELL,
-        *passed_on,
-        f"""outlines_meet OR ({b_areal} AND a_corners_inside != 0)
-            OR ({a_areal} AND b_corners_inside != 0) AS intersects""",
-        f"{a_areal} AND centroid_inside != 0 AND NOT centroid_on_outline AS holds_centroid",
-        "greatest(least(shared_area, a_area, b_area), 0D) AS overlap",
-    )
 
+def intersecting_each_other(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The related pairs of different shapes that share a point, per cell and in one order only."""
+    candidates = candidate_pairs(placed, placed, scope).where("a.shape_id < b.shape_id")
+    return relate(candidates).where("intersects")
 
-def outline_distances(candidates: DataFrame) -> DataFrame:
-    """``a_shape_id, b_shape_id`` and the least ``distance`` between their outlines, once per pair.
 
-    It is the distance between the shapes if they don't intersect.
-    """
-    corner_to_edge = ", ".join(
-        segments.squared_distance(edge, f"{other}.x{end}", f"{other}.y{end}")
-        for edge, other in ("ab", "ba")
-        for end in "12"
-    )
-    return (
-        candidates.selectExpr("a_shape_id", "b_shape_id", "b_edges", "explode(a_edges) AS a")
-        .selectExpr("a_shape_id", "b_shape_id", "a", "explode(b_edges) AS b")
-        .groupBy("a_shape_id", "b_shape_id")
-        .agg(F.expr(f"sqrt(min(least({corner_to_edge}))) AS distance"))
-    )
+def once_per_pair(related: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """Staged related pairs without their cells. Only those that may recur are shuffled."""
+    pairs = related.drop(*CELL)
+    recurring = pairs.where("may_recur").dropDuplicates(list(pair))
+    return pairs.where("NOT may_recur").unionByName(recurring).drop("may_recur")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofmatch.functions.grid import CELL
-from roofmatch.operators.comparison import AREA_THRESHOLD, Comparison
-from roofmatch.operators.copies import copy_counts
-from roofmatch.operators.cover import in_cells, with_cell_count
+from roofmatch.operators.comparison import Comparison
+from roofmatch.operators.cover import in_cells
 from roofmatch.operators.skew import look_up
 from roofmatch.plans import inputs
 from roofmatch.sources import DETECTED, MAPPED
@@ -27,24 +26,21 @@ def diff_keep_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison with each building at most once, and the number of cells it covers."""
-    rows = with_cell_count(inputs.comparison(spark, data_dir).distinct_rows())
+    rows = inputs.comparison(spark, data_dir).distinct_rows()
     return rows.select("source", "id", "name", "building_type", "n_cells")
 
 
 def building_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature in every grid cell that it covers."""
-    placed = in_cells(with_cell_count(inputs.features(spark, data_dir)))
-    return placed.select("source", "id", *CELL, "n_cells")
-
-
-def _cell_counts(placed: DataFrame) -> DataFrame:
-    sides = {"detected": DETECTED, "mapped": MAPPED}
-    return placed.groupBy(*CELL).agg(
-        *(F.expr(f"count_if(source = '{source}') AS n_{side}") for side, source in sides.items()),
-        *(
-            F.expr(f"sum(IF(source = '{source}', area, 0D)) AS {side}_area")
-            for side, source in sides.items()
-        ),
+    return in_cells(inputs.features(spark, data_dir)).select("source", "id", *CELL, "n_cells")
+
+
+def _cell_counts(features: DataFrame) -> DataFrame:
+    return in_cells(features).groupBy(*CELL).agg(
+        F.expr(f"count_if(source = '{DETECTED}') AS n_detected"),
+        F.expr(f"count_if(source = '{MAPPED}') AS n_mapped"),
+        F.expr(f"sum(IF(source = '{DETECTED}', area, 0D)) AS detected_area"),
+        F.expr(f"sum(IF(source = '{MAPPED}', area, 0D)) AS mapped_area"),
     )
 
 
@@ -52,69 +48,58 @@ def cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and area of both sources in each cell: shows dense cells and one-sided coverage."""
     sides = """CASE WHEN n_mapped = 0 THEN 'detected_only' WHEN n_detected = 0 THEN 'mapped_only'
         ELSE 'both_sides' END"""
-    return _cell_counts(in_cells(inputs.features(spark, data_dir))).selectExpr(
-        *CELL, f"{sides} AS sides", f"* EXCEPT ({', '.join(CELL)})"
-    )
+    counts = _cell_counts(inputs.features(spark, data_dir))
+    return counts.selectExpr(*CELL, f"{sides} AS sides", "* EXCEPT (cell_col, cell_row)")
 
 
 def intersecting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, every footprint and building that share a point."""
     comparison = inputs.comparison(spark, data_dir)
-    return comparison.with_ids(comparison.contacts()).select(*CELL, "line_id", "way_id")
+    pairs = comparison.per_building(comparison.per_footprint(comparison.contacts()))
+    return pairs.select(*CELL, "line_id", "way_id")
 
 
 def pair_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intersecting pair once, with the area it shares and the rule that matches it."""
     comparison = inputs.comparison(spark, data_dir)
-    return comparison.with_ids(comparison.overlaps()).select(
+    return comparison.per_building(comparison.per_footprint(comparison.overlaps())).select(
         "line_id", "way_id", "overlap", "detected_share", "mapped_share", "iou", "rule"
     )
 
 
 def unmatched_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cell, what touches nothing of the other source, and whether that source is there at all."""
+    """Per cell, what touches nothing of the other source, and whether that is there at all."""
     comparison = inputs.comparison(spark, data_dir)
-    alone = comparison.cell_labels().where("outcome = 'alone'")
-    return look_up(alone, _cell_counts(comparison.placed), CELL).selectExpr(
+    alone = comparison.rows().where("outcome = 'alone'")
+    return look_up(alone, _cell_counts(comparison.features), CELL).selectExpr(
         *CELL, "source", "id", "n_detected > 0 AND n_mapped > 0 AS other_side_present", "area"
     )
 
 
-def _matched_buildings(comparison: Comparison, links: DataFrame) -> DataFrame:
-    """Per cell and building of the links: their ``n_footprints``, lowest ``line_id``, ``best_ratio``."""
-    copies = copy_counts(comparison.footprints, "footprint_shape")
-    return (
-        look_up(links, copies, ["footprint_shape"])
-        .groupBy(*CELL, F.col("building_shape").alias("shape_id"))
-        .agg(
-            F.expr("sum(n_copies) AS n_footprints"),
-            F.expr("min(first_id) AS line_id"),
-            F.expr("max(area_ratio) AS best_ratio"),
-        )
-        .join(comparison.buildings, "shape_id")
-        .selectExpr(*CELL, "id AS way_id", "n_footprints", "line_id", "best_ratio")
+def _matched_by(comparison: Comparison, rule: str) -> DataFrame:
+    """Per cell, the buildings with that outcome, and the footprints that gave it to them."""
+    verdicts = comparison.verdicts(
+        f"sum(n_footprints) FILTER (WHERE rule = '{rule}') AS n_footprints",
+        f"min(line_id) FILTER (WHERE rule = '{rule}') AS line_id",
     )
+    matched = comparison.per_building(verdicts.where(f"outcome = '{rule}'"))
+    return matched.select(*CELL, "way_id", "n_footprints", "line_id", "best_ratio")
 
 
 def match_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the buildings whose centroid lies strictly inside a candidate footprint."""
-    comparison = inputs.comparison(spark, data_dir)
-    links = comparison.candidate_links().where("holds_centroid")
-    return _matched_buildings(comparison, links).drop("best_ratio")
+    return _matched_by(inputs.comparison(spark, data_dir), "centroid").drop("best_ratio")
 
 
 def match_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the other buildings that cover more than three quarters of a footprint."""
-    comparison = inputs.comparison(spark, data_dir)
-    key = [*CELL, "building_shape"]
-    by_centroid = comparison.candidate_links().where("holds_centroid").select(*key)
-    links = comparison.contacts().where(f"area_ratio > {AREA_THRESHOLD}D")
-    return _matched_buildings(comparison, links.join(by_centroid, key, "left_anti"))
+    return _matched_by(inputs.comparison(spark, data_dir), "area")
 
 
 def tag_footprints_has_osm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint with whether the map has it, and the name and type of its building."""
-    named = inputs.comparison(spark, data_dir, "region_id").named_footprints()
-    return named.selectExpr(
-        "id AS line_id", "region_id", "has_osm", "n_touching", "n_matched", "way_id", "name", "building_type"
+    attributes = ("name", "building_type")
+    tagged = inputs.comparison(spark, data_dir, "region_id").tagged_footprints(*attributes)
+    return tagged.selectExpr(
+        "id AS line_id", "region_id", "has_osm", "n_touching", "n_matched", "way_id", *attributes
     )

@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofmatch.functions import geometry, grid
-from roofmatch.operators.blocks import block_areas, find_blocks
-from roofmatch.operators.copies import copy_counts, with_copy_counts
+from roofmatch.operators.blocks import find_blocks
+from roofmatch.operators.copies import with_copy_counts
 from roofmatch.operators.density import density_clusters
-from roofmatch.operators.matching import greedy_matching
-from roofmatch.operators.pyramid import MIN_ZOOM, split_until_small
-from roofmatch.operators.screening import OBSTACLES, with_obstacle_flags
-from roofmatch.operators.skew import look_up
+from roofmatch.operators.matching import one_to_one
+from roofmatch.operators.pyramid import split_until_small
+from roofmatch.operators.screening import OBSTACLE_FLAGS, stage_obstacles, with_obstacle_flags
 from roofmatch.plans import inputs
-from roofmatch.sinks.flat import as_orc_rows, read_orc, write_geojson
-from roofmatch.sources import BOTH, MAPPED
+from roofmatch.session import run_together
+from roofmatch.sinks.flat import as_output_rows, read_orc, write_geojson
+from roofmatch.sources import BOTH
 from roofmatch.storage.scratch import new_folder, stage
 
 
 def conflated_buildings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One ORC layer of everything on the map and, once each, the footprints that it lacks."""
-    comparison = inputs.comparison(spark, data_dir)
-    buildings = comparison.labels().where(f"source = '{MAPPED}'")
-    buildings = buildings.withColumn("source", F.expr(f"IF(label = '{BOTH}', label, source)"))
-    additions = with_copy_counts(comparison.unmapped(), comparison.footprints).where("id = first_id")
+    comparison, output = inputs.comparison(spark, data_dir), output or new_folder(spark, "layer")
+    source = F.expr(f"IF(label = '{BOTH}', label, source)")
+    buildings = comparison.labelled_buildings().withColumn("source", source)
+    additions = with_copy_counts(comparison.unmapped()).where("id = first_id")
     layer = buildings.unionByName(additions, allowMissingColumns=True)
-    output = output or new_folder(spark, "conflated")
-    as_orc_rows(layer, "id", "area", "x", "y").write.orc(output, mode="overwrite")
+    as_output_rows(layer, "id", "area", "x", "y").write.orc(output, mode="overwrite")
     stored = read_orc(spark, output, "id bigint", "area double", "x double", "y double")
-    return stored.select("source", "id", "name", "building_type", "gtype", "area", "x", "y")
+    return stored.select("source", "id", "name", "building_type", "geom.gtype", "area", "x", "y")
 
 
 def import_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,41 +35,44 @@ def import_candidates(spark: SparkSession, data_dir: str, output: str | None = N
     The ``ready`` ones are written to ``output`` as GeoJSON lines in degrees, wound as that
     standard asks.
     """
-    comparison = inputs.comparison(spark, data_dir)
-    unmapped = comparison.unmapped().where(geometry.is_areal("gtype"))
-    unmapped = stage(with_copy_counts(unmapped, comparison.footprints), "unmapped")
-    flags = ["is_copy", *(f"on_{kind}" for kind in OBSTACLES)]
-    screened = (
-        with_obstacle_flags(unmapped, inputs.elements(spark, data_dir))
+
+    def candidates() -> DataFrame:
+        unmapped = inputs.comparison(spark, data_dir).unmapped()
+        return stage(with_copy_counts(unmapped.where(geometry.is_areal("geom"))))
+
+    def obstacles() -> DataFrame:
+        return stage_obstacles(inputs.elements(spark, data_dir))
+
+    flags = ["is_copy", *OBSTACLE_FLAGS]
+    screened = stage(
+        with_obstacle_flags(*run_together(spark, [candidates, obstacles]))
         .selectExpr("*", "id != first_id AS is_copy")
         .selectExpr("*", f"NOT ({' OR '.join(flags)}) AS ready")
     )
-    screened = stage(screened, "screened")
-    in_degrees = F.expr(geometry.map_rings(grid.unproject("parts"), "reverse(ring)"))
-    ready = screened.where("ready").withColumn("parts", in_degrees)
-    write_geojson(ready, output or new_folder(spark, "import"))
+    ready = (
+        screened.where("ready")
+        .withColumn("lonlat", grid.to_degrees("geom"))
+        .withColumn("lonlat", geometry.map_rings("lonlat", "reverse(ring)"))
+    )
+    write_geojson(ready, output or new_folder(spark, "import"), "lonlat")
     return screened.selectExpr("id AS line_id", *flags, "ready")
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of corresponding ids: matched pairs, best overlap first, each end used once."""
-    comparison = inputs.comparison(spark, data_dir)
-    pairs = comparison.with_ids(comparison.matches()).selectExpr(
-        "-round(iou, 6) AS cost", "line_id", "way_id", "iou", "rule"
-    )
-    return greedy_matching(pairs).drop("cost")
+    return one_to_one(inputs.comparison(spark, data_dir)).select("line_id", "way_id", "iou", "rule")
 
 
 def dissolve_building_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Touching mapped buildings merged into blocks, as imagery sees row houses, with their matches."""
+    """Touching mapped buildings merged into blocks, as imagery sees row houses, with matches."""
     comparison = inputs.comparison(spark, data_dir)
-    polygons = comparison.buildings.where("gtype = 'Polygon'")
-    blocks = find_blocks(polygons)
-    membership = blocks.select("shape_id", "block")
-    members = (
-        comparison.labels()
-        .where(f"source = '{MAPPED}'")
-        .join(membership, "shape_id")
+    polygons = comparison.buildings.where("geom.gtype = 'Polygon'")
+    (members, areas), contacts = run_together(
+        spark, [lambda: find_blocks(polygons), comparison.contacts]
+    )
+    buildings = (
+        comparison.labelled_buildings()
+        .join(members, "shape_id")
         .groupBy("block")
         .agg(
             F.expr("min(id) AS block_id"),
@@ -78,18 +80,15 @@ def dissolve_building_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count_if(label = '{BOTH}') AS n_both"),
         )
     )
-    touching = comparison.contacts().join(membership.toDF("building_shape", "block"), "building_shape")
-    touching = touching.select("block", "footprint_shape").distinct()
     footprints = (
-        look_up(touching, copy_counts(comparison.footprints, "footprint_shape"), ["footprint_shape"])
+        contacts.join(members.toDF("building_shape", "block"), "building_shape")
+        .select("block", "line_id", "n_footprints")
+        .distinct()
         .groupBy("block")
-        .agg(F.expr("sum(n_copies) AS n_footprints"))
-    )
-    return (
-        members.join(block_areas(polygons, blocks), "block")
-        .join(footprints, "block", "left")
-        .selectExpr("block_id", "n_buildings", "area", "n_both", "coalesce(n_footprints, 0) AS n_footprints")
+        .agg(F.expr("sum(n_footprints) AS n_footprints"))
     )
+    blocks = buildings.join(areas, "block").join(footprints, "block", "left").fillna(0)
+    return blocks.select("block_id", "n_buildings", "area", "n_both", "n_footprints")
 
 
 def split_dense_tiles(
@@ -97,7 +96,7 @@ def split_dense_tiles(
 ) -> DataFrame:
     """The unmapped footprints divided into mapping tasks: tiles that hold at most ``capacity``."""
     unmapped = inputs.comparison(spark, data_dir).unmapped()
-    tasks = split_until_small(unmapped, capacity, MIN_ZOOM, max_zoom)
+    tasks = split_until_small(unmapped, capacity, max_zoom)
     return tasks.withColumnRenamed("n_features", "n_buildings")
 
 
@@ -105,7 +104,7 @@ def unmapped_settlements(
     spark: SparkSession, data_dir: str, radius: float = 100.0, min_buildings: int = 5
 ) -> DataFrame:
     """Whole villages and quarters that the map lacks, as dense clusters of unmapped footprints."""
-    points = stage(inputs.comparison(spark, data_dir).unmapped().select("id", "x", "y"), "unmapped")
+    points = stage(inputs.comparison(spark, data_dir).unmapped().select("id", "x", "y"))
     return density_clusters(points, radius, min_buildings).toDF(
         "line_id", "role", "settlement_id", "n_buildings"
     )

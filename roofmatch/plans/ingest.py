@@ -3,47 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry, grid
-from roofmatch.functions.binding import with_computed
+from roofmatch.functions import geometry, grid, validity
 from roofmatch.functions.geometry import BOX
 from roofmatch.operators.comparison import counts_by
 from roofmatch.operators.copies import stable_ids
-from roofmatch.operators.features import classify_lines, prepare_features, with_defects
+from roofmatch.operators.features import checked, stage_features
 from roofmatch.plans import inputs
 from roofmatch.sources import MAPPED
-from roofmatch.sources.footprints import footprint_outlines
-from roofmatch.sources.relations import relation_buildings
-from roofmatch.sources.ways import assemble, building_ways, distinct_ways, node_positions
+from roofmatch.sources.footprints import line_class, parse_lines
+from roofmatch.sources.relations import relation_outlines
+from roofmatch.sources.tables import spread
+from roofmatch.sources.ways import assemble, distinct_ways, node_positions, tagged_buildings
 from roofmatch.storage.scratch import new_folder, stage
 
 
 def read_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid footprint with its type, number of positions and projected bounding box."""
-    return prepare_features(inputs.detected(spark, data_dir)).selectExpr(
-        "id AS line_id", "source", "gtype", f"{geometry.point_count('parts')} AS n_points", *BOX
-    )
+    footprints = stage_features(inputs.detected(spark, data_dir))
+    sized = footprints.withColumn("n_points", geometry.point_count("geom"))
+    return sized.selectExpr("id AS line_id", "source", "geom.gtype", "n_points", *BOX)
 
 
 def read_footprint_archives(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every downloaded file with how it was read, and the lines, footprints and area it holds."""
-    lines = stage(inputs.archived_lines(spark, data_dir, strict), "unpacked")
-    files = lines.groupBy("file_name", "status", "entry_name").agg(F.expr("count(line) AS n_lines"))
-    footprints = prepare_features(footprint_outlines(lines.select("file_name", "line_id", "line")))
-    found = footprints.groupBy("file_name").agg(
-        F.expr("count(*) AS n_footprints"), F.expr("sum(area) AS area")
+    lines = checked(parse_lines(inputs.archived_lines(spark, data_dir, strict)))
+    return lines.groupBy("file_name", "status", "entry_name").agg(
+        F.expr("count(line) AS n_lines"),
+        F.expr("count(prepared) AS n_footprints"),
+        F.expr("coalesce(sum(prepared.area), 0D) AS area"),
     )
-    return files.join(found, "file_name", "left").fillna(0, ["n_footprints", "area"])
 
 
 def audit_footprint_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Each file's lines counted by class. The rejected ones are written to ``output`` for repair."""
-    classified = classify_lines(inputs.lines(spark, data_dir), strict).selectExpr(
-        "line_id", "file_name", "line_class", "defect", "IF(line_class = 'valid', NULL, line) AS line"
+    """Each file's lines counted by class. The rejected ones are written out for repair."""
+    rejected_line = "IF(line_class = 'valid', NULL, line) AS line"
+    classified = stage(
+        parse_lines(inputs.lines(spark, data_dir), strict)
+        .withColumn("defect", validity.defect("lonlat"))
+        .withColumn("line_class", line_class())
+        .selectExpr("line_id", "file_name", "line_class", "defect", rejected_line)
     )
-    classified = stage(classified, "classified")
-    rejects = classified.where("line_class != 'valid'")
+    rejects = classified.where("line_class != 'valid'").hint("rebalance")
     rejects.write.parquet(output or new_folder(spark, "quarantine"), mode="overwrite")
     return classified.groupBy("file_name").agg(
         F.expr("count(*) AS n_lines"),
@@ -54,68 +56,74 @@ def audit_footprint_lines(
 def invalid_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint and building way that is dropped as invalid, with the first reason."""
     elements = inputs.elements(spark, data_dir)
-    ways = assemble(building_ways(elements), node_positions(elements)).withColumn("source", F.lit(MAPPED))
-    checked = with_defects(inputs.detected(spark, data_dir).unionByName(ways, allowMissingColumns=True))
-    reason = "CASE WHEN n_missing > 0 THEN 'missing_node' WHEN n_points = 0 THEN 'empty' ELSE defect END"
-    return checked.selectExpr("source", "id", f"{reason} AS reason").where("reason IS NOT NULL")
+    ways = distinct_ways(spread(tagged_buildings(elements), "id"))
+    ways = assemble(ways, node_positions(elements)).withColumn("source", F.lit(MAPPED))
+    reason = """CASE WHEN n_missing > 0 THEN 'missing_node' WHEN n_points = 0 THEN 'empty'
+        ELSE defect END"""
+    return (
+        inputs.detected(spark, data_dir)
+        .unionByName(ways, allowMissingColumns=True)
+        .withColumn("defect", validity.defect("lonlat"))
+        .selectExpr("source", "id", f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+    )
 
 
 def normalize_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position of every feature, numbered in canonical order."""
     return (
         inputs.features(spark, data_dir)
-        .selectExpr("source", "id", "posexplode(parts) AS (poly_no, polygon)")
+        .selectExpr("source", "id", "posexplode(geom.parts) AS (poly_no, polygon)")
         .selectExpr("* EXCEPT (polygon)", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr("* EXCEPT (ring)", "posexplode(ring) AS (point_no, p)")
-        .selectExpr("* EXCEPT (p)", "p.x", "p.y")
+        .selectExpr("* EXCEPT (ring)", "posexplode(ring) AS (point_no, position)")
+        .selectExpr("* EXCEPT (position)", "position.*")
     )
 
 
 def building_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, perimeter and centroid of every feature."""
-    perimeter = geometry.length(geometry.edges("parts"))
-    return inputs.features(spark, data_dir).selectExpr(
-        "source", "id", "gtype", "area", f"{perimeter} AS perimeter", "x", "y"
-    )
+    features = inputs.features(spark, data_dir).withColumn("perimeter", geometry.length("geom"))
+    return features.select("source", "id", "geom.gtype", "area", "perimeter", "x", "y")
 
 
 def stable_footprint_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every footprint an id that survives reruns, and its place among its copies."""
-    identified = stable_ids(prepare_features(inputs.detected(spark, data_dir)))
+    identified = stable_ids(stage_features(inputs.detected(spark, data_dir)))
     return identified.withColumnsRenamed({"id": "line_id", "first_id": "first_line_id"})
 
 
 def assemble_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way of the map with its missing nodes and, if it has none, its length and box."""
     elements = inputs.elements(spark, data_dir)
-    ways = assemble(distinct_ways(elements), node_positions(elements))
-    ways = with_computed(ways, parts=f"IF({grid.is_projectable('lonlat')}, {grid.project('lonlat')}, NULL)")
-    return ways.selectExpr(
-        "id AS way_id",
-        "gtype",
-        "n_points",
-        "n_missing",
-        f"{geometry.length(geometry.edges('parts'))} AS length",
-        *geometry.bounding_box("parts[0][0]"),
+    ways = distinct_ways(spread(elements.where("type = 'way'"), "id"))
+    return (
+        assemble(ways, node_positions(elements))
+        .withColumn("geom", F.when(grid.is_projectable("lonlat"), grid.to_metres("lonlat")))
+        .withColumns({"length": geometry.length("geom"), **geometry.bounding_box("geom")})
+        .selectExpr("id AS way_id", "lonlat.gtype", "n_points", "n_missing", "length", *BOX)
     )
 
 
 def mapped_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid building ways, with their cleaned type and name."""
-    valid = with_defects(inputs.mapped(spark, data_dir)).where("defect IS NULL")
-    return valid.selectExpr(
-        "id AS way_id", "building_type", "name", "gtype", f"{geometry.point_count('lonlat')} AS n_points"
+    return (
+        inputs.mapped(spark, data_dir)
+        .withColumn("defect", validity.defect("lonlat"))
+        .where("lonlat IS NOT NULL AND defect IS NULL")
+        .withColumn("n_points", geometry.point_count("lonlat"))
+        .selectExpr("id AS way_id", "building_type", "name", "lonlat.gtype", "n_points")
     )
 
 
 def assemble_relation_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building relation with its status and, if sound, its rings and area."""
-    relations = relation_buildings(inputs.elements(spark, data_dir))
-    return with_computed(relations, parts=geometry.oriented(grid.project("lonlat"))).selectExpr(
-        "relation_id",
-        "status",
+    status = """CASE WHEN NOT is_complete THEN 'incomplete' WHEN lonlat IS NULL THEN 'open'
+        WHEN defect IS NOT NULL THEN 'invalid' ELSE 'ok' END"""
+    return checked(relation_outlines(inputs.elements(spark, data_dir))).selectExpr(
+        "id AS relation_id",
+        f"{status} AS status",
         "n_ways",
-        "array_size(parts) AS n_shells",
-        "array_size(flatten(parts)) - array_size(parts) AS n_holes",
-        f"{geometry.area('parts')} AS area",
+        "array_size(prepared.parts) AS n_shells",
+        "array_size(flatten(prepared.parts)) - array_size(prepared.parts) AS n_holes",
+        "prepared.area",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.operators.comparison import Comparison
-from roofmatch.operators.features import prepare_features
+from roofmatch.operators.features import valid_features
 from roofmatch.sources.archives import unpack
 from roofmatch.sources.footprints import footprint_outlines
 from roofmatch.sources.tables import read_table, spread
@@ -45,11 +45,11 @@ def mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return building_outlines(elements(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str, *line_columns: str) -> DataFrame:
-    """The features of both sources."""
-    return prepare_features(detected(spark, data_dir, *line_columns), mapped(spark, data_dir))
+def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of both sources, not staged: for a query that reads them once."""
+    return valid_features(detected(spark, data_dir).unionByName(mapped(spark, data_dir)))
 
 
 def comparison(spark: SparkSession, data_dir: str, *line_columns: str) -> Comparison:
-    """The current footprints against the snapshot's buildings."""
-    return Comparison(features(spark, data_dir, *line_columns))
+    """The current footprints, with further columns of their lines, against the snapshot."""
+    return Comparison.of_outlines(detected(spark, data_dir, *line_columns), mapped(spark, data_dir))

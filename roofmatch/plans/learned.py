@@ -29,7 +29,8 @@ def learn_false_detections(spark: SparkSession, data_dir: str, output: str | Non
 def learn_building_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For every footprint, its likely building type, learned from those that match a typed building."""
     comparison = inputs.comparison(spark, data_dir)
-    footprints = predictors.among_footprints(comparison.named_footprints(), comparison.footprints)
+    typed = comparison.tagged_footprints("building_type")
+    footprints = predictors.among_footprints(typed, comparison.footprints)
     labelled = footprints.selectExpr(
         "*", "id AS line_id", "nullif(nullif(lower(building_type), ''), 'yes') AS label"
     )

@@ -9,32 +9,31 @@ from roofmatch.functions.grid import CELL
 from roofmatch.operators.alignment import align
 from roofmatch.operators.comparison import AREA_THRESHOLD
 from roofmatch.operators.components import connected_components
-from roofmatch.operators.copies import copy_counts
 from roofmatch.operators.cover import in_cells
+from roofmatch.operators.proximity import with_nearest
 from roofmatch.operators.skew import look_up, medians
-from roofmatch.operators.spatial_join import candidate_pairs, outline_distances, relate
+from roofmatch.operators.spatial_join import intersecting_each_other
 from roofmatch.plans import inputs
 from roofmatch.sources import BOTH, DETECTED, MAPPED
 from roofmatch.storage.scratch import stage
 
-# Distances that differ by no more than this many metres count as equal.
-_SAME_DISTANCE = 0.001
 # A mean distance below this many metres is rounding noise.
 _NO_DISTANCE = 0.0001
 
 
 def cell_border_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that cover several cells, and whether those cells label them differently."""
-    labels = inputs.comparison(spark, data_dir).cell_labels()
+    comparison = inputs.comparison(spark, data_dir)
+    origin = f"IF(source = '{BOTH}', '{MAPPED}', source) AS source"
+    written = comparison.rows().selectExpr(origin, "id", "n_cells", "outcome")
     return (
-        labels.where(f"NOT {grid.box_in_one_tile(grid.CELL_ZOOM)}")
-        .groupBy("source", "id")
+        comparison.features.unionByName(written, allowMissingColumns=True)
+        .where("n_cells > 1")
+        .groupBy("source", "id", "n_cells")
         .agg(
-            F.expr("int(count(*)) AS n_cells"),
-            F.expr(f"int(count_if(label = '{BOTH}')) AS n_both"),
+            F.expr("int(count_if(outcome != 'alone')) AS n_both"),
             F.expr("int(count_if(outcome = 'alone')) AS n_alone"),
         )
-        .where("n_cells > 1")
         .selectExpr("*", "n_cells - n_both - n_alone AS n_dropped")
         .selectExpr("*", "greatest(n_both, n_alone, n_dropped) < n_cells AS conflict")
     )
@@ -46,14 +45,11 @@ def merged_and_split_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies of a footprint count as one, under their lowest id.
     """
     comparison = inputs.comparison(spark, data_dir)
-    originals = copy_counts(comparison.footprints, "footprint_shape")
-    pairs = look_up(comparison.matches(), originals, ["footprint_shape"]).join(
-        comparison.buildings.selectExpr("shape_id AS building_shape", "id AS way_id"), "building_shape"
-    )
-    both_ways = """stack(2, 'merged', first_id, footprint_area, way_id, building_area,
-        'split', way_id, building_area, first_id, footprint_area)"""
+    both_ways = """stack(2, 'merged', line_id, footprint_area, way_id, building_area,
+        'split', way_id, building_area, line_id, footprint_area)"""
     return (
-        pairs.selectExpr(f"{both_ways} AS (kind, id, area, partner_id, partner_area)")
+        comparison.per_building(comparison.matches())
+        .selectExpr(f"{both_ways} AS (kind, id, area, partner_id, partner_area)")
         .groupBy("kind", "id")
         .agg(
             F.expr("count(*) AS n_partners"),
@@ -68,39 +64,41 @@ def overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints and buildings grouped by chains of intersections, to be looked at as one case."""
     comparison = inputs.comparison(spark, data_dir)
     edges = comparison.contacts().selectExpr(
-        f"concat('{DETECTED}', footprint_shape) AS u", f"concat('{MAPPED}', building_shape) AS v"
+        f"footprint_shape || binary('{DETECTED}') AS u", f"building_shape || binary('{MAPPED}') AS v"
     )
-    nodes = comparison.features.selectExpr("source", "id", "concat(source, shape_id) AS node")
-    members = stage(look_up(nodes, connected_components(edges), ["node"]).drop("node"), "members")
+    nodes = comparison.features.selectExpr("source", "id", "shape_id || binary(source) AS node")
+    members = stage(look_up(nodes, connected_components(edges), ["node"]).drop("node"))
     clusters = members.groupBy("component").agg(
         F.expr(f"min(IF(source = '{DETECTED}', id, NULL)) AS cluster_id"),
         F.expr(f"count_if(source = '{DETECTED}') AS n_detected"),
         F.expr(f"count_if(source = '{MAPPED}') AS n_mapped"),
     )
-    shape = "concat(IF(n_detected = 1, 'one', 'many'), '_to_', IF(n_mapped = 1, 'one', 'many'))"
-    return look_up(members, clusters, ["component"]).selectExpr("* EXCEPT (component)", f"{shape} AS shape")
+    shape = "IF(n_detected = 1, 'one', 'many') || '_to_' || IF(n_mapped = 1, 'one', 'many')"
+    clustered = look_up(members, clusters, ["component"])
+    return clustered.selectExpr("* EXCEPT (component)", f"{shape} AS shape")
 
 
 def same_source_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs within one source that share ground, such as double imports and repeated detections."""
-    features = inputs.features(spark, data_dir).where(f"area >= {MIN_AREA}D")
-    placed, scope = in_cells(features), ["source"]
+    features = inputs.comparison(spark, data_dir).features.where(f"area >= {MIN_AREA}D")
+    shapes = ("a.shape_id AS a_shape", "b.shape_id AS b_shape")
     different = (
-        relate(candidate_pairs(placed, placed, scope).where("a_shape_id < b_shape_id"), scope)
+        intersecting_each_other(in_cells(features), ["source"])
         .where(f"overlap >= {MIN_AREA}D")
-        .selectExpr(*scope, "a_shape_id", "b_shape_id", "overlap", "overlap / least(a_area, b_area) AS share")
-        .dropDuplicates([*scope, "a_shape_id", "b_shape_id"])
+        .selectExpr("source", *shapes, "overlap", "overlap / least(a.area, b.area) AS share")
+        .dropDuplicates(["source", "a_shape", "b_shape"])
     )
-    copied = features.groupBy(*scope, "shape_id", "area").count().where("count > 1")
-    pairs = different.unionByName(
-        copied.selectExpr(
-            *scope, "shape_id AS a_shape_id", "shape_id AS b_shape_id", "area AS overlap", "1D AS share"
-        )
+    copied = (
+        features.groupBy("source", "shape_id", "area")
+        .count()
+        .where("count > 1")
+        .selectExpr("source", "shape_id", "shape_id", "area", "1D")
     )
+    pairs = different.union(copied)
     for side in "ab":
-        ids = features.selectExpr(*scope, f"shape_id AS {side}_shape_id", f"id AS {side}_id")
-        pairs = pairs.join(ids, [*scope, f"{side}_shape_id"])
-    return pairs.where("a_shape_id != b_shape_id OR a_id < b_id").selectExpr(
+        ids = features.selectExpr("source", f"shape_id AS {side}_shape", f"id AS {side}_id")
+        pairs = pairs.join(ids, [f"{side}_shape", "source"])
+    return pairs.where("a_shape != b_shape OR a_id < b_id").selectExpr(
         "source",
         "least(a_id, b_id) AS id_a",
         "greatest(a_id, b_id) AS id_b",
@@ -113,44 +111,26 @@ def same_source_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_mapped_building(spark: SparkSession, data_dir: str, radius: float = 50.0) -> DataFrame:
     """For each unmapped footprint, the nearest building in reach: tells a shift from a real gap."""
     comparison = inputs.comparison(spark, data_dir)
-    unmapped = stage(comparison.unmapped(), "unmapped")
-    candidates = candidate_pairs(in_cells(unmapped, radius), in_cells(comparison.buildings), margin=radius)
-    in_reach = outline_distances(candidates).where(f"distance <= {radius}D")
-    in_reach = look_up(in_reach, copy_counts(comparison.buildings, "b_shape_id"), ["b_shape_id"])
-    in_reach = stage(in_reach.drop("b_shape_id").withColumnRenamed("a_shape_id", "shape_id"), "in_reach")
-    closest = in_reach.groupBy("shape_id").agg(
-        F.expr("min(distance) AS least"), F.expr("sum(n_copies) AS n_nearby")
-    )
-    nearest = (
-        look_up(in_reach, closest, ["shape_id"])
-        .where(f"distance <= least + {_SAME_DISTANCE}D")
-        .groupBy("shape_id", "least", "n_nearby")
-        .agg(F.expr("min(first_id) AS way_id"))
-    )
-    return unmapped.join(nearest, "shape_id", "left").selectExpr(
-        "id AS line_id", "way_id", "least AS distance", "coalesce(n_nearby, 0) AS n_nearby"
-    )
+    nearest = with_nearest(stage(comparison.unmapped()), comparison.buildings, radius)
+    return nearest.selectExpr("id AS line_id", "way_id", "distance", "n_nearby")
 
 
 def imagery_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the median shift of the detections against the map, from unambiguous matches."""
-    comparison = inputs.comparison(spark, data_dir)
-    matches = stage(comparison.matches().select("footprint_shape", "building_shape"), "matches")
-    pairs = matches
-    for side, name in ((comparison.footprints, "footprint"), (comparison.buildings, "building")):
-        shape = f"{name}_shape"
-        single = side.groupBy(F.col("shape_id").alias(shape), "x", "y").count().where("count = 1")
-        contested = matches.groupBy(shape).count().where("count > 1")
-        pairs = look_up(pairs, contested, [shape], "left_anti").join(
-            single.selectExpr(shape, f"struct(x, y) AS {name}"), shape
-        )
-    shifts = pairs.selectExpr(
-        "building.*", "footprint.x - building.x AS dx", "footprint.y - building.y AS dy"
-    ).selectExpr(*grid.cell_of_point(), "dx", "dy", "hypot(dx, dy) AS distance")
-    return medians(shifts, CELL, ["dx", "dy", "distance"]).withColumnRenamed("group_size", "n_pairs")
-
-
-def align_imagery(spark: SparkSession, data_dir: str, reach: float = 15.0, passes: int = 5) -> DataFrame:
+    matches = inputs.comparison(spark, data_dir).matches()
+    pairs = matches.where("n_footprints = 1 AND n_buildings = 1")
+    for end in ("line_id", "way_id"):
+        contested = matches.groupBy(end).count().where("count > 1")
+        pairs = look_up(pairs, contested, [end], "left_anti")
+    shifts = pairs.withColumns(grid.cell_of_point())
+    shifts = stage(shifts.selectExpr(*CELL, "dx", "dy", "hypot(dx, dy) AS distance"))
+    offsets = medians(shifts, CELL, ["dx", "dy", "distance"])
+    return offsets.withColumnRenamed("group_size", "n_pairs")
+
+
+def align_imagery(
+    spark: SparkSession, data_dir: str, reach: float = 15.0, passes: int = 5
+) -> DataFrame:
     """Per cell, the shift that best lays the detections on the map, even where nothing matches."""
     comparison = inputs.comparison(spark, data_dir)
     return align(comparison.footprints, comparison.buildings, reach, passes).selectExpr(

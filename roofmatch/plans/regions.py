@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofmatch.functions import grid
-from roofmatch.functions.grid import CELL_ZOOM, MAX_LATITUDE
 from roofmatch.jobs.regions import diff_regions, read_region_output, write_extracts
 from roofmatch.operators.comparison import source_counts
-from roofmatch.operators.pyramid import MIN_ZOOM, tile_totals
-from roofmatch.operators.regions import is_in_box
+from roofmatch.operators.pyramid import tile_totals
+from roofmatch.operators.regions import in_windows, is_in_box, tile_windows
 from roofmatch.plans import inputs
 from roofmatch.sinks.tile_table import read_tile_table, write_tile_table
 from roofmatch.storage.scratch import new_folder
@@ -16,14 +14,16 @@ from roofmatch.storage.scratch import new_folder
 
 def cut_region_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a self-contained ORC extract of the map for each region, and count what it holds."""
-    regions = inputs.regions(spark, data_dir)
-    extracts = write_extracts(inputs.elements(spark, data_dir), regions, output or new_folder(spark, "extracts"))
+    regions, output = inputs.regions(spark, data_dir), output or new_folder(spark, "extracts")
     is_outside = f"type = 'node' AND NOT {is_in_box('double(lon)', 'double(lat)')}"
     counts = (
-        extracts.join(regions, "region_id")
+        write_extracts(inputs.elements(spark, data_dir), regions, output)
+        .join(regions, "region_id")
         .groupBy("region_id")
         .agg(
-            *(F.expr(f"count_if(type = '{kind}') AS n_{kind}s") for kind in ("node", "way", "relation")),
+            F.expr("count_if(type = 'node') AS n_nodes"),
+            F.expr("count_if(type = 'way') AS n_ways"),
+            F.expr("count_if(type = 'relation') AS n_relations"),
             F.expr(f"count_if({is_outside}) AS n_outside_nodes"),
         )
     )
@@ -32,54 +32,25 @@ def cut_region_extracts(spark: SparkSession, data_dir: str, output: str | None =
 
 def diff_by_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare every region with its own extract, write a folder for each, and count its labels."""
-    regions = inputs.regions(spark, data_dir)
+    regions, output = inputs.regions(spark, data_dir), output or new_folder(spark, "regions")
     lines = inputs.lines(spark, data_dir).drop("file_name")
-    output = output or new_folder(spark, "regions")
     diff_regions(lines, inputs.elements(spark, data_dir), regions, output)
     counts = source_counts(read_region_output(spark, output), ["region_id"])
     return regions.select("region_id", "region_name").join(counts, "region_id", "left").fillna(0)
 
 
 def region_tile_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the pyramid, and size up the window of tiles that each region's box takes at each zoom."""
+    """Store the pyramid, and size up the window of tiles that each region takes at each zoom."""
     output = output or new_folder(spark, "tiles")
     write_tile_table(inputs.comparison(spark, data_dir).rows(), output)
-
-    def corner(lon: str, lat: str) -> str:
-        return grid.project_position(lon, f"least(greatest({lat}, -{MAX_LATITUDE}D), {MAX_LATITUDE}D)")
-
-    def top(index: str) -> str:
-        return f"shiftright({index}, zoom - {MIN_ZOOM})"
-
-    windows = (
-        inputs.regions(spark, data_dir)
-        .selectExpr(
-            "region_id",
-            f"{corner('west', 'north')} AS first",
-            f"{corner('east', 'south')} AS last",
-            f"explode(sequence({MIN_ZOOM}, {CELL_ZOOM})) AS zoom",
-        )
-        .selectExpr(
-            "region_id",
-            "zoom",
-            *(f"{grid.column_of(f'{end}.x', 'zoom')} AS {end}_col" for end in ("first", "last")),
-            *(f"{grid.row_of(f'{end}.y', 'zoom')} AS {end}_row" for end in ("first", "last")),
-        )
-    )
-    # Windows and tiles meet on the tile of the lowest zoom above them.
-    keyed, tiles = windows, tile_totals(read_tile_table(spark, output))
-    for axis in ("col", "row"):
-        span = f"sequence({top(f'first_{axis}')}, {top(f'last_{axis}')})"
-        keyed = keyed.selectExpr("*", f"explode({span}) AS top_{axis}")
-        tiles = tiles.selectExpr("*", f"{top(f'tile_{axis}')} AS top_{axis}")
+    windows, key = tile_windows(inputs.regions(spark, data_dir)), ["region_id", "zoom"]
     counts = (
-        tiles.join(keyed, ["zoom", "top_col", "top_row"])
-        .where("tile_col BETWEEN first_col AND last_col AND tile_row BETWEEN first_row AND last_row")
-        .groupBy("region_id", "zoom")
+        in_windows(tile_totals(read_tile_table(spark, output)), windows)
+        .groupBy(*key)
         .agg(
             F.expr("count(*) AS n_tiles"),
             F.expr("sum(n_features) AS n_features"),
             F.expr("sum(matched_weight) AS weight"),
         )
     )
-    return windows.select("region_id", "zoom").join(counts, ["region_id", "zoom"], "left").fillna(0)
+    return windows.select(*key).join(counts, key, "left").fillna(0)

@@ -9,7 +9,7 @@ from roofmatch.jobs.stored_footprints import StoredFootprints
 from roofmatch.jobs.stored_map import StoredMap
 from roofmatch.operators import history, releases
 from roofmatch.operators.comparison import UNRESOLVED, Comparison
-from roofmatch.operators.features import prepare_features
+from roofmatch.operators.features import stage_features
 from roofmatch.operators.history import BEGINNING, END
 from roofmatch.operators.pyramid import tile_totals
 from roofmatch.plans import inputs
@@ -17,7 +17,7 @@ from roofmatch.plans.compare import ROW_COLUMNS
 from roofmatch.sources import BOTH, DETECTED, MAPPED
 from roofmatch.sources.footprints import footprint_outlines
 from roofmatch.sources.tables import read_table
-from roofmatch.storage.scratch import new_folder, stage
+from roofmatch.storage.scratch import new_folder, stage_keys
 from roofmatch.storage.store import Store
 
 # The UTC day on which an edit was published, counted from 1970, in any session time zone.
@@ -39,20 +39,20 @@ def upsert_footprint_releases(spark: SparkSession, data_dir: str, output: str |
     stored.create(inputs.lines(spark, data_dir))
     stored.merge(read_table(spark, data_dir, "footprint_updates"))
     return stored.footprints().selectExpr(
-        "file_name", "id AS line_id", "region_id", "release_no", "gtype", "area"
+        "file_name", "id AS line_id", "region_id", "release_no", "geom.gtype", "area"
     )
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest release of each updated file keeps, redraws, adds and removes."""
     updates = read_table(spark, data_dir, "footprint_updates")
-    newest = stage(releases.newest_releases(updates), "releases")
+    newest = stage_keys(releases.newest_releases(updates))
     columns = ("line_id", "file_name", "line")
     old = inputs.lines(spark, data_dir).join(newest, "file_name", "left_semi")
     lines = old.selectExpr(*columns, "'old' AS side").unionByName(
         releases.lines_of(updates, newest).selectExpr(*columns, "'new' AS side")
     )
-    changes = releases.with_changes(prepare_features(footprint_outlines(lines)))
+    changes = releases.with_changes(stage_features(footprint_outlines(lines)))
     return changes.selectExpr("side", "id AS line_id", "file_name", "change")
 
 
@@ -69,18 +69,18 @@ def refresh_tiles_after_edits(spark: SparkSession, data_dir: str, output: str |
     stored = StoredComparison(Store(spark, output or new_folder(spark, "comparison")))
     stored.create(inputs.lines(spark, data_dir), inputs.elements(spark, data_dir), with_tiles=True)
     stale = stored.refresh(inputs.edits(spark, data_dir))
-    totals = tile_totals(stored.tiles().join(stale, list(TILE), "left_semi"))
+    totals = tile_totals(stored.tiles().join(stale, TILE, "left_semi"))
     return (
-        stale.join(totals, list(TILE), "left")
+        stale.join(totals, TILE, "left")
         .fillna(0)
         .selectExpr(*TILE, "IF(n_features = 0, 'delete', 'replace') AS action", "n_features", "weight")
     )
 
 
 def _label_spans(spark: SparkSession, data_dir: str, step: str) -> DataFrame:
-    versions = history.element_versions(inputs.elements(spark, data_dir), inputs.edits(spark, data_dir), step)
-    features = prepare_features(inputs.detected(spark, data_dir), history.building_states(versions))
-    return history.label_spans(Comparison(features))
+    elements, edits = inputs.elements(spark, data_dir), inputs.edits(spark, data_dir)
+    states = history.building_states(history.element_versions(elements, edits, step))
+    return history.label_spans(Comparison.of_outlines(inputs.detected(spark, data_dir), states))
 
 
 def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roofmatch.functions.geometry import PARTS_TYPE
+from roofmatch.functions.geometry import GEOMETRY_TYPE
 from roofmatch.operators.pyramid import build_pyramid
 
 _SCHEMA = f"""zoom int, tile_col int, tile_row int, feature string, has_osm boolean, weight bigint,
-    x double, y double, gtype string, parts {PARTS_TYPE}"""
+    x double, y double, geom {GEOMETRY_TYPE}"""
 
 
 def write_tile_table(rows: DataFrame, path: str) -> None:

@@ -1,7 +1,7 @@
 """Readers for the two sources, which bring both into one form: the *outline*.
 
-An outline has the columns ``source, id, name, building_type, gtype`` and ``lonlat``, its parts in
-degrees as delivered. It has not been checked for validity yet.
+An outline has the columns ``source, id, name, building_type`` and ``lonlat``, its geometry in
+degrees as delivered. That is null where a line or way has none, and not yet checked for validity.
 """
 
 # The values of ``source`` that the map styles and the tools downstream expect.

@@ -2,6 +2,7 @@
 
 import io
 import logging
+import re
 import urllib.request
 import zipfile
 import zlib
@@ -14,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofmatch.functions.binding import with_computed
 from roofmatch.sources.tables import spread
 from roofmatch.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_UNPACKED = "file_name string, status string, entry_name string, line string"
+_ABOUT_FILE = dict.fromkeys(["file_name", "status", "entry_name"], pa.string())
+_UNPACKED = pa.struct({**_ABOUT_FILE, "lines": pa.list_(pa.string())})
 _CHARACTERS_PER_BATCH = 8 << 20
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
@@ -59,17 +60,21 @@ def _open_text(file_name: str, content: bytes) -> tuple[str, str | None, BinaryI
 
 
 def _unpack_files(files: Iterable[tuple[str, bytes]], strict: bool) -> Iterator[pa.RecordBatch]:
+    """Each file's lines in chunks, as batches of bounded size that may span many small files."""
+    rows, n_characters = [], 0
     for file_name, content in files:
         status, entry_name, stream = _open_text(file_name, content)
         if strict and status not in ("plain", "zip"):
             raise ValueError(f"footprint file is {status}: {file_name}")
-        about = {"file_name": file_name, "status": status, "entry_name": entry_name}
         text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace")
-        lines: list[str | None] = [None]
-        while lines:
-            columns = {k: pa.repeat(pa.scalar(v, pa.string()), len(lines)) for k, v in about.items()}
-            yield pa.record_batch({**columns, "line": pa.array(lines, pa.string())})
-            lines = [line.removesuffix("\n") for line in text.readlines(_CHARACTERS_PER_BATCH)]
+        rows.append((file_name, status, entry_name, [None]))
+        while lines := text.readlines(_CHARACTERS_PER_BATCH):
+            rows.append((file_name, status, entry_name, [line.rstrip("\n") for line in lines]))
+            n_characters += sum(map(len, lines))
+            if n_characters >= _CHARACTERS_PER_BATCH:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED))
+                rows, n_characters = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED))
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -90,9 +95,11 @@ def unpack(files: DataFrame, strict: bool = False) -> DataFrame:
     only the entry stored first in a zip is read. A file with null content is fetched from the URL
     in its name. With ``strict``, a file that can't be read fails the job.
     """
-    lines = files.select("file_name", "content").mapInArrow(
-        lambda batches: _unpack_files(_contents(batches), strict), _UNPACKED
+    chunks = files.select("file_name", "content").mapInArrow(
+        lambda batches: _unpack_files(_contents(batches), strict),
+        "file_name string, status string, entry_name string, lines array<string>",
     )
+    lines = chunks.selectExpr(*_ABOUT_FILE, "explode(lines) AS line")
     return lines.withColumn("line_id", F.monotonically_increasing_id()).repartition("line_id")
 
 
@@ -101,12 +108,10 @@ def read_footprint_files(
 ) -> DataFrame:
     """``line_id, line`` of all files; those that can't be read are logged, or refused if strict.
 
-    Plain files are split across tasks, and a plain path may also be a folder of files. A line
-    that starts with a number and a tab has that number as its id; the others get one that is
+    Plain files are split across tasks, and a plain path may also be a folder of files. The ids are
     unique within the run.
     """
-    stored = {"plain": [], "zip": []}
-    downloads = []
+    stored, downloads = {"plain": [], "zip": []}, []
     for path in dict.fromkeys(paths):
         if file_format(path) in stored:
             (downloads if _is_download(path) else stored[file_format(path)]).append(path)
@@ -115,33 +120,37 @@ def read_footprint_files(
         else:
             log.warning("footprint file is unsupported: %s", path)
 
-    text = spark.read.text(stored["plain"])
-    lines = spread(text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line"), "line_id")
-    if stored["zip"] or downloads:
-        unpacked = stage(unpack(_whole_files(spark, stored["zip"], downloads), strict), "unpacked")
-        for file in unpacked.where("status = 'unreadable'").select("file_name").collect():
-            log.warning("footprint file is unreadable: %s", file.file_name)
-        packed_lines = unpacked.where("line IS NOT NULL").selectExpr("-1 - line_id AS line_id", "line")
-        lines = lines.unionByName(packed_lines)
-    return _with_given_ids(lines)
+    text = spark.read.text(_literally(stored["plain"]))
+    lines = text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
+    lines = spread(lines, "line_id")
+    if not stored["zip"] and not downloads:
+        return lines
+    unpacked = stage(unpack(_whole_files(spark, stored["zip"], downloads), strict))
+    # At most one row for each of the given paths.
+    for file in unpacked.where("status = 'unreadable'").select("file_name").collect():
+        log.warning("footprint file is unreadable: %s", file.file_name)
+    others = unpacked.where("line IS NOT NULL").selectExpr("-1 - line_id AS line_id", "line")
+    return lines.unionByName(others)
+
+
+def with_own_ids(lines: DataFrame) -> DataFrame:
+    """Lines that each start with their id and a tab, split into ``line_id`` and ``line``."""
+    fields = lines.selectExpr(r"split(line, '\t', 2) AS fields")
+    return fields.selectExpr("bigint(fields[0]) AS line_id", "fields[1] AS line")
+
+
+def _literally(paths: list[str]) -> list[str]:
+    """Paths in which Spark takes no character for a wildcard."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 def _whole_files(spark: SparkSession, paths: list[str], urls: list[str]) -> DataFrame:
     frames = []
     if paths:
-        files = spark.read.format("binaryFile").load(paths)
+        files = spark.read.format("binaryFile").load(_literally(paths))
         frames.append(files.selectExpr("path AS file_name", "content"))
     if urls:
         numbers = spark.range(len(urls), numPartitions=len(urls))
         url = F.lit(urls)[F.col("id").cast("int")]
         frames.append(numbers.select(url.alias("file_name"), F.expr("binary(NULL) AS content")))
     return reduce(DataFrame.unionByName, frames)
-
-
-def _with_given_ids(lines: DataFrame) -> DataFrame:
-    number = r"regexp_extract(line, r'^(-?\d+)\t', 1)"
-    found = with_computed(lines, number=f"IF(startswith(line, '{{'), '', {number})")
-    return found.selectExpr(
-        "IF(number = '', line_id, coalesce(try_cast(number AS bigint), line_id)) AS line_id",
-        "IF(number = '', line, substring(line, length(number) + 2)) AS line",
-    )

@@ -1,47 +1,48 @@
 """Detected footprints: GeoJSON text with one Feature per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roofmatch.functions import geojson
-from roofmatch.functions.binding import with_computed
 from roofmatch.sources import DETECTED
 
+# One final comma is forgiven, so that a FeatureCollection with one Feature per line can be read.
+_TEXT = "IF(endswith(line, ','), left(line, length(line) - 1), line)"
+
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``gtype``, ``lonlat`` and ``line_class`` to rows that have a ``line``.
+    """Add ``lonlat``: the geometry of the Feature in each ``line``, or null.
 
-    One final comma is forgiven, so that a FeatureCollection with one Feature per line can be read
-    as it is. ``line_class`` is 'blank', 'unparsable', 'not_feature' or, where ``lonlat`` is set,
-    'feature'. With ``strict``, JSON that is no feature fails the job.
+    With ``strict``, JSON that is no feature fails the job.
     """
-    text = "IF(endswith(line, ','), left(line, length(line) - 1), line)"
-    found = with_computed(lines, _text=text)
-    found = with_computed(found, _geometry=geojson.feature_geometry("_text"))
-    parsed = with_computed(
-        found,
-        gtype="_geometry.type",
-        lonlat=geojson.parse_coordinates("_geometry.type", "_geometry.coordinates"),
+    lonlat = geojson.feature_geometry("text")
+    if strict:
+        refusal = F.expr("raise_error('not a GeoJSON feature: ' || line)")
+        lonlat = F.coalesce(lonlat, F.when(geojson.is_json("text"), refusal))
+    return lines.withColumn("text", F.expr(_TEXT)).withColumn("lonlat", lonlat).drop("text")
+
+
+def line_class() -> Column:
+    """What became of a ``line``, given its ``lonlat`` and the ``defect`` of that."""
+    return (
+        F.when(F.expr("lonlat IS NOT NULL"), F.expr("IF(defect IS NULL, 'valid', 'invalid')"))
+        .when(F.expr(r"btrim(line, ' \t') = ''"), "blank")
+        .when(geojson.is_json(_TEXT), "not_feature")
+        .otherwise("unparsable")
     )
-    no_feature = "raise_error(concat('not a GeoJSON feature: ', line))" if strict else "'not_feature'"
-    line_class = rf"""CASE
-        WHEN lonlat IS NOT NULL THEN 'feature'
-        WHEN btrim(line, ' \t') = '' THEN 'blank'
-        WHEN {geojson.is_json("_text")} THEN {no_feature}
-        ELSE 'unparsable' END"""
-    return parsed.selectExpr("* EXCEPT (_text, _geometry)", f"{line_class} AS line_class")
-
-
-def outlines_of_parsed(parsed: DataFrame) -> DataFrame:
-    """The outlines among parsed lines. ``line_id`` becomes ``id``; further columns stay."""
-    return parsed.where("lonlat IS NOT NULL").selectExpr(
+
+
+def as_outlines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as outlines. ``line_id`` becomes ``id``, and further columns stay."""
+    return parsed.selectExpr(
         f"'{DETECTED}' AS source",
         "line_id AS id",
         "'' AS name",
         "'' AS building_type",
-        "* EXCEPT (line_id, line, line_class)",
+        "* EXCEPT (line_id, line)",
     )
 
 
 def footprint_outlines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The outline of every line that holds a Feature; its properties are discarded."""
-    return outlines_of_parsed(parse_lines(lines, strict))
+    """The outline on every line; the properties of its Feature are discarded."""
+    return as_outlines(parse_lines(lines, strict))

@@ -1,107 +1,89 @@
 """Buildings mapped as multipolygon relations, whose rings may be cut into several ways."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roofmatch.functions import geometry, tags, validity
-from roofmatch.functions.binding import let, record, with_computed
-from roofmatch.sources.ways import assemble, distinct_ways, node_positions
+from roofmatch.functions import geometry
+from roofmatch.functions.geometry import RING_TYPE
+from roofmatch.sources.ways import assemble, distinct_ways, node_positions, tagged_buildings
+
+# Whether the position ``p`` lies in or on the ``shell``: some edge passes through it, or an odd
+# number of edges pass above it.
+_TURN = "((q.x - shell[i].x) * (p.y - q.y) - (q.y - shell[i].y) * (p.x - q.x))"
+_IS_IN_SHELL = f"""aggregate(transform(slice(shell, 2, size(shell)), (q, i) -> IF(
+        {_TURN} = 0 AND (q.x - p.x) * (shell[i].x - p.x) + (q.y - p.y) * (shell[i].y - p.y) <= 0,
+        NULL, (q.x <= p.x) != (shell[i].x <= p.x) AND {_TURN} * (q.x - shell[i].x) < 0)),
+    false, (is_odd, is_above) -> is_odd != is_above) IS NOT FALSE"""
 
 
-def relation_buildings(elements: DataFrame) -> DataFrame:
-    """``relation_id, n_ways, status`` and, for status 'ok', the MultiPolygon ``lonlat``.
+def relation_outlines(elements: DataFrame) -> DataFrame:
+    """``id, n_ways, is_complete`` and the MultiPolygon ``lonlat`` of every building relation.
 
-    The status is 'incomplete' without a shell or with a member that has no geometry, 'open' if
-    the members don't join up into rings, and 'invalid' if the rings make no valid geometry.
+    A relation is complete if it has a shell and all its member ways have a geometry. It has one
+    itself if these also join up into rings.
     """
-    piece = record(is_hole="is_hole", head="head", tail="tail", points="lonlat[0][0]")
+    piece = "struct(id, head, tail, lonlat.parts[0][0] AS points)"
+    pieces = f"sort_array(collect_list(IF(is_hole = %s AND lonlat IS NOT NULL, {piece}, NULL)))"
+    join_ends = F.udf(_joined_rings, f"array<{RING_TYPE}>", useArrow=True).asNondeterministic()
+    has_rings = F.expr("is_complete AND shells IS NOT NULL AND holes IS NOT NULL")
     relations = (
         _members_with_geometry(elements)
         .groupBy("relation_id")
         .agg(
             F.expr("int(count(is_hole)) AS n_ways"),
-            F.expr("bool_and(lonlat IS NOT NULL) AND bool_or(NOT is_hole) AS complete"),
-            F.expr(f"sort_array(collect_list({piece})) AS pieces"),
+            F.expr("bool_and(lonlat IS NOT NULL) AND bool_or(NOT is_hole) AS is_complete"),
+            F.expr(f"{pieces % 'false'} AS shells"),
+            F.expr(f"{pieces % 'true'} AS holes"),
         )
+        .withColumns({"shells": join_ends("shells"), "holes": join_ends("holes")})
+        .withColumn("owners", F.when(has_rings, F.expr(_owners_of_holes())))
     )
-    can_join = f"complete AND {_ends_pair_up('pieces')}"
-    relations = with_computed(relations, rings=f"IF({can_join}, {_joined('pieces')}, NULL)")
-    relations = with_computed(relations, lonlat=f"IF(rings IS NULL, NULL, {_nested('rings')})")
-    defect = validity.defect("'MultiPolygon'", "lonlat")
-    status = f"""CASE WHEN NOT complete THEN 'incomplete' WHEN rings IS NULL THEN 'open'
-        WHEN {defect} IS NOT NULL THEN 'invalid' ELSE 'ok' END"""
-    return with_computed(relations, status=status).selectExpr(
-        "relation_id", "n_ways", "status", "IF(status = 'ok', lonlat, NULL) AS lonlat"
-    )
+    polygons = "transform(shells, (s, i) -> array(s) || filter(holes, (h, j) -> owners[j] = i))"
+    lonlat = F.when(has_rings, geometry.of_parts("'MultiPolygon'", polygons))
+    outlines = relations.withColumn("lonlat", lonlat)
+    return outlines.selectExpr("relation_id AS id", "n_ways", "is_complete", "lonlat")
 
 
 def _members_with_geometry(elements: DataFrame) -> DataFrame:
     """One row per building relation and member way; one row of nulls if it has no such member."""
-    relations = elements.where(
-        f"type = 'relation' AND tags['type'] = 'multipolygon' AND {tags.has_building_tag('tags')}"
-    )
+    relations = tagged_buildings(elements, "relation").where("tags['type'] = 'multipolygon'")
     listings = relations.selectExpr(
         "id AS relation_id",
-        "posexplode_outer(filter(members, m -> m.type = 'way')) AS (place, member)",
-    )
-    members = listings.groupBy("relation_id", F.col("member.ref").alias("id")).agg(
-        F.expr("min_by(member.role <=> 'inner', place) AS is_hole")
+        "posexplode_outer(filter(members, member -> member.type = 'way')) AS (place, member)",
     )
+    is_hole = "min_by(IF(member IS NULL, NULL, member.role <=> 'inner'), place) AS is_hole"
+    members = listings.groupBy("relation_id", F.expr("member.ref AS id")).agg(F.expr(is_hole))
     wanted = elements.join(listings.selectExpr("member.ref AS id"), "id", "left_semi")
     ways = distinct_ways(wanted, "get(nds.ref, 0) AS head", "get(nds.ref, size(nds) - 1) AS tail")
-    return members.join(assemble(ways, node_positions(elements)), "id", "left")
-
+    return members.join(assemble(ways, node_positions(elements), how="inner"), "id", "left")
 
-def _ends_pair_up(pieces: str) -> str:
-    """Whether, among shells and among holes, each end node of an unclosed way ends exactly two."""
-    ends = ", ".join(record(is_hole="w.is_hole", node=f"w.{end}") for end in ("head", "tail"))
-    unclosed = f"filter({pieces}, w -> w.head != w.tail)"
-    in_pairs = """2 * size(array_distinct(ends)) = size(ends)
-        AND size(filter(ends, (one, i) -> one != ends[i - i % 2])) = 0"""
-    return let("ends", f"sort_array(flatten(transform({unclosed}, w -> array({ends}))))", in_pairs)
 
+def _joined_rings(ways: list[Row]) -> list[list[Row]] | None:
+    """Ways joined end to end into rings; None unless each end of an unclosed one ends just two."""
+    rings = [list(way.points) for way in ways if way.head == way.tail]
+    loose = {way.id: way for way in ways if way.head != way.tail}
+    ending_at = defaultdict(list)
+    for way in loose.values():
+        ending_at[way.head].append(way.id)
+        ending_at[way.tail].append(way.id)
+    if any(len(ids) != 2 for ids in ending_at.values()):
+        return None
+    while loose:
+        _, first = loose.popitem()
+        ring, end = list(first.points), first.tail
+        while end != first.head:
+            way = loose.pop(next(way_id for way_id in ending_at[end] if way_id in loose))
+            points, end = (way.points, way.tail) if way.head == end else (way.points[::-1], way.head)
+            ring.extend(points[1:])
+        rings.append(ring)
+    return rings
 
-def _joined(pieces: str) -> str:
-    """Pieces joined end to end into closed rings.
 
-    Each step extends the first piece by the one that continues it or, if it is closed, moves it
-    to the back. So one step per piece closes them all.
-    """
-    continues = """i > 0 AND w.is_hole = queue[0].is_hole AND w.head != w.tail
-        AND queue[0].tail IN (w.head, w.tail)"""
-    forward = "queue[k].head = queue[0].tail"
-    onward = f"IF({forward}, queue[k].points, reverse(queue[k].points))"
-    extended = record(
-        is_hole="queue[0].is_hole",
-        head="queue[0].head",
-        tail=f"IF({forward}, queue[k].tail, queue[k].head)",
-        points=f"concat(queue[0].points, slice({onward}, 2, size(queue[k].points)))",
-    )
-    extend = let(
-        "k",
-        f"int(array_position(transform(queue, (w, i) -> {continues}), true)) - 1",
-        f"concat(array({extended}), filter(queue, (w, i) -> i != 0 AND i != k))",
-    )
-    rotate = "concat(slice(queue, 2, size(queue)), slice(queue, 1, 1))"
-    return f"""aggregate({pieces}, {pieces},
-        (queue, step) -> IF(queue[0].head = queue[0].tail, {rotate}, {extend}))"""
-
-
-def _nested(rings: str) -> str:
-    """Rings as polygons: a hole goes to the smallest shell around it, a stray one to the first."""
-    shell_area, hole_area = (f"abs({geometry.ring_area(ring)})" for ring in ("shell", "hole"))
-    terms = let(
-        "wall",
-        geometry.ring_edges("shell"),
-        geometry.overlap_terms(geometry.ring_edges("hole"), "wall"),
-    )
-    surrounds = f"""size(shell) > 3 AND size(hole) > 3 AND {shell_area} > {hole_area}
-        AND abs({geometry.total(terms, "e")}) > {hole_area} / 2D"""
-    choices = f"transform(shells, (shell, i) -> IF({surrounds}, {record(a=shell_area, i='i')}, NULL))"
-    owners = f"transform(holes, hole -> IF(size(shells) = 1, 0, coalesce(array_min({choices}).i, 0)))"
-    polygons = "transform(shells, (s, i) -> concat(array(s), filter(holes, (h, j) -> owners[j] = i)))"
-    return let(
-        "shells",
-        f"filter({rings}, r -> NOT r.is_hole).points",
-        let("holes", f"filter({rings}, r -> r.is_hole).points", let("owners", owners, polygons)),
-    )
+def _owners_of_holes() -> str:
+    """For each hole the index of the narrowest shell around it; a stray hole goes to the first."""
+    width = "array_max(shell.x) - array_min(shell.x)"
+    around = f"""transform(shells, (shell, n) ->
+        IF(forall(hole, p -> {_IS_IN_SHELL}), struct({width} AS width, n), NULL))"""
+    return f"transform(holes, hole -> IF(size(shells) = 1, 0, coalesce(array_min({around}).n, 0)))"

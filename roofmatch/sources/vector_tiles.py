@@ -14,7 +14,7 @@ from roofmatch.functions.vector_tile import (
     LAYER_EXTENT,
     LAYER_FEATURE,
     LAYER_KEY,
-    LAYER_NAME_FIELD,
+    LAYER_TITLE,
     LAYER_VALUE,
     TILE_LAYER,
     VALUE_INT,
@@ -49,7 +49,7 @@ def _summary(tile: bytes) -> tuple[str, int, int, int]:
         for key, value in zip(tags, tags):
             if layer[LAYER_KEY][key] == b"weight":
                 weight += values[value][VALUE_INT][0]
-    name, extent = layer[LAYER_NAME_FIELD][0].decode(), layer[LAYER_EXTENT][0]
+    name, extent = layer[LAYER_TITLE][0].decode(), layer[LAYER_EXTENT][0]
     return name, extent, len(layer[LAYER_FEATURE]), weight
 
 

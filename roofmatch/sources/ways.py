@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from roofmatch.functions import geometry, tags
 from roofmatch.sources import MAPPED
+from roofmatch.sources.tables import spread
 
-EXTRACT_COLUMNS = ("id", "type", "tags", "lat", "lon", "nds")
+EXTRACT_COLUMNS = ["id", "type", "tags", "lat", "lon", "nds"]
 
-IS_BUILDING_WAY = f"type = 'way' AND {tags.has_building_tag('tags')}"
-BUILDING_ATTRIBUTES = (
-    f"{tags.clean_tag('tags', 'name')} AS name",
-    f"{tags.clean_tag('tags', 'building')} AS building_type",
-)
-WAY_TYPE = "IF(size(refs) >= 4 AND refs[0] = element_at(refs, -1), 'Polygon', 'LineString')"
+_WAY_TYPE = "IF(size(refs) >= 4 AND refs[0] = element_at(refs, -1), 'Polygon', 'LineString')"
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -26,52 +22,57 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 def node_positions(elements: DataFrame, *columns: str) -> DataFrame:
-    """``ref, x, y`` in degrees of every node that has a position, once, and further columns."""
+    """``ref, x, y`` in degrees, and further columns, of every node row that has a position."""
     nodes = elements.where("type = 'node' AND lon IS NOT NULL AND lat IS NOT NULL")
-    return nodes.selectExpr("id AS ref", "double(lon) AS x", "double(lat) AS y", *columns).distinct()
+    return nodes.selectExpr("id AS ref", "double(lon) AS x", "double(lat) AS y", *columns)
+
+
+def tagged_buildings(elements: DataFrame, kind: str = "way") -> DataFrame:
+    """The elements of one type that are tagged as buildings."""
+    return elements.where(f"type = '{kind}'").where(tags.has_building_tag())
 
 
 def distinct_ways(elements: DataFrame, *columns: str) -> DataFrame:
-    """``id`` and node ``refs`` of every way, once, and further columns."""
-    return elements.where("type = 'way'").selectExpr("id", "nds.ref AS refs", *columns).distinct()
+    """``id``, node ``refs``, ``n_points, gtype`` and further columns of every way, once."""
+    ways = elements.where("type = 'way'").selectExpr("id", "nds.ref AS refs", *columns).distinct()
+    return ways.selectExpr("*", "greatest(size(refs), 0) AS n_points", f"{_WAY_TYPE} AS gtype")
 
 
 def building_ways(elements: DataFrame, *columns: str) -> DataFrame:
     """The ``distinct_ways`` that are tagged as buildings, with their cleaned name and type."""
-    return distinct_ways(elements.where(IS_BUILDING_WAY), *BUILDING_ATTRIBUTES, *columns)
-
+    attributes = {"name": tags.clean_tag("name"), "building_type": tags.clean_tag("building")}
+    return distinct_ways(tagged_buildings(elements).withColumns(attributes), *attributes, *columns)
 
-def path_of(stops: str) -> str:
-    """The ``parts`` that run through an ordered array of structs with ``x`` and ``y``."""
-    return f"array(array(CAST(arrays_zip({stops}.x, {stops}.y) AS {geometry.RING_TYPE})))"
 
+def assemble(
+    ways: DataFrame, nodes: DataFrame, *node_summaries: Column, how: str = "left"
+) -> DataFrame:
+    """Replace each way's ``refs`` and ``gtype`` by ``n_missing`` and its geometry ``lonlat``.
 
-def assemble(ways: DataFrame, nodes: DataFrame, *node_summaries: Column) -> DataFrame:
-    """Replace each way's ``refs`` by ``n_points, n_missing, gtype`` and ``lonlat``.
+    A way without nodes, or with any that ``nodes`` lacks, has no geometry; with ``how='inner'`` it
+    may be left out. ``node_summaries`` are further aggregates over the nodes of a way.
 
-    A way without nodes, or with any that ``nodes`` lacks, has neither ``gtype`` nor ``lonlat``.
-    ``node_summaries`` are further aggregates over the nodes of a way.
+    Repeated nodes are merged after the join, by the aggregation. That spares the largest table a
+    shuffle, and leaves a plain join in which Spark can split a hot node.
     """
-    sized = ways.selectExpr("*", "greatest(size(refs), 0) AS n_points", f"{WAY_TYPE} AS _gtype")
-    per_way = [name for name in sized.columns if name != "refs"]
-    entries = sized.selectExpr(*per_way, "posexplode_outer(refs) AS (place, ref)")
-    stops = F.expr("sort_array(collect_list(IF(x IS NULL, NULL, struct(place, x, y)))) AS stops")
-    gathered = entries.join(nodes, "ref", "left").groupBy(*per_way).agg(stops, *node_summaries)
-    complete = "n_points > 0 AND size(stops) = n_points"
-    return gathered.selectExpr(
-        "* EXCEPT (stops, _gtype)",
-        "n_points - size(stops) AS n_missing",
-        f"IF({complete}, _gtype, NULL) AS gtype",
-        f"IF({complete}, {path_of('stops')}, NULL) AS lonlat",
-    )
-
-
-def outlines_of_assembled(ways: DataFrame) -> DataFrame:
-    """The outlines of those assembled building ways that have a geometry."""
-    complete = ways.where("n_points > 0 AND n_missing = 0")
-    return complete.selectExpr(f"'{MAPPED}' AS source", "* EXCEPT (n_points, n_missing)")
+    per_way = [name for name in ways.columns if name != "refs"]
+    entries = ways.selectExpr(*per_way, "posexplode_outer(refs) AS (place, ref)")
+    stops = F.expr("sort_array(collect_set(IF(x IS NULL, NULL, struct(place, x, y)))) AS stops")
+    gathered = entries.join(nodes, "ref", how).groupBy(*per_way).agg(stops, *node_summaries)
+    is_complete = F.expr("n_points > 0 AND size(stops) = n_points")
+    columns = {
+        "n_missing": F.expr("n_points - size(stops)"),
+        "lonlat": F.when(is_complete, geometry.of_ring("gtype", "stops")),
+    }
+    return gathered.withColumns(columns).drop("stops", "gtype")
+
+
+def as_outlines(assembled: DataFrame) -> DataFrame:
+    """Assembled building ways as outlines."""
+    return assembled.selectExpr(f"'{MAPPED}' AS source", "* EXCEPT (n_points, n_missing)")
 
 
 def building_outlines(elements: DataFrame) -> DataFrame:
-    """The outline of every complete building way. Nodes and relations are never buildings here."""
-    return outlines_of_assembled(assemble(building_ways(elements), node_positions(elements)))
+    """The outlines of the building ways. Nodes and relations are never buildings here."""
+    ways = building_ways(spread(tagged_buildings(elements), "id"))
+    return as_outlines(assemble(ways, node_positions(elements), how="inner"))

@@ -51,18 +51,3 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self.uri} was written by another run")
-
-
-class TemporaryFolder(Location):
-    """A new folder with a unique name, removed on request or when the application ends."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder and what was written into it."""
-        self._files.cancelDeleteOnExit(self._path)
-        self._files.delete(self._path, True)

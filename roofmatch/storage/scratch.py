@@ -1,62 +1,72 @@
-"""Scratch tables in the cluster's shared folder.
-
-A frame that several branches of a plan read, or that a loop feeds back, is written once as
-Parquet. That cuts the lineage, outlives any executor, lets each reader prune columns, and gives
-the planner a true size by which to choose between broadcast and shuffle.
-"""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+import uuid
+from functools import cache, partial
+from threading import Lock
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from roofmatch.session import run_together
+
+# A table of keys with at most this many rows, some tens of megabytes, is broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
-from pyspark.sql import DataFrame, SparkSession
+_choosing_folder = Lock()
 
-from roofmatch.storage.files import TemporaryFolder
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="roofmatch-", ignore_cleanup_errors=True)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which only local mode may omit."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.gettempdir()
+    with _choosing_folder:
+        if folder := context.getCheckpointDir():
+            return folder
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or _local_folder().name)
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing uses yet. It lasts for this application."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), "roofmatch")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return f"{folder.path}/{label}"
+    """A path in the shared folder that ends in ``label`` and that nothing uses yet."""
+    return f"{shared_folder(spark)}/{uuid.uuid4().hex}-{label}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that several branches of a plan read, or that a loop feeds back."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage_together(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames side by side."""
+    return run_together(frames[0].sparkSession, (partial(stage, rows) for rows in frames))
+
+
+def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The staged rows and their number, in one pass."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, F.expr("count(*) AS n_rows")))
+    return staged, seen.get["n_rows"]
+
+
+def stage_keys(keys: DataFrame) -> DataFrame:
+    """Stage the keys that select from a large table, marked for broadcast if they prove few.
+
+    The large table is then only scanned. With more keys, the join is left to shuffle.
+    """
+    staged, n_keys = stage_and_count(keys)
+    return F.broadcast(staged) if n_keys <= MAX_BROADCAST_KEYS else staged
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Overwrite a Parquet table with the rows and return them as read from there."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def stage(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows now and return them as read from a scratch table, by ``reader`` if given."""
-    spark = reader or rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the scratch tables made inside: for streams and other long loops."""
-    made: list[TemporaryFolder] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()

@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roofmatch.functions import tags
+from roofmatch.functions.tags import has_building_tag
 from roofmatch.jobs.stored_comparison import StoredComparison
 from roofmatch.operators.edits import ELEMENT
-from roofmatch.operators.features import prepare_features
-from roofmatch.sources.ways import (
-    IS_BUILDING_WAY,
-    assemble,
-    building_ways,
-    node_positions,
-    outlines_of_assembled,
-)
-from roofmatch.storage.scratch import stage
+from roofmatch.operators.features import valid_features
+from roofmatch.sources import ways
+from roofmatch.storage.scratch import stage, stage_keys
 from roofmatch.storage.store import Change, Store
 from roofmatch.streaming.commits import commit_batches
 
@@ -40,7 +34,11 @@ def track_latest_elements(edits: DataFrame, store: Store) -> DataStreamWriter:
         .agg(F.max_by(content, "version").alias("row"), F.expr("count(*) AS n_versions"))
         .select(*ELEMENT, "row.*", "n_versions")
     )
-    return commit_batches(latest, store, lambda changed: {"latest": Change(changed, ELEMENT)}, "update")
+
+    def changes_for(changed: DataFrame) -> dict[str, Change]:
+        return {"latest": Change(changed, ELEMENT)}
+
+    return commit_batches(latest, store, changes_for, "update")
 
 
 def count_building_edits(
@@ -52,22 +50,21 @@ def count_building_edits(
     An edit published more than ``max_delay_hours`` after it was made goes to 'too_late' instead.
     That depends on the row alone, unlike a watermark, so the counts don't depend on batching.
     """
+    edited = "unix_micros(edited_at)"
+    too_late = f"unix_micros(published_at) - {edited} > {max_delay_hours * _HOUR_MICROS}"
+    hour = f"timestamp_micros({edited} - pmod({edited}, {_HOUR_MICROS})) AS hour_start"
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        known = snapshot.where(IS_BUILDING_WAY).join(batch, "id", "left_semi")
-        known = known.selectExpr("id", "true AS was_building").distinct()
-        relevant = batch.join(known, "id", "left").where(f"was_building OR {tags.has_building_tag('tags')}")
-        relevant = stage(relevant.drop("was_building"), "building_edits")
-
-        edited = "unix_micros(edited_at)"
-        too_late = f"unix_micros(published_at) - {edited} > {max_delay_hours * _HOUR_MICROS}"
-        counts = relevant.where(f"NOT {too_late}").selectExpr(
-            f"timestamp_micros({edited} - pmod({edited}, {_HOUR_MICROS})) AS hour_start",
-            *(f"bigint({condition}) AS {name}" for name, condition in _EDIT_COUNTS.items()),
-        )
+        known = ways.tagged_buildings(snapshot).selectExpr("id", "true AS was_building")
+        known = known.join(stage_keys(batch.select("id")), "id", "left_semi").distinct()
+        relevant = batch.join(known, "id", "left").where(F.col("was_building") | has_building_tag())
+        relevant = stage(relevant.drop("was_building"))
+
+        ones = (f"bigint({condition}) AS {name}" for name, condition in _EDIT_COUNTS.items())
+        counts = relevant.where(f"NOT {too_late}").selectExpr(hour, *ones)
         if store.has("hours"):
             counts = counts.unionByName(store.read("hours").join(counts, "hour_start", "left_semi"))
-        hours = counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _EDIT_COUNTS))
+        hours = counts.groupBy("hour_start").agg(*(F.sum(n).alias(n) for n in _EDIT_COUNTS))
         return {"hours": Change(hours, ["hour_start"]), "too_late": Change(relevant.where(too_late))}
 
     return commit_batches(_first_deliveries(edits.where("type = 'way'")), store, changes_for)
@@ -80,31 +77,32 @@ def assemble_new_buildings(edits: DataFrame, snapshot: DataFrame, store: Store)
     from the feed, whose new nodes are kept in 'nodes'. Incomplete ways stay in 'waiting'.
     ``complete_at`` is when the last row that the building needs was published.
     """
+    old_nodes = snapshot.where("type = 'node'").selectExpr("*", "id AS ref")
+    complete_at = F.expr("max(greatest(published_at, node_published_at)) AS complete_at")
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        ways = building_ways(batch, "published_at")
-        new_nodes = feed_nodes = node_positions(batch, "published_at AS node_published_at")
+        drawn = ways.building_ways(batch, "published_at")
+        new_nodes = feed_nodes = ways.node_positions(batch, "published_at AS node_published_at")
         if store.has("waiting"):
-            ways = ways.unionByName(store.read("waiting"))
+            drawn = drawn.unionByName(store.read("waiting"))
             feed_nodes = feed_nodes.unionByName(store.read("nodes"))
-        ways = stage(ways, "open_ways")
+        drawn = stage(drawn)
 
-        needed = ways.selectExpr("explode(refs) AS ref")
-        in_snapshot = snapshot.where("type = 'node'").withColumn("ref", F.col("id"))
-        in_snapshot = in_snapshot.join(needed, "ref", "left_semi")
+        needed = stage_keys(drawn.selectExpr("explode(refs) AS ref"))
+        in_snapshot = old_nodes.join(needed, "ref", "left_semi")
         from_feed = feed_nodes.join(needed, "ref", "left_semi").join(in_snapshot, "ref", "left_anti")
-        nodes = from_feed.unionByName(node_positions(in_snapshot), allowMissingColumns=True)
-        complete_at = F.expr("max(greatest(published_at, node_published_at)) AS complete_at")
-        assembled = stage(assemble(ways, nodes, complete_at).drop("published_at"), "assembled")
+        nodes = from_feed.unionByName(ways.node_positions(in_snapshot), allowMissingColumns=True)
+        assembled = stage(ways.assemble(drawn, nodes, complete_at).drop("published_at"))
 
-        waiting = ways.join(assembled.where("n_missing > 0"), "id", "left_semi")
+        waiting = drawn.join(assembled.where("n_missing > 0"), "id", "left_semi")
         return {
-            "buildings": Change(prepare_features(outlines_of_assembled(assembled))),
+            "buildings": Change(valid_features(ways.as_outlines(assembled))),
             "nodes": Change(new_nodes),
-            "waiting": Change(waiting, ["id"], replaces=ways),
+            "waiting": Change(waiting, ["id"], replaces=drawn),
         }
 
-    return commit_batches(_first_deliveries(edits.where("visible AND version = 1")), store, changes_for)
+    first_versions = _first_deliveries(edits.where("visible AND version = 1"))
+    return commit_batches(first_versions, store, changes_for)
 
 
 def keep_comparison_live(edits: DataFrame, comparison: StoredComparison) -> DataStreamWriter:

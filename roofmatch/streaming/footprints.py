@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from roofmatch.functions.grid import CELL, TILE
+from roofmatch.functions.grid import BIN, CELL, TILE
 from roofmatch.operators import pyramid
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells
 from roofmatch.operators.features import (
-    classify_lines,
-    features_of_valid,
-    prepare_features,
-    with_defects,
+    checked,
+    features_of_checked,
+    stage_features,
+    valid_features,
 )
-from roofmatch.sources.footprints import footprint_outlines, outlines_of_parsed
+from roofmatch.sources.footprints import as_outlines, footprint_outlines, line_class, parse_lines
 from roofmatch.storage.scratch import stage
 from roofmatch.storage.store import Change, Store
 from roofmatch.streaming.commits import commit_batches
@@ -23,11 +23,13 @@ def ingest_footprints(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Append each new line to 'footprints', once per cell, or with its class to 'quarantine'."""
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        classified = stage(classify_lines(batch), "classified")
-        features = features_of_valid(outlines_of_parsed(classified.where("line_class = 'valid'")))
-        rejects = classified.where("line_class != 'valid'").select(*batch.columns, "line_class")
-        by_cell = in_cells(features).sortWithinPartitions(*CELL)
-        return {"footprints": Change(by_cell), "quarantine": Change(rejects)}
+        judged = stage(checked(parse_lines(batch)))
+        placed = in_cells(features_of_checked(as_outlines(judged)))
+        rejects = judged.where("prepared IS NULL").withColumn("line_class", line_class())
+        return {
+            "footprints": Change(placed.hint("rebalance", *CELL).sortWithinPartitions(*CELL)),
+            "quarantine": Change(rejects.drop("lonlat", "prepared").hint("rebalance")),
+        }
 
     return commit_batches(lines.dropDuplicates(["line_id"]), store, changes_for)
 
@@ -39,7 +41,7 @@ def tag_footprints(lines: DataFrame, buildings: DataFrame, store: Store) -> Data
     """
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        footprints = prepare_features(footprint_outlines(batch))
+        footprints = stage_features(footprint_outlines(batch))
         return {"tagged": Change(Comparison.around(footprints, buildings).tagged_footprints())}
 
     return commit_batches(lines.dropDuplicates(["line_id"]), store, changes_for)
@@ -47,8 +49,10 @@ def tag_footprints(lines: DataFrame, buildings: DataFrame, store: Store) -> Data
 
 def track_dots(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep 'dots' current: per overview zoom and bin, the number and mean position of footprints."""
-    features = features_of_valid(with_defects(footprint_outlines(lines)).where("defect IS NULL"))
-    binned = pyramid.with_coarser_bins(pyramid.in_centroid_bin(features.select("x", "y")))
-    key = [*TILE, *pyramid.BIN]
-    dots = binned.groupBy(*key).agg(*pyramid.weighted_centroid())
-    return commit_batches(dots, store, lambda changed: {"dots": Change(changed, key)}, "update")
+    centroids = valid_features(footprint_outlines(lines)).select("x", "y")
+    dots = pyramid.merge_bins(pyramid.with_coarser_bins(pyramid.in_centroid_bin(centroids)))
+
+    def changes_for(changed: DataFrame) -> dict[str, Change]:
+        return {"dots": Change(changed, [*TILE, *BIN])}
+
+    return commit_batches(dots, store, changes_for, "update")

@@ -46,6 +46,5 @@ def land(tmp_path_factory, sample_dir):
 def shared_comparison():
     """Most queries start from the same features and links; compute those once per data folder."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(inputs, "features", cache(inputs.features))
         patch.setattr(inputs, "comparison", cache(inputs.comparison))
         yield

@@ -23,7 +23,9 @@ def clip(geom: str) -> Column:
     A ring stays one ring: where a concave shape falls into pieces, they remain joined by edges
     along the border that enclose nothing. That is how tile renderers expect it, and exact in area.
     """
-    p_depth, q_depth = (f"(IF(border.is_x, {v}.x, {v}.y) - border.at) * border.inward" for v in "pq")
+    p_depth, q_depth = (
+        f"(IF(border.is_x, {v}.x, {v}.y) - border.at) * border.inward" for v in "pq"
+    )
     cut = f"""array_compact(flatten(zip_with(
         corners, concat(slice(corners, 2, size(corners)), slice(corners, 1, 1)),
         (p, q) -> array(

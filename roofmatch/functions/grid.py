@@ -114,12 +114,16 @@ def to_tile_units(geom: str) -> Column:
     return geometry.map_positions(geom, *_place_in_tile("p.x", "p.y", TILE_EXTENT))
 
 
-def hilbert_index() -> Column:
-    """The place of the row's ``TILE`` on the Hilbert curve between the two ends of row 0."""
+def hilbert_index(col: str, row: str, size: int) -> Column:
+    """A square's place on the Hilbert curve from the first to the last column of row 0.
+
+    The raster is ``size`` squares wide and high, which is a power of two.
+    """
     steps = ", ".join(str(_hilbert_step(*divmod(entry, 4))) for entry in range(16))
-    corner = "getbit(tile_col, level) * 2 + getbit(tile_row, level)"
+    levels = f"sequence({size.bit_length() - 2}, 0)"
+    corner = f"getbit({col}, level) * 2 + getbit({row}, level)"
     # The lowest two bits of ``walk`` say how the curve is turned, the others where it has got to.
-    return F.expr(f"""shiftright(aggregate(sequence(greatest(zoom - 1, 0), 0), 0L, (walk, level) ->
+    return F.expr(f"""shiftright(aggregate({levels}, 0L, (walk, level) ->
         shiftright(walk, 2) * 16 + array({steps})[int(walk % 4) * 4 + {corner}]), 2)""")
 
 

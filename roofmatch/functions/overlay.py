@@ -18,7 +18,7 @@ def relation(a: Column | str, b: Column | str, x: Column | str, y: Column | str)
     if it lies strictly inside ``a``.
     """
     result_type = "intersects boolean, overlap double, holds_point boolean"
-    return vectorized(_relation, result_type, a, b, x, y)
+    return vectorized(find_relations, result_type, a, b, x, y)
 
 
 def stretches_below(a: Column | str, b: Column | str, a_yields: Column | str) -> Column:
@@ -31,7 +31,8 @@ def stretches_below(a: Column | str, b: Column | str, a_yields: Column | str) ->
     return vectorized(_stretches_below, f"array<struct<{fields}>>", a, b, a_yields)
 
 
-def _relation(a_geom: pa.Array, b_geom: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+def find_relations(a_geom: pa.Array, b_geom: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+    """The ``relation`` of each pair of a batch."""
     a_shapes, b_shapes = Shapes.of(a_geom), Shapes.of(b_geom)
     a_edges, b_edges, per_pair = Edges.of(a_shapes), Edges.of(b_shapes), a_shapes.totals
     meetings, a_corners_inside, b_corners_inside, overlap = np.zeros((4, len(a_shapes)))

@@ -29,7 +29,7 @@ def prepare(lonlat: Column | str) -> Column:
 
 def prepare_if_valid(lonlat: Column | str) -> Column:
     """A struct of a geometry's ``defect`` and, if it has none, what it is when ``prepared``."""
-    return vectorized(_prepare_if_valid, f"defect string, prepared {_PREPARED_TYPE}", lonlat)
+    return vectorized(prepare_batch, f"defect string, prepared {_PREPARED_TYPE}", lonlat)
 
 
 def measure(geom: Column | str) -> Column:
@@ -37,7 +37,8 @@ def measure(geom: Column | str) -> Column:
     return vectorized(_measure, f"struct<{_MEASURES_TYPE}>", geom)
 
 
-def _prepare_if_valid(lonlat: pa.Array) -> pa.Array:
+def prepare_batch(lonlat: pa.Array) -> pa.Array:
+    """What ``prepare_if_valid`` gives for each geometry of a batch."""
     defect = find_defects(lonlat, DEGREE_LIMITS)
     is_valid = np.asarray(defect.is_null()) & np.asarray(lonlat.is_valid())
     place_among_valid = pa.array(np.cumsum(is_valid) - 1, mask=~is_valid)

@@ -39,16 +39,16 @@ def compare_in_units(store: Store, comparison: Callable[[], Comparison], waves:
         wave, pending = pending[:per_wave], pending[per_wave:]
         finished += wave
         chosen = features.where(F.col("unit").isin(wave))
-        rows = Comparison(*(chosen.where(f"source = '{name}'") for name in (DETECTED, MAPPED))).rows()
-        rows = rows.drop("unit").withColumn("attempt", F.lit(attempt))
+        sides = (chosen.where(f"source = '{source}'") for source in (DETECTED, MAPPED))
+        rows = Comparison(*sides).rows().drop("unit").withColumn("attempt", F.lit(attempt))
         store.commit({"rows": Change(rows)}, attempt=attempt, finished_units=finished)
 
 
 def _by_unit(features: DataFrame) -> DataFrame:
     col, row = (f"shiftright({name}, {CELL_ZOOM - UNIT_ZOOM})" for name in CELL)
-    unit = f"{col} AS unit_col", f"{row} AS unit_row", f"shiftleft({col}, {UNIT_ZOOM}) + {row} AS unit"
-    placed = cell_by_cell(in_cells(features).selectExpr("*", *unit))
-    return placed.hint("rebalance", "unit").sortWithinPartitions("unit")
+    unit = f"shiftleft({col}, {UNIT_ZOOM}) + {row} AS unit"
+    placed = in_cells(features).selectExpr("*", f"{col} AS unit_col", f"{row} AS unit_row", unit)
+    return cell_by_cell(placed).hint("rebalance", "unit").sortWithinPartitions("unit")
 
 
 def build_pyramid_by_zoom(store: Store, rows: Callable[[], DataFrame] | None = None) -> None:

@@ -7,11 +7,17 @@ from roofmatch.jobs.stored_map import snapshot_change
 from roofmatch.operators import pyramid
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells, restricted_to
-from roofmatch.operators.edits import ELEMENT, effective_edits, ways_reached
+from roofmatch.operators.edits import ELEMENT, effective_edits, reshaped_buildings
 from roofmatch.operators.features import stage_features
 from roofmatch.sources import ways
 from roofmatch.sources.footprints import footprint_outlines
-from roofmatch.storage.scratch import stage, stage_keys, stage_together
+from roofmatch.storage.scratch import (
+    broadcast_if_few,
+    stage,
+    stage_and_count,
+    stage_keys,
+    stage_together,
+)
 from roofmatch.storage.store import Change, Store
 
 _ROW_COLUMNS = [*CELL, "source", "id", "name", "building_type", "geom", "shape_id", "x", "y"]
@@ -63,11 +69,8 @@ class StoredComparison:
         tables are scanned but not shuffled.
         """
         elements, buildings = self.store.read("elements"), self.store.read("buildings")
-        effective = stage(effective_edits(elements, edits))
-        edited = stage_keys(effective.select(*ELEMENT))
-        reached = stage_keys(ways_reached(elements, edited))
-        edited_map = elements.join(edited, ELEMENT, "left_anti").unionByName(effective)
-        rebuilt = _rebuild(edited_map.where("visible"), reached)
+        effective, n_edits = stage_and_count(effective_edits(elements, edits))
+        reached, rebuilt = _rebuild(elements, effective, n_edits)
 
         before_and_after = buildings.join(reached, "id", "left_semi").unionByName(rebuilt)
         cells = stage_keys(in_cells(before_and_after).select(*CELL).distinct())
@@ -105,9 +108,18 @@ class StoredComparison:
         return Change(shapes.unionByName(dots), TILE, replaces=stale)
 
 
-def _rebuild(elements: DataFrame, way_ids: DataFrame) -> DataFrame:
-    """The features of the given ways. Only the nodes that they use are shuffled."""
-    wanted = stage(ways.building_ways(elements.join(way_ids, "id", "left_semi")))
-    used = stage_keys(wanted.selectExpr("explode(refs) AS ref"))
-    nodes = ways.node_positions(elements).join(used, "ref", "left_semi")
-    return stage_features(ways.as_outlines(ways.assemble(wanted, nodes, how="inner")))
+def _rebuild(
+    elements: DataFrame, effective: DataFrame, n_edits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``id`` of every way that the effective edits reach, and the features of those now."""
+    edited = broadcast_if_few(effective.select(*ELEMENT), n_edits)
+    visible = effective.where("visible")
+    redrawn = ways.building_ways(visible.unionByName(reshaped_buildings(elements, edited)))
+    redrawn, n_refs = stage_and_count(redrawn, each="greatest(n_points, 1)")
+    reached = effective.where("type = 'way'").select("id").unionByName(redrawn.select("id"))
+
+    edited_map = elements.join(edited, ELEMENT, "left_anti").unionByName(visible)
+    used = broadcast_if_few(redrawn.selectExpr("explode(refs) AS ref"), n_refs)
+    nodes = ways.node_positions(edited_map).join(used, "ref", "left_semi")
+    rebuilt = stage_features(ways.as_outlines(ways.assemble(redrawn, nodes, how="inner")))
+    return broadcast_if_few(reached, n_edits + n_refs), rebuilt

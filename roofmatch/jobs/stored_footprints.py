@@ -29,7 +29,7 @@ class StoredFootprints:
         self.store.commit({"footprints": Change(footprints), "releases": Change(releases)})
 
     def merge(self, updates: DataFrame) -> None:
-        """Replace each file's footprints by its newest release, if that is newer than the stored."""
+        """Replace each file's footprints by its newest release, if newer than the stored one."""
         stored = self.store.read("releases").withColumnRenamed("release_no", "stored_no")
         offered = newest_releases(updates).join(stored, "file_name", "left")
         newer = stage_keys(offered.where("release_no > coalesce(stored_no, 1)").select(*RELEASE))
@@ -42,5 +42,5 @@ class StoredFootprints:
         )
 
     def footprints(self) -> DataFrame:
-        """The current footprints as features, with ``file_name``, ``region_id`` and ``release_no``."""
+        """The current features, with ``file_name``, ``region_id`` and ``release_no``."""
         return self.store.read("footprints")

@@ -19,16 +19,19 @@ from roofmatch.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
+FOREST = {
+    "numTrees": 24,
+    "maxDepth": 8,
+    "minInstancesPerNode": 3,
+    "featureSubsetStrategy": "0.5",
+    "seed": 7,
+}
 # A forest has one output per class, so only this many of the commonest labels can be predicted.
-MAX_CLASSES = 50
+MAX_CLASSES = 100
 
 _ROWS_PER_TASK = 200_000
-
-
-def latest_verdicts(reviews: DataFrame, key: Sequence[str], verdict: str) -> DataFrame:
-    """Per reviewed case, the last verdict that isn't undecided, as ``label``."""
-    decided = reviews.where(f"{verdict} IS NOT NULL")
-    return decided.groupBy(*key).agg(F.expr(f"max_by({verdict}, struct(reviewed_at, review_id)) AS label"))
+_MIN_TASKS = 4
+_FOLD = "IF(label IS NULL, 'unlabelled', IF(line_id % 5 = 0, 'test', 'train'))"
 
 
 def learn_score(rows: DataFrame, key: Sequence[str], model_path: str) -> DataFrame:
@@ -36,38 +39,38 @@ def learn_score(rows: DataFrame, key: Sequence[str], model_path: str) -> DataFra
 
     The score is 0.5 throughout unless both labels occur in training.
     """
-    examples = _examples(rows, key)
+    examples, score = _examples(rows, key), F.lit(0.5)
     counts = _label_counts(examples)
-    if len(counts) < 2:
-        scored = examples.withColumn("score", F.lit(0.5))
-    else:
-        applied = _train_and_apply(examples, key, counts, model_path)
-        scored = applied.withColumn("score", vector_to_array("probability")[list(counts).index(True)])
-    scored = stage(scored.selectExpr(*key, "label", "fold", "score", "score >= 0.5D AS predicted"))
-    held_out = scored.where("fold = 'test'").selectExpr("score AS rawPrediction", "double(label) AS label")
-    _report(scored, model_path, area_under_roc=BinaryClassificationEvaluator().evaluate(held_out))
+    if len(counts) > 1:
+        examples = _train_and_apply(examples, key, counts, model_path)
+        score = vector_to_array("probability")[list(counts).index(True)]
+    scored = examples.select(*key, "label", "fold", score.alias("score"))
+    scored = stage(scored.selectExpr("*", "score >= 0.5D AS predicted"))
+
+    held_out = scored.where("fold = 'test'").selectExpr("score", "double(label) AS label")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    _report(scored, model_path, area_under_roc=evaluator.evaluate(held_out))
     return scored
 
 
 def learn_class(rows: DataFrame, key: Sequence[str], model_path: str) -> DataFrame:
-    """``key, label, fold`` and the text label that is ``predicted``; null without training labels."""
+    """``key, label, fold`` and the text label ``predicted``; null without training labels."""
     examples = _examples(rows, key)
     counts = _label_counts(examples)
-    if len(counts) < 2:
-        guessed = examples.withColumn("predicted", F.lit(next(iter(counts), None)).cast("string"))
-    else:
-        applied = _train_and_apply(examples, key, counts, model_path)
-        guessed = applied.withColumn("predicted", F.lit(list(counts))[F.col("prediction").cast("int")])
-    guessed = stage(guessed.select(*key, "label", "fold", "predicted"))
+    predicted = F.lit(next(iter(counts), None)).cast("string")
+    if len(counts) > 1:
+        examples = _train_and_apply(examples, key, counts, model_path)
+        predicted = F.lit(list(counts))[F.col("prediction").cast("int")]
+    guessed = stage(examples.select(*key, "label", "fold", predicted.alias("predicted")))
     _report(guessed, model_path)
     return guessed
 
 
 def _examples(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # Single precision hides the order in which sums were formed, so reruns see the same numbers.
-    numbers = ", ".join(f"float(coalesce({c}, 0))" for c in rows.columns if c.startswith(PREFIX))
-    fold = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN line_id % 5 = 0 THEN 'test' ELSE 'train' END"
-    return stage(rows.selectExpr(*key, "label", f"{fold} AS fold", f"array({numbers}) AS predictors"))
+    numbers = (f"float(coalesce({name}, 0))" for name in rows.columns if name.startswith(PREFIX))
+    predictors = f"array({', '.join(numbers)}) AS predictors"
+    return stage(rows.selectExpr(*key, "label", f"{_FOLD} AS fold", predictors))
 
 
 def _label_counts(examples: DataFrame) -> dict:
@@ -76,28 +79,28 @@ def _label_counts(examples: DataFrame) -> dict:
     return dict(counts.orderBy(F.desc("count"), "label").take(MAX_CLASSES))
 
 
-def _train_and_apply(examples: DataFrame, key: Sequence[str], counts: dict, model_path: str) -> DataFrame:
+def _train_and_apply(
+    examples: DataFrame, key: Sequence[str], counts: dict, model_path: str
+) -> DataFrame:
     vectors = examples.withColumn("features", array_to_vector("predictors"))
     target = F.array_position(F.lit(list(counts)), F.col("label")) - 1
-    # The forest's sampling follows partitions and row order, so both must follow from the data alone.
+    # The forest samples by partition and row order, so both must follow from the data alone.
     training = (
         vectors.where("fold = 'train'")
         .withColumn("target", target.cast("double"))
         .where("target >= 0")
-        .repartition(max(sum(counts.values()) // _ROWS_PER_TASK, 4), *key)
+        .repartition(max(sum(counts.values()) // _ROWS_PER_TASK, _MIN_TASKS), *key)
         .sortWithinPartitions(*key)
     )
-    forest = RandomForestClassifier(
-        labelCol="target", numTrees=24, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=7
-    )
-    forest.fit(training).write().overwrite().save(f"{model_path}/forest")
+    forest = RandomForestClassifier(labelCol="target", **FOREST).fit(stage(training))
+    forest.write().overwrite().save(f"{model_path}/forest")
     return RandomForestClassificationModel.load(f"{model_path}/forest").transform(vectors)
 
 
 def _report(results: DataFrame, model_path: str, **more: float) -> None:
     """Log the quality on the held-out rows and write it beside the model."""
-    held_out = results.where("fold = 'test'")
-    quality = held_out.selectExpr("count(*) AS n_test", "avg(int(predicted <=> label)) AS accuracy").first()
+    measures = "count(*) AS n_test", "avg(int(predicted <=> label)) AS accuracy"
+    quality = results.where("fold = 'test'").selectExpr(*measures).first()
     text = json.dumps({**quality.asDict(), **more})
     log.info("quality on held-out rows: %s", text)
     report = results.sparkSession.range(1, numPartitions=1).select(F.lit(text))

@@ -12,13 +12,12 @@ PREFIX = "p_"
 
 # The surroundings of a point are the 3 by 3 squares of this many metres around it.
 _SQUARE_METRES = 60
-_SQUARE = ["square_x", "square_y"]
 
 
 def with_shape(features: DataFrame) -> DataFrame:
     """Add size, compactness and complexity of each geometry."""
-    sides = features.withColumn("sides", geometry.edge_lengths("geom"))
-    return sides.withColumn("p_perimeter", geometry.length("geom")).selectExpr(
+    outline = {"sides": geometry.edge_lengths("geom"), "p_perimeter": geometry.length("geom")}
+    return features.withColumns(outline).selectExpr(
         "* EXCEPT (sides)",
         "area AS p_area",
         "try_divide(16 * area, p_perimeter * p_perimeter) AS p_compactness",
@@ -34,30 +33,27 @@ def with_surroundings(rows: DataFrame, others: DataFrame, name: str, **measures:
 
     The sums are formed per square and shared with its neighbours, so no two features are paired.
     """
-
-    def in_square(points: DataFrame) -> DataFrame:
-        return points.selectExpr("*", *(f"floor({a} / {_SQUARE_METRES}) AS square_{a}" for a in "xy"))
-
-    terms = {"n": "1", **measures}
-    sums = in_square(others).groupBy(*_SQUARE).agg(*(F.expr(f"sum({v}) AS {k}") for k, v in terms.items()))
-    for column in _SQUARE:
+    square = {f"square_{axis}": F.expr(f"floor({axis} / {_SQUARE_METRES})") for axis in "xy"}
+    totals = (F.expr(f"sum({term}) AS {measure}") for measure, term in measures.items())
+    sums = others.withColumns(square).groupBy(*square).agg(F.expr("count(*) AS n"), *totals)
+    for column in square:
         sums = sums.withColumn(column, F.expr(f"explode(sequence({column} - 1, {column} + 1))"))
-    around = sums.groupBy(*_SQUARE).agg(
-        F.expr(f"sum(n) AS p_{name}"), *(F.expr(f"sum({k}) / sum(n) AS p_{name}_{k}") for k in measures)
-    )
-    return look_up(in_square(rows), around, _SQUARE, "left").drop(*_SQUARE)
+    means = (F.expr(f"sum({measure}) / sum(n) AS p_{name}_{measure}") for measure in measures)
+    around = sums.groupBy(*square).agg(F.expr(f"sum(n) AS p_{name}"), *means)
+    return look_up(rows.withColumns(square), around, list(square), "left").drop(*square)
 
 
-def among_footprints(rows: DataFrame, footprints: DataFrame) -> DataFrame:
-    """Predictors from geometry alone: the footprint's own, and that of the footprints near it."""
-    return with_surroundings(with_shape(rows), footprints, "footprints", log_area="log1p(area)")
+def among_footprints(rows: DataFrame, footprints: DataFrame, **measures: str) -> DataFrame:
+    """Predictors from geometry: the footprint's own, and that of the footprints near it."""
+    measures = {"log_area": "log1p(area)", **measures}
+    return with_surroundings(with_shape(rows), footprints, "footprints", **measures)
 
 
 def against_the_map(comparison: Comparison) -> DataFrame:
-    """Every footprint with its geometry, how well buildings fit it, and how well its area is mapped."""
+    """Every footprint with its geometry, how buildings fit it, and how well its area is mapped."""
     fits = (
         comparison.overlaps()
-        .groupBy(F.col("footprint_shape").alias("shape_id"))
+        .groupBy(F.expr("footprint_shape AS shape_id"))
         .agg(
             F.expr("count(*) AS p_touching"),
             F.expr("max(iou) AS p_best_iou"),
@@ -65,29 +61,26 @@ def against_the_map(comparison: Comparison) -> DataFrame:
         )
     )
     footprints = stage(look_up(comparison.footprints, fits, ["shape_id"], "left"))
-    rows = with_surroundings(
-        with_shape(footprints),
-        footprints,
-        "footprints",
-        log_area="log1p(area)",
-        touching="int(p_touching IS NOT NULL)",
-    )
+    rows = among_footprints(footprints, footprints, touching="int(p_touching IS NOT NULL)")
     return with_surroundings(rows, comparison.buildings, "buildings")
 
 
 def of_pairs(comparison: Comparison) -> DataFrame:
-    """Every intersecting ``line_id, way_id`` with how the two fit, also next to their other partners."""
+    """Every intersecting ``line_id, way_id`` with how the two fit, also next to their rivals."""
     pairs = overlaps = comparison.overlaps()
     for side in ("footprint", "building"):
         rivals = overlaps.groupBy(f"{side}_shape").agg(
             F.expr(f"count(*) AS p_{side}_partners"), F.expr(f"max(iou) AS {side}_best")
         )
         pairs = look_up(pairs, rivals, [f"{side}_shape"])
-    return comparison.per_building(comparison.per_footprint(pairs)).selectExpr(
+    return comparison.per_pair(pairs).selectExpr(
         "line_id",
         "way_id",
-        *(f"{name} AS p_{name}" for name in ("iou", "detected_share", "mapped_share", "building_area")),
-        "int(rule = 'centroid') AS p_holds_centroid",
+        "iou AS p_iou",
+        "detected_share AS p_detected_share",
+        "mapped_share AS p_mapped_share",
+        "building_area AS p_building_area",
+        "int(holds_centroid) AS p_holds_centroid",
         "log1p(footprint_area) - log1p(building_area) AS p_size_ratio",
         "abs(log1p(footprint_area) - log1p(building_area)) AS p_size_mismatch",
         "hypot(dx, dy) AS p_shift",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.functions import grid
-from roofmatch.functions.grid import CELL
+from roofmatch.functions import geometry, grid
+from roofmatch.functions.grid import CELL, CELL_ZOOM
+from roofmatch.functions.tile_runs import tile_count, tile_runs
 from roofmatch.operators.skew import look_up
 from roofmatch.storage.scratch import stage
 
@@ -34,6 +35,18 @@ def align(moving: DataFrame, fixed: DataFrame, reach: float, passes: int) -> Dat
     )
 
 
+def shifted_by(features: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Features moved by the ``dx, dy`` of the cell that holds their centroid."""
+    moved = {name: F.expr(f"{name} + d{name[0]}") for name in ("x", "y", *geometry.BOX)}
+    return (
+        look_up(features.withColumns(grid.cell_of_point()), shifts.select(*CELL, "dx", "dy"), CELL)
+        .withColumns({**moved, "geom": geometry.map_positions("geom", "p.x + dx", "p.y + dy")})
+        .withColumn("cells", tile_runs("geom", F.lit(CELL_ZOOM)))
+        .withColumn("n_cells", tile_count("cells"))
+        .select(*features.columns)
+    )
+
+
 def _bucket(value: str, reach: float) -> str:
     return f"floor(({value}) / {2 * reach}D)"
 

@@ -34,7 +34,7 @@ def find_blocks(polygons: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _hidden_outlines(neighbours: DataFrame) -> DataFrame:
-    """Per shape, of its outline inside others: the eastward ``run``, its ``integral`` of y, a ``y``.
+    """Of each shape's outline inside others: eastward ``run``, ``integral`` of y, least ``y``.
 
     Along an edge, the number of shapes around it changes wherever another edge starts or stops
     being above it. Of two coinciding edges, that of the higher shape id counts as above.

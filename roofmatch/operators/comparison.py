@@ -25,7 +25,7 @@ from roofmatch.operators.skew import look_up
 from roofmatch.operators.spatial_join import candidate_pairs, once_per_pair, relate
 from roofmatch.session import run_together
 from roofmatch.sources import BOTH, DETECTED, MAPPED
-from roofmatch.storage.scratch import stage, stage_keys
+from roofmatch.storage.scratch import broadcast_if_few, stage, stage_and_count, stage_keys
 
 AREA_THRESHOLD = 0.75
 
@@ -67,7 +67,7 @@ class Comparison:
         """The features of both sources."""
         return self.footprints.unionByName(self.buildings, allowMissingColumns=True)
 
-    @cached_property
+    @property
     def links(self) -> DataFrame:
         """Per cell, the pairs of shapes that intersect or where one holds the other's centroid.
 
@@ -76,6 +76,11 @@ class Comparison:
         footprint's. ``area_ratio`` is the share of the footprint that the building covers, null
         unless the area rule applies, and ``rule`` is the one that matches the two, or 'none'.
         """
+        links, _ = self._counted_links
+        return links
+
+    @cached_property
+    def _counted_links(self) -> tuple[DataFrame, int]:
         sides = in_cells(self.footprints), in_cells(self.buildings)
         related = relate(candidate_pairs(*sides, self.scope)).where("intersects OR holds_centroid")
         area_ratio = """IF(intersects AND a.geom.gtype = 'Polygon' AND b.geom.gtype = 'Polygon',
@@ -98,7 +103,11 @@ class Comparison:
             f"""CASE WHEN holds_centroid THEN 'centroid'
                 WHEN {area_ratio} > {AREA_THRESHOLD}D THEN 'area' ELSE 'none' END AS rule""",
         )
-        return stage(links)
+        return stage_and_count(links)
+
+    def _if_few(self, at_most_one_per_link: DataFrame) -> DataFrame:
+        _, n_links = self._counted_links
+        return broadcast_if_few(at_most_one_per_link, n_links)
 
     def contacts(self) -> DataFrame:
         """The links whose shapes intersect."""
@@ -119,20 +128,27 @@ class Comparison:
         """The ``overlaps`` that pass a rule."""
         return self.overlaps().where("rule != 'none'")
 
-    def per_footprint(self, links: DataFrame) -> DataFrame:
-        """Links repeated for the ``line_id`` of every copy of their footprint."""
-        ids = self.footprints.selectExpr(*self.scope, "shape_id AS footprint_shape", "id AS line_id")
-        return links.drop("line_id").join(ids, [*self.scope, "footprint_shape"])
-
     def per_building(self, links: DataFrame) -> DataFrame:
         """Links repeated for the ``way_id`` of every copy of their building."""
-        ids = self.buildings.selectExpr(*self.scope, "shape_id AS building_shape", "id AS way_id")
-        return links.drop("way_id").join(ids, [*self.scope, "building_shape"])
+        return self._per_copy(links, self.buildings, "building_shape", "way_id")
+
+    def per_pair(self, links: DataFrame) -> DataFrame:
+        """Links repeated for every ``line_id, way_id`` that they stand for."""
+        links = self._per_copy(links, self.footprints, "footprint_shape", "line_id")
+        return self.per_building(links)
+
+    def _per_copy(self, links: DataFrame, side: DataFrame, shape: str, own_id: str) -> DataFrame:
+        ids = side.selectExpr(*self.scope, f"shape_id AS {shape}", f"id AS {own_id}")
+        return links.drop(own_id).join(ids, [shape, *self.scope])
 
     def verdicts(self, *evidence: str) -> DataFrame:
-        """Per cell and candidate ``building_shape``: its ``outcome``, and aggregates of its links."""
-        footprint = [*self.scope, *CELL, "footprint_shape"]
-        in_yards = self.links.where("NOT intersects").join(self.contacts(), footprint, "left_semi")
+        """Per cell and candidate ``building_shape``: its ``outcome``, and more ``evidence``.
+
+        The evidence is given as SQL aggregates over the links that the rules look at.
+        """
+        footprint = ["footprint_shape", *self.scope, *CELL]
+        candidates = self._if_few(self.contacts().selectExpr(*footprint))
+        in_yards = self.links.where("NOT intersects").join(candidates, footprint, "left_semi")
         return (
             self.contacts()
             .unionByName(in_yards)
@@ -148,15 +164,15 @@ class Comparison:
         )
 
     def _lone_footprints(self, footprints: DataFrame, place: Sequence[str]) -> DataFrame:
-        touched = self.contacts().selectExpr(*self.scope, *place, "footprint_shape AS shape_id")
-        return footprints.join(touched, ["shape_id", *self.scope, *place], "left_anti")
+        touched = self.contacts().selectExpr("footprint_shape AS shape_id", *self.scope, *place)
+        return footprints.join(self._if_few(touched), touched.columns, "left_anti")
 
     def _labelled(self, buildings: DataFrame, place: Sequence[str]) -> DataFrame:
         shape = [*self.scope, *place, F.expr("building_shape AS shape_id")]
         best = (F.expr(f"max({name}) AS {name}") for name in ("by_centroid", "best_ratio"))
         verdicts = self.verdicts().groupBy(*shape).agg(*best)
         return (
-            look_up(buildings, verdicts, ["shape_id", *self.scope, *place], "left")
+            look_up(buildings, self._if_few(verdicts), ["shape_id", *self.scope, *place], "left")
             .selectExpr("* EXCEPT (by_centroid, best_ratio)", f"{_OUTCOME} AS outcome")
             .selectExpr("*", f"{_LABEL} AS label")
         )
@@ -196,7 +212,7 @@ class Comparison:
             texts = self.buildings.selectExpr(*self.scope, "id AS way_id", *attributes)
             partners = partners.join(texts, [*self.scope, "way_id"], "left")
         footprints = self.footprints.drop(*attributes)
-        tagged = look_up(footprints, partners, ["shape_id", *self.scope], "left")
+        tagged = look_up(footprints, self._if_few(partners), ["shape_id", *self.scope], "left")
         defaults = {"n_touching": 0, "n_matched": 0} | dict.fromkeys(attributes, "")
         return tagged.fillna(defaults).selectExpr("*", "n_matched > 0 AS has_osm")
 

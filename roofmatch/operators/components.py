@@ -29,8 +29,9 @@ def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     pieces = stage(_pieces(edges, edges_per_task, level))
     lowest = F.expr(f"min_by(root, xxhash64({level}, root)) AS component")
     labels = pieces.groupBy("node").agg(lowest)
-    bridges = look_up(pieces, labels, ["node"]).where("root != component")
-    bridges, n_bridges = stage_and_count(bridges.selectExpr("root AS u", "component AS v").distinct())
+    astray = look_up(pieces, labels, ["node"]).where("root != component")
+    bridges = astray.selectExpr("root AS u", "component AS v").distinct()
+    bridges, n_bridges = stage_and_count(bridges)
     if not n_bridges:
         return labels
     bridges = bridges.repartition(math.ceil(n_bridges / edges_per_task), "u")

@@ -35,7 +35,8 @@ def in_tiles(features: DataFrame, margin: float = 0.0) -> DataFrame:
     in_one_tile = "first_col = last_col AND first_row = last_row"
     own_tile = F.expr("array(struct(first_row AS row, first_col AS first, last_col AS last))")
     small = boxed.where(in_one_tile).withColumn("runs", own_tile)
-    large = boxed.where(f"NOT ({in_one_tile})").withColumn("runs", tile_runs("geom", "zoom", margin))
+    traced = tile_runs("geom", "zoom", margin)
+    large = boxed.where(f"NOT ({in_one_tile})").withColumn("runs", traced)
     return _exploded(small.unionByName(large).drop(*corners), "runs", "tile_col", "tile_row")
 
 

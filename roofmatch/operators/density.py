@@ -62,8 +62,9 @@ def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _neighbours(sparse: DataFrame, others: DataFrame, radius: float, column: str) -> DataFrame:
-    """Spots of sparse squares with their neighbours; so few lie near any spot that this is linear."""
-    near = _with_nearby_squares(sparse).join(_as_other(others, *_SPOT, column), ["other_sx", "other_sy"])
+    """Spots of sparse squares with their neighbours. Any spot has only a few such around it."""
+    others = _as_other(others, *_SPOT, column)
+    near = _with_nearby_squares(sparse).join(others, ["other_sx", "other_sy"])
     return near.where(_within(radius, "x - other_x", "y - other_y"))
 
 
@@ -83,8 +84,8 @@ def _spots(points: DataFrame, radius: float, min_points: int) -> DataFrame:
         .agg(F.expr("sum(other_weight) AS n"))
         .where(f"n < {min_points}")
     )
-    judged = spots.join(lonely, "first_id", "left").selectExpr("* EXCEPT (n)", "n IS NULL AS is_core")
-    return stage(judged)
+    judged = spots.join(lonely, "first_id", "left")
+    return stage(judged.selectExpr("* EXCEPT (n)", "n IS NULL AS is_core"))
 
 
 def _square_links(cores: DataFrame, radius: float) -> DataFrame:
@@ -93,28 +94,30 @@ def _square_links(cores: DataFrame, radius: float) -> DataFrame:
     The outermost points of two squares prove most links, and their boxes rule out most others.
     Only for the rest are points compared, and only those in reach of the other square's box.
     """
-    outposts = ", ".join(f"{end}_by(struct(x, y), {axis})" for axis in "xy" for end in ("min", "max"))
-    squares = cores.groupBy(*_SQUARE, "node").agg(F.expr(f"array({outposts}) AS rim"))
+    # The westmost, eastmost, southmost and northmost point of a square.
+    ends = (f"{end}_by(struct(x, y), {axis})" for axis in "xy" for end in ("min", "max"))
+    squares = cores.groupBy(*_SQUARE, "node").agg(F.expr(f"array({', '.join(ends)}) AS rim"))
 
     def reaches(west: str, east: str, south: str, north: str, rim: str) -> str:
         dx = f"greatest({west} - {rim}[1].x, {rim}[0].x - {east}, 0D)"
         return _within(radius, dx, f"greatest({south} - {rim}[3].y, {rim}[2].y - {north}, 0D)")
 
-    proven = f"exists(rim, p -> exists(other_rim, q -> {_within(radius, 'p.x - q.x', 'p.y - q.y')}))"
-    pairs = (
+    are_close = _within(radius, "p.x - q.x", "p.y - q.y")
+    pairs = stage(
         _with_nearby_squares(squares)
         .join(_as_other(squares, "node", "rim"), ["other_sx", "other_sy"])
         .where("node < other_node")
         .where(reaches("rim[0].x", "rim[1].x", "rim[2].y", "rim[3].y", "other_rim"))
-        .selectExpr("node AS u", "other_node AS v", "rim AS u_rim", "other_rim AS v_rim", f"{proven} AS proven")
+        .selectExpr("node AS u", "other_node AS v", "rim AS u_rim", "other_rim AS v_rim")
+        .selectExpr("*", f"exists(u_rim, p -> exists(v_rim, q -> {are_close})) AS is_proven")
     )
-    pairs = stage(pairs)
 
     def facing(own: str, other: str) -> DataFrame:
-        members = pairs.where("NOT proven").join(cores.selectExpr(f"node AS {own}", *_SPOT), own)
+        members = pairs.where("NOT is_proven").join(cores.selectExpr(f"node AS {own}", *_SPOT), own)
         in_reach = members.where(reaches("x", "x", "y", "y", f"{other}_rim"))
         return in_reach.selectExpr("u", "v", f"x AS {own}_x", f"y AS {own}_y")
 
-    found = facing("u", "v").join(facing("v", "u"), ["u", "v"])
-    found = found.where(_within(radius, "u_x - v_x", "u_y - v_y")).select("u", "v").distinct()
-    return pairs.where("proven").select("u", "v").unionByName(found)
+    meet = F.expr(f"u = same_u AND v = same_v AND {_within(radius, 'u_x - v_x', 'u_y - v_y')}")
+    partners = facing("v", "u").toDF("same_u", "same_v", "v_x", "v_y")
+    found = facing("u", "v").join(partners, meet, "left_semi").select("u", "v").distinct()
+    return pairs.where("is_proven").select("u", "v").unionByName(found)

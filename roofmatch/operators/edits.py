@@ -26,9 +26,12 @@ def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def ways_reached(current: DataFrame, edited: DataFrame) -> DataFrame:
-    """The ``id`` of each ``edited`` way, and of each building way that uses an edited node."""
-    uses = tagged_buildings(current).selectExpr("id", "explode(nds.ref) AS ref")
+def reshaped_buildings(current: DataFrame, edited: DataFrame) -> DataFrame:
+    """The building ways that aren't among the ``edited`` elements but use a node that is.
+
+    A way comes once for every use of such a node.
+    """
+    ways = tagged_buildings(current).join(edited, ELEMENT, "left_anti")
     edited_nodes = edited.where("type = 'node'").selectExpr("id AS ref")
-    reshaped = uses.join(edited_nodes, "ref", "left_semi").select("id")
-    return reshaped.unionByName(edited.where("type = 'way'").select("id")).distinct()
+    uses = ways.selectExpr("*", "explode(nds.ref) AS ref")
+    return uses.join(edited_nodes, "ref", "left_semi").drop("ref")

@@ -25,7 +25,7 @@ def one_to_one(comparison: Comparison) -> DataFrame:
     """``line_id, way_id, iou, rule`` of the matches that are chosen, best overlap first."""
     columns = ("-round(iou, 6) AS cost", *_ENDS, "iou", "rule")
     matches, are_piles = comparison.matches(), f"least(n_footprints, n_buildings) > {FEW_COPIES}"
-    pairs = comparison.per_building(comparison.per_footprint(matches.where(f"NOT {are_piles}")))
+    pairs = comparison.per_pair(matches.where(f"NOT {are_piles}"))
     pairs = pairs.selectExpr(*columns)
     if comparison.links.where(are_piles).count():
         piles = _pairs_of_piles(comparison, matches.where(are_piles))
@@ -44,11 +44,11 @@ def _pairs_of_piles(comparison: Comparison, piles: DataFrame) -> DataFrame:
         piles = look_up(piles, partners, [shape])
     footprints = copy_numbers(comparison.footprints).toDF("footprint_shape", "line_id", "nth")
     buildings = copy_numbers(comparison.buildings).toDF("building_shape", "way_id", "copy_no")
-    in_reach = "sequence(nth - all_n_buildings + n_buildings, nth + all_n_footprints - n_footprints)"
+    first, last = "nth - (all_n_buildings - n_buildings)", "nth + (all_n_footprints - n_footprints)"
     return (
         piles.drop(*_ENDS)
         .join(footprints, "footprint_shape")
-        .selectExpr("*", f"explode({in_reach}) AS copy_no")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS copy_no")
         .join(buildings, ["building_shape", "copy_no"])
     )
 

@@ -19,7 +19,7 @@ def with_nearest(footprints: DataFrame, buildings: DataFrame, radius: float) ->
     equally near buildings the lowest id counts.
     """
     candidates = candidate_pairs(near_cells(footprints, radius), in_cells(buildings), margin=radius)
-    in_reach = stage(_outline_distances(candidates).where(f"distance <= {radius}D"))
+    in_reach = stage(_distances_within(candidates, radius))
     closest = in_reach.groupBy("shape_id").agg(
         F.expr("min(distance) AS least"), F.expr("sum(n_copies) AS n_nearby")
     )
@@ -29,34 +29,40 @@ def with_nearest(footprints: DataFrame, buildings: DataFrame, radius: float) ->
         .groupBy("shape_id", "n_nearby", F.expr("least AS distance"))
         .agg(F.expr("min(id) AS way_id"))
     )
-    return footprints.join(nearest, "shape_id", "left").fillna({"n_nearby": 0})
+    return look_up(footprints, nearest, ["shape_id"], "left").fillna({"n_nearby": 0})
 
 
-def _outline_distances(candidates: DataFrame) -> DataFrame:
-    """Once per pair, ``shape_id`` of a, ``id`` and ``n_copies`` of b, and their ``distance``.
+def _distances_within(candidates: DataFrame, radius: float) -> DataFrame:
+    """Once per pair in reach: ``shape_id`` of a, ``id`` and ``n_copies`` of b, and ``distance``.
 
-    It is measured between the outlines, so it holds for shapes that don't intersect. Pairs are
-    exploded into pairs of edges and aggregated again within the stage of the join.
+    Each pair is exploded into its pairs of edges and aggregated again, as generated code within
+    the stage of the join. A ring's first position counts as an edge of zero length.
     """
     edges = candidates.selectExpr(
         "a.shape_id", "b.id", "b.n_copies", "a.geom.parts AS a_parts", "b.geom.parts AS b_parts"
     )
     for side in "ab":
+        ends = (
+            f"{position}.{axis} AS {side}_{axis}{end}"
+            for end, position in ((1, "ring[greatest(place - 1, 0)]"), (2, "tip"))
+            for axis in "xy"
+        )
         edges = (
-            edges.selectExpr("*", f"explode(flatten({side}_parts)) AS ring")
-            .selectExpr("*", f"posexplode(ring) AS (place, {side}_tip)")
-            .selectExpr("* EXCEPT (ring, place)", f"ring[greatest(place - 1, 0)] AS {side}_tail")
+            edges.selectExpr("*", f"explode({side}_parts) AS rings")
+            .selectExpr("*", "explode(rings) AS ring")
+            .selectExpr("*", "posexplode(ring) AS (place, tip)")
+            .selectExpr("* EXCEPT (rings, ring, place, tip)", *ends)
         )
-    nearest = f"least({_squared_distance('a_tip', 'b')}, {_squared_distance('b_tip', 'a')})"
-    pairs = edges.groupBy("shape_id", "id", "n_copies")
-    return pairs.agg(F.expr(f"sqrt(min({nearest})) AS distance"))
+    distance = f"sqrt(min(least({_squared_distance('a', 'b')}, {_squared_distance('b', 'a')})))"
+    pairs = edges.groupBy("shape_id", "id", "n_copies").agg(F.expr(f"{distance} AS distance"))
+    return pairs.where(f"distance <= {radius}D")
 
 
-def _squared_distance(point: str, side: str) -> str:
-    """From a point to the nearest point of the edge of one side: its tail, its tip or between."""
-    dx, dy = (f"({side}_tip.{axis} - {side}_tail.{axis})" for axis in "xy")
-    px, py = (f"({point}.{axis} - {side}_tail.{axis})" for axis in "xy")
-    qx, qy = (f"({point}.{axis} - {side}_tip.{axis})" for axis in "xy")
+def _squared_distance(one: str, other: str) -> str:
+    """From the tip of one edge to the nearest point of the other: its tail, its tip or between."""
+    dx, dy = (f"({other}_{axis}2 - {other}_{axis}1)" for axis in "xy")
+    px, py = (f"({one}_{axis}2 - {other}_{axis}1)" for axis in "xy")
+    qx, qy = (f"({one}_{axis}2 - {other}_{axis}2)" for axis in "xy")
     across = f"({dx} * {py} - {dy} * {px})"
     return f"""CASE
         WHEN {px} * {dx} + {py} * {dy} <= 0 THEN {px} * {px} + {py} * {py}

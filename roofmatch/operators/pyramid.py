@@ -33,7 +33,8 @@ def with_ancestors(tiles: DataFrame, min_zoom: int = MIN_ZOOM) -> DataFrame:
 
 def in_centroid_bin(features: DataFrame) -> DataFrame:
     """Features as points of ``weight`` 1 in the tile and bin of their centroid at zoom 11."""
-    binned = features.withColumns(grid.tile_of_point(CELL_ZOOM - 1)).withColumns(grid.bin_of_point())
+    in_tiles = features.withColumns(grid.tile_of_point(CELL_ZOOM - 1))
+    binned = in_tiles.withColumns(grid.bin_of_point())
     # The far edge of the world belongs to the last tile, and so to its last bin.
     clamped = {name: F.expr(f"least(greatest({name}, 0), {TILE_BINS - 1})") for name in BIN}
     return binned.withColumns({**clamped, "weight": F.lit(1)})

@@ -41,11 +41,12 @@ def _boxes_by_square(regions: DataFrame) -> DataFrame:
 
 
 def in_regions(outlines: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each outline once for every region whose box holds one of its positions, with ``region_id``."""
+    """Each outline once for every ``region_id`` whose box holds one of its positions."""
     positions, square = "flatten(flatten(lonlat.parts))", f"p -> {_square_of('p.x', 'p.y')}"
     inside = f"filter({positions}, p -> {is_in_box('p.x', 'p.y')})"
+    squares = f"array_distinct(transform({positions}, {square}))"
     return (
-        outlines.selectExpr("*", f"explode(array_distinct(transform({positions}, {square}))) AS square")
+        outlines.selectExpr("*", f"explode({squares}) AS square")
         .join(_boxes_by_square(regions), "square")
         .where(f"square = array_min(transform({inside}, {square}))")
         .select(*outlines.columns, "region_id")

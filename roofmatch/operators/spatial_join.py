@@ -6,6 +6,7 @@ Three things keep it even, whatever the data:
   counts as one shape. Callers join the result back to features by ``shape_id``.
 * The join key is a square of 76 m, not the 10 km cell, so a dense cell is thousands of keys.
 * The few shapes that would cover many such squares meet their partners on squares of 1.2 km.
+  Other shapes take part in that only in cells where there is such a one.
 """
 
 from collections.abc import Sequence
@@ -15,27 +16,32 @@ from pyspark.sql import functions as F
 
 from roofmatch.functions import grid, overlay
 from roofmatch.functions.geometry import BOX
-from roofmatch.functions.grid import CELL, CELL_ZOOM
+from roofmatch.functions.grid import CELL, CELL_ZOOM, WORLD
 
 FINE_ZOOM = 19
 COARSE_ZOOM = 15
-# A shape is *wide* in a cell if its box covers more fine squares there than this.
+# A shape is *wide* if its box covers more than about this many fine squares.
 MAX_FINE_SQUARES = 64
 
 # Each pair meets in exactly one lane. Lane 0, on fine squares, joins two shapes that aren't wide.
 # On coarse squares, lane 1 joins a wide a with any b, and lane 2 any other a with a wide b.
-_LANES = {"a": "IF(is_wide, array(1), array(0, 2))", "b": "IF(is_wide, array(1, 2), array(0, 1))"}
-_OF_SHAPE = ", ".join(["geom", "area", "x", "y", "n_cells"])
+_LANES = {
+    "a": "CASE WHEN is_wide THEN array(1) WHEN near_wide THEN array(0, 2) ELSE array(0) END",
+    "b": "CASE WHEN is_wide THEN array(1, 2) WHEN near_wide THEN array(0, 1) ELSE array(0) END",
+}
+# Cells folded onto 512 by 512 places, so that a list of them is small enough to broadcast.
+_FOLDED_CELL = "cell_col % 512 * 512 + cell_row % 512 AS folded_cell"
+_OF_SHAPE = "geom, area, x, y, n_cells"
 
 
-def distinct_shapes(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each shape of features ``in_cells`` once per cell, with ``n_copies`` and their lowest ``id``."""
+def _distinct_shapes(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each shape once per cell, with ``n_copies`` and their lowest ``id``."""
     merged = placed.groupBy("shape_id", *scope, *CELL).agg(
         F.expr("count(*) AS n_copies"),
         F.expr("min(id) AS id"),
         F.expr(f"first(struct({_OF_SHAPE}, {', '.join(BOX)})) AS shape"),
     )
-    return merged.selectExpr("* EXCEPT (shape)", "shape.*")
+    return merged.selectExpr("* EXCEPT (shape)", "shape.*", _FOLDED_CELL)
 
 
 def candidate_pairs(
@@ -52,13 +58,25 @@ def candidate_pairs(
         for axis in "xy"
     )
     in_first_common_square = "(a_westmost OR b_westmost) AND (a_northmost OR b_northmost)"
+    near_wide = F.broadcast(_cells_of_wide(a, margin).union(_cells_of_wide(b, 0.0)).distinct())
+    a, b = (_distinct_shapes(side, scope).join(near_wide, "folded_cell", "left") for side in (a, b))
     # The planner doesn't see how much the explodes add, and must not broadcast on its estimate.
-    left = _by_square(distinct_shapes(a, scope), "a", scope, margin).hint("merge")
-    right = _by_square(distinct_shapes(b, scope), "b", scope, 0.0).drop(*CELL)
+    left = _by_square(a, "a", scope, margin).hint("merge")
+    right = _by_square(b, "b", scope, 0.0).drop(*CELL)
     pairs = left.join(right, ["square", *scope]).where(f"{boxes_meet} AND {in_first_common_square}")
     return pairs.selectExpr(*scope, *CELL, "a", "b")
 
 
+def _is_wide(margin: float) -> str:
+    side = WORLD / 2**FINE_ZOOM
+    across, down = (f"(({axis}max - {axis}min + 2 * {margin}D) / {side}D + 1)" for axis in "xy")
+    return f"{across} * {down} > {MAX_FINE_SQUARES}"
+
+
+def _cells_of_wide(placed: DataFrame, margin: float) -> DataFrame:
+    return placed.where(_is_wide(margin)).selectExpr(_FOLDED_CELL, "true AS near_wide")
+
+
 def _by_square(shapes: DataFrame, side: str, scope: Sequence[str], margin: float) -> DataFrame:
     """One row per shape, lane and square under the part of its box inside the cell."""
     per_cell = 1 << (FINE_ZOOM - CELL_ZOOM)
@@ -72,11 +90,10 @@ def _by_square(shapes: DataFrame, side: str, scope: Sequence[str], margin: float
     west, east, north, south = (
         f"shiftright({corner}, IF(lane = 0, 0, {FINE_ZOOM - COARSE_ZOOM}))" for corner in corners
     )
-    n_squares = "(last_col - first_col + 1) * (last_row - first_row + 1)"
     return (
         shapes.withColumns(corners)
         .withColumns(within_cell)
-        .selectExpr("*", f"{n_squares} > {MAX_FINE_SQUARES} AS is_wide")
+        .selectExpr("*", f"{_is_wide(margin)} AS is_wide")
         .selectExpr("*", f"explode({_LANES[side]}) AS lane")
         .selectExpr("*", f"explode(sequence({west}, {east})) AS col")
         .selectExpr("*", f"explode(sequence({north}, {south})) AS row")

@@ -55,14 +55,14 @@ def cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def intersecting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, every footprint and building that share a point."""
     comparison = inputs.comparison(spark, data_dir)
-    pairs = comparison.per_building(comparison.per_footprint(comparison.contacts()))
+    pairs = comparison.per_pair(comparison.contacts())
     return pairs.select(*CELL, "line_id", "way_id")
 
 
 def pair_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intersecting pair once, with the area it shares and the rule that matches it."""
     comparison = inputs.comparison(spark, data_dir)
-    return comparison.per_building(comparison.per_footprint(comparison.overlaps())).select(
+    return comparison.per_pair(comparison.overlaps()).select(
         "line_id", "way_id", "overlap", "detected_share", "mapped_share", "iou", "rule"
     )
 

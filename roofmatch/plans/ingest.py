@@ -16,6 +16,33 @@ from roofmatch.sources.tables import spread
 from roofmatch.sources.ways import assemble, distinct_ways, node_positions, tagged_buildings
 from roofmatch.storage.scratch import new_folder, stage
 
+# The result of ``assemble_ways`` in DuckDB's SQL, as a second opinion for the tests.
+ASSEMBLED_WAYS_SQL = """
+WITH ways AS (SELECT DISTINCT id, nds FROM map_elements WHERE type = 'way'),
+nodes AS (
+    SELECT DISTINCT id, abs(lat) > 85.05 AS is_polar, 6378137 * radians(lon::DOUBLE) AS x,
+        6378137 * ln(tan(pi() / 4 + radians(IF(is_polar, 0, lat::DOUBLE)) / 2)) AS y
+    FROM map_elements WHERE type = 'node' AND lon IS NOT NULL AND lat IS NOT NULL),
+entries AS (SELECT id, unnest(nds).ref AS ref, generate_subscripts(nds, 1) AS place FROM ways),
+stops AS (
+    SELECT entries.id, is_polar, x, y,
+        sqrt((x - lag(x) OVER along) ^ 2 + (y - lag(y) OVER along) ^ 2) AS step
+    FROM entries JOIN nodes ON entries.ref = nodes.id
+    WINDOW along AS (PARTITION BY entries.id ORDER BY place)),
+found AS (SELECT id, count(*) AS n_found FROM stops GROUP BY id),
+measures AS (
+    SELECT id, coalesce(sum(step), 0) AS length,
+        min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax
+    FROM stops GROUP BY id HAVING NOT bool_or(is_polar))
+SELECT ways.id AS way_id,
+    CASE WHEN n_found = len(nds)
+        THEN IF(len(nds) >= 4 AND nds[1] = nds[-1], 'Polygon', 'LineString') END AS gtype,
+    coalesce(len(nds), 0)::INT AS n_points, (n_points - coalesce(n_found, 0))::INT AS n_missing,
+    length, xmin, ymin, xmax, ymax
+FROM ways LEFT JOIN found USING (id)
+LEFT JOIN measures ON measures.id = ways.id AND n_found = len(nds)
+"""
+
 
 def read_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid footprint with its type, number of positions and projected bounding box."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.operators.comparison import Comparison
-from roofmatch.operators.features import valid_features
+from roofmatch.operators.features import stage_features, valid_features
+from roofmatch.session import run_together
 from roofmatch.sources.archives import unpack
 from roofmatch.sources.footprints import footprint_outlines
 from roofmatch.sources.tables import read_table, spread
@@ -20,6 +21,11 @@ def archived_lines(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return unpack(read_table(spark, data_dir, "footprint_archives"), strict)
 
 
+def releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of later releases of the footprint files."""
+    return read_table(spark, data_dir, "footprint_updates")
+
+
 def elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map snapshot."""
     return read_table(spark, data_dir, "map_elements")
@@ -52,4 +58,17 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison(spark: SparkSession, data_dir: str, *line_columns: str) -> Comparison:
     """The current footprints, with further columns of their lines, against the snapshot."""
-    return Comparison.of_outlines(detected(spark, data_dir, *line_columns), mapped(spark, data_dir))
+    sides = [
+        lambda: stage_features(detected(spark, data_dir, *line_columns)),
+        lambda: stage_features(mapped(spark, data_dir)),
+    ]
+    return Comparison(*run_together(spark, sides))
+
+
+def old_and_new(spark: SparkSession, data_dir: str) -> tuple[Comparison, Comparison]:
+    """The archived footprints and the current ones, each against the snapshot."""
+    archived = footprint_outlines(archived_lines(spark, data_dir).select("line_id", "line"))
+    old, new = run_together(
+        spark, [lambda: stage_features(archived), lambda: comparison(spark, data_dir)]
+    )
+    return Comparison(old, new.buildings), new

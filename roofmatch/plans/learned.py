@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.learning import predictors
-from roofmatch.learning.classifier import latest_verdicts, learn_class, learn_score
+from roofmatch.learning.classifier import learn_class, learn_score
 from roofmatch.plans import inputs
+from roofmatch.sources.reviews import latest_verdicts
 from roofmatch.sources.tables import read_table
 from roofmatch.storage.scratch import new_folder
 
@@ -17,7 +18,9 @@ def learn_pair_matcher(spark: SparkSession, data_dir: str, output: str | None =
     return learn_score(pairs.join(labels, key, "left"), key, output or new_folder(spark, "model"))
 
 
-def learn_false_detections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_false_detections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """For every footprint, how likely it is a real building, learned from reviews."""
     key = ["line_id"]
     labels = latest_verdicts(read_table(spark, data_dir, "footprint_reviews"), key, "is_building")
@@ -27,7 +30,7 @@ def learn_false_detections(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def learn_building_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """For every footprint, its likely building type, learned from those that match a typed building."""
+    """For every footprint, its likely type, learned from those that match a typed building."""
     comparison = inputs.comparison(spark, data_dir)
     typed = comparison.tagged_footprints("building_type")
     footprints = predictors.among_footprints(typed, comparison.footprints)

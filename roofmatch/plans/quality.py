@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roofmatch.functions import grid
 from roofmatch.functions.geometry import MIN_AREA
 from roofmatch.functions.grid import CELL
-from roofmatch.operators.alignment import align
-from roofmatch.operators.comparison import AREA_THRESHOLD
+from roofmatch.operators.alignment import align, shifted_by
+from roofmatch.operators.comparison import AREA_THRESHOLD, Comparison
 from roofmatch.operators.components import connected_components
 from roofmatch.operators.cover import in_cells
 from roofmatch.operators.proximity import with_nearest
@@ -15,6 +15,8 @@ from roofmatch.operators.skew import look_up, medians
 from roofmatch.operators.spatial_join import intersecting_each_other
 from roofmatch.plans import inputs
 from roofmatch.sources import BOTH, DETECTED, MAPPED
+from roofmatch.sources.reviews import latest_verdicts
+from roofmatch.sources.tables import read_table
 from roofmatch.storage.scratch import stage
 
 # A mean distance below this many metres is rounding noise.
@@ -64,7 +66,8 @@ def overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints and buildings grouped by chains of intersections, to be looked at as one case."""
     comparison = inputs.comparison(spark, data_dir)
     edges = comparison.contacts().selectExpr(
-        f"footprint_shape || binary('{DETECTED}') AS u", f"building_shape || binary('{MAPPED}') AS v"
+        f"footprint_shape || binary('{DETECTED}') AS u",
+        f"building_shape || binary('{MAPPED}') AS v",
     )
     nodes = comparison.features.selectExpr("source", "id", "shape_id || binary(source) AS node")
     members = stage(look_up(nodes, connected_components(edges), ["node"]).drop("node"))
@@ -141,3 +144,53 @@ def align_imagery(
         "dy",
         f"IF(residual < {_NO_DISTANCE}D, 0D, residual) AS residual",
     )
+
+
+def match_gain_from_alignment(
+    spark: SparkSession, data_dir: str, reach: float = 15.0, passes: int = 5
+) -> DataFrame:
+    """Per cell, how many footprints match before and after ``align_imagery``'s shift is applied.
+
+    A clear gain says that the imagery is off there, not the map.
+    """
+    comparison = inputs.comparison(spark, data_dir)
+    footprints, buildings = comparison.footprints, comparison.buildings
+    shifted = stage(shifted_by(footprints, align(footprints, buildings, reach, passes)))
+    after = Comparison(shifted, buildings).tagged_footprints()
+    return (
+        comparison.tagged_footprints()
+        .join(after.selectExpr("id", "has_osm AS has_osm_after"), "id")
+        .withColumns(grid.cell_of_point())
+        .groupBy(*CELL)
+        .agg(
+            F.expr("count(*) AS n_footprints"),
+            F.expr("count_if(has_osm) AS n_matched_before"),
+            F.expr("count_if(has_osm_after) AS n_matched_after"),
+        )
+    )
+
+
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, 'none' included: its pairs, and how often people found them the same building."""
+    comparison, pair = inputs.comparison(spark, data_dir), ["line_id", "way_id"]
+    verdicts = latest_verdicts(read_table(spark, data_dir, "pair_reviews"), pair, "same_building")
+    return (
+        comparison.per_pair(comparison.overlaps())
+        .join(verdicts, pair, "left")
+        .groupBy("rule")
+        .agg(
+            F.expr("count(*) AS n_pairs"),
+            F.expr("count(label) AS n_judged"),
+            F.expr("avg(int(label)) AS share_confirmed"),
+        )
+    )
+
+
+def vanished_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped buildings that the archived footprints match and no current one even touches.
+
+    They may have been pulled down, and are worth a look on the ground.
+    """
+    old, new = (edition.labelled_buildings() for edition in inputs.old_and_new(spark, data_dir))
+    lost = new.where("outcome = 'alone'").join(old.where(f"label = '{BOTH}'"), "id", "left_semi")
+    return lost.selectExpr("id AS way_id", "name", "building_type", "area", "x", "y")

@@ -11,6 +11,32 @@ from roofmatch.plans import inputs
 from roofmatch.sinks.tile_table import read_tile_table, write_tile_table
 from roofmatch.storage.scratch import new_folder
 
+# The result of ``cut_region_extracts`` in DuckDB's SQL, as a second opinion for the tests.
+EXTRACT_SIZES_SQL = """
+WITH nodes AS (SELECT DISTINCT id, lon, lat FROM map_elements WHERE type = 'node'),
+uses AS (SELECT id, unnest(nds).ref AS ref FROM map_elements WHERE type = 'way'),
+listings AS (SELECT id, unnest(members) AS member FROM map_elements WHERE type = 'relation'),
+inside AS (
+    SELECT region_id, id FROM nodes JOIN source_regions
+    ON lon::DOUBLE BETWEEN west AND east AND lat::DOUBLE BETWEEN south AND north),
+ways AS (SELECT DISTINCT region_id, uses.id FROM uses JOIN inside ON ref = inside.id),
+outside AS (
+    SELECT region_id, ref AS id FROM ways JOIN uses USING (id) WHERE ref IN (SELECT id FROM nodes)
+    EXCEPT SELECT * FROM inside),
+core AS (
+    SELECT region_id, id, 'node' AS type, false AS is_outside FROM inside
+    UNION ALL SELECT region_id, id, 'node', true FROM outside
+    UNION ALL SELECT region_id, id, 'way', false FROM ways),
+extracts AS (
+    SELECT * FROM core
+    UNION SELECT region_id, listings.id, 'relation', false
+    FROM listings JOIN core ON member.type = core.type AND member.ref = core.id)
+SELECT region_id, count(*) FILTER (type = 'node') AS n_nodes,
+    count(*) FILTER (type = 'way') AS n_ways, count(*) FILTER (type = 'relation') AS n_relations,
+    count(*) FILTER (is_outside) AS n_outside_nodes
+FROM source_regions LEFT JOIN extracts USING (region_id) GROUP BY region_id
+"""
+
 
 def cut_region_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a self-contained ORC extract of the map for each region, and count what it holds."""

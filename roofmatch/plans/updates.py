@@ -16,13 +16,24 @@ from roofmatch.plans import inputs
 from roofmatch.plans.compare import ROW_COLUMNS
 from roofmatch.sources import BOTH, DETECTED, MAPPED
 from roofmatch.sources.footprints import footprint_outlines
-from roofmatch.sources.tables import read_table
 from roofmatch.storage.scratch import new_folder, stage_keys
 from roofmatch.storage.store import Store
 
 # The UTC day on which an edit was published, counted from 1970, in any session time zone.
 _PUBLICATION_DAY = "int(floor(unix_seconds(published_at) / 86400))"
 
+# The result of ``apply_map_changes`` in DuckDB's SQL, as a second opinion for the tests.
+EDITED_ELEMENTS_SQL = """
+WITH versions AS (
+    SELECT *, true AS visible, true AS in_snapshot FROM map_elements
+    UNION ALL BY NAME SELECT *, false AS in_snapshot FROM map_changes)
+SELECT type, id, version, edited_at, uid, lat, lon, coalesce(cardinality(tags), 0)::INT AS n_tags,
+    coalesce(len(nds), 0)::INT AS n_nds, coalesce(len(members), 0)::INT AS n_members
+FROM versions
+QUALIFY visible
+    AND row_number() OVER (PARTITION BY type, id ORDER BY version DESC, in_snapshot DESC) = 1
+"""
+
 
 def apply_map_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the snapshot, merge the edit feed into it, and list the elements that remain."""
@@ -30,14 +41,18 @@ def apply_map_changes(spark: SparkSession, data_dir: str, output: str | None = N
     stored.create(inputs.elements(spark, data_dir))
     stored.merge(inputs.edits(spark, data_dir))
     sizes = (f"greatest(size({name}), 0) AS n_{name}" for name in ("tags", "nds", "members"))
-    return stored.elements().selectExpr("type", "id", "version", "edited_at", "uid", "lat", "lon", *sizes)
+    return stored.elements().selectExpr(
+        "type", "id", "version", "edited_at", "uid", "lat", "lon", *sizes
+    )
 
 
-def upsert_footprint_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_footprint_releases(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the footprints, let newer releases replace their files, and list the result."""
     stored = StoredFootprints(Store(spark, output or new_folder(spark, "footprints")))
     stored.create(inputs.lines(spark, data_dir))
-    stored.merge(read_table(spark, data_dir, "footprint_updates"))
+    stored.merge(inputs.releases(spark, data_dir))
     return stored.footprints().selectExpr(
         "file_name", "id AS line_id", "region_id", "release_no", "geom.gtype", "area"
     )
@@ -45,7 +60,7 @@ def upsert_footprint_releases(spark: SparkSession, data_dir: str, output: str |
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest release of each updated file keeps, redraws, adds and removes."""
-    updates = read_table(spark, data_dir, "footprint_updates")
+    updates = inputs.releases(spark, data_dir)
     newest = stage_keys(releases.newest_releases(updates))
     columns = ("line_id", "file_name", "line")
     old = inputs.lines(spark, data_dir).join(newest, "file_name", "left_semi")
@@ -56,16 +71,20 @@ def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.selectExpr("side", "id AS line_id", "file_name", "change")
 
 
-def refresh_diff_after_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the comparison of the snapshot, redo the cells that the edits reach, and list its rows."""
+def refresh_diff_after_edits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the snapshot's comparison, redo the cells that the edits reach, and list its rows."""
     stored = StoredComparison(Store(spark, output or new_folder(spark, "comparison")))
     stored.create(inputs.lines(spark, data_dir), inputs.elements(spark, data_dir))
     stored.refresh(inputs.edits(spark, data_dir))
     return stored.rows().select(*ROW_COLUMNS, "x", "y")
 
 
-def refresh_tiles_after_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the snapshot's pyramid, apply the edits, and list the tiles to publish again or withdraw."""
+def refresh_tiles_after_edits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the snapshot's pyramid, apply the edits, and list the tiles to replace or delete."""
     stored = StoredComparison(Store(spark, output or new_folder(spark, "comparison")))
     stored.create(inputs.lines(spark, data_dir), inputs.elements(spark, data_dir), with_tiles=True)
     stale = stored.refresh(inputs.edits(spark, data_dir))
@@ -73,7 +92,9 @@ def refresh_tiles_after_edits(spark: SparkSession, data_dir: str, output: str |
     return (
         stale.join(totals, TILE, "left")
         .fillna(0)
-        .selectExpr(*TILE, "IF(n_features = 0, 'delete', 'replace') AS action", "n_features", "weight")
+        .selectExpr(
+            *TILE, "IF(n_features = 0, 'delete', 'replace') AS action", "n_features", "weight"
+        )
     )
 
 
@@ -111,7 +132,9 @@ def daily_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # This window sees one row per day.
     so_far = Window.orderBy("step")
-    totals = per_step.select("step", *(F.sum(label).over(so_far).alias(f"n_{label}") for label in labels))
+    totals = per_step.select(
+        "step", *(F.sum(label).over(so_far).alias(f"n_{label}") for label in labels)
+    )
     return totals.where(f"step NOT IN ({BEGINNING}, {END})").selectExpr(
         "date_from_unix_date(step) AS day", "* EXCEPT (step)"
     )

@@ -6,10 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Every job gives the same result without these; they make it faster or sturdier.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop a checkpoint once nothing refers to it, which a long stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One comparison generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams remember every id for good, which is more than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,16 +33,29 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL settings. The caller's session is not changed."""
+    if all(spark.conf.get(key) == value for key, value in settings.items()):
+        return spark
     derived = spark.newSession()
     initial = derived.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if initial.get(key) != value and derived.conf.isModifiable(key):
             derived.conf.set(key, value)
+    _activate(spark)
     return derived
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
+
+    def run(action: Callable[[], T]) -> T:
+        _activate(spark)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [action.result() for action in running]
+
+
+def _activate(spark: SparkSession) -> None:
+    """Make this the session whose settings the current thread sees."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)

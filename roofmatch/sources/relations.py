@@ -24,8 +24,7 @@ def relation_outlines(elements: DataFrame) -> DataFrame:
     A relation is complete if it has a shell and all its member ways have a geometry. It has one
     itself if these also join up into rings.
     """
-    piece = "struct(id, head, tail, lonlat.parts[0][0] AS points)"
-    pieces = f"sort_array(collect_list(IF(is_hole = %s AND lonlat IS NOT NULL, {piece}, NULL)))"
+    pieces = "collect_list(struct(id, head, tail, lonlat.parts[0][0] AS points))"
     join_ends = F.udf(_joined_rings, f"array<{RING_TYPE}>", useArrow=True).asNondeterministic()
     has_rings = F.expr("is_complete AND shells IS NOT NULL AND holes IS NOT NULL")
     relations = (
@@ -34,8 +33,8 @@ def relation_outlines(elements: DataFrame) -> DataFrame:
         .agg(
             F.expr("int(count(is_hole)) AS n_ways"),
             F.expr("bool_and(lonlat IS NOT NULL) AND bool_or(NOT is_hole) AS is_complete"),
-            F.expr(f"{pieces % 'false'} AS shells"),
-            F.expr(f"{pieces % 'true'} AS holes"),
+            F.expr(f"{pieces} FILTER (WHERE lonlat IS NOT NULL AND NOT is_hole) AS shells"),
+            F.expr(f"{pieces} FILTER (WHERE lonlat IS NOT NULL AND is_hole) AS holes"),
         )
         .withColumns({"shells": join_ends("shells"), "holes": join_ends("holes")})
         .withColumn("owners", F.when(has_rings, F.expr(_owners_of_holes())))
@@ -63,7 +62,7 @@ def _members_with_geometry(elements: DataFrame) -> DataFrame:
 def _joined_rings(ways: list[Row]) -> list[list[Row]] | None:
     """Ways joined end to end into rings; None unless each end of an unclosed one ends just two."""
     rings = [list(way.points) for way in ways if way.head == way.tail]
-    loose = {way.id: way for way in ways if way.head != way.tail}
+    loose = {way.id: way for way in sorted(ways) if way.head != way.tail}
     ending_at = defaultdict(list)
     for way in loose.values():
         ending_at[way.head].append(way.id)
@@ -75,8 +74,8 @@ def _joined_rings(ways: list[Row]) -> list[list[Row]] | None:
         ring, end = list(first.points), first.tail
         while end != first.head:
             way = loose.pop(next(way_id for way_id in ending_at[end] if way_id in loose))
-            points, end = (way.points, way.tail) if way.head == end else (way.points[::-1], way.head)
-            ring.extend(points[1:])
+            ring.extend(way.points[1:] if way.head == end else way.points[-2::-1])
+            end = way.tail if way.head == end else way.head
         rings.append(ring)
     return rings
 

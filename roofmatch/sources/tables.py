@@ -9,6 +9,8 @@ _ELEMENTS = """id bigint, type string, tags map<string, string>,
     changeset bigint, edited_at timestamp, uid bigint, user_name string, version bigint"""
 _REVIEWS = "review_id bigint, line_id bigint, reviewed_at timestamp"
 
+_TASKS_PER_SPLIT = 4
+
 SCHEMAS = {
     "footprint_lines": _LINES,
     "footprint_updates": f"{_LINES}, release_no int, received_at timestamp",
@@ -29,6 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits for that; a larger one stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    """Deal out a scan that has too few splits to keep all cores busy; a larger one stays put."""
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if not 0 < splits <= cores:
+        return rows
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), key)

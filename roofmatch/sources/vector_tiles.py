@@ -27,9 +27,11 @@ _SUMMARY = pa.struct(
 
 def inspect_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per file of a tile set: its tile, ``path, layer, extent, n_features, weight, n_bytes``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.mvt")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.mvt")
     decode = F.arrow_udf(_summaries, "layer string, extent int, n_features bigint, weight bigint")
-    tiles = reader.load(folder).select(
+    # Most tiles are tiny, and Spark would start a task for every few dozen.
+    files = reader.load(folder, "binaryFile").coalesce(spark.sparkContext.defaultParallelism)
+    tiles = files.select(
         F.expr("substring_index(path, '/', -3) AS path"), "length", decode("content").alias("tile")
     )
     numbers = (f"int(split(path, '[/.]')[{place}]) AS {name}" for place, name in enumerate(TILE))

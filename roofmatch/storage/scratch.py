@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roofmatch.session import run_together
 
 # A table of keys with at most this many rows, some tens of megabytes, is broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS = 500_000
 
 _choosing_folder = Lock()
 
@@ -50,20 +50,24 @@ def stage_together(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, (partial(stage, rows) for rows in frames))
 
 
-def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The staged rows and their number, in one pass."""
+def stage_and_count(rows: DataFrame, each: str = "1") -> tuple[DataFrame, int]:
+    """The staged rows and, from the same pass, their number, a row counting as ``each``."""
     seen = Observation()
-    staged = stage(rows.observe(seen, F.expr("count(*) AS n_rows")))
-    return staged, seen.get["n_rows"]
+    staged = stage(rows.observe(seen, F.expr(f"coalesce(sum({each}), 0) AS total")))
+    return staged, seen.get["total"]
 
 
-def stage_keys(keys: DataFrame) -> DataFrame:
-    """Stage the keys that select from a large table, marked for broadcast if they prove few.
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Short rows, marked for broadcast if the number that they are known not to exceed is small.
 
-    The large table is then only scanned. With more keys, the join is left to shuffle.
+    The large table that they are joined to is then only scanned. Otherwise the join shuffles.
     """
-    staged, n_keys = stage_and_count(keys)
-    return F.broadcast(staged) if n_keys <= MAX_BROADCAST_KEYS else staged
+    return keys.hint("broadcast") if at_most <= MAX_BROADCAST_KEYS else keys
+
+
+def stage_keys(keys: DataFrame) -> DataFrame:
+    """Stage and count short rows, and ``broadcast_if_few``."""
+    return broadcast_if_few(*stage_and_count(keys))
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

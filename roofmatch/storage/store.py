@@ -2,7 +2,8 @@
 
 A change writes new Parquet folders and then publishes one small JSON record that lists the
 folders of every table. Readers follow the newest record, so they never see a failed or unfinished
-write, and a change costs what it changes, not what the table holds. Nothing is rewritten in place.
+write, and a change costs what it changes, not what the table holds. Nothing is rewritten in place,
+and nothing is deleted.
 """
 
 import json
@@ -19,8 +20,8 @@ from pyspark.sql.types import StructType
 from roofmatch.session import run_together
 from roofmatch.storage.files import Location
 
-# A table with more layers than this has all but its first merged into one.
-MAX_LAYERS = 12
+# A keyed table with more parts than this has all but its first merged, to keep reading cheap.
+MAX_PARTS = 12
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._commits = 0
+        self._n_commits = len(Location(spark, f"{self.path}/commits").children())
 
     def progress(self) -> dict[str, Any]:
         """What the commits so far have recorded about the job; empty for a new store."""
@@ -55,74 +56,86 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The table as of the newest commit. Later commits don't affect the frame."""
         entry = self._latest()["tables"][table]
-        return self._resolve(entry, entry["layers"])
+        return self._current_rows(entry, entry["parts"])
 
     def commit(self, changes: Mapping[str, Change], **progress: Any) -> None:
         """Apply changes to any number of tables and record progress, as one step."""
-        record, number = self._latest(), self._commits + 1
-        layers = run_together(self.spark, (partial(self._write, *item) for item in changes.items()))
-        for (table, change), layer in zip(changes.items(), layers):
-            new_entry = {"schema": change.rows.schema.jsonValue(), "key": [], "layers": []}
+        record = self._latest()
+        parts = run_together(self.spark, (partial(self._write, *item) for item in changes.items()))
+        for (table, change), part in zip(changes.items(), parts):
+            new_entry = {"schema": change.rows.schema.jsonValue(), "key": [], "parts": []}
             entry = record["tables"].setdefault(table, new_entry)
             entry["key"] = list(change.key) or entry["key"]
-            entry["layers"].append(layer)
-            if entry["key"] and len(entry["layers"]) > MAX_LAYERS:
-                entry["layers"][1:] = [self._write(table, self._merged(entry, entry["layers"][1:]))]
+            entry["parts"].append(part)
+            if entry["key"] and len(entry["parts"]) > MAX_PARTS:
+                entry["parts"][1:] = [self._write(table, self._merged(entry, entry["parts"][1:]))]
         record["progress"].update(progress)
-        self._publish(number, record)
+        self._publish(record)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one part, for when its changes have grown large next to it."""
+        record = self._latest()
+        whole = Change(self.read(table).hint("rebalance"))
+        record["tables"][table]["parts"] = [self._write(table, whole)]
+        self._publish(record)
 
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{number:010d}.json")
 
-    def _publish(self, number: int, record: dict) -> None:
-        self._record(number).publish_text(json.dumps(record))
-
     def _latest(self) -> dict:
-        if not self._commits:
-            self._commits = len(Location(self.spark, f"{self.path}/commits").children())
-        while self._record(self._commits + 1).exists():
-            self._commits += 1
-        if not self._commits:
-            return {"progress": {}, "tables": {}}
-        return json.loads(self._record(self._commits).read_text())
+        while self._record(self._n_commits + 1).exists():
+            self._n_commits += 1
+        if not self._n_commits:
+            return {"number": 0, "progress": {}, "tables": {}}
+        return json.loads(self._record(self._n_commits).read_text())
+
+    def _publish(self, record: dict) -> None:
+        """Make a changed record the newest. Fails if another writer has got there first."""
+        number = record["number"] + 1
+        self._record(number).publish_text(json.dumps({**record, "number": number}))
 
     def _write(self, table: str, change: Change) -> dict:
         folder = f"{table}/{uuid.uuid4().hex}"
-        layer = {"rows": folder, "replaces": folder if change.key else None}
-        change.rows.write.parquet(f"{self.path}/{folder}")
+        part, frames = {"rows": folder, "replaces": None}, {folder: change.rows}
+        if change.key:
+            part["replaces"], frames[folder] = folder, change.rows.hint("rebalance")
         if change.replaces is not None:
-            layer["replaces"] = f"{folder}-keys"
-            change.replaces.select(*change.key).write.parquet(f"{self.path}/{folder}-keys")
-        return layer
+            part["replaces"] = f"{folder}-keys"
+            frames[part["replaces"]] = change.replaces.select(*change.key).distinct()
+        run_together(self.spark, (partial(self._write_folder, *item) for item in frames.items()))
+        return part
+
+    def _write_folder(self, folder: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.path}/{folder}")
 
     def _scan(self, entry: dict, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _numbered(self, entry: dict, folders: list[str | None]) -> DataFrame:
+    def _scan_numbered(self, entry: dict, folders: list[str | None]) -> DataFrame:
         scans = [
-            self._scan(entry, folder).withColumn("_layer", F.lit(number))
+            self._scan(entry, folder).withColumn("part_no", F.lit(number))
             for number, folder in enumerate(folders)
             if folder
         ]
         return reduce(DataFrame.unionByName, scans)
 
-    def _resolve(self, entry: dict, layers: list[dict]) -> DataFrame:
-        """The rows of the layers, less those whose key a later layer replaces."""
-        row_folders = [layer["rows"] for layer in layers]
-        key_folders = [None, *(layer["replaces"] for layer in layers[1:])]
+    def _current_rows(self, entry: dict, parts: list[dict]) -> DataFrame:
+        """The rows of the parts, less those whose key a later part replaces."""
+        row_folders = [part["rows"] for part in parts]
+        key_folders = [None, *(part["replaces"] for part in parts[1:])]
         if not any(key_folders):
             return self._scan(entry, *row_folders)
-        rows, later = self._numbered(entry, row_folders), self._numbered(entry, key_folders)
-        outdated = [rows[name] == later[name] for name in entry["key"]]
-        outdated.append(rows["_layer"] < later["_layer"])
-        return rows.join(later, outdated, "left_anti").drop("_layer")
-
-    def _merged(self, entry: dict, layers: list[dict]) -> Change:
-        """One change with the effect of several layers."""
-        rows = self._resolve(entry, layers)
-        key_folders = [layer["replaces"] for layer in layers if layer["replaces"]]
+        rows = self._scan_numbered(entry, row_folders).alias("stored")
+        keys = self._scan_numbered(entry, key_folders).alias("later")
+        same_key = " AND ".join(f"stored.{name} = later.{name}" for name in entry["key"])
+        is_replaced = F.expr(f"{same_key} AND stored.part_no < later.part_no")
+        return rows.join(keys, is_replaced, "left_anti").drop("part_no")
+
+    def _merged(self, entry: dict, parts: list[dict]) -> Change:
+        """One change with the effect of several parts."""
+        rows = self._current_rows(entry, parts)
+        key_folders = [part["replaces"] for part in parts if part["replaces"]]
         if not key_folders:
             return Change(rows)
-        keys = self._scan(entry, *key_folders).select(*entry["key"]).distinct()
-        return Change(rows, entry["key"], keys)
+        return Change(rows, entry["key"], self._scan(entry, *key_folders))

@@ -65,7 +65,8 @@ def count_building_edits(
         if store.has("hours"):
             counts = counts.unionByName(store.read("hours").join(counts, "hour_start", "left_semi"))
         hours = counts.groupBy("hour_start").agg(*(F.sum(n).alias(n) for n in _EDIT_COUNTS))
-        return {"hours": Change(hours, ["hour_start"]), "too_late": Change(relevant.where(too_late))}
+        set_aside = relevant.where(too_late).hint("rebalance")
+        return {"hours": Change(hours, ["hour_start"]), "too_late": Change(set_aside)}
 
     return commit_batches(_first_deliveries(edits.where("type = 'way'")), store, changes_for)
 
@@ -90,14 +91,15 @@ def assemble_new_buildings(edits: DataFrame, snapshot: DataFrame, store: Store)
 
         needed = stage_keys(drawn.selectExpr("explode(refs) AS ref"))
         in_snapshot = old_nodes.join(needed, "ref", "left_semi")
-        from_feed = feed_nodes.join(needed, "ref", "left_semi").join(in_snapshot, "ref", "left_anti")
+        in_feed = feed_nodes.join(needed, "ref", "left_semi")
+        from_feed = in_feed.join(in_snapshot, "ref", "left_anti")
         nodes = from_feed.unionByName(ways.node_positions(in_snapshot), allowMissingColumns=True)
         assembled = stage(ways.assemble(drawn, nodes, complete_at).drop("published_at"))
 
         waiting = drawn.join(assembled.where("n_missing > 0"), "id", "left_semi")
         return {
             "buildings": Change(valid_features(ways.as_outlines(assembled))),
-            "nodes": Change(new_nodes),
+            "nodes": Change(new_nodes.hint("rebalance")),
             "waiting": Change(waiting, ["id"], replaces=drawn),
         }
 
@@ -106,5 +108,5 @@ def assemble_new_buildings(edits: DataFrame, snapshot: DataFrame, store: Store)
 
 
 def keep_comparison_live(edits: DataFrame, comparison: StoredComparison) -> DataStreamWriter:
-    """Apply every batch to a stored comparison. Versions make repeats harmless without any state."""
+    """Apply every batch to a stored comparison. Versions make repeats harmless without state."""
     return commit_batches(edits, comparison.store, comparison.changes_for)

@@ -48,7 +48,7 @@ def tag_footprints(lines: DataFrame, buildings: DataFrame, store: Store) -> Data
 
 
 def track_dots(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep 'dots' current: per overview zoom and bin, the number and mean position of footprints."""
+    """Keep 'dots' current: per zoom and bin, the number and mean position of footprints."""
     centroids = valid_features(footprint_outlines(lines)).select("x", "y")
     dots = pyramid.merge_bins(pyramid.with_coarser_bins(pyramid.in_centroid_bin(centroids)))
 

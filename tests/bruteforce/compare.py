@@ -20,7 +20,10 @@ def diff_keep_unresolved(land):
 
 
 def diff_dedup(land):
-    return [(source, f.id, f.name, f.building_type, len(f.shape.cells)) for source, f in land.diff.distinct_rows]
+    return [
+        (source, f.id, f.name, f.building_type, len(f.shape.cells))
+        for source, f in land.diff.distinct_rows
+    ]
 
 
 def building_cells(land):
@@ -29,8 +32,11 @@ def building_cells(land):
 
 def cell_counts(land):
     for cell, rows in grouped(_placed(land), lambda row: row[0]).items():
-        detected, mapped = ([f.shape.area for _, f in rows if f.source == s] for s in ("bing", "osm"))
-        sides = "both_sides" if detected and mapped else "detected_only" if detected else "mapped_only"
+        detected, mapped = (
+            [f.shape.area for _, f in rows if f.source == s] for s in ("bing", "osm")
+        )
+        one_side = "detected_only" if detected else "mapped_only"
+        sides = "both_sides" if detected and mapped else one_side
         yield *cell, sides, len(detected), len(mapped), float(sum(detected)), float(sum(mapped))
 
 
@@ -67,5 +73,9 @@ def match_by_area(land):
 def tag_footprints_has_osm(land):
     for f in land.footprints:
         matched = land.diff.matched_buildings(f)
-        first = (matched[0].id, matched[0].name, matched[0].building_type) if matched else (None, "", "")
-        yield f.id, f.row["region_id"], bool(matched), len(land.diff.pairs_of[f]), len(matched), *first
+        first = (
+            matched[0].id, matched[0].name, matched[0].building_type
+        ) if matched else (None, "", "")
+        yield f.id, f.row["region_id"], bool(matched), len(
+            land.diff.pairs_of[f]
+        ), len(matched), *first

@@ -18,15 +18,24 @@ def import_candidates(land):
         usable = (points for points in courses if all(p and abs(p[1]) <= 85.05 for p in points))
         return [Shape(gtype, [[points]]).projected() for points in usable]
 
-    roads = (land.map.outline(way) for way in land.map.ways.values() if tag(way, "highway") is not None)
+    roads = (
+        land.map.outline(way) for way in land.map.ways.values() if tag(way, "highway") is not None
+    )
     obstacles = (
         [shape for *_, shape in land.map.relation_buildings() if shape],
-        on_the_grid("Point", ([land.map.position(i)] for i, node in land.map.nodes.items() if is_building(node))),
+        on_the_grid(
+            "Point",
+            ([land.map.position(i)] for i, node in land.map.nodes.items() if is_building(node)),
+        ),
         on_the_grid("LineString", (road.points for road in roads if road)),
     )
     candidates = [f for f in land.diff.unmapped if f.shape.is_areal]
     blocked = [
-        {f for f, o in near_pairs(candidates, [Feature("", 0, s, {}) for s in shapes]) if f.shape.intersects(o.shape)}
+        {
+            f
+            for f, o in near_pairs(candidates, [Feature("", 0, s, {}) for s in shapes])
+            if f.shape.intersects(o.shape)
+        }
         for shapes in obstacles
     ]
     for f in candidates:
@@ -36,7 +45,9 @@ def import_candidates(land):
 
 def one_to_one_matches(land):
     taken = set()
-    for p in sorted(land.diff.matches, key=lambda p: (-round(p.iou, 6), p.footprint.id, p.building.id)):
+    for p in sorted(
+        land.diff.matches, key=lambda p: (-round(p.iou, 6), p.footprint.id, p.building.id)
+    ):
         if not {p.footprint, p.building} & taken:
             taken |= {p.footprint, p.building}
             yield p.footprint.id, p.building.id, p.iou, p.rule
@@ -44,7 +55,11 @@ def one_to_one_matches(land):
 
 def dissolve_building_blocks(land):
     polygons = [b for b in land.map.buildings if b.shape.gtype == "Polygon"]
-    links = ((a, b) for a, b in near_pairs(polygons, polygons) if a.id < b.id and a.shape.intersects(b.shape))
+    links = (
+        (a, b)
+        for a, b in near_pairs(polygons, polygons)
+        if a.id < b.id and a.shape.intersects(b.shape)
+    )
     for block in components(links, polygons):
         yield (
             min(b.id for b in block),

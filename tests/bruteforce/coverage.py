@@ -31,7 +31,9 @@ def coverage_by_zoom(land):
     for zoom in range(13):
         for tile, features in grouped(counted, lambda f: tile_of(*f.shape.centroid, zoom)).items():
             n = Counter(map(land.diff.label, features))
-            yield zoom, *tile, n["bing"], n["osm"], n["both"], n["unresolved"], n["both"] / len(features)
+            yield zoom, *tile, n["bing"], n["osm"], n["both"], n[
+                "unresolved"
+            ], n["both"] / len(features)
 
 
 def top_gap_cells(land):
@@ -53,10 +55,14 @@ def match_rate_by_type(land):
 def match_rate_by_contributor(land):
     labels = {b.id: land.diff.label(b) for b in land.map.buildings}
     for uid, rows in grouped(land.map.rows, lambda row: row["uid"]).items():
-        tagged = [row["id"] for row in rows if row["type"] == "way" and row["id"] in land.map.verdicts]
+        tagged = [
+            row["id"] for row in rows if row["type"] == "way" and row["id"] in land.map.verdicts
+        ]
         sound = [labels[way_id] for way_id in tagged if way_id in labels]
         both = sound.count("both")
-        yield uid, len(rows), len(tagged) - len(sound), len(sound), both, both / len(sound) if sound else None
+        yield uid, len(rows), len(
+            tagged
+        ) - len(sound), len(sound), both, both / len(sound) if sound else None
 
 
 def area_threshold_sweep(land):
@@ -67,4 +73,6 @@ def area_threshold_sweep(land):
     ]
     for percent in range(5, 100, 5):
         n = Counter((by_centroid, ratio > percent / 100) for by_centroid, ratio in candidates)
-        yield percent, n[True, True] + n[True, False], n[False, True], n[False, False], n[True, True] + n[False, True]
+        yield percent, n[True, True] + n[True, False], n[False, True], n[
+            False, False
+        ], n[True, True] + n[False, True]

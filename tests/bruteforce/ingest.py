@@ -6,7 +6,9 @@ from tests.bruteforce.land import classify, grouped, refs_of, unpacked
 
 
 def read_footprints(land):
-    return [(f.id, "bing", f.shape.gtype, len(f.shape.points), *f.shape.box) for f in land.footprints]
+    return [
+        (f.id, "bing", f.shape.gtype, len(f.shape.points), *f.shape.box) for f in land.footprints
+    ]
 
 
 def read_footprint_archives(land):
@@ -19,7 +21,9 @@ def read_footprint_archives(land):
 def audit_footprint_lines(land):
     for name, rows in grouped(land.table("footprint_lines"), lambda row: row["file_name"]).items():
         counts = Counter(classify(row["line"])[0] for row in rows)
-        yield name, len(rows), *(counts[k] for k in ("blank", "unparsable", "not_feature", "invalid", "valid"))
+        yield name, len(rows), *(
+            counts[k] for k in ("blank", "unparsable", "not_feature", "invalid", "valid")
+        )
 
 
 def invalid_geometries(land):
@@ -27,7 +31,9 @@ def invalid_geometries(land):
         kind, reason = classify(row["line"])
         if kind == "invalid":
             yield "bing", row["line_id"], reason
-    yield from (("osm", i, reason) for i, reason in land.map.verdicts.items() if isinstance(reason, str))
+    yield from (
+        ("osm", i, reason) for i, reason in land.map.verdicts.items() if isinstance(reason, str)
+    )
 
 
 def normalize_geometries(land):
@@ -53,12 +59,17 @@ def assemble_ways(land):
 
 
 def mapped_buildings(land):
-    return [(b.id, b.building_type, b.name, b.shape.gtype, len(b.shape.points)) for b in land.map.buildings]
+    return [
+        (b.id, b.building_type, b.name, b.shape.gtype, len(b.shape.points))
+        for b in land.map.buildings
+    ]
 
 
 def assemble_relation_buildings(land):
     for relation_id, status, n_ways, shape in land.map.relation_buildings():
         if shape:
-            yield relation_id, status, n_ways, len(shape.polygons), len(shape.rings) - len(shape.polygons), shape.area
+            yield relation_id, status, n_ways, len(
+                shape.polygons
+            ), len(shape.rings) - len(shape.polygons), shape.area
         else:
             yield relation_id, status, n_ways, None, None, None

@@ -76,7 +76,11 @@ def classify(line):
 
 def footprints_of(rows):
     verdicts = ((row, *classify(row["line"])) for row in distinct(rows, "line_id"))
-    return [Feature("bing", row["line_id"], shape, row) for row, kind, shape in verdicts if kind == "valid"]
+    return [
+        Feature("bing", row["line_id"], shape, row)
+        for row, kind, shape in verdicts
+        if kind == "valid"
+    ]
 
 
 def tag(element, key):
@@ -91,7 +95,9 @@ def is_building(element):
 def cleaned(text):
     def kept(character):
         category = unicodedata.category(character)
-        return "  " if ord(character) > 0xFFFF else character if category[0] == "L" or category == "Nd" else " "
+        return "  " if ord(
+            character
+        ) > 0xFFFF else character if category[0] == "L" or category == "Nd" else " "
 
     return "".join(map(kept, text or "")).strip(" ")
 
@@ -110,7 +116,8 @@ class Map:
     def __init__(self, rows):
         self.rows = distinct(rows, "type", "id")
         self.nodes, self.ways, self.relations = (
-            {row["id"]: row for row in self.rows if row["type"] == kind} for kind in ("node", "way", "relation")
+            {row["id"]: row for row in self.rows if row["type"] == kind}
+            for kind in ("node", "way", "relation")
         )
 
     def position(self, ref):
@@ -124,7 +131,9 @@ class Map:
         points = [self.position(ref) for ref in refs]
         if not points or None in points:
             return None
-        return Shape("Polygon" if len(refs) >= 4 and refs[0] == refs[-1] else "LineString", [[points]])
+        return Shape(
+            "Polygon" if len(refs) >= 4 and refs[0] == refs[-1] else "LineString", [[points]]
+        )
 
     @cached_property
     def verdicts(self):
@@ -138,9 +147,18 @@ class Map:
 
     @cached_property
     def buildings(self):
-        ways = ((self.ways[i], shape) for i, shape in self.verdicts.items() if isinstance(shape, Shape))
+        ways = (
+            (self.ways[i], shape) for i, shape in self.verdicts.items() if isinstance(shape, Shape)
+        )
         return [
-            Feature("osm", way["id"], shape, way, cleaned(tag(way, "name")), cleaned(tag(way, "building")))
+            Feature(
+                "osm",
+                way["id"],
+                shape,
+                way,
+                cleaned(tag(way, "name")),
+                cleaned(tag(way, "building")),
+            )
             for way, shape in ways
         ]
 
@@ -155,9 +173,13 @@ class Map:
     def nodes_inside(self, region):
         def is_inside(position):
             lon, lat = position
-            return region["west"] <= lon <= region["east"] and region["south"] <= lat <= region["north"]
+            return region["west"] <= lon <= region["east"] and region[
+                "south"
+            ] <= lat <= region["north"]
 
-        return {ref for ref, position in self._positions.items() if position and is_inside(position)}
+        return {
+            ref for ref, position in self._positions.items() if position and is_inside(position)
+        }
 
     @cached_property
     def _positions(self):
@@ -188,10 +210,13 @@ class Map:
                 yield relation["id"], status, len(is_hole), shape
 
     def _assemble(self, is_hole):
-        if all(is_hole.values()) or not all(i in self.ways and self.outline(self.ways[i]) for i in is_hole):
+        if all(is_hole.values()) or not all(
+            i in self.ways and self.outline(self.ways[i]) for i in is_hole
+        ):
             return "incomplete", None
         shells, holes = (
-            self._rings([refs_of(self.ways[i]) for i in is_hole if is_hole[i] == kind]) for kind in (False, True)
+            self._rings([refs_of(self.ways[i]) for i in is_hole if is_hole[i] == kind])
+            for kind in (False, True)
         )
         if shells is None or holes is None:
             return "open", None
@@ -222,7 +247,9 @@ def near_pairs(ones, others, margin=0.0):
     west, south, east, north = np.array([other.shape.box for other in others]).reshape(-1, 4).T
     for one in ones:
         w, s, e, n = one.shape.box
-        near = (west <= e + margin) & (east >= w - margin) & (south <= n + margin) & (north >= s - margin)
+        near = (west <= e + margin) & (east >= w - margin) & (
+            south <= n + margin
+        ) & (north >= s - margin)
         yield from ((one, others[i]) for i in np.flatnonzero(near))
 
 
@@ -256,7 +283,9 @@ class Diff:
                     self.pairs_at.setdefault((cell, feature), []).append(pair)
         for f, b in near:
             for cell in f.shape.cells:
-                if (cell, f) in self.pairs_at and (cell, b) in self.pairs_at and f.shape.holds(b.shape.centroid):
+                if (cell, f) in self.pairs_at and (cell, b) in self.pairs_at and f.shape.holds(
+                    b.shape.centroid
+                ):
                     self.holders.setdefault((cell, b), []).append(f)
 
     def outcome(self, cell, feature):
@@ -266,16 +295,22 @@ class Diff:
             return "covered"
         if (cell, feature) in self.holders:
             return "centroid"
-        return "area" if any(pair.ratio > 0.75 for pair in self.pairs_at[cell, feature]) else "unresolved"
+        return "area" if any(
+            pair.ratio > 0.75 for pair in self.pairs_at[cell, feature]
+        ) else "unresolved"
 
     def label(self, feature):
         outcomes = {self.outcome(cell, feature) for cell in feature.shape.cells} - {"alone"}
-        return "both" if outcomes & {"centroid", "area"} else outcomes.pop() if outcomes else feature.source
+        return "both" if outcomes & {
+            "centroid", "area"
+        } else outcomes.pop() if outcomes else feature.source
 
     @cached_property
     def rows(self):
         """The per-cell result as (cell, source, feature)."""
-        outcomes = ((cell, f, self.outcome(cell, f)) for f in self.features for cell in f.shape.cells)
+        outcomes = (
+            (cell, f, self.outcome(cell, f)) for f in self.features for cell in f.shape.cells
+        )
         return [
             (cell, f.source if outcome == "alone" else "both", f)
             for cell, f, outcome in outcomes
@@ -320,6 +355,12 @@ class Land:
         self.folder = str(folder)
         self.table = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist())
 
+    def verdicts(self, table, key, verdict):
+        """The latest decided verdict on each case."""
+        rows = sorted(self.table(table), key=lambda row: (row["reviewed_at"], row["review_id"]))
+        decided = (row for row in rows if row[verdict] is not None)
+        return {tuple(row[name] for name in key): row[verdict] for row in decided}
+
     @cached_property
     def footprints(self):
         return footprints_of(self.table("footprint_lines"))

@@ -105,7 +105,9 @@ class Shape:
 
     @cached_property
     def segments(self):
-        return [edge for ring in self.rings for edge in pairwise(ring * (2 if len(ring) == 1 else 1))]
+        return [
+            edge for ring in self.rings for edge in pairwise(ring * (2 if len(ring) == 1 else 1))
+        ]
 
     @cached_property
     def box(self):
@@ -121,7 +123,9 @@ class Shape:
         if not self.is_areal:
             return 0.0
         return sum(
-            abs(signed_area(ring)) * (-1 if n else 1) for rings in self.polygons for n, ring in enumerate(rings)
+            abs(signed_area(ring)) * (-1 if n else 1)
+            for rings in self.polygons
+            for n, ring in enumerate(rings)
         )
 
     @cached_property
@@ -133,17 +137,31 @@ class Shape:
             masses = [(ax * by - bx * ay, (ax + bx) / 3, (ay + by) / 3) for ax, ay, bx, by in edges]
         else:
             masses = [
-                (Fraction(math.dist(a, b)), *((Fraction(u) + Fraction(v)) / 2 for u, v in zip(a, b)))
+                (
+                    Fraction(math.dist(a, b)),
+                    *((Fraction(u) + Fraction(v)) / 2 for u, v in zip(a, b)),
+                )
                 for a, b in self.segments
             ]
-        return tuple(float(sum(m[0] * m[i] for m in masses) / sum(m[0] for m in masses)) for i in (1, 2))
+        return tuple(
+            float(sum(m[0] * m[i] for m in masses) / sum(m[0] for m in masses)) for i in (1, 2)
+        )
 
     @cached_property
     def key(self):
         return repr((self.gtype, self.canonical().polygons))
 
+    def with_rings(self, change):
+        return Shape(self.gtype, [[change(ring) for ring in rings] for rings in self.polygons])
+
     def projected(self):
-        return Shape(self.gtype, [[[project(*p) for p in ring] for ring in rings] for rings in self.polygons])
+        return self.with_rings(lambda ring: [project(*point) for point in ring])
+
+    def shifted(self, dx, dy):
+        return self.with_rings(lambda ring: [(x + dx, y + dy) for x, y in ring])
+
+    def scaled(self, factor):
+        return self.with_rings(lambda ring: [(x * factor, y * factor) for x, y in ring])
 
     def canonical(self):
         if not self.is_areal:
@@ -209,7 +227,9 @@ def covered_area(shapes, at_least):
     for low, high in pairwise(sorted(levels)):
         y, inside, last_x = (low + high) / 2, set(), 0.0
         spanning = (edge for edge in edges if (edge[1][1] > y) != (edge[2][1] > y))
-        for x, n in sorted((a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]), n) for n, a, b in spanning):
+        for x, n in sorted(
+            (a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]), n) for n, a, b in spanning
+        ):
             area += (x - last_x) * (high - low) * (len(inside) >= at_least)
             inside, last_x = inside ^ {n}, x
     return area
@@ -221,10 +241,15 @@ def defect(shape, in_degrees=True):
     if in_degrees and any(abs(lon) > 180 or abs(lat) > 85.05 for lon, lat in shape.points):
         return "out_of_range"
     if not shape.is_areal:
-        return "too_few_points" if shape.gtype == "LineString" and len(set(shape.points)) < 2 else None
+        return "too_few_points" if shape.gtype == "LineString" and len(
+            set(shape.points)
+        ) < 2 else None
     if any(ring and ring[0] != ring[-1] for ring in shape.rings):
         return "open_ring"
-    polygons = [[ring[:1] + [b for a, b in pairwise(ring) if a != b] for ring in rings] for rings in shape.polygons]
+    polygons = [
+        [ring[:1] + [b for a, b in pairwise(ring) if a != b] for ring in rings]
+        for rings in shape.polygons
+    ]
     if any(len(ring) < 4 for rings in polygons for ring in rings):
         return "too_few_points"
     if not all(_is_simple(ring) for rings in polygons for ring in rings):
@@ -234,7 +259,9 @@ def defect(shape, in_degrees=True):
 
 def _is_simple(ring):
     for (i, first), (j, second) in combinations(enumerate(pairwise(ring)), 2):
-        allowed = {first[1]} if j == i + 1 else {first[0]} if (i, j) == (0, len(ring) - 2) else set()
+        allowed = {first[1]} if j == i + 1 else {first[0]} if (i, j) == (
+            0, len(ring) - 2
+        ) else set()
         if contact(*first, *second) != allowed:
             return False
     return True
@@ -252,7 +279,9 @@ def _is_well_laid_out(polygons):
                 return False
             touches |= common
             if one[0] == other[0]:
-                links |= {(ring, ("at", one[0], point)) for point in common for ring in (one, other)}
+                links |= {
+                    (ring, ("at", one[0], point)) for point in common for ring in (one, other)
+                }
     for (p, r), ring in rings.items():
         for probe in _piece_middles(ring, touches):
             for q, (shell, *holes) in enumerate(polygons):
@@ -295,4 +324,6 @@ def douglas_peucker(points, tolerance):
     gap, at = max((point_to_segment(p, points[0], points[-1]), i) for i, p in enumerate(points))
     if gap <= tolerance:
         return [points[0], points[-1]]
-    return douglas_peucker(points[: at + 1], tolerance)[:-1] + douglas_peucker(points[at:], tolerance)
+    return douglas_peucker(
+        points[: at + 1], tolerance
+    )[:-1] + douglas_peucker(points[at:], tolerance)

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean, median
 
 import numpy as np
 
-from tests.bruteforce.land import grouped, near_pairs
+from tests.bruteforce.land import Diff, grouped, near_pairs
 from tests.bruteforce.plane import components, covered_area, tile_of
 
 
@@ -19,7 +20,11 @@ def cell_border_conflicts(land):
 
 
 def merged_and_split_buildings(land):
-    pairs = [(p.footprint, p.building) for p in land.diff.matches if land.copies[p.footprint][0] == p.footprint.id]
+    pairs = [
+        (p.footprint, p.building)
+        for p in land.diff.matches
+        if land.copies[p.footprint][0] == p.footprint.id
+    ]
     for kind, own, other in (("merged", 0, 1), ("split", 1, 0)):
         for feature, group in grouped(pairs, lambda pair: pair[own]).items():
             if len(group) > 1:
@@ -48,29 +53,69 @@ def same_source_overlaps(land):
 def nearest_mapped_building(land):
     around = grouped(near_pairs(land.diff.unmapped, land.map.buildings, 50), lambda pair: pair[0])
     for f in land.diff.unmapped:
-        nearby = {b.id: distance for _, b in around[f] if (distance := f.shape.distance(b.shape)) <= 50}
+        nearby = {
+            b.id: distance for _, b in around[f] if (distance := f.shape.distance(b.shape)) <= 50
+        }
         least = min(nearby.values(), default=None)
-        yield f.id, min((i for i in nearby if nearby[i] <= least + 0.001), default=None), least, len(nearby)
+        yield f.id, min(
+            (i for i in nearby if nearby[i] <= least + 0.001), default=None
+        ), least, len(nearby)
 
 
 def imagery_offsets(land):
     uses = Counter(feature for p in land.diff.matches for feature in (p.footprint, p.building))
     single = [p for p in land.diff.matches if uses[p.footprint] == uses[p.building] == 1]
     for cell, pairs in grouped(single, lambda p: tile_of(*p.building.shape.centroid, 12)).items():
-        dx, dy = ([p.footprint.shape.centroid[i] - p.building.shape.centroid[i] for p in pairs] for i in (0, 1))
+        dx, dy = (
+            [p.footprint.shape.centroid[i] - p.building.shape.centroid[i] for p in pairs]
+            for i in (0, 1)
+        )
         yield *cell, len(pairs), median(dx), median(dy), median(map(math.hypot, dx, dy))
 
 
 def align_imagery(land):
     buildings = sorted(land.map.buildings, key=lambda b: b.id)
     targets = np.array([complex(*b.shape.centroid) for b in buildings] + [complex(math.inf)])
-    for cell, footprints in grouped(land.footprints, lambda f: tile_of(*f.shape.centroid, 12)).items():
+    for cell, footprints in grouped(
+        land.footprints, lambda f: tile_of(*f.shape.centroid, 12)
+    ).items():
         points = [complex(*f.shape.centroid) for f in footprints]
         options = [np.append(targets[abs(targets - point) < 100], math.inf) for point in points]
         shift = 0j
         for _ in range(5):
-            nearest = (near[abs(near - point - shift).argmin()] - point for point, near in zip(points, options))
+            nearest = (
+                near[abs(near - point - shift).argmin()] - point
+                for point, near in zip(points, options)
+            )
             gaps = [complex(gap) for gap in nearest if abs(gap - shift) <= 15]
             shift = sum(gaps) / len(gaps) if gaps else shift
         residual = fmean(abs(gap - shift) for gap in gaps) if gaps else None
-        yield *cell, len(points), len(gaps), shift.real, shift.imag, 0.0 if gaps and residual < 0.0001 else residual
+        yield *cell, len(
+            points
+        ), len(gaps), shift.real, shift.imag, 0.0 if gaps and residual < 0.0001 else residual
+
+
+def match_gain_from_alignment(land):
+    shifts = {(col, row): (dx, dy) for col, row, _, _, dx, dy, _ in align_imagery(land)}
+    for cell, footprints in grouped(
+        land.footprints, lambda f: tile_of(*f.shape.centroid, 12)
+    ).items():
+        shifted = [replace(f, shape=f.shape.shifted(*shifts[cell])) for f in footprints]
+        realigned = Diff(shifted, land.map.buildings)
+        before = sum(bool(land.diff.matched_buildings(f)) for f in footprints)
+        after = sum(bool(realigned.matched_buildings(f)) for f in shifted)
+        yield *cell, len(footprints), before, after
+
+
+def rule_accuracy(land):
+    verdicts = land.verdicts("pair_reviews", ("line_id", "way_id"), "same_building")
+    for rule, pairs in grouped(land.diff.pairs, lambda pair: pair.rule).items():
+        keys = ((pair.footprint.id, pair.building.id) for pair in pairs)
+        judged = [verdicts[key] for key in keys if key in verdicts]
+        yield rule, len(pairs), len(judged), fmean(judged) if judged else None
+
+
+def vanished_buildings(land):
+    for b in land.map.buildings:
+        if land.archived_diff.label(b) == "both" and land.diff.label(b) == "osm":
+            yield b.id, b.name, b.building_type, b.shape.area, *b.shape.centroid

@@ -11,13 +11,17 @@ def cut_region_extracts(land):
     for region in land.table("source_regions"):
         extract = land.map.extract(region)
         outside = len(extract.nodes) - len(extract.nodes_inside(region))
-        yield region["region_id"], len(extract.nodes), len(extract.ways), len(extract.relations), outside
+        yield region["region_id"], len(extract.nodes), len(extract.ways), len(
+            extract.relations
+        ), outside
 
 
 def diff_by_region(land):
     for region in land.table("source_regions"):
         footprints = [f for f in land.footprints if f.row["region_id"] == region["region_id"]]
-        n = Counter(source for _, source, _ in Diff(footprints, land.map.extract(region).buildings).rows)
+        n = Counter(
+            source for _, source, _ in Diff(footprints, land.map.extract(region).buildings).rows
+        )
         yield region["region_id"], region["region_name"], n["bing"], n["osm"], n["both"]
 
 
@@ -27,5 +31,11 @@ def region_tile_sets(land):
         for zoom in range(4, 13):
             west, north = tile_of(*project(region["west"], min(region["north"], 89)), zoom)
             east, south = tile_of(*project(region["east"], max(region["south"], -89)), zoom)
-            window = [f for (z, c, r), f in tiles.items() if z == zoom and west <= c <= east and north <= r <= south]
-            yield region["region_id"], zoom, len(window), sum(map(len, window)), sum(map(matched_weight, window))
+            window = [
+                f
+                for (z, c, r), f in tiles.items()
+                if z == zoom and west <= c <= east and north <= r <= south
+            ]
+            yield region["region_id"], zoom, len(window), sum(map(len, window)), sum(
+                map(matched_weight, window)
+            )

@@ -7,12 +7,6 @@ from tests.bruteforce.land import Diff, Map, footprints_of, grouped, is_building
 from tests.bruteforce.tiles import binned_centroids
 
 
-def cell_totals(diff):
-    for cell, rows in grouped(diff.rows, lambda row: row[0]).items():
-        n = Counter(source for _, source, _ in rows)
-        yield *cell, n["bing"], n["osm"], n["both"]
-
-
 def ingested_footprints(land):
     for f in footprints_of(land.table("footprint_updates")):
         for cell in f.shape.cells:
@@ -42,7 +36,9 @@ def building_edits(land, too_late):
     for edit in land.edits:
         before = land.map.ways.get(edit["id"])
         is_late = edit["published_at"] - edit["edited_at"] > timedelta(hours=24)
-        if edit["type"] == "way" and (is_building(edit) or (before and is_building(before))) and is_late == too_late:
+        if edit["type"] == "way" and (
+            is_building(edit) or (before and is_building(before))
+        ) and is_late == too_late:
             yield edit
 
 
@@ -62,7 +58,3 @@ def new_buildings(land):
         used = [b.row, *(drawn.nodes[ref] for ref in refs_of(b.row))]
         complete_at = max(row["published_at"] for row in used if "published_at" in row)
         yield b.id, b.building_type, b.name, b.shape.gtype, b.shape.area, complete_at
-
-
-def live_cell_totals(land):
-    return cell_totals(land.edited_diff)

@@ -23,7 +23,9 @@ def pyramid(rows):
         return parent, place_in_tile(feature.x, feature.y, *parent, 1024)
 
     level = [
-        TileFeature((12, *cell), f"{source}/{f.id}", source == "both", 1, *f.shape.centroid, f.shape.points)
+        TileFeature(
+            (12, *cell), f"{source}/{f.id}", source == "both", 1, *f.shape.centroid, f.shape.points
+        )
         for cell, source, f in rows
     ]
     features = list(level)
@@ -61,9 +63,13 @@ def tile_bins(land):
 
 def tile_weighted_centroids(land):
     for zoom in range(4, 13):
-        tiles = grouped(land.diff.distinct_rows, lambda row: (*tile_of(*row[1].shape.centroid, zoom), row[0]))
+        tiles = grouped(
+            land.diff.distinct_rows, lambda row: (*tile_of(*row[1].shape.centroid, zoom), row[0])
+        )
         for key, rows in tiles.items():
-            axes, areas = list(zip(*(f.shape.centroid for _, f in rows))), [f.shape.area for _, f in rows]
+            axes, areas = list(
+                zip(*(f.shape.centroid for _, f in rows))
+            ), [f.shape.area for _, f in rows]
             by_area = [fmean(axis, areas) if sum(areas) else None for axis in axes]
             yield zoom, *key, len(rows), *map(fmean, axes), sum(areas), *by_area
 
@@ -76,8 +82,12 @@ def pyramid_by_centroid(land):
 def pack_tiles(land):
     for tile, features in pyramid(land.diff.rows).items():
         px, py = zip(*(place_in_tile(*p, *tile, 4096) for f in features for p in f.points))
-        counts = len(features), sum(f.has_osm for f in features), matched_weight(features) if tile[0] < 12 else None
-        yield *tile, "msft_buildings", *counts, len(px), min(px), min(py), max(px), max(py), sum(px), sum(py)
+        counts = len(features), sum(
+            f.has_osm for f in features
+        ), matched_weight(features) if tile[0] < 12 else None
+        yield *tile, "msft_buildings", *counts, len(
+            px
+        ), min(px), min(py), max(px), max(py), sum(px), sum(py)
 
 
 def compare_tile_sets(land):
@@ -86,7 +96,9 @@ def compare_tile_sets(land):
         counts = len(old[tile]), len(new[tile])
         weights = matched_weight(old[tile]), matched_weight(new[tile])
         same = counts[0] == counts[1] and weights[0] == weights[1]
-        status = "added" if not old[tile] else "removed" if not new[tile] else "same_counts" if same else "changed"
+        status = "added" if not old[
+            tile
+        ] else "removed" if not new[tile] else "same_counts" if same else "changed"
         yield *tile, status, *counts, *weights
 
 
@@ -105,7 +117,9 @@ def coalesce_tile_features(land):
 
     for key, rows in grouped(land.diff.rows, attributes).items():
         shapes = [f.shape for *_, f in rows]
-        yield *key, len(rows), sum(len(s.polygons) for s in shapes), sum(len(s.points) for s in shapes)
+        yield *key, len(rows), sum(
+            len(s.polygons) for s in shapes
+        ), sum(len(s.points) for s in shapes)
 
 
 def hilbert_index(col, row, zoom):
@@ -120,5 +134,9 @@ def hilbert_index(col, row, zoom):
 
 def hilbert_ordered_output(land):
     rows = land.diff.distinct_rows
-    order = sorted((hilbert_index(*tile_of(*f.shape.centroid, 20), 20), source, f.id) for source, f in rows)
-    return [(source, feature_id, index, seq) for seq, (index, source, feature_id) in enumerate(order, 1)]
+    order = sorted(
+        (hilbert_index(*tile_of(*f.shape.centroid, 20), 20), source, f.id) for source, f in rows
+    )
+    return [
+        (source, feature_id, index, seq) for seq, (index, source, feature_id) in enumerate(order, 1)
+    ]

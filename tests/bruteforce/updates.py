@@ -9,7 +9,9 @@ from tests.bruteforce.tiles import pyramid
 def apply_map_changes(land):
     for row in land.map.edited(land.edits).rows:
         sizes = (len(row[name] or []) for name in ("tags", "nds", "members"))
-        yield *(row[name] for name in ("type", "id", "version", "edited_at", "uid", "lat", "lon")), *sizes
+        yield *(
+            row[name] for name in ("type", "id", "version", "edited_at", "uid", "lat", "lon")
+        ), *sizes
 
 
 def _by_file(land, table):
@@ -27,19 +29,23 @@ def upsert_footprint_releases(land):
     files.update({name: rows for name, number, rows in _newest_releases(land) if number > 1})
     for name, rows in files.items():
         for f in footprints_of(rows):
-            yield name, f.id, f.row["region_id"], f.row.get("release_no", 1), f.shape.gtype, f.shape.area
+            yield name, f.id, f.row["region_id"], f.row.get(
+                "release_no", 1
+            ), f.shape.gtype, f.shape.area
 
 
 def release_changes(land):
     current = _by_file(land, "footprint_lines")
     for name, _, rows in _newest_releases(land):
         old, new = footprints_of(current[name]), footprints_of(rows)
-        for side, own, other, otherwise in (("old", old, new, "removed"), ("new", new, old, "added")):
+        for side, own, other, otherwise in (
+            ("old", old, new, "removed"), ("new", new, old, "added")
+        ):
             kept = {f.shape.key for f in other}
             touched = {f for f, g in near_pairs(own, other) if f.shape.intersects(g.shape)}
             for f in own:
-                change = "unchanged" if f.shape.key in kept else "redrawn" if f in touched else otherwise
-                yield side, f.id, name, change
+                change = "redrawn" if f in touched else otherwise
+                yield side, f.id, name, "unchanged" if f.shape.key in kept else change
 
 
 def refresh_diff_after_edits(land):
@@ -49,16 +55,24 @@ def refresh_diff_after_edits(land):
 
 def refresh_tiles_after_edits(land):
     before, after = (
-        {(cell, source, f.id, f.shape.key) for cell, source, f in diff.rows} for diff in (land.diff, land.edited_diff)
+        {(cell, source, f.id, f.shape.key) for cell, source, f in diff.rows}
+        for diff in (land.diff, land.edited_diff)
     )
-    stale = {(12 - up, col >> up, row >> up) for (col, row), *_ in before ^ after for up in range(9)}
+    stale = {
+        (12 - up, col >> up, row >> up) for (col, row), *_ in before ^ after for up in range(9)
+    }
     tiles = pyramid(land.edited_diff.rows)
     for tile in stale:
-        yield *tile, "replace" if tiles[tile] else "delete", len(tiles[tile]), sum(f.weight for f in tiles[tile])
+        yield *tile, "replace" if tiles[tile] else "delete", len(tiles[tile]), sum(
+            f.weight for f in tiles[tile]
+        )
 
 
 def label_transitions(land):
-    old, new = ({(f.source, f.id): diff.label(f) for f in diff.features} for diff in (land.diff, land.edited_diff))
+    old, new = (
+        {(f.source, f.id): diff.label(f) for f in diff.features}
+        for diff in (land.diff, land.edited_diff)
+    )
     changed = (key for key in {*old, *new} if old.get(key) != new.get(key))
     return [(*key, old.get(key, "absent"), new.get(key, "absent")) for key in changed]
 

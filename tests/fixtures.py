@@ -19,7 +19,8 @@ from tests.village import awkward_village
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -39,7 +40,9 @@ def sample_dir():
 def land(tmp_path_factory, sample_dir):
     if "TEST_TABLES" in os.environ:
         return Land(os.path.join(os.environ["TEST_DATA_DIR"], os.environ["TEST_TABLES"]))
-    return Land(awkward_village().write(tmp_path_factory.mktemp("land"), sample_dir, with_sample=True))
+    return Land(
+        awkward_village().write(tmp_path_factory.mktemp("land"), sample_dir, with_sample=True)
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)

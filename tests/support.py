@@ -1,20 +1,42 @@
-"""Comparing frames with expected rows."""
+"""Building frames from plain shapes, and comparing frames with expected rows."""
 
 import math
+from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from roofmatch.functions.geometry import GEOMETRY_TYPE
+from roofmatch.operators.features import stage_features
+from roofmatch.storage.store import Store
 from tests.bruteforce.plane import Shape
 
+_POSITION = pa.struct({"x": pa.float64(), "y": pa.float64()})
+_GEOMETRY = pa.struct({"gtype": pa.string(), "parts": pa.list_(pa.list_(pa.list_(_POSITION)))})
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return _tuples(frame.toArrow())
+
+
+def duckdb_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows that DuckDB gives for a query over the tables of a folder."""
+    with duckdb.connect(config={"TimeZone": "UTC"}) as database:
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
+        return database.sql(sql).fetchall()
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows in any order, numbers agreeing to within a micrometre or so."""
+    """Both hold the same rows in any order, numbers agreeing to nine digits or six decimals."""
 
     def sort_key(row):
         exact = [str(value) for value in row if not isinstance(value, float)]
@@ -33,6 +55,44 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def stored_shape(gtype: str, parts: list):
+def stored_shape(gtype: str, parts: list) -> Shape:
     """The plain Python shape of a stored geometry."""
     return Shape(gtype, [[[(p["x"], p["y"]) for p in ring] for ring in rings] for rings in parts])
+
+
+def geometry_array(shapes: Iterable[Shape | None]) -> pa.Array:
+    """Shapes as the Arrow array that a UDF gets for a geometry column."""
+    return pa.array([shape and (shape.gtype, shape.polygons) for shape in shapes], _GEOMETRY)
+
+
+def features_of(spark: SparkSession, source: str, shapes: Iterable[Shape]) -> DataFrame:
+    """Shapes in degrees as staged features, with their place in the list as id."""
+    rows = [(source, n, "", "", (shape.gtype, shape.polygons)) for n, shape in enumerate(shapes)]
+    schema = f"source string, id bigint, name string, building_type string, lonlat {GEOMETRY_TYPE}"
+    return stage_features(spark.createDataFrame(rows, schema).coalesce(2))
+
+
+def executed_plan(frame: DataFrame, capsys: pytest.CaptureFixture) -> str:
+    """Run a frame and give the plan that adaptive execution ended with."""
+    frame.collect()
+    frame.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """The staged loss of the application."""
+
+
+class CrashingStore(Store):
+    """A store that dies in one commit: with the rows written, or even with the record too."""
+
+    def __init__(self, spark: SparkSession, path: str, in_commit: int, publishes: bool = False):
+        super().__init__(spark, path)
+        self._in_commit, self._publishes = in_commit, publishes
+
+    def _publish(self, record: dict) -> None:
+        crashes = record["number"] + 1 == self._in_commit
+        if self._publishes or not crashes:
+            super()._publish(record)
+        if crashes:
+            raise Crash

@@ -1,10 +1,11 @@
-"""Every query with an exact result, against its brute-force version."""
+"""Every query with an exact result, against its brute-force version and, if any, its SQL."""
 
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows
+from roofmatch.plans import ingest, regions, updates
+from tests.support import assert_same_rows, duckdb_rows
 
 EXACT_QUERIES = {
     "ingest": """read_footprints read_footprint_archives audit_footprint_lines invalid_geometries
@@ -16,7 +17,8 @@ EXACT_QUERIES = {
     "coverage": """region_coverage coverage_by_zoom top_gap_cells match_rate_by_type
         match_rate_by_contributor area_threshold_sweep""",
     "quality": """cell_border_conflicts merged_and_split_buildings overlap_clusters
-        same_source_overlaps nearest_mapped_building imagery_offsets align_imagery""",
+        same_source_overlaps nearest_mapped_building imagery_offsets align_imagery
+        match_gain_from_alignment rule_accuracy vanished_buildings""",
     "conflation": """conflated_buildings import_candidates one_to_one_matches
         dissolve_building_blocks split_dense_tiles unmapped_settlements""",
     "tiles": """tile_bins tile_weighted_centroids pyramid_by_centroid pack_tiles compare_tile_sets
@@ -36,3 +38,15 @@ def test_query_equals_brute_force(spark, land, module, name):
     query = getattr(import_module(f"roofmatch.plans.{module}"), name)
     brute_force = getattr(import_module(f"tests.bruteforce.{module}"), name)
     assert_same_rows(query(spark, land.folder), brute_force(land))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(ingest.assemble_ways, ingest.ASSEMBLED_WAYS_SQL, id="ways"),
+        pytest.param(regions.cut_region_extracts, regions.EXTRACT_SIZES_SQL, id="extracts"),
+        pytest.param(updates.apply_map_changes, updates.EDITED_ELEMENTS_SQL, id="edits"),
+    ],
+)
+def test_query_equals_its_sql(spark, land, query, sql):
+    assert_same_rows(query(spark, land.folder), duckdb_rows(sql, land.folder))

@@ -44,7 +44,9 @@ POLYGON_CASES = {
     ),
     "polygons touching at a corner": ([[box(10, 10, 20, 20)], [box(0, 0, 10, 10)]], None),
     "island in a hole": ([[SHELL, box(10, 10, 30, 30)], [box(15, 15, 25, 25)]], None),
-    "polygons touching twice": ([[box(0, 0, 10, 10)], [[(10, 0), (30, 5), (10, 10), (15, 5), (10, 0)]]], None),
+    "polygons touching twice": (
+        [[box(0, 0, 10, 10)], [[(10, 0), (30, 5), (10, 10), (15, 5), (10, 0)]]], None
+    ),
     "no rings": ([[]], "empty"),
     "empty ring": ([[[]]], "empty"),
     "open": ([[SHELL[:-1]]], "open_ring"),
@@ -62,10 +64,14 @@ POLYGON_CASES = {
     "stray hole": ([[SHELL, box(50, 50, 51, 51)]], "ring_layout"),
     "hole around its shell": ([[box(5, 5, 15, 15), SHELL]], "ring_layout"),
     "hole crossing the shell": ([[SHELL, box(30, 10, 41, 20)]], "ring_layout"),
-    "hole leaving through corners": ([[SHELL, [(35, 20), (40, 15), (45, 20), (40, 25), (35, 20)]]], "ring_layout"),
+    "hole leaving through corners": (
+        [[SHELL, [(35, 20), (40, 15), (45, 20), (40, 25), (35, 20)]]], "ring_layout"
+    ),
     "hole along the shell": ([[SHELL, box(0, 10, 10, 20)]], "ring_layout"),
     "nested holes": ([[SHELL, box(5, 5, 35, 35), box(10, 10, 20, 20)]], "ring_layout"),
-    "hole cutting the inside": ([[SHELL, [(0, 20), (20, 10), (40, 20), (20, 30), (0, 20)]]], "ring_layout"),
+    "hole cutting the inside": (
+        [[SHELL, [(0, 20), (20, 10), (40, 20), (20, 30), (0, 20)]]], "ring_layout"
+    ),
     "chain of holes cutting the inside": (
         [[SHELL, [(0, 20), (10, 10), (20, 20), (0, 20)], [(20, 20), (30, 30), (40, 20), (20, 20)]]],
         "ring_layout",
@@ -135,8 +141,10 @@ LINE_CASES = {
     _POINT % "[1031e-2,5.03E1,12,0]" + ",": "valid",
     _POLYGON % (_TRIANGLE % ",7"): "valid",
     (_POLYGON % (_TRIANGLE % "1")).replace("Polygon", "\\u0050olygon"): "valid",
-    '\t{ "geometry" : { "coordinates" : [ 10 , 50 ] , "type" : "Point" } , "type" : "Feature" } ': "valid",
-    '{"properties":{"type":"x","coordinates":"\\"}]","é":[]},' + (_POINT % "[10.32,50.3]")[1:]: "valid",
+    '\t{ "geometry" : { "coordinates" : [ 10 , 50 ] , "type" : "Point" } ,'
+    ' "type" : "Feature" } ': "valid",
+    '{"properties":{"type":"x","coordinates":"\\"}]","é":[]},'
+    + (_POINT % "[10.32,50.3]")[1:]: "valid",
 }
 
 
@@ -150,7 +158,9 @@ def zipped(**entries: str) -> bytes:
 
 def circle(x, y, radius, corners):
     angles = [2 * math.pi * (k % corners) / corners for k in range(corners + 1)]
-    return [(round(x + radius * math.cos(a), 1), round(y + radius * math.sin(a), 1)) for a in angles]
+    return [
+        (round(x + radius * math.cos(a), 1), round(y + radius * math.sin(a), 1)) for a in angles
+    ]
 
 
 class Village:
@@ -168,16 +178,22 @@ class Village:
     def degrees(self, value):
         """Nested steps on the current plot as nested degrees."""
         if isinstance(value, tuple):
-            return [round((start + steps) / 100_000, 6) for start, steps in zip(self._origin, value)]
+            return [
+                round((start + steps) / 100_000, 6) for start, steps in zip(self._origin, value)
+            ]
         return [self.degrees(item) for item in value]
 
     def feature(self, coordinates, gtype="Polygon"):
         geometry = {"type": gtype, "coordinates": self.degrees(coordinates)}
-        return json.dumps({"type": "Feature", "geometry": geometry, "properties": {"name": "unused"}})
+        return json.dumps(
+            {"type": "Feature", "geometry": geometry, "properties": {"name": "unused"}}
+        )
 
     def line(self, text, file_name="village.geojson", region_id=REGION, **release):
         row = {"line_id": next(self._ids["line"]), "file_name": file_name, "region_id": region_id}
-        self.tables["footprint_updates" if release else "footprint_lines"].append(row | release | {"line": text})
+        self.tables[
+            "footprint_updates" if release else "footprint_lines"
+        ].append(row | release | {"line": text})
         return row["line_id"]
 
     def footprint(self, *rings, **where):
@@ -191,7 +207,9 @@ class Village:
             self.tables["map_elements"].append(row)
         else:
             published_at = SNAPSHOT + timedelta(hours=hour)
-            timing = {"published_at": published_at, "edited_at": published_at - timedelta(minutes=10)}
+            timing = {
+                "published_at": published_at, "edited_at": published_at - timedelta(minutes=10)
+            }
             self.tables["map_changes"].append({"visible": True} | row | timing | values)
         return row["id"]
 
@@ -211,24 +229,38 @@ class Village:
 
     def relation(self, *members, **tags):
         listed = [{"type": "way", "ref": ref, "role": role} for ref, role in members]
-        return self.element("relation", members=listed, tags={"type": "multipolygon", "building": "yes"} | tags)
+        return self.element(
+            "relation", members=listed, tags={"type": "multipolygon", "building": "yes"} | tags
+        )
 
     def write(self, folder, sample_dir, with_sample=False):
         """Write the tables, with the schemas and optionally the rows of those in ``sample_dir``."""
-        for name in (*("footprint_" + n for n in ("lines", "updates", "archives", "reviews")), "map_elements", "map_changes", "pair_reviews", "source_regions"):
+        for name in (
+            *("footprint_" + n for n in ("lines", "updates", "archives", "reviews")),
+            "map_elements",
+            "map_changes",
+            "pair_reviews",
+            "source_regions",
+        ):
             sample = pq.read_table(f"{sample_dir}/{name}.parquet")
             own = pa.Table.from_pylist(self.tables[name], sample.schema)
-            pq.write_table(pa.concat_tables([sample, own]) if with_sample else own, f"{folder}/{name}.parquet")
+            pq.write_table(
+                pa.concat_tables([sample, own]) if with_sample else own, f"{folder}/{name}.parquet"
+            )
         return str(folder)
 
 
 def awkward_village() -> Village:
     village = Village()
-    scenes = (_odd_lines, _odd_ways, _rules, _yards, _borders, _crowds, _blocks, _relations, _obstacles)
+    scenes = (
+        _odd_lines, _odd_ways, _rules, _yards, _borders, _crowds, _blocks, _relations, _obstacles
+    )
     for scene in (*scenes, _edits, _releases, _archives, _reviews, _regions):
         village.new_plot()
         scene(village)
-    for name in ("map_elements", "map_changes", "footprint_updates", "pair_reviews", "footprint_reviews"):
+    for name in (
+        "map_elements", "map_changes", "footprint_updates", "pair_reviews", "footprint_reviews"
+    ):
         village.tables[name] += village.tables[name][::3]
     return village
 
@@ -238,7 +270,9 @@ def _odd_lines(v):
         v.line(text, "odd.geojson")
     for polygons, _ in POLYGON_CASES.values():
         v.new_plot()
-        v.line(v.feature(polygons[0]) if len(polygons) == 1 else v.feature(polygons, "MultiPolygon"))
+        v.line(
+            v.feature(polygons[0]) if len(polygons) == 1 else v.feature(polygons, "MultiPolygon")
+        )
         v.building(box(2, 3, 13, 17))
     v.footprint(box(100, 0, 110, 10), region_id=UNKNOWN_REGION, file_name="elsewhere.geojson")
 
@@ -252,10 +286,19 @@ def _odd_ways(v):
     building, corners = {"building": "yes"}, v.nodes(box(0, 0, 9, 9))
     v.element("way", tags=building, nds=None, uid=None)
     v.element("way", tags=building, nds=[{"ref": corners[0]}, None, {"ref": None}])
-    for refs in ([], corners[:1], corners[:1] * 4, [*corners[:2], corners[0]], corners[:3], [*corners, 99_999]):
+    for refs in (
+        [],
+        corners[:1],
+        corners[:1] * 4,
+        [*corners[:2], corners[0]],
+        corners[:3],
+        [*corners, 99_999],
+    ):
         v.way(refs, building)
     v.way([*corners[:2], v.node((5, 5), lat=None), corners[0]], building, uid=None)
-    v.way([*corners[:2], v.node((5, 5), lat=Decimal(86)), corners[0]], building | {"highway": "track"})
+    v.way(
+        [*corners[:2], v.node((5, 5), lat=Decimal(86)), corners[0]], building | {"highway": "track"}
+    )
     v.way(corners, {"Building": "yes"})
     v.element("Way", tags=building, nds=[{"ref": ref} for ref in corners])
     v.building(BOW_TIE)
@@ -319,14 +362,18 @@ def _borders(v):
         v.new_plot(CELL_BORDER)
         v.footprint(footprint)
         v.building(building)
-    v.line(v.feature([[box(-9000, 50, -8991, 59)], [box(9000, 12_000, 9009, 12_009)]], "MultiPolygon"))
+    v.line(
+        v.feature([[box(-9000, 50, -8991, 59)], [box(9000, 12_000, 9009, 12_009)]], "MultiPolygon")
+    )
     v.new_plot(1_100_000, 5_100_000)
     v.building([(0, 0), (30_011, 20_003), (30_017, 19_901), (0, 0)])
     v.building([(0, 20_000), (30_000, 100)])
     v.footprint(box(14_900, 9_900, 15_101, 10_107))
     v.footprint(box(0, 19_000, 21, 19_023))
     v.new_plot(1_150_000, 5_100_000)
-    v.footprint(box(0, 0, 30_000, 20_000), box(900, 700, 29_000, 19_000), region_id=NEIGHBOUR_REGION)
+    v.footprint(
+        box(0, 0, 30_000, 20_000), box(900, 700, 29_000, 19_000), region_id=NEIGHBOUR_REGION
+    )
     v.building(box(15_000, 10_000, 15_011, 10_013))
     # Around longitude 0 on the equator, where tiles of every zoom meet.
     v.new_plot(-7, -5)
@@ -357,10 +404,20 @@ def _crowds(v):
 
 def _blocks(v):
     for n in range(4):
-        v.building([(10 * n, 3 * n), (10 * n + 10, 3 * n + 3), (10 * n + 7, 3 * n + 13), (10 * n - 3, 3 * n + 10), (10 * n, 3 * n)])
+        v.building(
+            [
+                (10 * n, 3 * n),
+                (10 * n + 10, 3 * n + 3),
+                (10 * n + 7, 3 * n + 13),
+                (10 * n - 3, 3 * n + 10),
+                (10 * n, 3 * n),
+            ]
+        )
     v.footprint(box(-4, -1, 43, 23))
     v.new_plot()
-    for wing in (box(0, 0, 30, 7), box(0, 23, 30, 30), box(0, 0, 7, 30), box(23, 7, 30, 23), box(0, 0, 30, 7)):
+    for wing in (
+        box(0, 0, 30, 7), box(0, 23, 30, 30), box(0, 0, 7, 30), box(23, 7, 30, 23), box(0, 0, 30, 7)
+    ):
         v.building(wing)
     v.building(box(2, 2, 5, 5))
     v.building(box(0, -9, 19, 0))
@@ -385,7 +442,13 @@ def _relations(v):
     v.footprint(box(12, 12, 14, 14))
     v.relation((south, "outer"), (rest, "outer"))
     v.relation((south, "outer"), (rest, "outer"), (east_only, "inner"))
-    v.relation((south, "outer"), (rest, "outer"), (east_only, "outer"), (v.way([a, c]), ""), (v.way([c, a]), ""))
+    v.relation(
+        (south, "outer"),
+        (rest, "outer"),
+        (east_only, "outer"),
+        (v.way([a, c]), ""),
+        (v.way([c, a]), ""),
+    )
     v.relation((yard, "inner"))
     v.relation((yard, "outer"), (99_999, "inner"))
     v.relation((yard, "outer"), (None, "inner"))
@@ -393,13 +456,21 @@ def _relations(v):
     v.relation((yard, "outer"), building="no")
     v.relation()
     v.element("relation", members=None, tags={"type": "multipolygon", "building": "yes"})
-    v.element("relation", members=[None, {"type": "node", "ref": a}], tags={"type": "multipolygon", "building": ""})
+    v.element(
+        "relation",
+        members=[None, {"type": "node", "ref": a}],
+        tags={"type": "multipolygon", "building": ""},
+    )
     v.relation((yard, "outer"), (ring(box(50, 50, 60, 60)), "inner"))
     v.relation((ring(BOW_TIE), "outer"))
     v.relation((v.way([a, b, a]), "outer"), (yard, "outer"), (v.way([a]), "inner"))
     v.new_plot()
     nested = [ring(box(5 * n, 5 * n, 60 - 5 * n, 60 - 5 * n)) for n in range(4)]
-    v.relation(*zip(nested, ["outer", "inner"] * 2), (ring(box(70, 0, 99, 30)), "outer"), (ring(box(75, 5, 80, 9)), "inner"))
+    v.relation(
+        *zip(nested, ["outer", "inner"] * 2),
+        (ring(box(70, 0, 99, 30)), "outer"),
+        (ring(box(75, 5, 80, 9)), "inner"),
+    )
 
 
 def _obstacles(v):
@@ -434,7 +505,14 @@ def _edits(v):
     v.way(refs, {"building": "no"}, hour=7, id=way, version=3)
     refs, way = mapped_and_detected()
     v.way(refs, {"building": "barn", "name": "New"}, hour=7, id=way, version=6)
-    v.way(refs, {"building": "no"}, hour=60, id=way, version=5, edited_at=SNAPSHOT + timedelta(hours=36))
+    v.way(
+        refs,
+        {"building": "no"},
+        hour=60,
+        id=way,
+        version=5,
+        edited_at=SNAPSHOT + timedelta(hours=36),
+    )
     refs, way = mapped_and_detected()
     v.element("node", hour=24, id=refs[1], version=2, visible=False)
     refs, way = mapped_and_detected()
@@ -478,7 +556,9 @@ def _archives(v):
     intact = zipped(first=f"{first}\n")
     files = {
         "breaks.geojson": f"{first},\r\n\r{second}\n\n{first}".encode(),
-        "bad_bytes.json": b"\xff\xfe\n" + first.replace("unused", " ?").encode().replace(b"?", b"\xe9") + b"\r",
+        "bad_bytes.json": b"\xff\xfe\n"
+        + first.replace("unused", " ?").encode().replace(b"?", b"\xe9")
+        + b"\r",
         "empty.geojson": b"",
         "two_entries.zip": zipped(z_stored_first=f"{first}\r\n{first}", a_stored_second=second),
         "empty_entry.zip": zipped(nothing=""),
@@ -489,20 +569,36 @@ def _archives(v):
         "shouting.ZIP": intact,
         "notes.txt": first.encode(),
     }
-    v.tables["footprint_archives"] += [{"file_name": name, "content": data} for name, data in files.items()]
+    v.tables["footprint_archives"] += [
+        {"file_name": name, "content": data} for name, data in files.items()
+    ]
 
 
 def _reviews(v):
     line_id, way_id = v.footprint(box(0, 0, 21, 19)), v.building(box(1, 1, 22, 21))
-    verdicts = ((line_id, 1, False), (line_id, 2, False), (line_id, 2, True), (line_id, 3, None), (99_999, 1, True))
+    verdicts = (
+        (line_id, 1, False),
+        (line_id, 2, False),
+        (line_id, 2, True),
+        (line_id, 3, None),
+        (99_999, 1, True),
+    )
     for review_id, (line, hour, verdict) in enumerate(verdicts, 900_000):
-        row = {"review_id": review_id, "line_id": line, "reviewed_at": SNAPSHOT + timedelta(hours=hour)}
+        row = {
+            "review_id": review_id, "line_id": line, "reviewed_at": SNAPSHOT + timedelta(hours=hour)
+        }
         v.tables["pair_reviews"].append(row | {"way_id": way_id, "same_building": verdict})
         v.tables["footprint_reviews"].append(row | {"is_building": verdict})
 
 
 def _regions(v):
-    boxes = {REGION: (9.9, 49.9, 10.10013, 50.9), NEIGHBOUR_REGION: (10.1, 50.1, 12.0, 90.0), 903: (-180.0, -90.0, -179.0, -80.0)}
+    boxes = {
+        REGION: (9.9, 49.9, 10.10013, 50.9),
+        NEIGHBOUR_REGION: (10.1, 50.1, 12.0, 90.0),
+        903: (-180.0, -90.0, -179.0, -80.0),
+    }
     for region_id, edges in boxes.items():
         named = {"region_id": region_id, "region_name": f"Region {region_id}"}
-        v.tables["source_regions"].append(named | dict(zip(("west", "south", "east", "north"), edges)))
+        v.tables["source_regions"].append(
+            named | dict(zip(("west", "south", "east", "north"), edges))
+        )

@@ -7,7 +7,9 @@ from roofmatch.functions import geometry, grid
 from roofmatch.functions.grid import CELL, CELL_ZOOM
 from roofmatch.functions.tile_runs import tile_count, tile_runs
 from roofmatch.operators.skew import look_up
-from roofmatch.storage.scratch import stage
+from roofmatch.storage.scratch import stage, stage_keys, stage_together
+
+_BUCKET = ["bucket_x", "bucket_y"]
 
 
 def align(moving: DataFrame, fixed: DataFrame, reach: float, passes: int) -> DataFrame:
@@ -16,15 +18,14 @@ def align(moving: DataFrame, fixed: DataFrame, reach: float, passes: int) -> Dat
     Both inputs have ``id, x, y``. In each pass, every moving point is shifted as its cell says and
     pairs with the nearest fixed point within ``reach``, the lowest id winning ties. The cell's new
     shift is the mean gap of its pairs; without pairs it stays. ``residual`` is the mean distance
-    of the last pairs under the last shift.
+    of the last pairs under the last shift. Points at one position are merged first.
     """
     spots = moving.groupBy("x", "y").agg(F.expr("count(*) AS weight"))
-    spots = stage(spots.withColumns(grid.cell_of_point()))
-    targets = stage(_by_bucket(fixed, reach))
+    spots, targets = stage_together(spots.withColumns(grid.cell_of_point()), _targets(fixed, reach))
 
     pairs = _nearest(spots.selectExpr("*", "0D AS dx", "0D AS dy"), targets, reach)
     for _ in range(passes - 1):
-        shifts = stage(_mean_gaps(pairs).select(*CELL, "dx", "dy"))
+        shifts = stage_keys(_mean_gaps(pairs).select(*CELL, "dx", "dy"))
         pairs = _nearest(spots.join(shifts, CELL), targets, reach)
 
     pairs = stage(pairs)
@@ -39,7 +40,8 @@ def shifted_by(features: DataFrame, shifts: DataFrame) -> DataFrame:
     """Features moved by the ``dx, dy`` of the cell that holds their centroid."""
     moved = {name: F.expr(f"{name} + d{name[0]}") for name in ("x", "y", *geometry.BOX)}
     return (
-        look_up(features.withColumns(grid.cell_of_point()), shifts.select(*CELL, "dx", "dy"), CELL)
+        features.withColumns(grid.cell_of_point())
+        .join(stage_keys(shifts.select(*CELL, "dx", "dy")), CELL)
         .withColumns({**moved, "geom": geometry.map_positions("geom", "p.x + dx", "p.y + dy")})
         .withColumn("cells", tile_runs("geom", F.lit(CELL_ZOOM)))
         .withColumn("n_cells", tile_count("cells"))
@@ -48,26 +50,27 @@ def shifted_by(features: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _bucket(value: str, reach: float) -> str:
-    return f"floor(({value}) / {2 * reach}D)"
+    return f"floor(({value}) / {4 * reach}D)"
 
 
-def _by_bucket(fixed: DataFrame, reach: float) -> DataFrame:
+def _targets(fixed: DataFrame, reach: float) -> DataFrame:
     """Each distinct fixed position, in every bucket from which it can be reached."""
     targets = fixed.groupBy("x", "y").agg(F.expr("min(id) AS id")).toDF("to_x", "to_y", "to_id")
     for axis in "xy":
         first, last = (_bucket(f"to_{axis} {sign} {reach}D", reach) for sign in "-+")
-        targets = targets.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket_{axis}")
+        targets = targets.selectExpr("*", f"explode(sequence({first}, {last})) AS from_{axis}")
     return targets
 
 
 def _nearest(shifted: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
     """Add ``gap_x, gap_y`` from each unshifted spot to its partner; null without one."""
+    buckets = (f"{_bucket(f'{axis} + d{axis}', reach)} AS bucket_{axis}" for axis in "xy")
     distance = "sqrt(pow(to_x - (x + dx), 2) + pow(to_y - (y + dy), 2))"
-    in_reach = f"""bucket_x = {_bucket("x + dx", reach)} AND bucket_y = {_bucket("y + dy", reach)}
-        AND {distance} <= {reach}D"""
+    in_reach = F.expr(f"bucket_x = from_x AND bucket_y = from_y AND {distance} <= {reach}D")
     return (
-        shifted.join(targets, F.expr(in_reach), "left")
-        .groupBy(*shifted.columns)
+        shifted.selectExpr("*", *buckets)
+        .join(targets, in_reach, "left")
+        .groupBy(*_BUCKET, *shifted.columns)
         .agg(F.expr(f"min(struct({distance}, to_id, to_x, to_y)) AS partner"))
         .selectExpr(*shifted.columns, "partner.to_x - x AS gap_x", "partner.to_y - y AS gap_y")
     )

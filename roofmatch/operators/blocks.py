@@ -22,8 +22,8 @@ def find_blocks(polygons: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = neighbours.selectExpr("a.shape_id AS u", "b.shape_id AS v")
     components = connected_components(edges).withColumnRenamed("node", "shape_id")
     shapes = (
-        polygons.select("shape_id", "area")
-        .distinct()
+        polygons.groupBy("shape_id")
+        .agg(F.expr("max(area) AS area"))
         .join(components, "shape_id", "left")
         .join(_hidden_outlines(neighbours), "shape_id", "left")
     )

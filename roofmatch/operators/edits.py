@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roofmatch.sources.ways import tagged_buildings
 from roofmatch.storage.scratch import stage_keys
 
-ELEMENT = ["type", "id"]
+ELEMENT = ["id", "type"]
 
 
 def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:

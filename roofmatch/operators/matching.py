@@ -57,8 +57,9 @@ def greedy_matching(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> D
     """The pairs that a pass in order of ``cost, line_id, way_id`` takes while both ends are free.
 
     A pair that is the best of both its ends is taken whatever happens elsewhere, which settles
-    nearly everything with two aggregations. What remains falls into tangles that don't affect
-    each other. Each is walked in order, ``pairs_per_task`` at a time, however long its chains.
+    nearly everything with two aggregations. What remains is walked in order, however long
+    its chains. If that is more than ``pairs_per_task``, it is first divided into tangles that don't
+    affect each other, and each of these is walked so many pairs at a time.
     """
     pairs = stage(pairs)
     chosen = [stage(_mutually_best(pairs))]
@@ -66,13 +67,11 @@ def greedy_matching(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> D
         for end in _ENDS:
             pairs = pairs.join(chosen[-1].select(end), end, "left_anti")
         pairs, n_open = stage_and_count(pairs)
-        if not n_open:
-            break
-        tangled = _with_tangles(pairs)
         if n_open <= pairs_per_task:
-            chosen.append(_walked(tangled).select(*pairs.columns))
+            chosen.append(_walked(pairs.withColumn("component", F.lit(0))).drop("component"))
             break
-        foremost = numbered(tangled, ["component"], _RANK).where(f"place <= {pairs_per_task}")
+        ranked = numbered(_with_tangles(pairs), ["component"], _RANK)
+        foremost = ranked.where(f"place <= {pairs_per_task}")
         chosen.append(stage(_walked(foremost).select(*pairs.columns)))
     return reduce(DataFrame.unionByName, chosen)
 

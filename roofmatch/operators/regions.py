@@ -7,7 +7,7 @@ from roofmatch.functions import geometry, grid
 from roofmatch.functions.grid import CELL_ZOOM, MAX_LATITUDE
 from roofmatch.operators.edits import ELEMENT
 from roofmatch.operators.pyramid import MIN_ZOOM
-from roofmatch.sources.ways import distinct_ways, node_positions
+from roofmatch.sources.ways import distinct_ways
 from roofmatch.storage.scratch import stage, stage_keys
 
 # Positions meet the boxes that may hold them on squares of this many degrees.
@@ -59,27 +59,33 @@ def region_extracts(elements: DataFrame, regions: DataFrame) -> DataFrame:
     An extract holds the nodes in the box, the ways that use any of them, the other nodes of those
     ways, and the relations with any of these as a member. So its ways assemble as in the whole map.
     """
+    nodes, ways, relations = (
+        elements.where(f"type = '{kind}'") for kind in ("node", "way", "relation")
+    )
+    columns, position = [*elements.columns, "region_id"], ("double(lon)", "double(lat)")
     inside = (
-        node_positions(elements)
-        .selectExpr("*", f"{_square_of('x', 'y')} AS square")
+        nodes.selectExpr("*", f"{_square_of(*position)} AS square")
         .join(_boxes_by_square(regions), "square")
-        .where(is_in_box("x", "y"))
-        .select("region_id", "ref")
+        .where(is_in_box(*position))
+        .select(*columns)
     )
-    uses = distinct_ways(elements).selectExpr("id", "explode(array_distinct(refs)) AS ref")
-    ways = stage(uses.join(inside, "ref").select("region_id", "id").distinct())
-    nodes = inside.unionByName(ways.join(uses, "id").select("region_id", "ref")).distinct()
-    wanted = nodes.selectExpr("region_id", "'node' AS type", "ref AS id").unionByName(
-        ways.selectExpr("region_id", "'way' AS type", "id")
+    held = (
+        distinct_ways(elements)
+        .selectExpr("id", "explode(refs) AS ref")
+        .join(inside.selectExpr("id AS ref", "region_id"), "ref")
+        .groupBy("id", "region_id")
+        .agg(F.expr("collect_set(ref) AS refs_inside"))
     )
-    distinct = elements.dropDuplicates(ELEMENT)
-    core = stage(distinct.join(wanted, ELEMENT))
+    ways = stage(ways.join(held, "id"))
+    beyond = ways.selectExpr("explode(array_except(nds.ref, refs_inside)) AS id", "region_id")
+    outside = nodes.join(stage_keys(beyond.distinct()), "id")
+    core = inside.unionByName(outside).unionByName(ways.select(*columns))
 
-    relations = distinct.where("type = 'relation'")
     listings = relations.selectExpr("id AS relation_id", "explode(members) AS member")
-    listings = listings.selectExpr("relation_id", "member.type", "member.ref AS id")
-    reached = listings.join(core, ELEMENT).selectExpr("relation_id AS id", "region_id").distinct()
-    return core.unionByName(relations.join(reached, "id")).select(*elements.columns, "region_id")
+    listings = listings.selectExpr("relation_id", "member.type", "member.ref AS id").distinct()
+    reached = core.join(stage_keys(listings), ELEMENT).selectExpr("relation_id AS id", "region_id")
+    extracts = core.unionByName(relations.join(reached.distinct(), "id"))
+    return extracts.dropDuplicates([*ELEMENT, "region_id"])
 
 
 def tile_windows(regions: DataFrame) -> DataFrame:

@@ -92,9 +92,9 @@ def same_source_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(["source", "a_shape", "b_shape"])
     )
     copied = (
-        features.groupBy("source", "shape_id", "area")
-        .count()
-        .where("count > 1")
+        features.groupBy("source", "shape_id")
+        .agg(F.expr("count(*) AS n_copies"), F.expr("max(area) AS area"))
+        .where("n_copies > 1")
         .selectExpr("source", "shape_id", "shape_id", "area", "1D")
     )
     pairs = different.union(copied)

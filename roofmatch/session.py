@@ -1,10 +1,11 @@
 """Spark sessions for the jobs."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every job gives the same result without these; they make it faster or sturdier.
 SETTINGS = {
@@ -44,6 +45,16 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return derived
 
 
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A frame of another session of this application, to be run with the settings of ``spark``."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
 

@@ -2,7 +2,6 @@
 
 import io
 import logging
-import re
 import urllib.request
 import zipfile
 import zlib
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofmatch.sources.tables import spread
+from roofmatch.storage.files import load_files
 from roofmatch.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -120,7 +120,7 @@ def read_footprint_files(
         else:
             log.warning("footprint file is unsupported: %s", path)
 
-    text = spark.read.text(_literally(stored["plain"]))
+    text = load_files(spark, stored["plain"], "text")
     lines = text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
     lines = spread(lines, "line_id")
     if not stored["zip"] and not downloads:
@@ -139,15 +139,10 @@ def with_own_ids(lines: DataFrame) -> DataFrame:
     return fields.selectExpr("bigint(fields[0]) AS line_id", "fields[1] AS line")
 
 
-def _literally(paths: list[str]) -> list[str]:
-    """Paths in which Spark takes no character for a wildcard."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-
 def _whole_files(spark: SparkSession, paths: list[str], urls: list[str]) -> DataFrame:
     frames = []
     if paths:
-        files = spark.read.format("binaryFile").load(_literally(paths))
+        files = load_files(spark, paths, "binaryFile")
         frames.append(files.selectExpr("path AS file_name", "content"))
     if urls:
         numbers = spark.range(len(urls), numPartitions=len(urls))

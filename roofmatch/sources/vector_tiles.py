@@ -19,6 +19,7 @@ from roofmatch.functions.vector_tile import (
     TILE_LAYER,
     VALUE_INT,
 )
+from roofmatch.storage.files import load_files
 
 _SUMMARY = pa.struct(
     {"layer": pa.string(), "extent": pa.int32(), "n_features": pa.int64(), "weight": pa.int64()}
@@ -27,11 +28,10 @@ _SUMMARY = pa.struct(
 
 def inspect_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per file of a tile set: its tile, ``path, layer, extent, n_features, weight, n_bytes``."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.mvt")
+    files = load_files(spark, [folder], "binaryFile", recursiveFileLookup="true")
     decode = F.arrow_udf(_summaries, "layer string, extent int, n_features bigint, weight bigint")
     # Most tiles are tiny, and Spark would start a task for every few dozen.
-    files = reader.load(folder, "binaryFile").coalesce(spark.sparkContext.defaultParallelism)
-    tiles = files.select(
+    tiles = files.coalesce(spark.sparkContext.defaultParallelism).select(
         F.expr("substring_index(path, '/', -3) AS path"), "length", decode("content").alias("tile")
     )
     numbers = (f"int(split(path, '[/.]')[{place}]) AS {name}" for place, name in enumerate(TILE))

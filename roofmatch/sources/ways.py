@@ -50,15 +50,23 @@ def assemble(
     """Replace each way's ``refs`` and ``gtype`` by ``n_missing`` and its geometry ``lonlat``.
 
     A way without nodes, or with any that ``nodes`` lacks, has no geometry; with ``how='inner'`` it
-    may be left out. ``node_summaries`` are further aggregates over the nodes of a way.
+    may be left out. ``node_summaries`` are further aggregates over a ``way`` and its nodes.
 
     Repeated nodes are merged after the join, by the aggregation. That spares the largest table a
     shuffle, and leaves a plain join in which Spark can split a hot node.
     """
-    per_way = [name for name in ways.columns if name != "refs"]
-    entries = ways.selectExpr(*per_way, "posexplode_outer(refs) AS (place, ref)")
+    about = ", ".join(name for name in ways.columns if name not in ("id", "refs"))
+    entries = ways.selectExpr("*", "posexplode_outer(refs) AS (place, ref)")
+    # Only the first entry of a way carries its other columns through the shuffles.
+    way = f"IF(place > 0, NULL, struct({about})) AS way"
     stops = F.expr("sort_array(collect_set(IF(x IS NULL, NULL, struct(place, x, y)))) AS stops")
-    gathered = entries.join(nodes, "ref", how).groupBy(*per_way).agg(stops, *node_summaries)
+    gathered = (
+        entries.selectExpr("id", "place", "ref", way)
+        .join(nodes, "ref", how)
+        .groupBy("id")
+        .agg(F.expr("first(way) IGNORE NULLS AS way"), stops, *node_summaries)
+        .selectExpr("* EXCEPT (way)", "way.*")
+    )
     is_complete = F.expr("n_points > 0 AND size(stops) = n_points")
     columns = {
         "n_missing": F.expr("n_points - size(stops)"),

@@ -1,8 +1,26 @@
-"""Small files and folders on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from roofmatch.session import derived_session, handed_to
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def load_files(
+    spark: SparkSession, paths: Sequence[str], file_format: str, **options: str
+) -> DataFrame:
+    """Load any number of paths. They are taken literally, and listed with one task per core.
+
+    By itself Spark would read some characters as wildcards, and start a task for every path.
+    """
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    lister = derived_session(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+    return handed_to(spark, lister.read.load(literal, file_format, **options))
 
 
 class Location:

@@ -1,11 +1,11 @@
 """Micro-batches as store commits, each applied exactly once."""
 
-import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from roofmatch.session import handed_to
 from roofmatch.storage.scratch import stage
 from roofmatch.storage.store import Change, Store
 
@@ -24,19 +24,10 @@ def commit_batches(
 
     def commit(batch: DataFrame, batch_no: int) -> None:
         # Even a repeated batch is read to its end, for the stream's state to be saved.
-        batch = _handed_to(store.spark, stage(batch))
+        # The store's session has adaptive execution, which that of a stateful stream lacks.
+        batch = handed_to(store.spark, stage(batch))
         if batch_no > store.progress().get("batch_no", -1):
             store.commit(changes_for(batch), batch_no=batch_no)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     return writer.option("checkpointLocation", f"{store.path}/stream")
-
-
-def _handed_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """The batch in an ordinary session; that of a stateful stream has no adaptive execution."""
-    view = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

@@ -79,7 +79,7 @@ def assemble_new_buildings(edits: DataFrame, snapshot: DataFrame, store: Store)
     ``complete_at`` is when the last row that the building needs was published.
     """
     old_nodes = snapshot.where("type = 'node'").selectExpr("*", "id AS ref")
-    complete_at = F.expr("max(greatest(published_at, node_published_at)) AS complete_at")
+    complete_at = F.expr("max(greatest(way.published_at, node_published_at)) AS complete_at")
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
         drawn = ways.building_ways(batch, "published_at")

@@ -73,9 +73,6 @@ def match_by_area(land):
 def tag_footprints_has_osm(land):
     for f in land.footprints:
         matched = land.diff.matched_buildings(f)
-        first = (
-            matched[0].id, matched[0].name, matched[0].building_type
-        ) if matched else (None, "", "")
-        yield f.id, f.row["region_id"], bool(matched), len(
-            land.diff.pairs_of[f]
-        ), len(matched), *first
+        first = next(((b.id, b.name, b.building_type) for b in matched), (None, "", ""))
+        counts = len(land.diff.pairs_of[f]), len(matched)
+        yield f.id, f.row["region_id"], bool(matched), *counts, *first

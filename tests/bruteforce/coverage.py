@@ -31,9 +31,8 @@ def coverage_by_zoom(land):
     for zoom in range(13):
         for tile, features in grouped(counted, lambda f: tile_of(*f.shape.centroid, zoom)).items():
             n = Counter(map(land.diff.label, features))
-            yield zoom, *tile, n["bing"], n["osm"], n["both"], n[
-                "unresolved"
-            ], n["both"] / len(features)
+            counts = (n[label] for label in ("bing", "osm", "both", "unresolved"))
+            yield zoom, *tile, *counts, n["both"] / len(features)
 
 
 def top_gap_cells(land):
@@ -73,6 +72,5 @@ def area_threshold_sweep(land):
     ]
     for percent in range(5, 100, 5):
         n = Counter((by_centroid, ratio > percent / 100) for by_centroid, ratio in candidates)
-        yield percent, n[True, True] + n[True, False], n[False, True], n[
-            False, False
-        ], n[True, True] + n[False, True]
+        by_centroid, by_area = n[True, True] + n[True, False], n[True, True] + n[False, True]
+        yield percent, by_centroid, n[False, True], n[False, False], by_area

@@ -68,8 +68,7 @@ def mapped_buildings(land):
 def assemble_relation_buildings(land):
     for relation_id, status, n_ways, shape in land.map.relation_buildings():
         if shape:
-            yield relation_id, status, n_ways, len(
-                shape.polygons
-            ), len(shape.rings) - len(shape.polygons), shape.area
+            n_shells = len(shape.polygons)
+            yield relation_id, status, n_ways, n_shells, len(shape.rings) - n_shells, shape.area
         else:
             yield relation_id, status, n_ways, None, None, None

@@ -57,9 +57,8 @@ def nearest_mapped_building(land):
             b.id: distance for _, b in around[f] if (distance := f.shape.distance(b.shape)) <= 50
         }
         least = min(nearby.values(), default=None)
-        yield f.id, min(
-            (i for i in nearby if nearby[i] <= least + 0.001), default=None
-        ), least, len(nearby)
+        nearest = min((i for i in nearby if nearby[i] <= least + 0.001), default=None)
+        yield f.id, nearest, least, len(nearby)
 
 
 def imagery_offsets(land):
@@ -90,9 +89,8 @@ def align_imagery(land):
             gaps = [complex(gap) for gap in nearest if abs(gap - shift) <= 15]
             shift = sum(gaps) / len(gaps) if gaps else shift
         residual = fmean(abs(gap - shift) for gap in gaps) if gaps else None
-        yield *cell, len(
-            points
-        ), len(gaps), shift.real, shift.imag, 0.0 if gaps and residual < 0.0001 else residual
+        residual = 0.0 if gaps and residual < 0.0001 else residual
+        yield *cell, len(points), len(gaps), shift.real, shift.imag, residual
 
 
 def match_gain_from_alignment(land):

@@ -11,9 +11,8 @@ def cut_region_extracts(land):
     for region in land.table("source_regions"):
         extract = land.map.extract(region)
         outside = len(extract.nodes) - len(extract.nodes_inside(region))
-        yield region["region_id"], len(extract.nodes), len(extract.ways), len(
-            extract.relations
-        ), outside
+        sizes = len(extract.nodes), len(extract.ways), len(extract.relations)
+        yield region["region_id"], *sizes, outside
 
 
 def diff_by_region(land):

@@ -36,9 +36,8 @@ def building_edits(land, too_late):
     for edit in land.edits:
         before = land.map.ways.get(edit["id"])
         is_late = edit["published_at"] - edit["edited_at"] > timedelta(hours=24)
-        if edit["type"] == "way" and (
-            is_building(edit) or (before and is_building(before))
-        ) and is_late == too_late:
+        is_relevant = is_building(edit) or (before and is_building(before))
+        if edit["type"] == "way" and is_relevant and is_late == too_late:
             yield edit
 
 

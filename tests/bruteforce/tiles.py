@@ -67,9 +67,8 @@ def tile_weighted_centroids(land):
             land.diff.distinct_rows, lambda row: (*tile_of(*row[1].shape.centroid, zoom), row[0])
         )
         for key, rows in tiles.items():
-            axes, areas = list(
-                zip(*(f.shape.centroid for _, f in rows))
-            ), [f.shape.area for _, f in rows]
+            axes = list(zip(*(f.shape.centroid for _, f in rows)))
+            areas = [f.shape.area for _, f in rows]
             by_area = [fmean(axis, areas) if sum(areas) else None for axis in axes]
             yield zoom, *key, len(rows), *map(fmean, axes), sum(areas), *by_area
 

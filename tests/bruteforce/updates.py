@@ -9,9 +9,8 @@ from tests.bruteforce.tiles import pyramid
 def apply_map_changes(land):
     for row in land.map.edited(land.edits).rows:
         sizes = (len(row[name] or []) for name in ("tags", "nds", "members"))
-        yield *(
-            row[name] for name in ("type", "id", "version", "edited_at", "uid", "lat", "lon")
-        ), *sizes
+        values = (row[name] for name in ("type", "id", "version", "edited_at", "uid", "lat", "lon"))
+        yield *values, *sizes
 
 
 def _by_file(land, table):
@@ -29,9 +28,8 @@ def upsert_footprint_releases(land):
     files.update({name: rows for name, number, rows in _newest_releases(land) if number > 1})
     for name, rows in files.items():
         for f in footprints_of(rows):
-            yield name, f.id, f.row["region_id"], f.row.get(
-                "release_no", 1
-            ), f.shape.gtype, f.shape.area
+            release_no = f.row.get("release_no", 1)
+            yield name, f.id, f.row["region_id"], release_no, f.shape.gtype, f.shape.area
 
 
 def release_changes(land):

@@ -29,7 +29,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def duckdb_rows(sql: str, folder: str) -> list[tuple]:
     """The rows that DuckDB gives for a query over the tables of a folder."""
-    with duckdb.connect(config={"TimeZone": "UTC"}) as database:
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).fetchall()

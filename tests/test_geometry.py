@@ -81,8 +81,9 @@ def test_prepared_shapes_are_projected_canonical_and_measured(batch):
         if prepared:
             expected = shape.projected().canonical()
             rings = sorted(stored_shape(shape.gtype, prepared["parts"]).rings)
+            rings = rings if shape.is_areal else [min(rings[0], rings[0][::-1])]
             for ring, wanted in zip(rings, sorted(expected.rings), strict=True):
-                assert ring == [pytest.approx(p, abs=1e-6) for p in wanted] or not shape.is_areal
+                assert ring == [pytest.approx(point, abs=1e-6) for point in wanted]
             measures = prepared["area"], prepared["x"], prepared["y"]
             assert measures == pytest.approx((expected.area, *expected.centroid), abs=1e-5)
 

@@ -8,6 +8,7 @@ import pytest
 
 from roofmatch.__main__ import main
 from roofmatch.functions.geometry import BOX
+from roofmatch.functions.grid import TILE
 from roofmatch.jobs.diff import FOOTPRINT_FILES_SETTING, read_output, run_diff
 from roofmatch.jobs.regions import diff_regions, read_region_output
 from roofmatch.jobs.resumable import build_pyramid_by_zoom, compare_in_units
@@ -70,12 +71,14 @@ def test_geojson_output_is_plain_json_and_can_be_tiled(spark, land, files, tmp_p
 
 def test_by_default_the_configured_files_become_a_pyramid(spark, land, files, tmp_path):
     spark.conf.set(FOOTPRINT_FILES_SETTING, files["numbered.geojson"])
+    table, site = tmp_path / "table", tmp_path / "site"
     try:
-        main([files["map.orc"], str(tmp_path), "--numbered-lines"])
+        main([files["map.orc"], str(table), "--numbered-lines", "--publish-to", str(site)])
     finally:
         spark.conf.unset(FOOTPRINT_FILES_SETTING)
-    assert len(list(tmp_path.glob("zoom=*"))) == 9
-    tiles = read_output(spark, str(tmp_path)).drop("geom")
+    assert len(list(table.glob("zoom=*"))) == 9
+    tiles = read_output(spark, str(table)).drop("geom")
+    assert len(list(site.rglob("*.mvt"))) == tiles.select(*TILE).distinct().count()
     assert_same_rows(tiles, outputs.tile_features(land.diff.rows))
 
 

@@ -74,10 +74,8 @@ def test_neither_held_out_labels_nor_partitioning_shape_the_model(spark, tmp_pat
 def test_without_two_training_labels_nothing_is_learned(spark, tmp_path):
     rows = spark.range(20).selectExpr("id AS line_id", "id AS p_size")
     one_sided = rows.selectExpr("*", "line_id % 5 = 0 AS label")
-    assert {
-        row.score for row in learn_score(one_sided, ["line_id"], str(tmp_path)).collect()
-    } == {0.5}
+    scored = learn_score(one_sided, ["line_id"], str(tmp_path))
+    assert {row.score for row in scored.collect()} == {0.5}
     unlabelled = rows.selectExpr("*", "IF(line_id % 5 = 0, 'house', NULL) AS label")
-    assert {
-        row.predicted for row in learn_class(unlabelled, ["line_id"], str(tmp_path)).collect()
-    } == {None}
+    guessed = learn_class(unlabelled, ["line_id"], str(tmp_path))
+    assert {row.predicted for row in guessed.collect()} == {None}

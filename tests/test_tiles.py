@@ -54,17 +54,15 @@ def drawn_paths(commands):
 def decode(path):
     """Attributes, geometry type and paths of each feature of a tile file."""
     (layer,) = fields(path.read_bytes(), 3)
-    assert [
-        list(fields(layer, field)) for field in (15, 1, 5)
-    ] == [[2], [b"msft_buildings"], [4096]]
+    (version,), (name,), (extent,) = (fields(layer, field) for field in (15, 1, 5))
+    assert (version, name, extent) == (2, b"msft_buildings", 4096)
     keys = [key.decode() for key in fields(layer, 3)]
     values = [[*fields(value, 4), *map(bool, fields(value, 7))][0] for value in fields(layer, 4)]
     for feature in fields(layer, 2):
         (tags,), (kind,), (commands,) = (fields(feature, field) for field in (2, 3, 4))
         indexes = numbers(iter(tags))
-        yield {
-            keys[key]: values[value] for key, value in zip(indexes, indexes)
-        }, kind, drawn_paths(commands)
+        about = {keys[key]: values[value] for key, value in zip(indexes, indexes)}
+        yield about, kind, drawn_paths(commands)
 
 
 def decode_all(folder):
@@ -79,13 +77,11 @@ def test_tile_files_hold_the_pyramid(spark, land, tmp_path):
     for tile, features in expected.items():
         if tile[0] < 12:
             dots = [(f.weight, [[place_in_tile(f.x, f.y, *tile, 4096)]]) for f in features]
-            assert sorted(
-                (about["weight"], paths) for about, _, paths in decoded[tile]
-            ) == sorted(dots)
+            drawn = [(about["weight"], paths) for about, _, paths in decoded[tile]]
+            assert sorted(drawn) == sorted(dots)
         units = {place_in_tile(*point, *tile, 4096) for f in features for point in f.points}
-        assert Counter(
-            about["hasOsm"] for about, *_ in decoded[tile]
-        ) == Counter(f.has_osm for f in features)
+        flags = Counter(about["hasOsm"] for about, *_ in decoded[tile])
+        assert flags == Counter(f.has_osm for f in features)
         for _, kind, paths in decoded[tile]:
             assert units.issuperset(point for path in paths for point in path)
             assert kind != 3 or signed_area(paths[0]) > 0

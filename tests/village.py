@@ -11,7 +11,7 @@ import zipfile
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from itertools import count
+from itertools import count, permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -191,9 +191,8 @@ class Village:
 
     def line(self, text, file_name="village.geojson", region_id=REGION, **release):
         row = {"line_id": next(self._ids["line"]), "file_name": file_name, "region_id": region_id}
-        self.tables[
-            "footprint_updates" if release else "footprint_lines"
-        ].append(row | release | {"line": text})
+        table = "footprint_updates" if release else "footprint_lines"
+        self.tables[table].append(row | release | {"line": text})
         return row["line_id"]
 
     def footprint(self, *rings, **where):
@@ -395,6 +394,10 @@ def _crowds(v):
         v.footprint(box(300 + 23 * n, 0, 304 + 23 * n, 3))
     v.building(box(300, 20, 311, 29))
     v.building(box(300, -26, 311, -17))
+    # Copies whose areas, summed in another order, differ in the last bit.
+    v.new_plot()
+    for polygons in permutations([circle(20 * n, 0, 3 + n, 5 + n)] for n in range(3)):
+        v.line(v.feature(list(polygons), "MultiPolygon"))
     # A chain in which every footprint holds the centroids of two buildings.
     v.new_plot()
     for n in range(9):

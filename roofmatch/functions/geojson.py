@@ -35,7 +35,11 @@ def feature_geometry(text: str) -> Column:
 
 
 def _geometry_of_type(text: str, gtype: str) -> Column:
-    """Each type needs its own schema. A text is parsed only with those of the types it names."""
+    """The ``feature_geometry`` if it is of this type.
+
+    Each type needs its own schema, so a text is only parsed with those of the types that it names,
+    or might spell with escapes.
+    """
     depth, padding = _DEPTHS[gtype], _PARTS_DEPTH - _DEPTHS[gtype]
     numbers = "array<" * depth + "double" + ">" * depth
     feature = f"struct<type: string, geometry: struct<type: string, coordinates: {numbers}>>"

@@ -114,7 +114,7 @@ class Comparison:
         return self.links.where("intersects")
 
     def overlaps(self) -> DataFrame:
-        """Each pair of intersecting shapes once, with the shares of their areas that they share."""
+        """Each pair of intersecting shapes once, with their overlap relative to their areas."""
         pairs = once_per_pair(self.contacts(), [*self.scope, "footprint_shape", "building_shape"])
         pairs = pairs.withColumn("overlap", F.expr(f"IF(overlap < {MIN_AREA}D, 0D, overlap)"))
         return pairs.selectExpr(

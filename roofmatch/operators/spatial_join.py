@@ -1,10 +1,12 @@
 """The spatial join: find shapes that lie close together, then relate them exactly.
 
-Three things keep it even, whatever the data:
+Three things keep it even:
 
 * Copies of a geometry are merged before the join, on the map side first, so a pile of them
   counts as one shape. Callers join the result back to features by ``shape_id``.
 * The join key is a square of 76 m, not the 10 km cell, so a dense cell is thousands of keys.
+  A square has room for a few hundred buildings; should overlapping shapes overfill one, adaptive
+  execution splits it like any hot key.
 * The few shapes that would cover many such squares meet their partners on squares of 1.2 km.
   Other shapes take part in that only in cells where there is such a one.
 """

@@ -100,6 +100,7 @@ def unpack(files: DataFrame, strict: bool = False) -> DataFrame:
         "file_name string, status string, entry_name string, lines array<string>",
     )
     lines = chunks.selectExpr(*_ABOUT_FILE, "explode(lines) AS line")
+    # A task that scans its files again meets the lines in the same order, and gives the same ids.
     return lines.withColumn("line_id", F.monotonically_increasing_id()).repartition("line_id")
 
 

@@ -32,7 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a scan that has too few splits to keep all cores busy; a larger one stays put."""
-    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = rows.select().rdd.getNumPartitions()
     if not 0 < splits <= cores:
         return rows
     return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), key)

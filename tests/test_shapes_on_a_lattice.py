@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, features_of
 
 # One step of the lattice in degrees, about 14 m. Four grid cells meet at its origin.
 STEP = 2**-13
+NOTCHED_SHELL = [(-3, -3), (3, -3), (3, 3), (1, 3), (-1, -1), (-2, 3), (-3, 2), (-3, -3)]
 
 
 def valid_polygons(seed, count, with_holes=False):
@@ -25,7 +26,7 @@ def valid_polygons(seed, count, with_holes=False):
 
     while len(found) < count:
         has_hole = with_holes and len(found) % 2
-        shape = Shape("Polygon", [[ring(), ring()] if has_hole else [ring()]])
+        shape = Shape("Polygon", [[NOTCHED_SHELL, ring()] if has_hole else [ring()]])
         if not defect(shape):
             found.append(shape)
     return found

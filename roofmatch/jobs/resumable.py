@@ -10,16 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.functions.grid import CELL, CELL_ZOOM
+from roofmatch.functions.grid import CELL_ZOOM
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import cell_by_cell, in_cells
 from roofmatch.operators.pyramid import MIN_ZOOM, next_zoom_features, shape_features
+from roofmatch.operators.units import clustered, list_units, unit_of_cell
 from roofmatch.sources import DETECTED, MAPPED
 from roofmatch.storage.store import Change, Store
 
-# A unit of the comparison is the cells of one tile of this zoom, so there are at most 4,096.
-UNIT_ZOOM = 6
-
 
 def compare_in_units(store: Store, comparison: Callable[[], Comparison], waves: int = 16) -> None:
     """Fill the store's table 'rows' with the per-cell comparison, some units at a time.
@@ -29,10 +27,11 @@ def compare_in_units(store: Store, comparison: Callable[[], Comparison], waves:
     """
     attempt = store.progress().get("attempt", 0) + 1
     if not store.has("features"):
-        features = _by_unit(comparison().features)
+        placed = in_cells(comparison().features).withColumns(unit_of_cell())
+        features = clustered(cell_by_cell(placed))
         store.commit({"features": Change(features)}, attempt=attempt, finished_units=[])
     features, finished = store.read("features"), store.progress()["finished_units"]
-    units = [row.unit for row in features.select("unit").distinct().collect()]
+    units = list_units(features)
     pending = sorted(set(units) - set(finished))
     per_wave = math.ceil(len(units) / waves)
     while pending or not store.has("rows"):
@@ -44,13 +43,6 @@ def compare_in_units(store: Store, comparison: Callable[[], Comparison], waves:
         store.commit({"rows": Change(rows)}, attempt=attempt, finished_units=finished)
 
 
-def _by_unit(features: DataFrame) -> DataFrame:
-    col, row = (f"shiftright({name}, {CELL_ZOOM - UNIT_ZOOM})" for name in CELL)
-    unit = f"shiftleft({col}, {UNIT_ZOOM}) + {row} AS unit"
-    placed = in_cells(features).selectExpr("*", f"{col} AS unit_col", f"{row} AS unit_row", unit)
-    return cell_by_cell(placed).hint("rebalance", "unit").sortWithinPartitions("unit")
-
-
 def build_pyramid_by_zoom(store: Store, rows: Callable[[], DataFrame] | None = None) -> None:
     """Fill the store's table 'tiles' with the pyramid, one zoom at a time, each from the one above.
 

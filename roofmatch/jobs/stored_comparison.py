@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from roofmatch.functions.grid import CELL, TILE
 from roofmatch.jobs.stored_map import snapshot_change
-from roofmatch.operators import pyramid
+from roofmatch.operators import pyramid, units
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells, restricted_to
 from roofmatch.operators.edits import ELEMENT, effective_edits, reshaped_buildings
@@ -39,8 +39,8 @@ class StoredComparison:
         rows = stage(comparison.rows().select(*_ROW_COLUMNS))
         changes = {
             "elements": snapshot_change(elements.select(*ways.EXTRACT_COLUMNS, "version")),
-            "footprints": Change(comparison.footprints),
-            "buildings": Change(comparison.buildings),
+            "footprints": Change(units.clustered(units.with_unit(comparison.footprints))),
+            "buildings": Change(units.clustered(units.with_unit(comparison.buildings))),
             "rows": Change(rows),
         }
         if with_tiles:
@@ -65,8 +65,8 @@ class StoredComparison:
         """What a batch of edits does to each table.
 
         Only the ways that the edits reach are assembled again, and only the cells that those
-        covered before or cover now are compared again. For a batch of moderate size, the stored
-        tables are scanned but not shuffled.
+        covered before or cover now are compared again. Stored geometry is read only from the
+        units of those cells, and for a batch of moderate size no stored table is shuffled.
         """
         elements, buildings = self.store.read("elements"), self.store.read("buildings")
         effective, n_edits = stage_and_count(effective_edits(elements, edits))
@@ -75,7 +75,8 @@ class StoredComparison:
         before_and_after = buildings.join(reached, "id", "left_semi").unionByName(rebuilt)
         cells = stage_keys(in_cells(before_and_after).select(*CELL).distinct())
         buildings = buildings.join(reached, "id", "left_anti").unionByName(rebuilt)
-        sides = (restricted_to(side, cells) for side in (self.store.read("footprints"), buildings))
+        footprints, nearby = self.store.read("footprints"), units.may_cover(cells)
+        sides = (restricted_to(side.where(nearby), cells) for side in (footprints, buildings))
         rows = Comparison(*stage_together(*sides)).rows().select(*_ROW_COLUMNS)
         changes = {
             "elements": Change(effective, ELEMENT),
@@ -122,4 +123,4 @@ def _rebuild(
     used = broadcast_if_few(redrawn.selectExpr("explode(refs) AS ref"), n_refs)
     nodes = ways.node_positions(edited_map).join(used, "ref", "left_semi")
     rebuilt = stage_features(ways.as_outlines(ways.assemble(redrawn, nodes, how="inner")))
-    return broadcast_if_few(reached, n_edits + n_refs), rebuilt
+    return broadcast_if_few(reached, n_edits + n_refs), units.with_unit(rebuilt)

@@ -6,13 +6,15 @@ import pytest
 
 from roofmatch.jobs.stored_footprints import StoredFootprints
 from roofmatch.jobs.stored_map import StoredMap
+from roofmatch.operators import units
+from roofmatch.operators.cover import restricted_to
 from roofmatch.plans import inputs
 from roofmatch.storage import store as store_module
 from roofmatch.storage.files import Location
 from roofmatch.storage.scratch import shared_folder
 from roofmatch.storage.store import Change, Store
 from tests.bruteforce import updates
-from tests.support import Crash, CrashingStore, assert_same_rows
+from tests.support import Crash, CrashingStore, assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -81,6 +83,18 @@ def test_an_older_release_that_comes_later_changes_nothing(spark, land, store):
     assert_same_rows(stored.footprints().select("file_name", "id"), expected)
 
 
+def test_a_filter_by_unit_reaches_the_scan_and_loses_no_feature(spark, land, store, capsys):
+    buildings = inputs.comparison(spark, land.folder).buildings
+    store.commit({"buildings": Change(units.clustered(units.with_unit(buildings)))})
+    # One building stands where four units meet, and one of them holds this cell.
+    cells = spark.createDataFrame([(2048, 2047)], "cell_col int, cell_row int")
+    nearby = store.read("buildings").where(units.may_cover(cells))
+    assert "PushedFilters: [In(unit" in executed_plan(nearby, capsys)
+    expected = [(b.id,) for b in land.map.buildings if (2048, 2047) in b.shape.cells]
+    assert_same_rows(restricted_to(nearby, cells).select("id"), expected)
+    assert nearby.count() < len(land.map.buildings) / 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

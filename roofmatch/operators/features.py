@@ -48,7 +48,7 @@ def unchecked_features(outlines: DataFrame) -> DataFrame:
 def stage_features(outlines: DataFrame) -> DataFrame:
     """The features of the valid outlines, computed once. Logs how many were dropped as invalid."""
     seen = Observation()
-    counts = F.expr("count(prepared) AS kept"), F.expr("count(defect) AS dropped")
-    features = stage(features_of_checked(checked(outlines).observe(seen, *counts)))
-    log.info("kept %(kept)d geometries and dropped %(dropped)d as invalid", seen.get)
+    report = "max(source) AS source", "count(prepared) AS kept", "count(defect) AS dropped"
+    features = stage(features_of_checked(checked(outlines).observe(seen, *map(F.expr, report))))
+    log.info("%(source)s: kept %(kept)d geometries and dropped %(dropped)d as invalid", seen.get)
     return features

@@ -9,6 +9,8 @@ Three things keep it even:
   execution splits it like any hot key.
 * The few shapes that would cover many such squares meet their partners on squares of 1.2 km.
   Other shapes take part in that only in cells where there is such a one.
+
+Shapes in cells where the other side has nothing mostly stay out of the join altogether.
 """
 
 from collections.abc import Sequence
@@ -60,8 +62,8 @@ def candidate_pairs(
         for axis in "xy"
     )
     in_first_common_square = "(a_westmost OR b_westmost) AND (a_northmost OR b_northmost)"
-    near_wide = F.broadcast(_cells_of_wide(a, margin).union(_cells_of_wide(b, 0.0)).distinct())
-    a, b = (_distinct_shapes(side, scope).join(near_wide, "folded_cell", "left") for side in (a, b))
+    shared = F.broadcast(_shared_cells(a, b, margin))
+    a, b = (_distinct_shapes(side, scope).join(shared, "folded_cell") for side in (a, b))
     # The planner doesn't see how much the explodes add, and must not broadcast on its estimate.
     left = _by_square(a, "a", scope, margin).hint("merge")
     right = _by_square(b, "b", scope, 0.0).drop(*CELL)
@@ -75,8 +77,16 @@ def _is_wide(margin: float) -> str:
     return f"{across} * {down} > {MAX_FINE_SQUARES}"
 
 
-def _cells_of_wide(placed: DataFrame, margin: float) -> DataFrame:
-    return placed.where(_is_wide(margin)).selectExpr(_FOLDED_CELL, "true AS near_wide")
+def _shared_cells(a: DataFrame, b: DataFrame, margin: float) -> DataFrame:
+    """Each ``folded_cell`` in which both sides have a shape; ``near_wide`` if one is wide."""
+    a = a.selectExpr(_FOLDED_CELL, f"{_is_wide(margin)} AS is_wide", "true AS is_a")
+    b = b.selectExpr(_FOLDED_CELL, f"{_is_wide(0.0)} AS is_wide", "false AS is_a")
+    return (
+        a.unionByName(b)
+        .groupBy("folded_cell")
+        .agg(F.expr("bool_or(is_wide) AS near_wide"), F.expr("min(is_a) != max(is_a) AS is_shared"))
+        .where("is_shared")
+    )
 
 
 def _by_square(shapes: DataFrame, side: str, scope: Sequence[str], margin: float) -> DataFrame:

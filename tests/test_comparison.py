@@ -9,7 +9,7 @@ from roofmatch.operators.cover import in_cells
 from roofmatch.operators.spatial_join import candidate_pairs
 from roofmatch.storage import scratch
 from tests.bruteforce.land import Diff, Feature
-from tests.bruteforce.plane import Shape, box
+from tests.bruteforce.plane import Shape, box, project, tile_of
 from tests.support import assert_same_rows, executed_plan, features_of
 from tests.village import CELL_BORDER, U_SHAPE
 
@@ -86,6 +86,16 @@ def test_two_piles_of_copies_make_one_link(spark):
     assert_same_rows(comparison.rows().groupBy("source").count(), [("both", 2000)])
 
 
+def test_a_footprint_the_size_of_a_continent_is_compared_in_every_cell(spark):
+    ring = box(1.0, 31.0, 41.0, 61.0)
+    footprints = features_of(spark, "bing", [Shape("Polygon", [[ring]])])
+    comparison = Comparison(footprints, features_of(spark, "osm", [plot(box(0, 0, 9, 9))]))
+    (west, south), (east, north) = (tile_of(*project(*ring[corner]), 12) for corner in (0, 2))
+    n_cells = (east - west + 1) * (south - north + 1)
+    counts = comparison.rows().groupBy("source").count()
+    assert_same_rows(counts, [("both", 1), ("bing", n_cells - 1)])
+
+
 def test_the_spatial_join_is_a_shuffled_equi_join(spark, capsys):
     sides = (features_of(spark, source, [plot(box(0, 0, 9, 9))]) for source in ("bing", "osm"))
     plan = executed_plan(candidate_pairs(*map(in_cells, sides)), capsys)

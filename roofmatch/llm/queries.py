@@ -1,14 +1,27 @@
-"""Each operator applied to the whole corpus of a data folder. All take ``(spark, data_dir)``."""
+"""Each operator applied to the whole corpus of a data folder, with production parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roofmatch.llm.decontamination import find_contamination
 from roofmatch.llm.exact_dedup import exact_duplicates
+from roofmatch.llm.jaccard_join import JaccardJoin
+from roofmatch.llm.language_id import fit_language_identifier
 from roofmatch.llm.licenses import scan_licenses
+from roofmatch.llm.piece_codec import decode, sample_segmentations
+from roofmatch.llm.piece_vocabulary import PieceVocabulary
 from roofmatch.llm.sharding import shuffle_into_shards
+from roofmatch.llm.substring_dedup import remove_repeats
 from roofmatch.llm.tables import read_table
+from roofmatch.llm.tokenizer_files import TokenizerFile
+from roofmatch.llm.toxicity import ToxicityModel, fit_toxicity
 
 N_SHARDS = 16
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# The documents whose labels a model never sees, so that its accuracy can be measured on them.
+_LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+_TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +46,41 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its number of shingles and its class of near duplicates."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+
+
+def sentencepiece_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, distinct sampled segmentations and whether each decodes to its text."""
+    return checked_segmentations(read_table(spark, data_dir, "documents"))
+
+
+def checked_segmentations(docs: DataFrame, model_path: str = PIECE_MODEL) -> DataFrame:
+    """``sample_segmentations`` by ``doc_id``, with ``n_tokens`` and the ``round_trip`` verdict."""
+    vocabulary = PieceVocabulary(TokenizerFile.read(model_path))
+    texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash")
+    checks = {
+        "n_tokens": F.array_size("ids"),
+        "round_trip": F.xxhash64(decode("ids", vocabulary)) == F.col("text_hash"),
+    }
+    return sample_segmentations(texts, vocabulary).withColumns(checks).drop("text_hash")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the closest learned language, and whether even that one is rejected."""
+    docs = read_table(spark, data_dir, "documents")
+    identifier = fit_language_identifier(docs.where(f"NOT {_LANGUAGE_HELD_OUT}"))
+    return identifier.identify(docs).selectExpr(
+        "doc_id",
+        f"{_LANGUAGE_HELD_OUT} AS held_out",
+        "closest AS lang_pred",
+        "score",
+        "cross_entropy",
+        "rejected",
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it stems from which benchmark items, and where."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -47,7 +95,30 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how likely it is to be toxic, and the verdict."""
+    scored = toxicity_model(spark, data_dir).classify(read_table(spark, data_dir, "documents"))
+    return scored.selectExpr("doc_id", f"{_TOXICITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels give, without those of the held-out documents."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {_TOXICITY_HELD_OUT}")
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the licences that it states and the sentences that show them."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "license", "category", "licenses", "sentence_ids")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it repeats earlier documents, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0L) AS n_bytes",
+        "coalesce(octet_length(text), 0L) - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

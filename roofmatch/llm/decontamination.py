@@ -68,7 +68,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which ``find_contamination``, given the ``options``, hits no word."""
     found = find_contamination(docs.selectExpr("text", "struct(*) AS row"), benchmark, **options)
-    return found.where("n_hit = 0").select("row.*")
+    return found.where("n_hit = 0").selectExpr("inline(array(row))")
 
 
 def _scan(items: list[tuple[str | None, str]], window: int) -> Column:

@@ -115,4 +115,5 @@ def _one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = docs.selectExpr("doc_id AS id", "text", "struct(*) AS row")
     matches = F.expr(f"id <=> doc_id AND sha2({_NORMALIZED}, 256) = text_sha256")
     longest = F.expr(f"max_by(row, {_N_CHARS}) AS row")
-    return rows.join(verdicts, matches).groupBy("text_sha256").agg(longest).select("row.*")
+    chosen = rows.join(verdicts, matches).groupBy("text_sha256").agg(longest)
+    return chosen.selectExpr("inline(array(row))")

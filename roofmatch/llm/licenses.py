@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from roofmatch.llm.columns import unused_name
 from roofmatch.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
 
-# A sentence ends with its mark or at a line without words. A mere line break may be wrapping.
-_SENTENCE_END = r"[.!?]\s|\n[^\p{L}\p{N}\n]*+\n"
+# A sentence ends with its mark, but not in "v. 2", or at a line without words. A mere line break
+# may be wrapping.
+_SENTENCE_END = r"[.!?](?<! [vV]\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 _NORMALIZATION = (
     ("[^a-z0-9]+", " "),
     ("licenc", "licens"),

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.llm.blocks import offsets_of
 from roofmatch.llm.columns import unused_name
 from roofmatch.llm.tables import stage_table
 
@@ -43,7 +42,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     per_shard = math.ceil(len(sent) / n_shards)
     sizes = np.stack([_even(size, per_shard) for size in _even(sent.sum(), n_shards)])
 
-    matrix = CommunicationMatrix(sent, sizes.ravel(), seed)
+    matrix = CommunicationMatrix(sent, sizes.ravel(), seed % 2**64)
     addressed = staged.withColumn("slot", _address(F.col(row_no), matrix, sizes.cumsum(1) - sizes))
     received = addressed.withColumn(segment, F.col("slot.segment")).repartitionById(
         sizes.size, F.col(segment)

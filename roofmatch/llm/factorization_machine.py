@@ -74,9 +74,10 @@ def fit_machine(
     for step in range(1, n_steps + 1 if len(features) else 0):
         rows = random.choice(n_rows, min(n_rows, _BATCH_ROWS), replace=False)
         sizes = offsets[rows + 1] - offsets[rows]
-        batch = offsets_of(sizes), features[ranges(offsets[rows], sizes)], labels[rows]
+        batch = offsets_of(sizes), features[ranges(offsets[rows], sizes)]
+        gradients = machine.gradients(*batch, labels[rows])
         rate, rates = _FIRST_RATE * (1 - (step - 1) / n_steps), []
-        for own, gradient, mean, square in zip(parameters, machine.gradients(*batch), means, squares):
+        for own, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += (1 - _DECAYS[0]) * (gradient - mean)
             square += (1 - _DECAYS[1]) * (gradient**2 - square)
             rates.append(rate / (np.sqrt(square / (1 - _DECAYS[1] ** step)) + 1 / n_rows))

@@ -67,7 +67,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.table({**batch.select(["lang", "fold"]).to_pydict(), "row": range(len(batch))})
+            rows = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
             for group in rows.group_by(["lang", "fold"]).aggregate([("row", "list")]).to_pylist():
                 for _, block in blocks(batch["text"].take(group["row_list"])):
                     _, numbers, distinct = char_grams(block, order)

@@ -130,7 +130,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float
 
 
 def _trial(models: CharacterModels) -> Column:
-    """A text's ``entropy`` and ``spread`` under its own ``lang``, and its loss at each sharpness."""
+    """A text's ``entropy`` and ``spread`` under its ``lang``, and its loss at each sharpness."""
 
     def judge(block: Block, langs: pa.Array) -> pa.Array:
         entropies, lengths = _cross_entropies(models, block)

@@ -49,7 +49,7 @@ class PieceVocabulary:
         self.piece_at_state[[states[piece.encode()] for piece in ordinary]] = [*ordinary.values()]
 
     def trie(self) -> np.ndarray:
-        """The state after a byte, at ``256 * state + byte``. It starts at 0, and 0 is a dead end."""
+        """The state after a byte, at ``256 * state + byte``. State 0 is start and dead end."""
         n_states = len(self.piece_at_state)
         table = np.zeros(256 * n_states, np.min_scalar_type(n_states))
         table[self._steps] = np.arange(1, n_states)

@@ -76,7 +76,8 @@ def fit_toxicity(
     marked = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marked = marked.agg(F.expr("int(max(int(toxic)) > 0) AS toxic"))
     sample = marked.orderBy(F.xxhash64("doc_id")).limit(max_labelled_rows)
-    texts = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_labelled_rows), "doc_id")
+    sample = broadcast_if_few(sample, max_labelled_rows)
+    texts = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = stage_table(texts.select("toxic", _terms("text").alias("terms")).distinct())
 
     telling = _telling_terms(examples).limit(max_occurrences // 2).toArrow()
@@ -106,8 +107,9 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
         whole, first, second = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{a} + {b}", a, b))
         return f"({whole} - {first} - {second})"
 
+    overall, with_term = entropy(n_toxic, n_clean), entropy("n - n_clean", "n_clean")
     without = entropy(f"{n_toxic} - n + n_clean", f"{n_clean} - n_clean")
-    evidence = f"2 * ({entropy(n_toxic, n_clean)} - {entropy('n - n_clean', 'n_clean')} - {without})"
+    evidence = f"2 * ({overall} - {with_term} - {without})"
     counts = examples.selectExpr("toxic", "explode(terms) AS term").groupBy("term")
     counts = counts.agg(F.expr("count(*) AS n"), F.expr("count_if(toxic = 0) AS n_clean"))
     telling = stage_table(counts.where(f"n > 1 AND {evidence} >= {_LEAST_EVIDENCE}"))

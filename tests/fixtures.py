@@ -15,6 +15,13 @@ from tests.bruteforce.land import Land
 from tests.village import awkward_village
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -35,13 +42,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def land(tmp_path_factory, sample_dir):
     if "TEST_TABLES" in os.environ:
-        return Land(os.path.join(os.environ["TEST_DATA_DIR"], os.environ["TEST_TABLES"]))
+        return Land(sample_folder(os.environ["TEST_TABLES"]))
     return Land(
         awkward_village().write(tmp_path_factory.mktemp("land"), sample_dir, with_sample=True)
     )

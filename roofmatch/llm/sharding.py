@@ -34,7 +34,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    row_no, segment = unused_name(rows, "row_no"), unused_name(rows, "segment")
+    row_no, segment, address = (unused_name(rows, n) for n in ("row_no", "segment", "address"))
     staged = stage_table(rows.withColumn(row_no, F.monotonically_increasing_id()))
     # One count for each partition.
     counts = dict(staged.groupBy(F.shiftright(row_no, _PLACE_BITS)).count().collect())
@@ -43,16 +43,18 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     sizes = np.stack([_even(size, per_shard) for size in _even(sent.sum(), n_shards)])
 
     matrix = CommunicationMatrix(sent, sizes.ravel(), seed % 2**64)
-    addressed = staged.withColumn("slot", _address(F.col(row_no), matrix, sizes.cumsum(1) - sizes))
-    received = addressed.withColumn(segment, F.col("slot.segment")).repartitionById(
-        sizes.size, F.col(segment)
+    first_slots = sizes.cumsum(axis=1) - sizes
+    received = (
+        staged.withColumn(address, _address(F.col(row_no), matrix, first_slots))
+        .withColumn(segment, F.col(address)["segment"])
+        .repartitionById(sizes.size, segment)
     )
     order = f"PARTITION BY {segment} ORDER BY xxhash64({seed}L, {row_no}), {row_no}"
     places = {
         "shard": F.expr(f"int({segment} DIV {per_shard})"),
-        "slot": F.expr(f"slot.first_slot + row_number() OVER ({order}) - 1"),
+        "slot": F.expr(f"{address}.first_slot + row_number() OVER ({order}) - 1"),
     }
-    return received.withColumns(places).drop(row_no, segment)
+    return received.withColumns(places).drop(row_no, segment, address)
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0) -> None:

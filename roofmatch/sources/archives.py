@@ -1,29 +1,34 @@
-"""Footprint files as they are downloaded: plain text or zip archives, told apart by extension."""
+"""Footprint files as they are downloaded: plain text or zip archives, told apart by extension.
 
+Text is UTF-8 with bad bytes replaced and without a leading byte order mark, as Spark's own text
+reader has it. Lines end at LF, CR or CRLF.
+"""
+
+import codecs
 import io
 import logging
 import urllib.request
-import zipfile
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from typing import BinaryIO
+from functools import partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roofmatch.sources.tables import spread
-from roofmatch.storage.files import load_files
-from roofmatch.storage.scratch import stage
+from roofmatch.sources.zip_entry import FirstEntry, UnreadableZip
+from roofmatch.storage.files import absolute_uris, is_hidden_file, load_files, task_file_system
+from roofmatch.storage.scratch import broadcast_if_few, stage_and_count
 
 log = logging.getLogger(__name__)
 
 _ABOUT_FILE = dict.fromkeys(["file_name", "status", "entry_name"], pa.string())
-_UNPACKED = pa.struct({**_ABOUT_FILE, "lines": pa.list_(pa.string())})
+_UNPACKED = pa.struct({"first_id": pa.int64(), **_ABOUT_FILE, "lines": pa.list_(pa.string())})
+_BLOCK_BYTES = 1 << 20
 _CHARACTERS_PER_BATCH = 8 << 20
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_TASKS_PER_CORE = 2
+_IDS_PER_TASK = 1 << 36
 
 
 def _is_download(path: str) -> bool:
@@ -37,71 +42,34 @@ def bare_path(path: str) -> str:
 
 def file_format(path: str) -> str:
     """'plain', 'zip' or 'unsupported', by the extension. Case matters."""
-    if bare_path(path).endswith((".geojson", ".json")):
+    if bare_path(path).rstrip("/").endswith((".geojson", ".json")):
         return "plain"
     return "zip" if bare_path(path).endswith(".zip") else "unsupported"
 
 
-def _open_text(file_name: str, content: bytes) -> tuple[str, str | None, BinaryIO]:
-    """A file's status, the name of the zip entry that counts, and a stream of its text."""
-    status = file_format(file_name)
-    if status != "zip":
-        return status, None, io.BytesIO(content if status == "plain" else b"")
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        first = min(archive.infolist(), key=lambda entry: entry.header_offset)
-        # The checksum is only known at the end, and a damaged entry must yield no line at all.
-        with archive.open(first) as trial:
-            while trial.read(1 << 20):
-                pass
-        return status, first.filename, archive.open(first)
-    except _ZIP_ERRORS:
-        return "unreadable", None, io.BytesIO()
-
-
-def _unpack_files(files: Iterable[tuple[str, bytes]], strict: bool) -> Iterator[pa.RecordBatch]:
-    """Each file's lines in chunks, as batches of bounded size that may span many small files."""
-    rows, n_characters = [], 0
-    for file_name, content in files:
-        status, entry_name, stream = _open_text(file_name, content)
-        if strict and status not in ("plain", "zip"):
-            raise ValueError(f"footprint file is {status}: {file_name}")
-        text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace")
-        rows.append((file_name, status, entry_name, [None]))
-        while lines := text.readlines(_CHARACTERS_PER_BATCH):
-            rows.append((file_name, status, entry_name, [line.rstrip("\n") for line in lines]))
-            n_characters += sum(map(len, lines))
-            if n_characters >= _CHARACTERS_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED))
-                rows, n_characters = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED))
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            if content.is_valid:
-                yield file_name, content.as_py()
-            else:
-                with urllib.request.urlopen(file_name, timeout=600) as response:
-                    yield file_name, response.read()
-
-
 def unpack(files: DataFrame, strict: bool = False) -> DataFrame:
     """The lines of ``file_name, content`` rows, dealt out evenly however large one file is.
 
     Every file also gives one row with a null ``line``, so that none goes unaccounted for. All rows
     carry the file's ``status`` ('plain', 'zip', 'unreadable' or 'unsupported') and ``entry_name``:
-    only the entry stored first in a zip is read. A file with null content is fetched from the URL
-    in its name. With ``strict``, a file that can't be read fails the job.
+    only the entry stored first in a zip is read. A file with null content is streamed from the URI
+    in its name. A file that can't be read is logged, or with ``strict`` fails the job.
     """
     chunks = files.select("file_name", "content").mapInArrow(
-        lambda batches: _unpack_files(_contents(batches), strict),
-        "file_name string, status string, entry_name string, lines array<string>",
+        lambda batches: _batched(_all_chunks(batches, strict)),
+        "first_id bigint, file_name string, status string, entry_name string, lines array<string>",
     )
-    lines = chunks.selectExpr(*_ABOUT_FILE, "explode(lines) AS line")
-    # A task that scans its files again meets the lines in the same order, and gives the same ids.
-    return lines.withColumn("line_id", F.monotonically_increasing_id()).repartition("line_id")
+    chunks, n_unreadable = stage_and_count(chunks, each="int(status = 'unreadable')")
+    if n_unreadable:
+        # A checksum comes last, so a damaged entry may have given lines before it was found out.
+        unreadable = chunks.where("status = 'unreadable'")
+        for file in unreadable.select("file_name").distinct().toLocalIterator():
+            log.warning("footprint file is unreadable: %s", file.file_name)
+        names = broadcast_if_few(unreadable.select("file_name"), n_unreadable)
+        chunks = chunks.join(names, "file_name", "left_anti").unionByName(unreadable)
+    lines = chunks.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (place, line)")
+    lines = lines.selectExpr(*_ABOUT_FILE, "line", "first_id + place AS line_id")
+    return lines.repartition("line_id")
 
 
 def read_footprint_files(
@@ -109,27 +77,31 @@ def read_footprint_files(
 ) -> DataFrame:
     """``line_id, line`` of all files; those that can't be read are logged, or refused if strict.
 
-    Plain files are split across tasks, and a plain path may also be a folder of files. The ids are
-    unique within the run.
+    Plain files are split across tasks, and a plain path may also be a folder of files. Zips,
+    downloads and files that Spark would hide for their name are each streamed by one task. The ids
+    are unique within the run.
     """
-    stored, downloads = {"plain": [], "zip": []}, []
+    splittable, streamed, downloads = [], [], []
     for path in dict.fromkeys(paths):
-        if file_format(path) in stored:
-            (downloads if _is_download(path) else stored[file_format(path)]).append(path)
-        elif strict:
-            raise ValueError(f"footprint file is unsupported: {path}")
-        else:
+        if file_format(path) == "unsupported":
+            if strict:
+                raise ValueError(f"footprint file is unsupported: {path}")
             log.warning("footprint file is unsupported: %s", path)
+        elif _is_download(path):
+            downloads.append(path)
+        elif file_format(path) == "zip" or is_hidden_file(spark, path):
+            streamed.append(path)
+        else:
+            splittable.append(path)
 
-    text = load_files(spark, stored["plain"], "text")
+    text = load_files(spark, splittable, "text")
     lines = text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
     lines = spread(lines, "line_id")
-    if not stored["zip"] and not downloads:
+    if not (uris := absolute_uris(spark, streamed) + downloads):
         return lines
-    unpacked = stage(unpack(_whole_files(spark, stored["zip"], downloads), strict))
-    # At most one row for each of the given paths.
-    for file in unpacked.where("status = 'unreadable'").select("file_name").collect():
-        log.warning("footprint file is unreadable: %s", file.file_name)
+    files = pa.table({"file_name": uris, "content": pa.nulls(len(uris), pa.binary())})
+    n_tasks = min(len(uris), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    unpacked = unpack(spark.createDataFrame(files).repartition(n_tasks), strict)
     others = unpacked.where("line IS NOT NULL").selectExpr("-1 - line_id AS line_id", "line")
     return lines.unionByName(others)
 
@@ -140,13 +112,61 @@ def with_own_ids(lines: DataFrame) -> DataFrame:
     return fields.selectExpr("bigint(fields[0]) AS line_id", "fields[1] AS line")
 
 
-def _whole_files(spark: SparkSession, paths: list[str], urls: list[str]) -> DataFrame:
-    frames = []
-    if paths:
-        files = load_files(spark, paths, "binaryFile")
-        frames.append(files.selectExpr("path AS file_name", "content"))
-    if urls:
-        numbers = spark.range(len(urls), numPartitions=len(urls))
-        url = F.lit(urls)[F.col("id").cast("int")]
-        frames.append(numbers.select(url.alias("file_name"), F.expr("binary(NULL) AS content")))
-    return reduce(DataFrame.unionByName, frames)
+def _all_chunks(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[tuple]:
+    for batch in batches:
+        for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            yield from _chunks(file_name, _blocks(file_name, content), strict)
+
+
+def _chunks(file_name: str, blocks: Iterator[bytes], strict: bool) -> Iterator[tuple]:
+    """``_ABOUT_FILE`` with each run of a file's lines, and at last with the null line."""
+    status, entry_name = file_format(file_name), None
+    try:
+        if status == "zip":
+            entry = FirstEntry(blocks)
+            entry_name, blocks = entry.name, entry.content()
+        if status != "unsupported":
+            yield from ((file_name, status, entry_name, lines) for lines in _lines(blocks))
+    except UnreadableZip:
+        status, entry_name = "unreadable", None
+    if strict and status not in ("plain", "zip"):
+        raise ValueError(f"footprint file is {status}: {file_name}")
+    yield file_name, status, entry_name, [None]
+
+
+def _blocks(uri: str, content: pa.BinaryScalar) -> Iterator[bytes]:
+    """A file's bytes. A failed transfer is no damage of the file: it fails the task."""
+    if content.is_valid:
+        stream = pa.BufferReader(content.as_buffer())
+    elif _is_download(uri):
+        stream = urllib.request.urlopen(uri, timeout=600)
+    else:
+        files, path = task_file_system(uri)
+        stream = files.open_input_stream(path, compression=None)
+    with stream:
+        yield from iter(partial(stream.read, _BLOCK_BYTES), b"")
+        if getattr(stream, "length", None):
+            raise ConnectionError(f"the download ended {stream.length} bytes early: {uri}")
+
+
+def _lines(blocks: Iterable[bytes]) -> Iterator[list[str]]:
+    characters = codecs.getincrementaldecoder("utf-8-sig")("replace")
+    decoder, unfinished = io.IncrementalNewlineDecoder(characters, translate=True), ""
+    for block in blocks:
+        *lines, unfinished = (unfinished + decoder.decode(block)).split("\n")
+        yield lines
+    if last := unfinished + decoder.decode(b"", final=True):
+        yield last.removesuffix("\n").split("\n")
+
+
+def _batched(chunks: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Chunks with the id of their first line, in bounded batches that may span many small files."""
+    rows, n_characters, next_id = [], 0, TaskContext.get().partitionId() * _IDS_PER_TASK
+    for *about_file, lines in chunks:
+        rows.append((next_id, *about_file, lines))
+        next_id += len(lines)
+        n_characters += len(lines) + sum(map(len, filter(None, lines)))
+        if n_characters >= _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED))
+            rows, n_characters = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED))

@@ -1,9 +1,13 @@
 """Files and folders on any file system that Spark can reach."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cache
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.session import derived_session, handed_to
@@ -23,6 +27,22 @@ def load_files(
     return handed_to(spark, lister.read.load(literal, file_format, **options))
 
 
+def is_hidden_file(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's readers pass over this file for its name, even when it is listed."""
+    return posixpath.basename(path).startswith(("_", ".")) and Location(spark, path).is_file()
+
+
+def absolute_uris(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The URIs by which tasks can open files."""
+    uri_of = cache(lambda folder: Location(spark, folder or ".").uri.rstrip("/"))
+    return [f"{uri_of(folder)}/{quote(name)}" for folder, name in map(posixpath.split, paths)]
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for an absolute URI, and the path in it. Tasks have no other."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names."""
 
@@ -40,6 +60,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self._files.isFile(self._path)
+
     def make_folder(self) -> None:
         """Create the folder and its parents."""
         self._files.mkdirs(self._path)

@@ -344,7 +344,7 @@ def unpacked(file):
             return "unreadable", None, []
     elif not name.endswith((".geojson", ".json")):
         return "unsupported", None, []
-    lines = re.split("\r\n|\r|\n", content.decode(errors="replace"))
+    lines = re.split("\r\n|\r|\n", content.decode("utf-8-sig", "replace"))
     return "plain" if entry is None else "zip", entry, lines[:-1] if lines[-1] == "" else lines
 
 

@@ -6,6 +6,7 @@ divisible by five are held out, so all rows of one footprint fall on the same si
 
 import json
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -21,13 +22,12 @@ log = logging.getLogger(__name__)
 
 FOREST = {
     "numTrees": 24,
-    "maxDepth": 8,
+    "impurity": "entropy",
     "minInstancesPerNode": 3,
     "featureSubsetStrategy": "0.5",
     "seed": 7,
 }
-# A forest has one output per class, so only this many of the commonest labels can be predicted.
-MAX_CLASSES = 100
+MIN_DEPTH, MIN_BINS = 8, 32
 
 _ROWS_PER_TASK = 200_000
 _MIN_TASKS = 4
@@ -74,9 +74,9 @@ def _examples(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _label_counts(examples: DataFrame) -> dict:
-    """The training labels that become classes, commonest first, with their numbers of rows."""
+    """All training labels, commonest first, with their numbers of rows."""
     counts = examples.where("fold = 'train'").groupBy("label").count()
-    return dict(counts.orderBy(F.desc("count"), "label").take(MAX_CLASSES))
+    return dict(counts.orderBy(F.desc("count"), "label").collect())
 
 
 def _train_and_apply(
@@ -84,19 +84,29 @@ def _train_and_apply(
 ) -> DataFrame:
     vectors = examples.withColumn("features", array_to_vector("predictors"))
     target = F.array_position(F.lit(list(counts)), F.col("label")) - 1
+    # Unless it is told their number, Spark refuses more than a hundred classes.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
     # The forest samples by partition and row order, so both must follow from the data alone.
     training = (
         vectors.where("fold = 'train'")
         .withColumn("target", target.cast("double"))
-        .where("target >= 0")
+        .withMetadata("target", classes)
         .repartition(max(sum(counts.values()) // _ROWS_PER_TASK, _MIN_TASKS), *key)
         .sortWithinPartitions(*key)
     )
-    forest = RandomForestClassifier(labelCol="target", **FOREST).fit(stage(training))
+    classifier = RandomForestClassifier(labelCol="target", **FOREST, **_tree_size(counts))
+    forest = classifier.fit(stage(training))
     forest.write().overwrite().save(f"{model_path}/forest")
     return RandomForestClassificationModel.load(f"{model_path}/forest").transform(vectors)
 
 
+def _tree_size(counts: dict) -> dict[str, int]:
+    """Enough depth and thresholds to part as many labels as are effectively in use."""
+    total = sum(counts.values())
+    bits = math.ceil(sum(n / total * math.log2(total / n) for n in counts.values()))
+    return {"maxDepth": max(MIN_DEPTH, min(2 * bits, 30)), "maxBins": max(MIN_BINS, 4 << bits)}
+
+
 def _report(results: DataFrame, model_path: str, **more: float) -> None:
     """Log the quality on the held-out rows and write it beside the model."""
     measures = "count(*) AS n_test", "avg(int(predicted <=> label)) AS accuracy"

@@ -1,7 +1,6 @@
 """The models: their labels, their quality on held-out rows, and what they may not see."""
 
 import json
-import os
 from collections import Counter
 
 import numpy as np
@@ -9,12 +8,13 @@ import pytest
 
 from roofmatch.learning.classifier import learn_class, learn_score
 from roofmatch.plans import learned
+from tests.fixtures import sample_folder
 from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
 def large_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 def area_under_roc(rows):
@@ -49,6 +49,13 @@ def test_types_beat_guessing_the_commonest(spark, large_sample):
     assert np.mean(gains) >= 0.15
 
 
+def test_each_of_many_labels_can_be_predicted(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id AS line_id", "id DIV 20 AS p_size")
+    typed = rows.selectExpr("*", "'type ' || p_size AS label")
+    right = learn_class(typed, ["line_id"], str(tmp_path)).where("predicted = label")
+    assert right.where("fold = 'test'").select("label").distinct().count() == 150
+
+
 def test_every_pair_is_scored_and_labelled_by_its_latest_verdict(spark, land):
     verdicts = land.verdicts("pair_reviews", ("line_id", "way_id"), "same_building")
     expected = []

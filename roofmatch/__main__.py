@@ -5,8 +5,10 @@ import logging
 from collections.abc import Sequence
 
 from roofmatch.jobs.diff import FOOTPRINT_FILES_SETTING, FORMATS, SOURCES, read_output, run_diff
+from roofmatch.jobs.retile import publish_tiled_geojson, tile_geojson
 from roofmatch.session import build_session
 from roofmatch.sinks.vector_tiles import publish_tiles
+from roofmatch.storage.scratch import new_folder
 
 _SWITCHES = {
     "--numbered-lines": "every footprint line starts with its id and a tab",
@@ -31,18 +33,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--source", choices=SOURCES, help="what to write (default: diff)")
     for switch, meaning in _SWITCHES.items():
         parser.add_argument(switch, action="store_true", help=meaning)
-    parser.add_argument("--publish-to", help="also publish the pyramid there as vector tiles")
+    parser.add_argument("--publish-to", help="also publish the output there as vector tiles")
     parser.add_argument("--max-tile-bytes", type=int, help="thin published tiles to this size")
     options = vars(parser.parse_args(arguments))
     tiles_root, max_bytes = options.pop("publish_to", None), options.pop("max_tile_bytes", None)
-    if tiles_root and options.get("output_format", "S3") != "S3":
-        parser.error("--publish-to needs the output format S3")
+    if tiles_root and options.get("output_format") == "Orc":
+        parser.error("--publish-to needs the output format S3 or GeoJson")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roofmatch").setLevel(logging.INFO)
     spark = build_session("roofmatch")
     run_diff(spark, **options)
-    if tiles_root:
+    if tiles_root and options.get("output_format") == "GeoJson":
+        table_path = new_folder(spark, "tiles")
+        tile_geojson(spark, options["output_path"], table_path)
+        publish_tiled_geojson(spark, table_path, tiles_root, max_bytes)
+    elif tiles_root:
         publish_tiles(read_output(spark, options["output_path"]), tiles_root, max_bytes)
 
 

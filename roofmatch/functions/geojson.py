@@ -57,10 +57,22 @@ def _geometry_of_type(text: str, gtype: str) -> Column:
         THEN transform(array({_parse_with_end_mark(text, feature)}), pair -> {geometry})[0] END""")
 
 
+def _as_arrays(geom: str) -> str:
+    return f"""transform({geom}.parts,
+        rings -> transform(rings, ring -> transform(ring, p -> array(p.x, p.y))))"""
+
+
+def members_text(geom: str) -> Column:
+    """The coordinates of a geometry's polygons, line or point, as items of a multi-geometry's."""
+    nested = _as_arrays(geom)
+    listed = f"""CASE {geom}.gtype WHEN 'Point' THEN to_json({nested}[0][0])
+        WHEN 'LineString' THEN to_json({nested}[0]) ELSE to_json({nested}) END"""
+    return F.expr(f"transform(array({listed}), text -> substring(text, 2, length(text) - 2))[0]")
+
+
 def geometry_text(geom: str) -> Column:
     """A geometry as GeoJSON text, with every digit needed to read the same numbers back."""
-    nested = f"""transform({geom}.parts,
-        rings -> transform(rings, ring -> transform(ring, p -> array(p.x, p.y))))"""
+    nested = _as_arrays(geom)
     by_type = " ".join(
         f"""WHEN '{gtype}' THEN to_json(named_struct(
             'type', '{gtype}', 'coordinates', {nested}{"[0]" * (_PARTS_DEPTH - depth)}))"""

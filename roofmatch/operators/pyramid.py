@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roofmatch.functions import geometry, grid
 from roofmatch.functions.grid import BIN, CELL_ZOOM, TILE, TILE_BINS
 from roofmatch.sources import BOTH
+from roofmatch.storage.scratch import stage
 
 MIN_ZOOM = 4
 
@@ -103,14 +104,14 @@ def next_zoom_features(features: DataFrame) -> DataFrame:
 
 
 def build_pyramid(rows: DataFrame) -> DataFrame:
-    """The tile features of all zooms for per-cell rows."""
-    shapes = shape_features(rows)
+    """The tile features of all zooms for per-cell rows, which are computed once."""
+    shapes = stage(shape_features(rows))
     return shapes.unionByName(overview_features(shapes))
 
 
-def in_tile_units(features: DataFrame) -> DataFrame:
+def in_tile_units(features: DataFrame, top_zoom: int = CELL_ZOOM) -> DataFrame:
     """Tile features with integer positions, unclipped, and the attributes that maps style by."""
-    weight = F.expr(f"IF(zoom < {CELL_ZOOM}, weight, NULL)")
+    weight = F.expr(f"IF(zoom < {top_zoom}, weight, NULL)")
     snapped = features.withColumns({"geom": grid.to_tile_units("geom"), "weight": weight})
     return snapped.withColumnsRenamed({"geom": "units", "has_osm": "hasOsm"})
 

@@ -1,8 +1,7 @@
 """Published vector tiles, decoded again to see what a web map will get."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roofmatch.functions.grid import TILE
 from roofmatch.functions.vector_tile import (
+    BYTES,
     FEATURE_TAGS,
     LAYER_EXTENT,
     LAYER_FEATURE,
@@ -39,38 +39,53 @@ def inspect_tiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summaries(contents: pa.Array) -> pa.Array:
-    return pa.array([_summary(content.as_py()) for content in contents], _SUMMARY)
+    tiles = (memoryview(content.as_buffer()).cast("B") for content in contents)
+    return pa.array(map(_summary, tiles), _SUMMARY)
 
 
-def _summary(tile: bytes) -> tuple[str, int, int, int]:
-    (layer,) = map(_fields, _fields(tile)[TILE_LAYER])
-    values = [_fields(value) for value in layer[LAYER_VALUE]]
+def _summary(tile: memoryview) -> tuple[str, int, int, int]:
+    """Of each feature only the tags are looked at, and equal tags are decoded once."""
+    layer, n_with_tags = defaultdict(list), Counter()
+    for field, value in _fields(_first(tile, TILE_LAYER)):
+        if field == LAYER_FEATURE:
+            n_with_tags[bytes(_first(value, FEATURE_TAGS))] += 1
+        else:
+            layer[field].append(value)
     weight = 0
-    for feature in layer[LAYER_FEATURE]:
-        tags = _varints(iter(_fields(feature)[FEATURE_TAGS][0]))
-        for key, value in zip(tags, tags):
+    for tags, n_features in n_with_tags.items():
+        numbers = _varints(tags)
+        for key, value in zip(numbers, numbers):
             if layer[LAYER_KEY][key] == b"weight":
-                weight += values[value][VALUE_INT][0]
-    name, extent = layer[LAYER_TITLE][0].decode(), layer[LAYER_EXTENT][0]
-    return name, extent, len(layer[LAYER_FEATURE]), weight
-
-
-def _varints(stream: Iterator[int]) -> Iterator[int]:
-    number = shift = 0
-    for byte in stream:
-        number |= (byte & 127) << shift
-        shift += 7
-        if byte < 128:
-            yield number
-            number = shift = 0
-
-
-def _fields(message: bytes) -> dict[int, list]:
-    """The values of a protocol buffer message by field number: integers and byte strings."""
-    fields = defaultdict(list)
-    stream = iter(message)
-    numbers = _varints(stream)
-    for tag, number in zip(numbers, numbers):
-        is_length = tag & 7 == 2
-        fields[tag >> 3].append(bytes(islice(stream, number)) if is_length else number)
-    return fields
+                weight += n_features * _first(layer[LAYER_VALUE][value], VALUE_INT)
+    name, extent = str(layer[LAYER_TITLE][0], "utf-8"), layer[LAYER_EXTENT][0]
+    return name, extent, n_with_tags.total(), weight
+
+
+def _varint(message: memoryview | bytes, place: int) -> tuple[int, int]:
+    """The number that starts at a place, and the place after it."""
+    if (byte := message[place]) < 128:
+        return byte, place + 1
+    higher, end = _varint(message, place + 1)
+    return higher << 7 | byte & 127, end
+
+
+def _varints(packed: bytes) -> Iterator[int]:
+    place = 0
+    while place < len(packed):
+        number, place = _varint(packed, place)
+        yield number
+
+
+def _fields(message: memoryview) -> Iterator[tuple[int, int | memoryview]]:
+    """The numbered fields of a protocol buffer message. Bytes are stepped over by their length."""
+    place = 0
+    while place < len(message):
+        tag, place = _varint(message, place)
+        value, place = _varint(message, place)
+        if tag & 7 == BYTES:
+            value, place = message[place : place + value], place + value
+        yield tag >> 3, value
+
+
+def _first(message: memoryview, wanted: int) -> int | memoryview:
+    return next(value for field, value in _fields(message) if field == wanted)

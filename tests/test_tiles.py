@@ -1,5 +1,6 @@
 """Published vector tiles, decoded independently, and the tables of lightened features."""
 
+import json
 from collections import Counter
 from itertools import islice
 from pathlib import Path
@@ -8,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from roofmatch.functions import geometry, grid
-from roofmatch.operators.generalize import combine_alike
 from roofmatch.operators.pyramid import build_pyramid
 from roofmatch.plans import inputs, tiles
+from roofmatch.sinks.combined import write_combined
 from roofmatch.sinks.vector_tiles import current_tile_set, publish_tiles
 from tests.bruteforce.land import grouped
+from tests.bruteforce.outputs import thinned_tiles
 from tests.bruteforce.plane import place_in_tile, signed_area, tile_square
 from tests.bruteforce.tiles import pyramid
-from tests.support import assert_same_rows, stored_shape
+from tests.support import assert_same_rows, executed_plan, stored_shape
 
 
 def numbers(data):
@@ -105,6 +107,30 @@ def test_a_rerun_shows_no_stale_tile(spark, land, tmp_path):
     assert {zoom for zoom, *_ in decode_all(current_tile_set(spark, str(tmp_path)))} == {4}
 
 
+def test_one_fixed_address_leads_to_every_listed_file_after_a_rerun(spark, land, tmp_path):
+    for _ in range(2):
+        listing = tiles.write_vector_tiles(spark, land.folder, str(tmp_path)).collect()
+    (template,) = json.loads((tmp_path / "tiles.json").read_text())["tiles"]
+    folder = Path(current_tile_set(spark, str(tmp_path)))
+    for tile in listing:
+        file = tmp_path / template.format(z=tile.zoom, x=tile.tile_col, y=tile.tile_row)
+        assert (file, file.stat().st_size) == (folder / tile.path, tile.n_bytes)
+
+
+def test_the_geojson_route_ends_in_files_with_the_kept_features(spark, land, tmp_path):
+    listing = tiles.publish_geojson_tiles(spark, land.folder, str(tmp_path))
+    expected = list(thinned_tiles(land.diff.rows))
+    assert_same_rows(listing.drop("path", "n_bytes"), [(*row[:3], row[-1]) for row in expected])
+    decoded = decode_all(current_tile_set(spark, str(tmp_path)))
+    for *tile, n_features, _, _ in expected:
+        assert sum(about.get("weight", 1) for about, *_ in decoded[*tile]) == n_features
+
+
+def test_the_pyramid_computes_its_rows_once(spark, land, capsys):
+    features = build_pyramid(inputs.comparison(spark, land.folder).rows())
+    assert "Join" not in executed_plan(features, capsys)
+
+
 def test_a_budget_thins_the_crowd_and_spares_the_scattered(spark, tmp_path):
     crowd = [(f"crowd {n}", 1, 9000.0 + 11 * (n % 30), 9000.0 + 11 * (n // 30)) for n in range(900)]
     scattered = [(f"lone {n}", 200 + n, 1000.0 + 2400 * n, 1000.0) for n in range(8)]
@@ -142,11 +168,38 @@ def test_each_file_holds_one_run_of_the_curve(spark, land, tmp_path):
         assert order == list(range(order[0], order[0] + len(order)))
 
 
-def test_a_large_group_is_combined_into_several_rows(spark, land):
-    footprints = inputs.comparison(spark, land.folder).footprints
-    combined = combine_alike(footprints, ["source"], points_per_row=300).collect()
-    areas = grouped(combined, lambda row: row.kind)["area"]
-    assert len(areas) > 1
-    assert {row.geom.gtype for row in areas} == {"MultiPolygon"}
-    total = sum(stored_shape(*row.geom).area for row in areas)
-    assert total == pytest.approx(sum(footprint.shape.area for footprint in land.footprints))
+def combined_features(folder):
+    for path in folder.glob("*/*.geojson"):
+        cell = int(path.parent.name), int(path.stem)
+        for feature in map(json.loads, path.read_bytes().splitlines()):
+            yield cell, feature["properties"], feature["geometry"]
+
+
+def test_combined_features_list_their_members_unchanged(spark, land, tmp_path):
+    def group(row):
+        cell, source, feature = row
+        gtype = "Multi" + feature.shape.gtype.removeprefix("Multi")
+        return cell, source, feature.name, feature.building_type, gtype
+
+    def total(nested, depth):
+        return sum(total(part, depth - 1) for part in nested) if depth else nested
+
+    tiles.coalesce_tile_features(spark, land.folder, str(tmp_path))
+    depths = {"MultiPoint": 2, "MultiLineString": 3, "MultiPolygon": 4}
+    written = [
+        (cell, *about.values(), shape["type"], total(shape["coordinates"], depths[shape["type"]]))
+        for cell, about, shape in combined_features(tmp_path)
+    ]
+    groups = grouped(land.diff.rows, group).items()
+    assert_same_rows(written, [(*k, total([r[2].shape.points for r in rs], 3)) for k, rs in groups])
+
+
+def test_a_group_of_any_size_is_one_feature(spark, tmp_path):
+    huts = spark.range(150_000).selectExpr(
+        "id", "double(id) AS x", "0D AS y", "1 AS cell_col", "2 AS cell_row", "'bing' AS source"
+    )
+    huts = huts.selectExpr("*", "'' AS name", "'' AS building_type")
+    huts = huts.withColumn("geom", geometry.point())
+    assert write_combined(huts, str(tmp_path)).first().n_points == 150_000
+    ((_, _, shape),) = combined_features(tmp_path)
+    assert shape["coordinates"] == [[x, 0] for x in range(150_000)]

@@ -35,29 +35,37 @@ def with_nearest(footprints: DataFrame, buildings: DataFrame, radius: float) ->
 def _distances_within(candidates: DataFrame, radius: float) -> DataFrame:
     """Once per pair in reach: ``shape_id`` of a, ``id`` and ``n_copies`` of b, and ``distance``.
 
-    Each pair is exploded into its pairs of edges and aggregated again, as generated code within
-    the stage of the join. A ring's first position counts as an edge of zero length.
+    Each shape keeps the edges that come within the radius of the other's box. Those are paired
+    and aggregated again as generated code, within the stage of the join.
     """
-    edges = candidates.selectExpr(
-        "a.shape_id", "b.id", "b.n_copies", "a.geom.parts AS a_parts", "b.geom.parts AS b_parts"
+    near = (f"{_edges_near(one, other, radius)} AS {one}_edges" for one, other in ("ab", "ba"))
+    edges = (
+        candidates.selectExpr("a.shape_id", "b.id", "b.n_copies", *near)
+        # An inner generator would add a filter that computes its array a second time.
+        .selectExpr("*", "inline_outer(a_edges)")
+        .selectExpr("*", "inline_outer(b_edges)")
     )
-    for side in "ab":
-        ends = (
-            f"{position}.{axis} AS {side}_{axis}{end}"
-            for end, position in ((1, "ring[greatest(place - 1, 0)]"), (2, "tip"))
-            for axis in "xy"
-        )
-        edges = (
-            edges.selectExpr("*", f"explode({side}_parts) AS rings")
-            .selectExpr("*", "explode(rings) AS ring")
-            .selectExpr("*", "posexplode(ring) AS (place, tip)")
-            .selectExpr("* EXCEPT (rings, ring, place, tip)", *ends)
-        )
     distance = f"sqrt(min(least({_squared_distance('a', 'b')}, {_squared_distance('b', 'a')})))"
     pairs = edges.groupBy("shape_id", "id", "n_copies").agg(F.expr(f"{distance} AS distance"))
     return pairs.where(f"distance <= {radius}D")
 
 
+def _edges_near(one: str, other: str, radius: float) -> str:
+    """The edges of one shape in reach of the other's box. A ring's first position is one too."""
+    ends = ", ".join(
+        f"{position}.{axis} AS {one}_{axis}{end}"
+        for end, position in ((1, "ring[greatest(place - 1, 0)]"), (2, "tip"))
+        for axis in "xy"
+    )
+    in_reach = " AND ".join(
+        f"least(edge.{one}_{axis}1, edge.{one}_{axis}2) - {other}.{axis}max <= {radius}D AND "
+        f"{other}.{axis}min - greatest(edge.{one}_{axis}1, edge.{one}_{axis}2) <= {radius}D"
+        for axis in "xy"
+    )
+    by_ring = f"ring -> transform(ring, (tip, place) -> struct({ends}))"
+    return f"filter(flatten(transform(flatten({one}.geom.parts), {by_ring})), edge -> {in_reach})"
+
+
 def _squared_distance(one: str, other: str) -> str:
     """From the tip of one edge to the nearest point of the other: its tail, its tip or between."""
     dx, dy = (f"({other}_{axis}2 - {other}_{axis}1)" for axis in "xy")

@@ -2,13 +2,13 @@
 
 Three things keep it even:
 
-* Copies of a geometry are merged before the join, on the map side first, so a pile of them
-  counts as one shape. Callers join the result back to features by ``shape_id``.
+* Copies of a geometry count as one shape, and callers join the result back to features by
+  ``shape_id``. Large piles are found from ids alone and send one copy. Other copies are merged
+  where they meet for the join, so geometry is shuffled and sorted once.
 * The join key is a square of 76 m, not the 10 km cell, so a dense cell is thousands of keys.
-  A square has room for a few hundred buildings; should overlapping shapes overfill one, adaptive
-  execution splits it like any hot key.
-* The few shapes that would cover many such squares meet their partners on squares of 1.2 km.
-  Other shapes take part in that only in cells where there is such a one.
+  A square has room for a few hundred buildings.
+* The few shapes that would cover many such squares meet their partners on squares of 1.2 km, each
+  salted by the partner. Other shapes take part in that only in cells where there is such a one.
 
 Shapes in cells where the other side has nothing mostly stay out of the join altogether.
 """
@@ -27,25 +27,24 @@ COARSE_ZOOM = 15
 # A shape is *wide* if its box covers more than about this many fine squares.
 MAX_FINE_SQUARES = 64
 
+SALTS = 8
+# From this many copies on a shape is a pile. The largest piles are broadcast, at 50 bytes each.
+PILE_COPIES = 32
+_MAX_PILES = 200_000
+
 # Each pair meets in exactly one lane. Lane 0, on fine squares, joins two shapes that aren't wide.
-# On coarse squares, lane 1 joins a wide a with any b, and lane 2 any other a with a wide b.
+# On coarse squares, lanes above 0 join a wide a with any b, which picks the lane, and lanes below 0
+# join a wide b with any other a, which picks it.
+_SALT = f"1 + int(pmod(xxhash64(shape_id), {SALTS}))"
 _LANES = {
-    "a": "CASE WHEN is_wide THEN array(1) WHEN near_wide THEN array(0, 2) ELSE array(0) END",
-    "b": "CASE WHEN is_wide THEN array(1, 2) WHEN near_wide THEN array(0, 1) ELSE array(0) END",
+    "a": f"""CASE WHEN is_wide THEN sequence(1, {SALTS})
+        WHEN near_wide THEN array(0, -({_SALT})) ELSE array(0) END""",
+    "b": f"""CASE WHEN is_wide THEN array_append(sequence(-{SALTS}, -1), {_SALT})
+        WHEN near_wide THEN array(0, {_SALT}) ELSE array(0) END""",
 }
 # Cells folded onto 512 by 512 places, so that a list of them is small enough to broadcast.
 _FOLDED_CELL = "cell_col % 512 * 512 + cell_row % 512 AS folded_cell"
-_OF_SHAPE = "geom, area, x, y, n_cells"
-
-
-def _distinct_shapes(placed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each shape once per cell, with ``n_copies`` and their lowest ``id``."""
-    merged = placed.groupBy("shape_id", *scope, *CELL).agg(
-        F.expr("count(*) AS n_copies"),
-        F.expr("min(id) AS id"),
-        F.expr(f"first(struct({_OF_SHAPE}, {', '.join(BOX)})) AS shape"),
-    )
-    return merged.selectExpr("* EXCEPT (shape)", "shape.*", _FOLDED_CELL)
+_OF_SHAPE = ", ".join(["geom", "area", "x", "y", "n_cells", *BOX])
 
 
 def candidate_pairs(
@@ -55,15 +54,15 @@ def candidate_pairs(
 
     Both sides are features placed in cells, side ``a`` with the same margin. Only rows that agree
     in the ``scope`` columns are paired. A pair comes once per cell, as the structs ``a`` and ``b``
-    of ``shape_id, id, n_copies, geom, area, x, y`` and ``n_cells``.
+    of ``shape_id, id, n_copies, geom, area, x, y, n_cells`` and the bounding box.
     """
     boxes_meet = " AND ".join(
-        f"a_{axis}min - {margin}D <= b_{axis}max AND b_{axis}min <= a_{axis}max + {margin}D"
+        f"a.{axis}min - {margin}D <= b.{axis}max AND b.{axis}min <= a.{axis}max + {margin}D"
         for axis in "xy"
     )
     in_first_common_square = "(a_westmost OR b_westmost) AND (a_northmost OR b_northmost)"
     shared = F.broadcast(_shared_cells(a, b, margin))
-    a, b = (_distinct_shapes(side, scope).join(shared, "folded_cell") for side in (a, b))
+    a, b = (_without_piles(side, scope).join(shared, "folded_cell") for side in (a, b))
     # The planner doesn't see how much the explodes add, and must not broadcast on its estimate.
     left = _by_square(a, "a", scope, margin).hint("merge")
     right = _by_square(b, "b", scope, 0.0).drop(*CELL)
@@ -71,6 +70,28 @@ def candidate_pairs(
     return pairs.selectExpr(*scope, *CELL, "a", "b")
 
 
+def boxes_meeting(placed: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The ``id`` of each bounding box, as often as it meets that of a placed feature."""
+    shapeless = (f"double(NULL) AS {name}" for name in ("geom", "area", "x", "y", "n_cells"))
+    in_cells = (
+        boxes.withColumns(grid.tiles_of_box(CELL_ZOOM))
+        .selectExpr("*", "explode(sequence(first_col, last_col)) AS cell_col", "id AS shape_id")
+        .selectExpr("*", "explode(sequence(first_row, last_row)) AS cell_row", *shapeless)
+    )
+    return candidate_pairs(placed, in_cells).select("b.id")
+
+
+def _without_piles(placed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``n_copies`` and ``folded_cell``. Of a pile, only the lowest id stays for all."""
+    shape = ["shape_id", *scope, *CELL]
+    sizes = placed.groupBy(*shape).agg(
+        F.expr("count(*) AS n_copies"), F.expr("min(id) AS first_id")
+    )
+    piles = sizes.where(f"n_copies >= {PILE_COPIES}").orderBy(F.desc("n_copies")).limit(_MAX_PILES)
+    kept = placed.join(F.broadcast(piles), shape, "left").where("id = coalesce(first_id, id)")
+    return kept.fillna({"n_copies": 1}).selectExpr("*", _FOLDED_CELL)
+
+
 def _is_wide(margin: float) -> str:
     side = WORLD / 2**FINE_ZOOM
     across, down = (f"(({axis}max - {axis}min + 2 * {margin}D) / {side}D + 1)" for axis in "xy")
@@ -78,19 +99,23 @@ def _is_wide(margin: float) -> str:
 
 
 def _shared_cells(a: DataFrame, b: DataFrame, margin: float) -> DataFrame:
-    """Each ``folded_cell`` in which both sides have a shape; ``near_wide`` if one is wide."""
+    """Each ``folded_cell`` in which both sides have a shape, and whether each has a wide one."""
     a = a.selectExpr(_FOLDED_CELL, f"{_is_wide(margin)} AS is_wide", "true AS is_a")
     b = b.selectExpr(_FOLDED_CELL, f"{_is_wide(0.0)} AS is_wide", "false AS is_a")
     return (
         a.unionByName(b)
         .groupBy("folded_cell")
-        .agg(F.expr("bool_or(is_wide) AS near_wide"), F.expr("min(is_a) != max(is_a) AS is_shared"))
+        .agg(
+            F.expr("bool_or(is_wide AND NOT is_a) AS a_near_wide"),
+            F.expr("bool_or(is_wide AND is_a) AS b_near_wide"),
+            F.expr("min(is_a) != max(is_a) AS is_shared"),
+        )
         .where("is_shared")
     )
 
 
 def _by_square(shapes: DataFrame, side: str, scope: Sequence[str], margin: float) -> DataFrame:
-    """One row per shape, lane and square under the part of its box inside the cell."""
+    """One row per distinct shape, lane and square under the part of its box inside the cell."""
     per_cell = 1 << (FINE_ZOOM - CELL_ZOOM)
     corners = grid.tiles_of_box(FINE_ZOOM, margin)
     within_cell = {
@@ -102,23 +127,37 @@ def _by_square(shapes: DataFrame, side: str, scope: Sequence[str], margin: float
     west, east, north, south = (
         f"shiftright({corner}, IF(lane = 0, 0, {FINE_ZOOM - COARSE_ZOOM}))" for corner in corners
     )
-    return (
+    copies = (
         shapes.withColumns(corners)
         .withColumns(within_cell)
-        .selectExpr("*", f"{_is_wide(margin)} AS is_wide")
+        .selectExpr("*", f"{_is_wide(margin)} AS is_wide", f"{side}_near_wide AS near_wide")
         .selectExpr("*", f"explode({_LANES[side]}) AS lane")
         .selectExpr("*", f"explode(sequence({west}, {east})) AS col")
         .selectExpr("*", f"explode(sequence({north}, {south})) AS row")
         .selectExpr(
             f"shiftleft(shiftleft(bigint(lane), {FINE_ZOOM}) + col, {FINE_ZOOM}) + row AS square",
-            f"col = {west} AS {side}_westmost",
-            f"row = {north} AS {side}_northmost",
             *scope,
-            *CELL,
-            *(f"{name} AS {side}_{name}" for name in BOX),
-            f"struct(shape_id, id, n_copies, {_OF_SHAPE}) AS {side}",
+            "shape_id",
+            "id",
+            "n_copies",
+            f"""struct({_OF_SHAPE}, cell_col, cell_row,
+                col = {west} AS {side}_westmost, row = {north} AS {side}_northmost) AS shape""",
         )
     )
+    # This aggregation sorts by its keys, and the join takes over its partitions and their order.
+    merged = (
+        copies.repartition("square", *scope)
+        .groupBy("square", *scope, "shape_id")
+        .agg(*map(F.expr, ["min(id) AS id", "sum(n_copies) AS n_copies", "first(shape) AS shape"]))
+    )
+    return merged.select("*", "shape.*").selectExpr(
+        "square",
+        f"{side}_westmost",
+        f"{side}_northmost",
+        *scope,
+        *CELL,
+        f"struct(shape_id, id, n_copies, {_OF_SHAPE}) AS {side}",
+    )
 
 
 def relate(candidates: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The matching rules on cases with known answers, and the spatial join under strain."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells
@@ -11,7 +13,7 @@ from roofmatch.storage import scratch
 from tests.bruteforce.land import Diff, Feature
 from tests.bruteforce.plane import Shape, box, project, tile_of
 from tests.support import assert_same_rows, executed_plan, features_of
-from tests.village import CELL_BORDER, U_SHAPE
+from tests.village import CELL_BORDER, U_SHAPE, circle
 
 
 def plot(*rings, gtype="Polygon", north=0):
@@ -102,3 +104,20 @@ def test_the_spatial_join_is_a_shuffled_equi_join(spark, capsys):
     assert "SortMergeJoin [square" in plan
     assert "Cartesian" not in plan
     assert "NestedLoop" not in plan
+
+
+def test_each_side_shuffles_and_sorts_its_geometry_once(spark, capsys):
+    sides = (features_of(spark, source, [plot(box(0, 0, 9, 9))]) for source in ("bing", "osm"))
+    candidate_pairs(*map(in_cells, sides)).explain("formatted")
+    with_geometry = r"\) (Exchange|Sort)\nInput .*\b(?:geom|shape|first|a|b)#"
+    assert re.findall(with_geometry, capsys.readouterr().out) == ["Exchange", "Sort"] * 2
+
+
+def test_a_wide_ring_meets_its_huts_in_several_tasks(spark):
+    spots = range(0, 710, 5)
+    huts = features_of(spark, "bing", [plot(box(x, y, x + 3, y + 3)) for x in spots for y in spots])
+    ring = features_of(spark, "osm", [plot(circle(355, 355, 520, 200))])
+    pairs = candidate_pairs(in_cells(huts), in_cells(ring))
+    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == len(spots) ** 2 > 20_000
+    assert max(loads) < sum(loads) / 2

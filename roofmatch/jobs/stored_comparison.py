@@ -7,10 +7,11 @@ from roofmatch.jobs.stored_map import snapshot_change
 from roofmatch.operators import pyramid, units
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells, restricted_to
-from roofmatch.operators.edits import ELEMENT, effective_edits, reshaped_buildings
+from roofmatch.operators.edits import ELEMENT, effective_edits
 from roofmatch.operators.features import stage_features
 from roofmatch.sources import ways
 from roofmatch.sources.footprints import footprint_outlines
+from roofmatch.storage.key_ranges import Keys
 from roofmatch.storage.scratch import (
     broadcast_if_few,
     stage,
@@ -24,7 +25,10 @@ _ROW_COLUMNS = [*CELL, "source", "id", "name", "building_type", "geom", "shape_i
 
 
 class StoredComparison:
-    """The tables 'elements', 'footprints', 'buildings', 'rows' and maybe 'tiles', kept in step."""
+    """The tables 'elements', 'footprints', 'buildings', 'rows' and maybe 'tiles', kept in step.
+
+    The index 'uses' leads from a node to the building ways that use it, or once did.
+    """
 
     def __init__(self, store: Store):
         self.store = store
@@ -39,12 +43,13 @@ class StoredComparison:
         rows = stage(comparison.rows().select(*_ROW_COLUMNS))
         changes = {
             "elements": snapshot_change(elements.select(*ways.EXTRACT_COLUMNS, "version")),
-            "footprints": Change(units.clustered(units.with_unit(comparison.footprints))),
-            "buildings": Change(units.clustered(units.with_unit(comparison.buildings))),
-            "rows": Change(rows),
+            "uses": Change(ways.node_uses(elements), order=["ref", "id"]),
+            "footprints": Change(units.with_unit(comparison.footprints), order=units.BY_UNIT),
+            "buildings": Change(units.with_unit(comparison.buildings), order=units.BY_UNIT),
+            "rows": Change(rows, order=[*CELL, "id"]),
         }
         if with_tiles:
-            changes["tiles"] = Change(pyramid.build_pyramid(rows))
+            changes["tiles"] = Change(pyramid.build_pyramid(rows), order=[*TILE, "feature"])
         self.store.commit(changes)
 
     def rows(self) -> DataFrame:
@@ -65,35 +70,46 @@ class StoredComparison:
         """What a batch of edits does to each table.
 
         Only the ways that the edits reach are assembled again, and only the cells that those
-        covered before or cover now are compared again. Stored geometry is read only from the
-        units of those cells, and for a batch of moderate size no stored table is shuffled.
+        covered before or cover now are compared again. Every stored table is read only around the
+        ids or places concerned, and for a batch of moderate size none is shuffled.
         """
         elements, buildings = self.store.read("elements"), self.store.read("buildings")
         effective, n_edits = stage_and_count(effective_edits(elements, edits))
-        reached, rebuilt = _rebuild(elements, effective, n_edits)
+        edited = broadcast_if_few(effective.select(*ELEMENT), n_edits)
+        visible, reached = effective.where("visible"), self._reached_ways(effective)
+        edited_map = elements.join(edited, ELEMENT, "left_anti").unionByName(visible)
+        rebuilt = units.with_unit(stage_features(ways.outlines_of(edited_map, reached)))
 
-        before_and_after = buildings.join(reached, "id", "left_semi").unionByName(rebuilt)
+        before_and_after = reached.pick(buildings).unionByName(rebuilt)
         cells = stage_keys(in_cells(before_and_after).select(*CELL).distinct())
-        buildings = buildings.join(reached, "id", "left_anti").unionByName(rebuilt)
+        buildings = buildings.join(reached.values, "id", "left_anti").unionByName(rebuilt)
         footprints, nearby = self.store.read("footprints"), units.may_cover(cells)
         sides = (restricted_to(side.where(nearby), cells) for side in (footprints, buildings))
         rows = Comparison(*stage_together(*sides)).rows().select(*_ROW_COLUMNS)
         changes = {
             "elements": Change(effective, ELEMENT),
-            "buildings": Change(rebuilt, ["id"], replaces=reached),
+            "uses": Change(ways.node_uses(visible)),
+            "buildings": Change(rebuilt, ["id"], replaces=reached.values),
         }
         if self.store.has("tiles"):
             rows = stage(rows)
             changes["tiles"] = self._tile_change(rows, cells)
         return {**changes, "rows": Change(rows, CELL, replaces=cells)}
 
+    def _reached_ways(self, effective: DataFrame) -> Keys:
+        """The ``id`` of the edited ways, and of those that the index lists for an edited node."""
+        nodes = Keys.of(effective.where("type = 'node'").selectExpr("id AS ref"), "ref")
+        users = nodes.pick(self.store.read("uses")).select("id")
+        return Keys.of(effective.where("type = 'way'").select("id").union(users).distinct(), "id")
+
     def _tile_change(self, rows: DataFrame, cells: DataFrame) -> Change:
         """New features for the cells whose rows now look different, and for their ancestors.
 
         An ancestor's dots are merged from the new shapes under it and from the stored features of
         the untouched tiles next to the changed ones. The rest of the pyramid isn't needed.
         """
-        before = self.rows().join(cells, CELL, "left_semi")
+        before = self.rows().where(Keys.of(cells, "cell_col").in_ranges)
+        before = before.join(cells, CELL, "left_semi")
         seen = before.unionByName(rows).groupBy(*CELL, "source", "id", "shape_id").count()
         stale = pyramid.with_ancestors(pyramid.cells_as_tiles(seen.where("count = 1")))
         stale = stage_keys(stale.select(*TILE).distinct())
@@ -104,23 +120,7 @@ class StoredComparison:
             "2 * tile_col + child % 2 AS tile_col",
             "2 * tile_row + shiftright(child, 1) AS tile_row",
         )
-        beside = self.tiles().join(children, TILE, "left_semi").join(stale, TILE, "left_anti")
+        beside = self.tiles().where(Keys.of(children, "tile_col").in_ranges)
+        beside = beside.join(children, TILE, "left_semi").join(stale, TILE, "left_anti")
         dots = pyramid.overview_features(shapes.unionByName(beside))
         return Change(shapes.unionByName(dots), TILE, replaces=stale)
-
-
-def _rebuild(
-    elements: DataFrame, effective: DataFrame, n_edits: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` of every way that the effective edits reach, and the features of those now."""
-    edited = broadcast_if_few(effective.select(*ELEMENT), n_edits)
-    visible = effective.where("visible")
-    redrawn = ways.building_ways(visible.unionByName(reshaped_buildings(elements, edited)))
-    redrawn, n_refs = stage_and_count(redrawn, each="greatest(n_points, 1)")
-    reached = effective.where("type = 'way'").select("id").unionByName(redrawn.select("id"))
-
-    edited_map = elements.join(edited, ELEMENT, "left_anti").unionByName(visible)
-    used = broadcast_if_few(redrawn.selectExpr("explode(refs) AS ref"), n_refs)
-    nodes = ways.node_positions(edited_map).join(used, "ref", "left_semi")
-    rebuilt = stage_features(ways.as_outlines(ways.assemble(redrawn, nodes, how="inner")))
-    return broadcast_if_few(reached, n_edits + n_refs), units.with_unit(rebuilt)

@@ -8,8 +8,8 @@ from roofmatch.storage.store import Change, Store
 
 
 def snapshot_change(elements: DataFrame) -> Change:
-    """A snapshot as the first content of a table of elements: each once, and visible."""
-    return Change(elements.dropDuplicates(ELEMENT).withColumn("visible", F.lit(True)))
+    """A snapshot as the first content of a table of elements: each once, visible, in order."""
+    return Change(elements.dropDuplicates(ELEMENT).withColumn("visible", F.lit(True)), order=["id"])
 
 
 class StoredMap:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.sources.ways import tagged_buildings
-from roofmatch.storage.scratch import stage_keys
+from roofmatch.storage.key_ranges import Keys
 
 ELEMENT = ["id", "type"]
 
@@ -13,25 +12,14 @@ def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     """Per element, the highest version among the edits, if it is higher than the current one.
 
     ``current`` has ``visible`` and keeps deleted elements, so that an old version that is replayed
-    can't revive one. The result has its columns.
+    can't revive one. It is read only around the edited ids. The result has its columns.
     """
     content = ", ".join(name for name in current.columns if name not in ELEMENT)
     newest = edits.groupBy(*ELEMENT).agg(F.expr(f"max_by(struct({content}), version) AS row"))
-    known = current.join(stage_keys(edits.select(*ELEMENT)), ELEMENT, "left_semi")
+    known = Keys.of(edits, "id").pick(current)
     return (
         newest.select(*ELEMENT, "row.*")
         .join(known.selectExpr(*ELEMENT, "version AS known_version"), ELEMENT, "left")
         .where("known_version IS NULL OR version > known_version")
         .select(*current.columns)
     )
-
-
-def reshaped_buildings(current: DataFrame, edited: DataFrame) -> DataFrame:
-    """The building ways that aren't among the ``edited`` elements but use a node that is.
-
-    A way comes once for every use of such a node.
-    """
-    ways = tagged_buildings(current).join(edited, ELEMENT, "left_anti")
-    edited_nodes = edited.where("type = 'node'").selectExpr("id AS ref")
-    uses = ways.selectExpr("*", "explode(nds.ref) AS ref")
-    return uses.join(edited_nodes, "ref", "left_semi").drop("ref")

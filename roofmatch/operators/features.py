@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roofmatch.functions import geometry
 from roofmatch.functions.preparation import prepare, prepare_if_valid
 from roofmatch.functions.tile_runs import tile_count
+from roofmatch.sources import MAPPED
 from roofmatch.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,9 @@ def unchecked_features(outlines: DataFrame) -> DataFrame:
 def stage_features(outlines: DataFrame) -> DataFrame:
     """The features of the valid outlines, computed once. Logs how many were dropped as invalid."""
     seen = Observation()
-    report = "max(source) AS source", "count(prepared) AS kept", "count(defect) AS dropped"
+    # A building way is a geometry even if it lacks nodes; a line without a Feature is none.
+    dropped = f"count_if(defect IS NOT NULL OR lonlat IS NULL AND source = '{MAPPED}') AS dropped"
+    report = "max(source) AS source", "count(prepared) AS kept", dropped
     features = stage(features_of_checked(checked(outlines).observe(seen, *map(F.expr, report))))
     log.info("%(source)s: kept %(kept)d geometries and dropped %(dropped)d as invalid", seen.get)
     return features

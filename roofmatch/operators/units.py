@@ -10,6 +10,8 @@ from roofmatch.functions.grid import CELL, CELL_ZOOM
 UNIT_ZOOM = 6
 # The unit of a feature that reaches into more than one.
 SEVERAL = -1
+# The order of a stored table of features that is looked up by area and by id.
+BY_UNIT = ("unit", "id")
 
 
 def _number(col: str, row: str) -> str:

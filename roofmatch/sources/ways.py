@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from roofmatch.functions import geometry, tags
 from roofmatch.sources import MAPPED
 from roofmatch.sources.tables import spread
+from roofmatch.storage.key_ranges import Keys
+from roofmatch.storage.scratch import stage
 
 EXTRACT_COLUMNS = ["id", "type", "tags", "lat", "lon", "nds"]
 
@@ -32,6 +34,11 @@ def tagged_buildings(elements: DataFrame, kind: str = "way") -> DataFrame:
     return elements.where(f"type = '{kind}'").where(tags.has_building_tag())
 
 
+def node_uses(elements: DataFrame) -> DataFrame:
+    """``ref, id`` for every node of every building way: an index from nodes to their ways."""
+    return tagged_buildings(elements).selectExpr("explode(array_distinct(nds.ref)) AS ref", "id")
+
+
 def distinct_ways(elements: DataFrame, *columns: str) -> DataFrame:
     """``id``, node ``refs``, ``n_points, gtype`` and further columns of every way, once."""
     ways = elements.where("type = 'way'").selectExpr("id", "nds.ref AS refs", *columns).distinct()
@@ -83,4 +90,11 @@ def as_outlines(assembled: DataFrame) -> DataFrame:
 def building_outlines(elements: DataFrame) -> DataFrame:
     """The outlines of the building ways. Nodes and relations are never buildings here."""
     ways = building_ways(spread(tagged_buildings(elements), "id"))
-    return as_outlines(assemble(ways, node_positions(elements), how="inner"))
+    return as_outlines(assemble(ways, node_positions(elements)))
+
+
+def outlines_of(elements: DataFrame, way_ids: Keys) -> DataFrame:
+    """The ``building_outlines`` of some ways, for which only their own nodes are shuffled."""
+    ways = stage(building_ways(way_ids.pick(elements)))
+    node_ids = Keys.of(ways.selectExpr("explode(refs) AS id"), "id")
+    return as_outlines(assemble(ways, node_positions(node_ids.pick(elements))))

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from roofmatch.session import run_together
 from roofmatch.storage.files import Location
+from roofmatch.storage.scratch import stage
 
-# A keyed table with more parts than this has all but its first merged, to keep reading cheap.
+# A table with more parts than this has its newest ones merged, to keep records and reading cheap.
 MAX_PARTS = 12
 
 
@@ -29,12 +30,14 @@ class Change:
     """Rows to add to a table.
 
     Without ``key`` they are appended. With it they replace the stored rows of the same key, or
-    those whose key is in ``replaces``, which can also name keys that get no new rows.
+    those whose key is in ``replaces``, which can also name keys that get no new rows. The
+    ``order`` of a table's first change holds for all its files, so that readers can skip by it.
     """
 
     rows: DataFrame
     key: Sequence[str] = ()
     replaces: DataFrame | None = None
+    order: Sequence[str] = ()
 
 
 class Store:
@@ -61,22 +64,21 @@ class Store:
     def commit(self, changes: Mapping[str, Change], **progress: Any) -> None:
         """Apply changes to any number of tables and record progress, as one step."""
         record = self._latest()
-        parts = run_together(self.spark, (partial(self._write, *item) for item in changes.items()))
-        for (table, change), part in zip(changes.items(), parts):
-            new_entry = {"schema": change.rows.schema.jsonValue(), "key": [], "parts": []}
-            entry = record["tables"].setdefault(table, new_entry)
-            entry["key"] = list(change.key) or entry["key"]
-            entry["parts"].append(part)
-            if entry["key"] and len(entry["parts"]) > MAX_PARTS:
-                entry["parts"][1:] = [self._write(table, self._merged(entry, entry["parts"][1:]))]
+        for table, change in changes.items():
+            schema, order = change.rows.schema.jsonValue(), list(change.order)
+            new_entry = {"schema": schema, "key": [], "order": order, "parts": []}
+            record["tables"].setdefault(table, new_entry)
+        entries = record["tables"]
+        additions = (partial(self._add, table, entries[table], changes[table]) for table in changes)
+        run_together(self.spark, additions)
         record["progress"].update(progress)
         self._publish(record)
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one part, for when its changes have grown large next to it."""
         record = self._latest()
-        whole = Change(self.read(table).hint("rebalance"))
-        record["tables"][table]["parts"] = [self._write(table, whole)]
+        entry = record["tables"][table]
+        entry["parts"] = [self._write(table, entry, Change(self.read(table)), rebalance=True)]
         self._publish(record)
 
     def _record(self, number: int) -> Location:
@@ -94,11 +96,29 @@ class Store:
         number = record["number"] + 1
         self._record(number).publish_text(json.dumps({**record, "number": number}))
 
-    def _write(self, table: str, change: Change) -> dict:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        part, frames = {"rows": folder, "replaces": None}, {folder: change.rows}
-        if change.key:
-            part["replaces"], frames[folder] = folder, change.rows.hint("rebalance")
+    def _add(self, table: str, entry: dict, change: Change) -> None:
+        """Write a change as a new part of a table's entry, and merge parts if they are too many.
+
+        An older part joins a merge only if it stems from no more commits than the newer ones, so
+        a row is rewritten a few times in all, and the table's first part never.
+        """
+        entry["key"], parts = list(change.key) or entry["key"], entry["parts"]
+        parts.append(self._write(table, entry, change, rebalance=bool(change.key)))
+        if len(parts) > MAX_PARTS:
+            sizes, first = [part.get("n_commits", 1) for part in parts], len(parts) - 2
+            while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            merged = self._write(table, entry, self._merged(entry, parts[first:]), rebalance=True)
+            parts[first:] = [{**merged, "n_commits": sum(sizes[first:])}]
+
+    def _write(self, table: str, entry: dict, change: Change, rebalance: bool) -> dict:
+        folder, rows = f"{table}/{uuid.uuid4().hex}", change.rows
+        if order := entry.get("order"):
+            # Ranges are chosen from a sample, which would compute the rows a second time.
+            rows = stage(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        elif rebalance:
+            rows = rows.hint("rebalance")
+        part, frames = {"rows": folder, "replaces": folder if change.key else None}, {folder: rows}
         if change.replaces is not None:
             part["replaces"] = f"{folder}-keys"
             frames[part["replaces"]] = change.replaces.select(*change.key).distinct()

@@ -9,7 +9,8 @@ from roofmatch.jobs.stored_comparison import StoredComparison
 from roofmatch.operators.edits import ELEMENT
 from roofmatch.operators.features import valid_features
 from roofmatch.sources import ways
-from roofmatch.storage.scratch import stage, stage_keys
+from roofmatch.storage.key_ranges import Keys
+from roofmatch.storage.scratch import stage
 from roofmatch.storage.store import Change, Store
 from roofmatch.streaming.commits import commit_batches
 
@@ -49,14 +50,18 @@ def count_building_edits(
     A way is a building by its own tags or those it has in the snapshot, since a deletion has none.
     An edit published more than ``max_delay_hours`` after it was made goes to 'too_late' instead.
     That depends on the row alone, unlike a watermark, so the counts don't depend on batching.
+    The first start stores the snapshot's building ids in order, for batches to look theirs up.
     """
+    if not store.has("known"):
+        ids = ways.tagged_buildings(snapshot).select("id").distinct()
+        store.commit({"known": Change(ids, order=["id"])})
     edited = "unix_micros(edited_at)"
     too_late = f"unix_micros(published_at) - {edited} > {max_delay_hours * _HOUR_MICROS}"
     hour = f"timestamp_micros({edited} - pmod({edited}, {_HOUR_MICROS})) AS hour_start"
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        known = ways.tagged_buildings(snapshot).selectExpr("id", "true AS was_building")
-        known = known.join(stage_keys(batch.select("id")), "id", "left_semi").distinct()
+        known = Keys.of(batch, "id").pick(store.read("known"))
+        known = known.withColumn("was_building", F.lit(True))
         relevant = batch.join(known, "id", "left").where(F.col("was_building") | has_building_tag())
         relevant = stage(relevant.drop("was_building"))
 
@@ -75,32 +80,34 @@ def assemble_new_buildings(edits: DataFrame, snapshot: DataFrame, store: Store)
     """Append each newly drawn building to 'buildings' as soon as its way and all nodes are there.
 
     Only first versions count. A node's position comes from the snapshot if that has the node, else
-    from the feed, whose new nodes are kept in 'nodes'. Incomplete ways stay in 'waiting'.
-    ``complete_at`` is when the last row that the building needs was published.
+    from the feed. ``complete_at`` is when the last row that the building needs was published.
+
+    'nodes' holds the nodes of both by id. Incomplete ways stay in 'waiting', and 'wanted' leads
+    from their nodes to them, so a batch reads only the ways and nodes that it concerns.
     """
-    old_nodes = snapshot.where("type = 'node'").selectExpr("*", "id AS ref")
+    if not store.has("nodes"):
+        store.commit({"nodes": Change(_snapshot_nodes(snapshot), order=["ref"])})
     complete_at = F.expr("max(greatest(way.published_at, node_published_at)) AS complete_at")
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        drawn = ways.building_ways(batch, "published_at")
-        new_nodes = feed_nodes = ways.node_positions(batch, "published_at AS node_published_at")
+        delivered = ways.node_positions(batch, "published_at AS node_published_at")
+        arrivals, nodes = Keys.of(delivered, "ref"), store.read("nodes")
+        new_nodes = stage(delivered.join(arrivals.pick(nodes), "ref", "left_anti"))
+        drawn = new_ways = ways.building_ways(batch, "published_at")
         if store.has("waiting"):
-            drawn = drawn.unionByName(store.read("waiting"))
-            feed_nodes = feed_nodes.unionByName(store.read("nodes"))
+            woken = Keys.of(arrivals.pick(store.read("wanted")), "id")
+            drawn = drawn.unionByName(woken.pick(store.read("waiting")))
         drawn = stage(drawn)
 
-        needed = stage_keys(drawn.selectExpr("explode(refs) AS ref"))
-        in_snapshot = old_nodes.join(needed, "ref", "left_semi")
-        in_feed = feed_nodes.join(needed, "ref", "left_semi")
-        from_feed = in_feed.join(in_snapshot, "ref", "left_anti")
-        nodes = from_feed.unionByName(ways.node_positions(in_snapshot), allowMissingColumns=True)
-        assembled = stage(ways.assemble(drawn, nodes, complete_at).drop("published_at"))
-
-        waiting = drawn.join(assembled.where("n_missing > 0"), "id", "left_semi")
+        needed = Keys.of(drawn.selectExpr("explode(refs) AS ref"), "ref")
+        placed = needed.pick(nodes.unionByName(new_nodes)).dropna(subset=["x", "y"])
+        assembled = stage(ways.assemble(drawn, placed, complete_at).drop("published_at"))
+        waiting = new_ways.join(assembled.where("n_missing > 0"), "id", "left_semi")
         return {
             "buildings": Change(valid_features(ways.as_outlines(assembled))),
-            "nodes": Change(new_nodes.hint("rebalance")),
-            "waiting": Change(waiting, ["id"], replaces=drawn),
+            "nodes": Change(new_nodes),
+            "waiting": Change(waiting, ["id"], assembled.where("n_missing = 0"), order=["id"]),
+            "wanted": Change(waiting.selectExpr("explode(refs) AS ref", "id"), order=["ref", "id"]),
         }
 
     first_versions = _first_deliveries(edits.where("visible AND version = 1"))
@@ -110,3 +117,10 @@ def assemble_new_buildings(edits: DataFrame, snapshot: DataFrame, store: Store)
 def keep_comparison_live(edits: DataFrame, comparison: StoredComparison) -> DataStreamWriter:
     """Apply every batch to a stored comparison. Versions make repeats harmless without state."""
     return commit_batches(edits, comparison.store, comparison.changes_for)
+
+
+def _snapshot_nodes(snapshot: DataFrame) -> DataFrame:
+    """Even a node without a position is kept, since it overrules the feed."""
+    position = "id AS ref", "double(lon) AS x", "double(lat) AS y"
+    unpublished = "timestamp(NULL) AS node_published_at"
+    return snapshot.where("type = 'node'").selectExpr(*position, unpublished)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from roofmatch.functions.grid import BIN, CELL, TILE
-from roofmatch.operators import pyramid
+from roofmatch.operators import pyramid, units
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells
 from roofmatch.operators.features import (
@@ -37,12 +37,16 @@ def ingest_footprints(lines: DataFrame, store: Store) -> DataStreamWriter:
 def tag_footprints(lines: DataFrame, buildings: DataFrame, store: Store) -> DataStreamWriter:
     """Append each new footprint to 'tagged', with what it touches and matches among ``buildings``.
 
-    ``buildings`` are stored features. A batch is compared only with those in its own cells.
+    The first start stores these features by area. A batch reads only those of its own units, and
+    is compared only with those in its own cells.
     """
+    if not store.has("buildings"):
+        store.commit({"buildings": Change(units.with_unit(buildings), order=units.BY_UNIT)})
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
         footprints = stage_features(footprint_outlines(batch))
-        return {"tagged": Change(Comparison.around(footprints, buildings).tagged_footprints())}
+        nearby = store.read("buildings").where(units.may_cover(in_cells(footprints)))
+        return {"tagged": Change(Comparison.around(footprints, nearby).tagged_footprints())}
 
     return commit_batches(lines.dropDuplicates(["line_id"]), store, changes_for)
 

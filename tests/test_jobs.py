@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from itertools import cycle
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,24 @@ def test_orc_output_is_overwritten_with_the_comparison(spark, land, files, tmp_p
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.parametrize(("source", "output_format"), [("bing", "GeoJson"), ("osm", "Orc")])
+def test_one_cleaned_input_can_be_written(spark, land, files, tmp_path, source, output_format):
+    run_diff(spark, files["map.orc"], str(tmp_path), files["lines.zip"], 8, output_format, source)
+    written = summarize(read_output(spark, str(tmp_path), output_format))
+    expected = outputs.with_boxes(outputs.rows_of_source(land, source))
+    assert_same_rows(written.select(*DESCRIPTION, *BOX), expected)
+
+
+def test_a_run_over_many_files_reads_them_all_whatever_their_names(spark, land, files, tmp_path):
+    paths, output = [], str(tmp_path / "output")
+    for prefix, file in zip(cycle(["", "_", "."]), land.table("footprint_archives")):
+        paths.append(f"{tmp_path}/{prefix}{file['file_name']}")
+        Path(paths[-1]).write_bytes(file["content"])
+    run_diff(spark, files["map.orc"], output, None, 8, "Orc", footprint_files=paths)
+    written = summarize(read_output(spark, output, "Orc")).select(*DESCRIPTION, *BOX)
+    assert_same_rows(written, outputs.with_boxes(land.archived_diff.rows))
+
+
 def test_geojson_output_is_plain_json_and_can_be_tiled(spark, land, files, tmp_path):
     output = str(tmp_path / "lines")
     run_diff(spark, files["map.orc"], output, files["lines.geojson"], 8, "GeoJson")

@@ -1,17 +1,39 @@
 """Reading footprint lines and files. All broken content here is made up for the tests."""
 
+import io
 import logging
+import tracemalloc
+import zipfile
+from itertools import batched
 
 import pytest
 
 from roofmatch.operators.features import checked, stage_features
-from roofmatch.plans import inputs
+from roofmatch.plans import ingest, inputs
 from roofmatch.sources.archives import file_format, read_footprint_files, unpack
 from roofmatch.sources.footprints import footprint_outlines, line_class, parse_lines
 from roofmatch.sources.ways import read_extract
+from roofmatch.sources.zip_entry import FirstEntry, UnreadableZip
 from tests.support import assert_same_rows
 from tests.village import LINE_CASES, zipped
 
+METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+
+
+class Pipe(io.BytesIO):
+    """A target in which a zip's writer can't go back, so that sizes follow the data."""
+
+    def seek(self, *_):
+        raise OSError
+
+
+def two_entries(first, method, target=io.BytesIO, zip64=False):
+    with zipfile.ZipFile(buffer := target(), "w", method) as archive:
+        with archive.open("première", "w", force_zip64=zip64) as entry:
+            entry.write(first)
+        archive.writestr("second", "unread" * 50)
+    return buffer.getvalue()
+
 
 def lines_frame(spark, *classes):
     texts = [text for text, kind in LINE_CASES.items() if kind in classes or not classes]
@@ -38,6 +60,59 @@ def test_dropped_geometries_are_counted(spark, caplog):
     assert f"kept {kept} geometries and dropped {dropped} as invalid" in caplog.text
 
 
+def test_dropped_buildings_are_those_listed_as_invalid(spark, land, caplog):
+    with caplog.at_level(logging.INFO, "roofmatch"):
+        stage_features(inputs.mapped(spark, land.folder))
+    dropped = ingest.invalid_geometries(spark, land.folder).where("source = 'osm'").count()
+    assert f"kept {len(land.map.buildings)} geometries and dropped {dropped} as" in caplog.text
+
+
+@pytest.mark.parametrize("method", METHODS)
+@pytest.mark.parametrize("target", [io.BytesIO, Pipe])
+@pytest.mark.parametrize("zip64", [False, True])
+def test_a_zip_needs_its_first_entry_and_nothing_more(method, target, zip64):
+    content = b"".join(b"line %d PK\x07\x08\n" % n for n in range(200))
+    archive = two_entries(content, method, target, zip64)
+    front = archive[: archive.index(b"PK\x03\x04", 1)]
+    for size in (1, 7, len(archive)):
+        entry = FirstEntry(map(bytes, batched(front, size)))
+        assert (entry.name, b"".join(entry.content())) == ("première", content)
+    for damaged in (front[:-40], front[:150] + b"\x55" * 9 + front[159:]):
+        with pytest.raises(UnreadableZip):
+            list(FirstEntry([damaged]).content())
+
+
+def test_a_large_entry_passes_through_little_memory():
+    archive = two_entries(bytes(100 << 20), zipfile.ZIP_DEFLATED)
+    tracemalloc.start()
+    size = sum(map(len, FirstEntry([archive]).content()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert size == 100 << 20 > 20 * peak
+
+
+def test_files_give_the_same_lines_by_path_as_by_content(spark, tmp_path):
+    many = b"".join(b"lost %d\n" % n for n in range(300_000))
+    stored, packed = (two_entries(many, method) for method in METHODS[::3])
+    files = {
+        "_x.geojson": b"1\n",
+        "_x.zip": zipped(first="2"),
+        ".x.json": b"\xef\xbb\xbf3\r4\r",
+        "marked 100%.geojson": b"\xef\xbb\xbf5",
+        "cut #1?.zip": two_entries(b"6\r\n7", zipfile.ZIP_DEFLATED)[:90],
+        "late_damage.zip": stored.replace(b"lost 299999", b"lost 299990"),
+        "damaged_lzma.zip": packed[:500] + b"\xff" * 50 + packed[550:],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    by_path = read_footprint_files(spark, [str(tmp_path / name) for name in files])
+    by_content = unpack(spark.createDataFrame(files.items(), "file_name string, content binary"))
+    for lines in (by_path, by_content):
+        assert_same_rows(lines.select("line").dropna(), [(line,) for line in "1234567"])
+    unreadable = by_content.where("status = 'unreadable'").select("file_name")
+    assert_same_rows(unreadable, [("late_damage.zip",), ("damaged_lzma.zip",)])
+
+
 def test_files_are_read_by_extension_and_the_rest_reported(spark, tmp_path, caplog):
     files = {
         "plain [1].geojson": b"one\r\ntwo",

@@ -1,7 +1,9 @@
 """Stores change all or nothing, and intermediate results go to the shared folder."""
 
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from roofmatch.jobs.stored_footprints import StoredFootprints
@@ -11,6 +13,7 @@ from roofmatch.operators.cover import restricted_to
 from roofmatch.plans import inputs
 from roofmatch.storage import store as store_module
 from roofmatch.storage.files import Location
+from roofmatch.storage.key_ranges import MAX_RANGES, Keys
 from roofmatch.storage.scratch import shared_folder
 from roofmatch.storage.store import Change, Store
 from tests.bruteforce import updates
@@ -57,6 +60,26 @@ def test_merging_and_compacting_keep_the_rows(store, table, monkeypatch):
     assert len(store.read("t").inputFiles()) == 1
 
 
+def test_an_append_table_keeps_few_parts_in_its_order(store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    for n in range(8):
+        store.commit({"t": Change(table((9 - n, "a"), (n - 9, "a")), order=["key"])})
+    files = [urlsplit(uri).path for uri in store.read("t").inputFiles()]
+    keys = [pq.read_table(file)["key"].to_pylist() for file in files]
+    assert len(files) <= 3
+    assert all(own == sorted(own) for own in keys)
+    assert sorted(sum(keys, [])) == [*range(-9, -1), *range(2, 10)]
+
+
+def test_keys_pick_their_rows_and_let_the_scan_skip_the_gaps(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id * 10000 AS id")
+    wanted = rows.where("id BETWEEN -5000000 AND -3000000 OR id % 1000000 = 0")
+    keys = Keys.of(wanted, "id")
+    assert_same_rows(keys.pick(rows), wanted.collect())
+    assert rows.where(keys.in_ranges).count() == wanted.count() > MAX_RANGES
+    assert Keys.of(rows.limit(0), "id").pick(rows).isEmpty()
+
+
 def test_a_record_is_published_only_once(spark, tmp_path):
     record = Location(spark, str(tmp_path / "record.json"))
     record.publish_text("first")

@@ -1,6 +1,7 @@
 """Streams fed in random order and killed in mid-commit end up where a single batch would."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,11 +24,33 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def scans(spark, store, monkeypatch, capsys):
+    """The table and the pushed filters of each scan of stored rows in the plans that are staged."""
+    frame_type, found = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        rows.explain("formatted")
+        scan = rf"Location: .*{re.escape(store.path)}/(\w+)/\w+[],].*\n(PushedFilters: .*)?"
+        found.extend(re.findall(scan, capsys.readouterr().out))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return found
+
+
+def assert_scans_are_filtered(scans, **keys):
+    assert {table for table, _ in scans} == keys.keys()
+    for table, filters in scans:
+        assert re.search(rf"(In|Equal|EqualTo)\(({keys[table]}),", filters), table
+
+
 @pytest.fixture
 def replay(spark, land, store, tmp_path):
     """Run ``job(stream, store)`` over a table in three shuffled batches, crashing in the second."""
 
-    def run(name, job, crash_after_publishing):
+    def run(name, job, crash_after_publishing, commits_before=0):
         table, inbox = pq.read_table(f"{land.folder}/{name}.parquet"), tmp_path / "inbox"
         order = random.Random(7).sample(range(len(table)), len(table))
         inbox.mkdir()
@@ -35,7 +58,7 @@ def replay(spark, land, store, tmp_path):
             pq.write_table(table.take(order[part::3]), inbox / f"{part}.parquet")
         stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
         stream = stream.parquet(str(inbox))
-        crashing = CrashingStore(spark, store.path, in_commit=2, publishes=crash_after_publishing)
+        crashing = CrashingStore(spark, store.path, commits_before + 2, crash_after_publishing)
         with pytest.raises(StreamingQueryException, match="Crash"):
             job(stream, crashing).trigger(availableNow=True).start().awaitTermination()
         job(stream, store).trigger(availableNow=True).start().awaitTermination()
@@ -55,13 +78,14 @@ def test_ingested_footprints_and_their_rejects(land, store, replay):
     assert_same_rows(rejects, [row for row in classes if row[1] != "valid"])
 
 
-def test_tagged_footprints(spark, land, store, replay):
+def test_tagged_footprints(spark, land, store, replay, scans):
     def job(lines, target):
         return footprints.tag_footprints(
             lines, inputs.comparison(spark, land.folder).buildings, target
         )
 
-    replay("footprint_updates", job, crash_after_publishing=False)
+    replay("footprint_updates", job, crash_after_publishing=False, commits_before=1)
+    assert_scans_are_filtered(scans, buildings="unit")
     tagged = store.read("tagged").select(
         "id", "release_no", "has_osm", "n_touching", "n_matched", "way_id"
     )
@@ -79,11 +103,12 @@ def test_latest_elements(land, store, replay):
     assert_same_rows(store.read("latest").select(*columns), streams.latest_elements(land))
 
 
-def test_hourly_building_edits_and_those_that_came_too_late(spark, land, store, replay):
+def test_hourly_building_edits_and_those_that_came_too_late(spark, land, store, replay, scans):
     def job(feed, target):
         return edits.count_building_edits(feed, inputs.elements(spark, land.folder), target)
 
-    replay("map_changes", job, crash_after_publishing=True)
+    replay("map_changes", job, crash_after_publishing=True, commits_before=1)
+    assert_scans_are_filtered(scans, known="id")
     assert_same_rows(store.read("hours"), streams.hourly_building_edits(land))
     too_late = [
         (edit["id"], edit["version"]) for edit in streams.building_edits(land, too_late=True)
@@ -91,22 +116,25 @@ def test_hourly_building_edits_and_those_that_came_too_late(spark, land, store,
     assert_same_rows(store.read("too_late").select("id", "version"), too_late)
 
 
-def test_new_buildings(spark, land, store, replay):
+def test_new_buildings(spark, land, store, replay, scans):
     def job(feed, target):
         return edits.assemble_new_buildings(feed, inputs.elements(spark, land.folder), target)
 
-    replay("map_changes", job, crash_after_publishing=False)
+    replay("map_changes", job, crash_after_publishing=False, commits_before=1)
+    assert_scans_are_filtered(scans, nodes="ref", wanted="ref", waiting="id")
     columns = "id building_type name geom.gtype area complete_at".split()
     assert_same_rows(store.read("buildings").select(*columns), streams.new_buildings(land))
 
 
-def test_live_comparison(spark, land, store, replay):
+def test_live_comparison(spark, land, store, replay, scans):
     def job(feed, target):
         return edits.keep_comparison_live(feed, StoredComparison(target))
 
     live = StoredComparison(store)
     live.create(inputs.lines(spark, land.folder), inputs.elements(spark, land.folder))
     replay("map_changes", job, crash_after_publishing=True)
+    keys = {"elements": "id", "uses": "ref", "buildings": "id|unit", "footprints": "unit"}
+    assert_scans_are_filtered(scans, **keys)
     assert_same_rows(
         live.rows().select(*ROW_COLUMNS, "x", "y"), updates.refresh_diff_after_edits(land)
     )

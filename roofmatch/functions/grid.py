@@ -22,11 +22,15 @@ TILE = ["zoom", "tile_col", "tile_row"]
 BIN = ["bin_x", "bin_y"]
 
 
+def in_metres(axis: str, degrees: str) -> str:
+    """SQL for a longitude, on the axis 'x', or a latitude, on 'y', projected."""
+    angle = f"radians({degrees})"
+    return f"{EARTH_RADIUS} * {angle if axis == 'x' else f'ln(tan(pi() / 4 + {angle} / 2))'}"
+
+
 def to_metres(lonlat: str) -> Column:
     """A geometry in degrees, projected."""
-    x = f"{EARTH_RADIUS} * radians(p.x)"
-    y = f"{EARTH_RADIUS} * ln(tan(pi() / 4 + radians(p.y) / 2))"
-    return geometry.map_positions(lonlat, x, y)
+    return geometry.map_positions(lonlat, in_metres("x", "p.x"), in_metres("y", "p.y"))
 
 
 def to_degrees(geom: str) -> Column:

@@ -56,23 +56,24 @@ def _pairs_of_piles(comparison: Comparison, piles: DataFrame) -> DataFrame:
 def greedy_matching(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """The pairs that a pass in order of ``cost, line_id, way_id`` takes while both ends are free.
 
-    A pair that is the best of both its ends is taken whatever happens elsewhere, which settles
-    nearly everything with two aggregations. What remains is walked in order, however long
-    its chains. If that is more than ``pairs_per_task``, it is first divided into tangles that don't
-    affect each other, and each of these is walked so many pairs at a time.
+    A pair that is the best of both its ends is taken whatever happens elsewhere. That costs two
+    aggregations, and is repeated while it halves what is open. What remains are long chains. They
+    are divided into tangles that don't affect each other, and each tangle is walked in order,
+    ``pairs_per_task`` at a time.
     """
-    pairs = stage(pairs)
-    chosen = [stage(_mutually_best(pairs))]
-    while True:
+    pairs, n_open = stage_and_count(pairs)
+    chosen, is_halving = [pairs.limit(0)], True
+    while n_open:
+        if is_halving:
+            taken = _mutually_best(pairs)
+        else:
+            ranked = numbered(_with_tangles(pairs), ["component"], _RANK)
+            taken = _walked(ranked.where(f"place <= {pairs_per_task}"))
+        chosen.append(stage(taken.select(*pairs.columns)))
         for end in _ENDS:
             pairs = pairs.join(chosen[-1].select(end), end, "left_anti")
-        pairs, n_open = stage_and_count(pairs)
-        if n_open <= pairs_per_task:
-            chosen.append(_walked(pairs.withColumn("component", F.lit(0))).drop("component"))
-            break
-        ranked = numbered(_with_tangles(pairs), ["component"], _RANK)
-        foremost = ranked.where(f"place <= {pairs_per_task}")
-        chosen.append(stage(_walked(foremost).select(*pairs.columns)))
+        pairs, n_left = stage_and_count(pairs)
+        is_halving, n_open = 2 * n_left <= n_open, n_left
     return reduce(DataFrame.unionByName, chosen)
 
 

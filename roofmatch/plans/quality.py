@@ -174,14 +174,20 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, 'none' included: its pairs, and how often people found them the same building."""
     comparison, pair = inputs.comparison(spark, data_dir), ["line_id", "way_id"]
     verdicts = latest_verdicts(read_table(spark, data_dir, "pair_reviews"), pair, "same_building")
+    shapes = ["footprint_shape", "building_shape"]
+    for side, own_id, shape in zip((comparison.footprints, comparison.buildings), pair, shapes):
+        verdicts = verdicts.join(side.selectExpr(f"id AS {own_id}", f"shape_id AS {shape}"), own_id)
+    judged = verdicts.groupBy(*shapes).agg(
+        F.expr("count(*) AS n_judged"), F.expr("count_if(label) AS n_confirmed")
+    )
     return (
-        comparison.per_pair(comparison.overlaps())
-        .join(verdicts, pair, "left")
+        comparison.overlaps()
+        .join(judged, shapes, "left")
         .groupBy("rule")
         .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("count(label) AS n_judged"),
-            F.expr("avg(int(label)) AS share_confirmed"),
+            F.expr("sum(n_footprints * n_buildings) AS n_pairs"),
+            F.expr("coalesce(sum(n_judged), 0) AS n_judged"),
+            F.expr("sum(n_confirmed) / sum(n_judged) AS share_confirmed"),
         )
     )
 

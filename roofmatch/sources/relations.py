@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roofmatch.functions import geometry
 from roofmatch.functions.geometry import RING_TYPE
 from roofmatch.sources.ways import assemble, distinct_ways, node_positions, tagged_buildings
+from roofmatch.storage.scratch import stage
 
 # Whether the position ``p`` lies in or on the ``shell``: some edge passes through it, or an odd
 # number of edges pass above it.
@@ -24,19 +25,21 @@ def relation_outlines(elements: DataFrame) -> DataFrame:
     A relation is complete if it has a shell and all its member ways have a geometry. It has one
     itself if these also join up into rings.
     """
-    pieces = "collect_list(struct(id, head, tail, lonlat.parts[0][0] AS points))"
-    join_ends = F.udf(_joined_rings, f"array<{RING_TYPE}>", useArrow=True).asNondeterministic()
-    has_rings = F.expr("is_complete AND shells IS NOT NULL AND holes IS NOT NULL")
+    members = stage(_members_with_geometry(elements))
+    rings = "flatten(collect_list(rings) FILTER (WHERE {}))"
+    has_rings = F.expr("is_complete AND is_joined")
     relations = (
-        _members_with_geometry(elements)
+        members.withColumn("is_way", F.expr("is_hole IS NOT NULL"))
+        .withColumn("rings", F.expr("IF(head = tail, lonlat.parts[0], array())"))
+        .unionByName(_chained(members), allowMissingColumns=True)
         .groupBy("relation_id")
         .agg(
-            F.expr("int(count(is_hole)) AS n_ways"),
-            F.expr("bool_and(lonlat IS NOT NULL) AND bool_or(NOT is_hole) AS is_complete"),
-            F.expr(f"{pieces} FILTER (WHERE lonlat IS NOT NULL AND NOT is_hole) AS shells"),
-            F.expr(f"{pieces} FILTER (WHERE lonlat IS NOT NULL AND is_hole) AS holes"),
+            F.expr("int(count_if(is_way)) AS n_ways"),
+            F.expr("count(lonlat) = count_if(is_way) AND count_if(NOT is_hole) > 0 AS is_complete"),
+            F.expr("bool_and(rings IS NOT NULL) AS is_joined"),
+            F.expr(f"sort_array({rings.format('NOT is_hole')}) AS shells"),
+            F.expr(f"sort_array({rings.format('is_hole')}) AS holes"),
         )
-        .withColumns({"shells": join_ends("shells"), "holes": join_ends("holes")})
         .withColumn("owners", F.when(has_rings, F.expr(_owners_of_holes())))
     )
     polygons = "transform(shells, (s, i) -> array(s) || filter(holes, (h, j) -> owners[j] = i))"
@@ -59,10 +62,17 @@ def _members_with_geometry(elements: DataFrame) -> DataFrame:
     return members.join(assemble(ways, node_positions(elements), how="inner"), "id", "left")
 
 
+def _chained(members: DataFrame) -> DataFrame:
+    """``relation_id, is_hole, rings`` of the unclosed ways, which alone need Python."""
+    pieces = F.expr("collect_list(struct(id, head, tail, lonlat.parts[0][0] AS points))")
+    join_ends = F.udf(_joined_rings, f"array<{RING_TYPE}>", useArrow=True)
+    unclosed = members.where("lonlat IS NOT NULL AND head != tail")
+    return unclosed.groupBy("relation_id", "is_hole").agg(join_ends(pieces).alias("rings"))
+
+
 def _joined_rings(ways: list[Row]) -> list[list[Row]] | None:
-    """Ways joined end to end into rings; None unless each end of an unclosed one ends just two."""
-    rings = [list(way.points) for way in ways if way.head == way.tail]
-    loose = {way.id: way for way in sorted(ways) if way.head != way.tail}
+    """Unclosed ways joined end to end into rings; None unless each of their ends ends just two."""
+    rings, loose = [], {way.id: way for way in sorted(ways)}
     ending_at = defaultdict(list)
     for way in loose.values():
         ending_at[way.head].append(way.id)

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+# Arrays with a number for each of so many bytes stay in the processor's cache.
+CACHED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)

@@ -3,15 +3,15 @@
 Two similar sets share a shingle in their prefixes under any global order of the shingles. The join
 intersects that filter over several orders before it verifies a pair:
 
-1. Most documents have so many shingles of their own that a prefix can consist of nothing else.
-   They are found by counting shingles over the whole corpus, and take no further part.
-2. Equal sets are merged. The others are ordered rarest shingle first, and all sets with a given
-   shingle in their prefix gather round one of them, its pivot. No pairs are listed.
+1. Shingles are counted over the whole corpus and ordered rarest first. The prefix of most documents
+   then holds only shingles of their own, and they take no further part.
+2. Equal sets are merged. All sets with a given shingle in their prefix gather round that shingle's
+   pivot, which a family of similar sets has in common for nearly all shingles. No pairs are listed.
 3. A pivot's group is cut into tiles of bounded size. There the prefixes under further orders are
    intersected with the first, and what passes is verified (see ``prefix_filters``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.llm.blocks import blocks, changes
-from roofmatch.llm.hashing import mix
-from roofmatch.llm.packed import PackedShuffle, count_buckets, flushes
-from roofmatch.llm.prefix_filters import LINKS, link_tile
-from roofmatch.llm.shingles import count_shingles, list_shingles, shingle_sets
+from roofmatch.llm import prefix_filters
+from roofmatch.llm.blocks import Block, changes, lists, offsets_of, ranges
+from roofmatch.llm.shared_keys import HOT_OCCURRENCES, summarize_shared_keys
+from roofmatch.llm.shingles import describe_shingles, list_shingles, shingle_sets
 from roofmatch.llm.tables import stage_table
 from roofmatch.operators.components import connected_components
 from roofmatch.operators.skew import look_up
-from roofmatch.storage.scratch import broadcast_if_few, stage, stage_and_count, stage_keys
+from roofmatch.storage.scratch import broadcast_if_few, stage_and_count, stage_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -42,8 +41,8 @@ class JaccardJoin:
 
     Words and sets are those of ``shingle_sets``; shingles are compared by 64-bit hashes. A null or
     wordless text has the empty set, which is linked with nothing, and so is a row with a null id.
-    Texts of any length count whole. Rows that share an id are one document, which has the links of
-    each of its texts. Other columns are ignored.
+    Texts of any length count whole. Rows that share an id are one document, with the greatest of
+    their texts. Other columns are ignored.
     """
 
     def __init__(
@@ -53,28 +52,25 @@ class JaccardJoin:
         percent: int = SIMILARITY_PERCENT,
         n_orders: int = N_ORDERS,
         block_weight: int = BLOCK_WEIGHT,
+        hot_occurrences: int = HOT_OCCURRENCES,
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle needs a word, and a similarity is from 1 to 100 percent")
-        self._link_tile = partial(link_tile, percent=percent, n_orders=n_orders)
-        self._block_weight = block_weight
-        docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        sizes = docs.select("doc_id", count_shingles("text", width).alias("n_shingles"))
-        self._sizes, n_shingles = stage_and_count(sizes, "n_shingles")
-
-        docs = docs.dropna(subset="doc_id")
-        hopeful = stage_table(_hopeful_ids(docs, self._sizes, n_shingles, width, percent))
-        docs = docs.join(broadcast_if_few(hopeful, hopeful.count()), "doc_id", "left_semi")
-        shingled = docs.select("doc_id", list_shingles("text", width).alias("set"))
-        self._shingled = stage_table(shingled.select("doc_id", "set.*"))
-        self._sets = stage_table(_distinct_sets(self._shingled))
-        self._prefixes = stage_table(_rarest_first_prefixes(self._sets, percent))
-        self._groups = stage_table(_pivot_groups(self._prefixes, percent, block_weight))
+        self._percent, self._n_orders, self._block_weight = percent, n_orders, block_weight
+        docs = _one_text_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+        described = docs.withColumn("set", describe_shingles("text", width))
+        self._documents = stage_table(described.select("doc_id", "set.*"))
+
+        rarest = _rarest_shared(docs.dropna(subset="doc_id"), width, percent, hot_occurrences)
+        self._prefixes = stage_table(_distinct_prefixes(self._documents, rarest, percent))
+        hopeful = docs.join(stage_keys(self._prefixes.select("doc_id")), "doc_id", "left_semi")
+        shingled = hopeful.select("doc_id", list_shingles("text", width).alias("shingles"))
+        self._sets = stage_table(shingled)
 
     def copies(self) -> DataFrame:
         """``doc_id, first_id`` for each document whose set also is that of a smaller id."""
-        firsts = self._sets.select("digest", "first_id")
-        members = self._shingled.select("doc_id", "digest").join(firsts, "digest")
+        firsts = self._prefixes.selectExpr("digest", "doc_id AS first_id")
+        members = self._documents.select("doc_id", "digest").join(firsts, "digest")
         return members.where("doc_id != first_id").drop("digest")
 
     def pairs(self) -> DataFrame:
@@ -83,50 +79,56 @@ class JaccardJoin:
         A set goes by its smallest id; ``copies`` gives the others. Near copies make pairs by the
         square of their number, so prefer ``classes`` where the pairs themselves are not needed.
         """
-        members = self._groups.selectExpr(
-            "*",
-            "first_id AS component",
-            "pmod(xxhash64(set_no), n_blocks) AS block",
-            "n_blocks AS n_met",
-        )
-        return self._links(_block_pairs(members), spanning=False).distinct()
+        tiles = _block_pairs(self._groups().selectExpr("*", "n_blocks AS n_met"))
+        return self._per_tile(tiles, prefix_filters.all_pairs, prefix_filters.PAIRS).distinct()
 
     def classes(self) -> DataFrame:
-        """``doc_id, n_shingles, component_id`` for every row: the smallest id that links reach.
+        """``doc_id, n_shingles, component_id`` of each document: the smallest id that links reach.
 
         Pairs that are already connected are skipped, so near copies cost in proportion to their
-        number: each block of a group first meets only the next one, and then only the sets outside
-        the group's largest component meet all others.
+        number. Each block of a group first meets only block 0, which connects most sets to the
+        group's core. Only the others then meet all blocks.
         """
-        chained = self._groups.selectExpr(
-            "*", "first_id AS component", "pmod(xxhash64(set_no), n_blocks) AS block"
-        ).selectExpr("*", "explode(array(block - 1, block)) AS tile", "int(NULL) AS side")
-        chained = chained.where("tile BETWEEN 0 AND greatest(n_blocks - 2, 0)")
-        edges = self._links(chained, spanning=True).select("u", "v").union(self.copies())
-        edges = stage_table(edges)
-        labels = stage(connected_components(edges))
-
-        large = self._groups.where("n_blocks > 2")
-        if not large.isEmpty():
-            tiles = _block_pairs(_outsiders_first(large, labels, self._block_weight))
-            more, n_more = stage_and_count(self._links(tiles, spanning=True).select("u", "v"))
-            labels = stage(connected_components(edges.union(more))) if n_more else labels
+        connect = partial(
+            self._per_tile, function=prefix_filters.components, schema=prefix_filters.MEMBERS
+        )
+        met = "IF(block = 0, sequence(1, greatest(n_blocks - 1, 1)), array(block))"
+        tiles = self._groups().selectExpr("*", f"explode({met}) AS tile", "int(NULL) AS side")
+        members = stage_table(connect(tiles))
+        unsettled = _outsiders_first(members.where("n_blocks > 2"), self._block_weight)
+        links = members.union(connect(_block_pairs(unsettled))).where("doc_id != component")
+        edges = links.selectExpr("doc_id AS u", "component AS v").union(self.copies())
+        labels = stage_table(connected_components(stage_table(edges)))
 
         smallest = labels.groupBy("component").agg(F.expr("min(node) AS component_id"))
         linked = look_up(labels, smallest, ["component"]).withColumnRenamed("node", "doc_id")
-        return self._sizes.join(linked, "doc_id", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
+        return self._documents.join(linked, "doc_id", "left").selectExpr(
+            "doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
         )
 
-    def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links within each ``pivot, tile``."""
-        link = partial(self._link_tile, spanning=spanning)
-        filled = (
-            tiles.select("pivot", "tile", "side", "set_no", "component")
-            .join(self._prefixes, "set_no")
-            .join(self._sets.select("set_no", "shingles"), "set_no")
+    def _groups(self) -> DataFrame:
+        """``pivot, n_blocks, block, doc_id, component`` of each set in each group of several."""
+        members = self._prefixes.selectExpr("*", "explode(pivots) AS pivot")
+        groups = members.groupBy("pivot").agg(
+            F.expr(f"ceil(sum({_WEIGHT}) / {self._block_weight}) AS n_blocks"),
+            F.expr("min(size) AS least"),
+            F.expr("count(*) AS n_sets"),
+        )
+        can_match = f"n_shared * {100 + self._percent} >= {self._percent} * (size + least)"
+        grouped = look_up(members, groups.where("n_sets > 1"), ["pivot"]).where(can_match)
+        block = "pmod(xxhash64(doc_id), n_blocks) AS block"
+        return grouped.selectExpr("pivot", "n_blocks", block, "doc_id", "doc_id AS component")
+
+    def _per_tile(self, tiles: DataFrame, function: Callable, schema: str) -> DataFrame:
+        """Give the members of each ``pivot, tile`` their sets, and apply a function to them."""
+        percent, n_orders = self._percent, self._n_orders
+        return (
+            tiles.select("pivot", "tile", "n_blocks", "block", "side", "doc_id", "component")
+            .join(self._prefixes.drop("digest", "pivots"), "doc_id")
+            .join(self._sets, "doc_id")
+            .groupBy("pivot", "tile")
+            .applyInArrow(lambda tile: function(tile, percent, n_orders), schema)
         )
-        return filled.groupBy("pivot", "tile").applyInArrow(lambda tile: link(tile), LINKS)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -136,112 +138,65 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").to(docs.schema)
 
 
-def _hopeful_ids(
-    docs: DataFrame, sizes: DataFrame, n_shingles: int, width: int, percent: int
-) -> DataFrame:
-    """The ids of all documents but those proven to have more own shingles than a partner may lack.
-
-    Proof comes from one part of the hash range, a little larger than the share that may be
-    lacking. Counting no more than that shrinks the shuffle, and can only leave more ids in.
-    """
-    counted_share = min((100 - percent) / 60, 1)
-    n_buckets = count_buckets(docs.sparkSession, n_shingles * counted_share)
-    by_shingle = PackedShuffle({"shingle": np.uint32, "doc_id": np.int64}, n_buckets)
-    by_doc = PackedShuffle({"doc_id": np.int64}, n_buckets)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for rows, block in blocks(batch["text"]):
-                offsets, shingles = shingle_sets(block, width)
-                places = np.flatnonzero(shingles >> 32 < int(counted_share * 2**32))
-                n_each = np.diff(places.searchsorted(offsets))
-                yield mix(shingles[places]), np.repeat(batch["doc_id"][rows].to_numpy(), n_each)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles, ids in flushes(counted(batches)):
-            # Two holders show that a shingle is shared, so a frequent one crowds no bucket.
-            order, needed = shingles.argsort(), np.ones(len(ids), bool)
-            needed[order[2:]] = shingles[order[2:]] != shingles[order[:-2]]
-            yield by_shingle.pack(shingles[needed], shingles[needed], ids[needed])
-
-    def sole_holders(shingles: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        order, alone = shingles.argsort(), np.empty(len(ids), bool)
-        is_first = np.append(changes(shingles[order]), True)
-        alone[order] = is_first[:-1] & is_first[1:]
-        return by_doc.pack(mix(ids[alone].view(np.uint64)), ids[alone])
-
-    def tally(ids: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(ids, return_counts=True)), ["doc_id", "n_own"])
-
-    sole = by_shingle.reduce(docs.mapInArrow(send, by_shingle.schema), sole_holders, by_doc.schema)
-    own = by_doc.reduce(sole, tally, "doc_id bigint, n_own bigint")
-    is_hopeful = f"""max(n_shingles) > 0 AND (count(n_shingles) > 1
-        OR 100 * coalesce(sum(n_own), 0) <= {100 - percent} * max(n_shingles)) AS is_hopeful"""
-    verdicts = sizes.unionByName(own, allowMissingColumns=True).groupBy("doc_id")
-    return verdicts.agg(F.expr(is_hopeful)).where("is_hopeful").select("doc_id")
-
-
-def _distinct_sets(shingled: DataFrame) -> DataFrame:
-    merged = F.expr("min(doc_id) AS first_id"), F.expr("first(shingles) AS shingles")
-    sets = shingled.groupBy("digest").agg(*merged)
-    return sets.selectExpr(
-        "*", "bigint(size(shingles)) AS size", "monotonically_increasing_id() AS set_no"
-    )
-
-
-def _rarest_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_no, first_id, size, n_shared, prefix`` of the sets that share enough with the others.
-
-    A set's own shingles come first in this order but can match nothing, so they are left out.
-    """
-    held = sets.selectExpr("set_no", "explode(shingles) AS shingle")
-    shared = look_up(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"])
-    ordered = F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared")
-    listed = shared.groupBy("set_no").agg(ordered).join(sets.drop("shingles"), "set_no")
-    n_spare = f"size(shared) - (size * {percent} + 99) DIV 100"
-    return listed.where(f"{n_spare} >= 0").selectExpr(
-        "set_no",
-        "first_id",
-        "size",
-        "bigint(size(shared)) AS n_shared",
-        f"slice(shared, 1, int({n_spare} + 1)) AS prefix",
-    )
-
-
-def _pivot_groups(prefixes: DataFrame, percent: int, block_weight: int) -> DataFrame:
-    """``pivot, set_no, first_id, size, n_blocks``: sets that share a prefix shingle share a pivot.
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    repeated, n_repeated = stage_and_count(docs.groupBy("doc_id").count().where("count > 1"))
+    if not n_repeated:
+        return docs
+    repeated = broadcast_if_few(repeated, n_repeated)
+    merged = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text"))
+    return docs.join(repeated, "doc_id", "left_anti").union(merged)
+
+
+def _rarest_shared(docs: DataFrame, width: int, percent: int, hot_occurrences: int) -> DataFrame:
+    """``doc_id, n_shared``, and the ``keys`` and ``pivots`` of as many as a prefix can hold."""
+
+    def shingles_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        offsets, shingles = shingle_sets(block, width)
+        return np.repeat(np.arange(len(block)), np.diff(offsets)), shingles
+
+    def rarest(ids: np.ndarray, keys: np.ndarray, n: np.ndarray, pivots: np.ndarray):
+        order = np.lexsort([pivots, n.astype(np.uint64) << 32 | keys, ids])
+        firsts = np.flatnonzero(changes(ids[order]))
+        n_shared = np.diff(firsts, append=len(ids))
+        lengths = n_shared * (100 - percent) // 100 + 1
+        offsets, chosen = offsets_of(lengths), order[ranges(firsts, lengths)]
+        return pa.record_batch(
+            {
+                "doc_id": ids[order[firsts]],
+                "n_shared": n_shared,
+                "keys": lists(offsets, keys[chosen].view(np.int32)),
+                "pivots": lists(offsets, pivots[chosen]),
+            }
+        )
 
-    Similar sets have the same pivot for nearly all their shingles, so a set is in few groups.
-    """
-    held = prefixes.selectExpr("set_no", "explode(prefix) AS shingle")
-    pivots = held.groupBy("shingle").agg(F.expr("min(set_no) AS pivot"), F.expr("count(*) AS n"))
-    members = look_up(held, pivots.where("n > 1"), ["shingle"]).select("pivot", "set_no").distinct()
-    members = stage(members.join(prefixes.drop("prefix"), "set_no"))
-    groups = members.groupBy("pivot").agg(
-        F.expr(f"ceil(sum({_WEIGHT}) / {block_weight}) AS n_blocks"), F.expr("min(size) AS least")
-    )
-    can_match = f"n_shared * {100 + percent} >= {percent} * (size + least)"
-    return look_up(members, groups, ["pivot"]).where(can_match).drop("least", "n_shared")
+    schema = "doc_id bigint, n_shared bigint, keys array<int>, pivots array<bigint>"
+    return summarize_shared_keys(docs, shingles_of, rarest, schema, hot_occurrences)
 
 
-def _outsiders_first(groups: DataFrame, labels: DataFrame, block_weight: int) -> DataFrame:
-    """Add ``component``, ``block`` and ``n_met``; a group's largest component gets the last blocks.
+def _distinct_prefixes(documents: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """``digest, doc_id, size, n_shared, prefix, pivots`` of each set that shares enough.
 
-    Those need to meet only the blocks before them, not each other.
+    A set's own shingles come first in its prefix but can match nothing, so they are left out.
     """
-    members = groups.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
-    members = stage(members.withColumn("component", F.coalesce("component", "first_id")))
-    components = members.groupBy("pivot", "component").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
-    layouts = components.groupBy("pivot").agg(
-        F.expr("max(struct(weight, component)).component AS largest"),
-        F.expr(f"ceil(max(weight) / {block_weight}) AS n_inside"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block_weight}) AS n_outside"),
+    length = f"int(n_shared - (size * {percent} + 99) DIV 100 + 1)"
+    about = f"""first(struct(size, n_shared, slice(keys, 1, {length}) AS prefix,
+        array_distinct(slice(pivots, 1, {length})) AS pivots)) AS about"""
+    hopeful = documents.join(rarest, "doc_id").where(f"{length} > 0")
+    sets = hopeful.groupBy("digest").agg(F.expr("min(doc_id) AS doc_id"), F.expr(about))
+    return sets.select("digest", "doc_id", "about.*")
+
+
+def _outsiders_first(members: DataFrame, block_weight: int) -> DataFrame:
+    """Add ``block`` and ``n_met``. A group's core gets the last blocks, that meet only the rest."""
+    layouts = members.groupBy("pivot").agg(
+        F.expr(f"ceil(sum(IF(in_core, {_WEIGHT}, 0)) / {block_weight}) AS n_inside"),
+        F.expr(f"ceil(sum(IF(in_core, 0, {_WEIGHT})) / {block_weight}) AS n_outside"),
     )
     return look_up(members, layouts.where("n_outside > 0"), ["pivot"]).selectExpr(
         "*",
-        """IF(component = largest, n_outside + pmod(xxhash64(set_no), n_inside),
-            pmod(xxhash64(set_no), n_outside)) AS block""",
-        "n_outside + IF(component = largest, 0, n_inside) AS n_met",
+        """IF(in_core, n_outside + pmod(xxhash64(doc_id), n_inside),
+            pmod(xxhash64(doc_id), n_outside)) AS block""",
+        "n_outside + IF(in_core, 0, n_inside) AS n_met",
     )
 
 

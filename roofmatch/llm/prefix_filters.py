@@ -10,45 +10,68 @@ import pyarrow as pa
 
 from roofmatch.llm.hashing import mix
 
-LINKS = "u bigint, v bigint, n_common bigint, n_either bigint"
+PAIRS = "u bigint, v bigint, n_common bigint, n_either bigint"
+MEMBERS = "pivot long, n_blocks long, doc_id long, size long, component long, in_core boolean"
 
 
-def link_tile(tile: pa.Table, percent: int, n_orders: int, spanning: bool) -> pa.Table:
-    """The ``LINKS`` between the sets of a tile, which name each set by its ``first_id``.
+def all_pairs(tile: pa.Table, percent: int, n_orders: int) -> pa.Table:
+    """The similar ``PAIRS`` of a tile."""
+    sets, ids, pairs = _arrays(tile["shingles"]), tile["doc_id"].to_pylist(), []
+    for own, candidates in enumerate(_candidates(tile, sets, percent, n_orders)):
+        while candidates:
+            other = candidates.bit_length() - 1
+            candidates ^= 1 << other
+            n_common, n_either = _overlap(sets[own], sets[other])
+            if 100 * n_common >= percent * n_either:
+                pairs.append((*sorted((ids[own], ids[other])), n_common, n_either))
+    columns = np.array(pairs, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), names=["u", "v", "n_common", "n_either"])
 
-    A pair is a candidate if its sizes allow the similarity and its prefixes share a shingle under
-    each of ``n_orders`` orders: the one that gave ``prefix``, and pseudo-random ones. Two sets of
-    the same non-null ``side`` are not compared. With ``spanning``, neither are two that are known
-    to be connected, by an equal ``component`` or by the links found so far.
 
-    Subsets of the tile are integers with one bit for each set.
+def components(tile: pa.Table, percent: int, n_orders: int) -> pa.Table:
+    """The ``MEMBERS`` of a tile, each with one id that it is connected to as its ``component``.
+
+    Sets are not compared if they are known to be connected, by the ``component`` that they came
+    with or by the links found so far. ``in_core`` marks those that are connected to the largest
+    component of block 0, which is the same in every tile that holds this block.
     """
-    sets, prefixes = _arrays(tile["shingles"]), _arrays(tile["prefix"])
-    filters = [_possible_partners(tile, percent), _sharing(prefixes)]
-    filters += [_sharing(_random_prefixes(sets, order, percent)) for order in range(1, n_orders)]
-    ids, components = tile["first_id"].to_pylist(), tile["component"].to_numpy().copy()
-    links = []
-    for own, passed in enumerate(zip(*filters)):
-        candidates = reduce(and_, passed)
-        if spanning and candidates:
-            candidates &= _bits(components != components[own])
+    tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+    sets, labels = _arrays(tile["shingles"]), tile["component"].to_numpy().copy()
+    n_first, core = np.count_nonzero(tile["block"].to_numpy() == 0), 0
+    for own, candidates in enumerate(_candidates(tile, sets, percent, n_orders)):
+        candidates &= _bits(labels != labels[own])
         while candidates:
             other = candidates.bit_length() - 1
             candidates ^= 1 << other
-            n_common = _count_common(sets[own], sets[other])
-            n_either = len(sets[own]) + len(sets[other]) - n_common
+            n_common, n_either = _overlap(sets[own], sets[other])
             if 100 * n_common >= percent * n_either:
-                links.append((*sorted((ids[own], ids[other])), n_common, n_either))
-                if spanning:
-                    components[components == components[own]] = components[other]
-                    candidates &= _bits(components != components[own])
-    columns = np.array(links, np.int64).reshape(-1, 4).T
-    return pa.table(list(columns), names=["u", "v", "n_common", "n_either"])
+                labels[labels == labels[own]] = labels[other]
+                candidates &= _bits(labels != labels[own])
+        if own + 1 == n_first:
+            _, places, sizes = np.unique(labels[:n_first], return_index=True, return_counts=True)
+            core = places[sizes.argmax()]
+    in_core = (labels == labels[core]) & (n_first > 0)
+    labels[in_core] = tile["doc_id"][core].as_py()
+    members = tile.select(["pivot", "n_blocks", "doc_id", "size"])
+    return members.append_column("component", [labels]).append_column("in_core", [in_core])
+
+
+def _candidates(tile: pa.Table, sets: list, percent: int, n_orders: int) -> Iterator[int]:
+    """For each set, the earlier ones that pass all filters, as an integer with a bit for each.
+
+    Their sizes must allow the similarity, and their prefixes must share a shingle under each of
+    ``n_orders`` orders: the one that gave ``prefix``, and pseudo-random ones. Two sets of the same
+    non-null ``side`` are not compared.
+    """
+    filters = [_possible_partners(tile, percent), _sharing(_arrays(tile["prefix"]))]
+    filters += [_sharing(_random_prefixes(sets, order, percent)) for order in range(1, n_orders)]
+    return (reduce(and_, passed) for passed in zip(*filters))
 
 
 def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
     column = column.combine_chunks()
-    values = column.values.to_numpy().view(np.uint64)
+    values = column.values.to_numpy()
+    values = values.view(f"u{values.itemsize}")
     return [values[start:end] for start, end in pairwise(column.offsets.to_pylist())]
 
 
@@ -84,7 +107,9 @@ def _sharing(prefixes: Iterable[np.ndarray]) -> Iterator[int]:
         yield earlier
 
 
-def _count_common(first: np.ndarray, second: np.ndarray) -> int:
+def _overlap(first: np.ndarray, second: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and of the union of two ascending sets."""
     merged = np.concatenate([first, second])
     merged.sort(kind="stable")
-    return int(np.count_nonzero(merged[1:] == merged[:-1]))
+    n_common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return n_common, len(merged) - n_common

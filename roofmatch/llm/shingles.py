@@ -46,28 +46,27 @@ def distinct_per_row(offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarra
     return kept.searchsorted(offsets), values[kept]
 
 
-def count_shingles(text: str, width: int) -> Column:
-    """The size of a text's set."""
+def describe_shingles(text: str, width: int) -> Column:
+    """A struct of the ``size`` of a text's set, and a ``digest`` that equal sets share."""
 
-    @F.arrow_udf("bigint")
-    def count(texts: pa.Array) -> pa.Array:
-        sizes = [np.diff(shingle_sets(block, width)[0]) for _, block in blocks(texts)]
-        return pa.array(np.concatenate(sizes))
+    def described(block: Block) -> pa.Array:
+        offsets, shingles = shingle_sets(block, width)
+        digests = [hashlib.sha256(shingles[a:b]).digest() for a, b in pairwise(offsets.tolist())]
+        return pa.record_batch({"size": np.diff(offsets), "digest": digests}).to_struct_array()
 
-    return count(text)
+    @F.arrow_udf("size bigint, digest binary")
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([described(block) for _, block in blocks(texts)])
 
+    return describe(text)
 
-def list_shingles(text: str, width: int) -> Column:
-    """A struct of a text's ``shingles``, and a ``digest`` that equal sets share."""
 
-    def listed(block: Block) -> pa.Array:
-        offsets, shingles = shingle_sets(block, width)
-        digests = [hashlib.sha256(shingles[a:b]).digest() for a, b in pairwise(offsets.tolist())]
-        fields = {"digest": digests, "shingles": lists(offsets, shingles.view(np.int64))}
-        return pa.record_batch(fields).to_struct_array()
+def list_shingles(text: str, width: int) -> Column:
+    """A text's set, in ascending order of the unsigned hashes."""
 
-    @F.arrow_udf("digest binary, shingles array<bigint>")
+    @F.arrow_udf("array<bigint>")
     def shingle(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([listed(block) for _, block in blocks(texts)])
+        sets = (shingle_sets(block, width) for _, block in blocks(texts))
+        return pa.concat_arrays([lists(offsets, own.view(np.int64)) for offsets, own in sets])
 
     return shingle(text)

@@ -11,8 +11,6 @@ import numpy as np
 from roofmatch.llm.blocks import Block, changes, ranges
 from roofmatch.llm.hashing import STRIDE, eight_bytes, mix
 
-# The arrays for so many bytes stay in the processor's cache.
-ANCHOR_BLOCK_BYTES = 1 << 17
 # No run goes past a multiple of this offset in its text.
 MAX_RUN = 4096
 

@@ -71,10 +71,10 @@ class SpillingQueue:
         return bool(self._runs)
 
     def push(self, priorities: np.ndarray, payloads: np.ndarray) -> None:
-        """Add pairs in any order."""
+        """Add pairs that are in order of priority."""
         if len(priorities):
-            order, run = priorities.argsort(), self._allocate(2 * len(priorities)).reshape(2, -1)
-            run[0], run[1] = priorities[order], payloads[order]
+            run = self._allocate(2 * len(priorities)).reshape(2, -1)
+            run[0], run[1] = priorities, payloads
             self._runs.append(run)
 
     def put_back(self, pairs: np.ndarray) -> None:

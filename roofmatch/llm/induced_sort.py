@@ -12,6 +12,7 @@ the suffix that induced it, and its common prefix is with the tuple whose name i
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from roofmatch.llm.blocks import changes
 from roofmatch.llm.external_memory import SpillingQueue, Spool, Workspace
 
 # So many bytes must follow a text, because symbols are compared a machine word at a time.
-PADDING = 8
+PADDING = 16
 
 _NAME_BITS, _PREFIX_BITS = 31, 16
 _LAST_NAME, MAX_PREFIX = (1 << _NAME_BITS) - 1, (1 << _PREFIX_BITS) - 1
@@ -30,9 +31,13 @@ _LEAST_POP = 8192
 
 
 class _Ranked(NamedTuple):
-    """Suffixes in the order of a pass, each with its common prefix with the one before it."""
+    """Suffixes in the order of a pass, each with its common prefix with its neighbour there.
+
+    ``keys_before`` are those of the suffixes that start one symbol earlier, or -1.
+    """
 
     keys: np.ndarray
+    keys_before: np.ndarray
     names: np.ndarray
     positions: np.ndarray
     common: np.ndarray
@@ -45,7 +50,7 @@ def sorted_suffixes(
 
     With the positions come their common prefixes with the suffix before, up to ``limit``.
     """
-    if length >= _LAST_NAME or limit > MAX_PREFIX:
+    if length >= _LAST_NAME or not 0 < limit <= MAX_PREFIX:
         raise ValueError("positions must fit in 31 bits, and common prefixes in 16")
     if length:
         for block in _Level(text, length, 256, limit, space).sort():
@@ -58,7 +63,7 @@ class _Level:
     def __init__(self, text: np.ndarray, length: int, n_symbols: int, limit: int, space: Workspace):
         self._text, self._length, self._n_symbols = text, length, n_symbols
         self._limit, self._space = limit, space
-        self._words = np.ndarray(length, "<u8", text, strides=text.strides)
+        self._words = np.ndarray(text.nbytes // 8, "<u8", text)
         self._pop = min(max(length // _POPS_PER_PASS, _LEAST_POP), space.block_items)
 
     def sort(self) -> Iterator[_Ranked]:
@@ -67,14 +72,17 @@ class _Level:
         names, n_names = self._name(valleys)
         if n_names == len(valleys):
             for part in self._slices(len(valleys)):
-                keys = self._keys(valleys[part], descending=False) + 1
-                seeds.push(keys << _NAME_BITS | names[part], valleys[part] << _PREFIX_BITS)
+                order = names[part].argsort()
+                positions = valleys[part][order]
+                keys = self._keys(positions, descending=False) + 1
+                seeds.push(keys << _NAME_BITS | names[part][order], positions << _PREFIX_BITS)
         else:
             reduced = _Level(names, len(valleys), n_names, (self._limit + 1) // 2, self._space)
-            for _, ranks, places, n_common in reduced.sort():
+            for *_, ranks, places, n_common in reduced.sort():
                 positions = valleys[places]
                 common = valleys[np.minimum(places + n_common, len(valleys) - 1)] - positions
-                seeds.push(*self._reversed(ranks, positions, common.clip(max=self._limit), False))
+                keys = self._keys(positions, descending=False) + 1
+                seeds.push(*_turned(keys, ranks, positions, np.minimum(common, self._limit)))
         return self._both_passes(seeds, self._limit)
 
     def _queue(self) -> SpillingQueue:
@@ -85,21 +93,26 @@ class _Level:
         return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
     def _keys(self, positions: np.ndarray, descending: bool) -> np.ndarray:
-        symbols = self._text[positions].astype(np.int64)
-        return 2 * (self._n_symbols - 1 - symbols if descending else symbols)
+        symbols = self._text.take(positions)
+        return np.int64(2) * (self._n_symbols - 1 - symbols if descending else symbols)
 
     def _keys_before(self, positions: np.ndarray, descending: bool) -> np.ndarray:
         keys = self._keys(positions - 1, descending)
         keys[positions == 0] = -1
         return keys
 
+    def _stable_order(self, keys: np.ndarray) -> np.ndarray:
+        if self._n_symbols <= 256:
+            return (keys >> 1).astype(np.uint8).argsort(kind="stable")
+        return np.sort(keys << _NAME_BITS | np.arange(len(keys))) & _LAST_NAME
+
     def _valleys(self) -> np.ndarray:
         """The positions after a fall of the symbols where the next change is a rise."""
         valleys, last_change = Spool(np.int64), np.empty(0, np.int64)
         for part in self._slices(self._length - 1):
             differs = self._text[part] != self._text[part.start + 1 : part.stop + 1]
             changed = np.append(last_change, np.flatnonzero(differs) + part.start + 1)
-            rose = self._text[changed] > self._text[changed - 1]
+            rose = self._text.take(changed) > self._text.take(changed - 1)
             valleys.append(changed[:-1][~rose[:-1] & rose[1:]])
             last_change = changed[-1:]
         return valleys.finish()
@@ -109,13 +122,13 @@ class _Level:
         seeds = self._queue()
         for part in self._slices(len(valleys)):
             keys = self._keys(valleys[part], descending=False) + 1
-            seeds.push(keys << _NAME_BITS, valleys[part] << _PREFIX_BITS)
+            order = self._stable_order(keys)
+            seeds.push(keys[order] << _NAME_BITS, valleys[part][order] << _PREFIX_BITS)
         # No two valleys are neighbours, so half a position identifies one.
         from_top = self._space.zeros(self._length // 2 + 1, np.int32)
         n_names, last_name = 0, -1
-        for keys, names, positions, _ in self._both_passes(seeds, limit=0):
-            falls = (self._keys(positions - 1, descending=True) < keys) & (positions > 0)
-            if len(found := np.flatnonzero(falls & (keys & 1 == 0))):
+        for keys, before, names, positions, _ in self._both_passes(seeds, limit=0):
+            if len(found := np.flatnonzero((before < keys) & (before >= 0) & (keys & 1 == 0))):
                 ranks = n_names + np.cumsum(np.diff(names[found], prepend=last_name) > 0)
                 from_top[positions[found] >> 1] = ranks
                 n_names, last_name = int(ranks[-1]), names[found[-1]]
@@ -129,40 +142,33 @@ class _Level:
         last = np.array([self._length - 1])
         rising.push(self._keys(last, descending=False) << _NAME_BITS, last << _PREFIX_BITS)
         falling = self._queue()
-        for keys, *ranked in self._induce(rising, limit, descending=False):
-            induced = np.flatnonzero(keys & 1 == 0)
-            falling.push(*self._reversed(*(field[induced] for field in ranked), True))
+        for keys, before, *ranked in self._induce(rising, limit, descending=False):
+            # Naming needs only those suffixes again from which the other pass will induce one.
+            passed_on = np.flatnonzero((keys & 1 == 0) & ((before < keys) | (limit > 0)))
+            keys = 2 * self._n_symbols - 1 - keys[passed_on]
+            falling.push(*_turned(keys, *(field[passed_on] for field in ranked)))
         return self._induce(falling, limit, descending=True)
 
-    def _reversed(
-        self, names: np.ndarray, positions: np.ndarray, common: np.ndarray, descending: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ranked suffixes as the seeds of a pass in the other direction."""
-        keys = self._keys(positions, descending) + 1
-        payloads = positions << _PREFIX_BITS
-        payloads[:-1] |= common[1:]
-        return keys << _NAME_BITS | (_LAST_NAME - names), payloads
-
     def _induce(self, queue: SpillingQueue, limit: int, descending: bool) -> Iterator[_Ranked]:
         """One pass. Tuples of equal priority get one name."""
         last_name, last_priority, last_position = 0, -2, self._length
         while queue:
-            priorities, payloads, is_new = self._next_block(queue, descending)
+            priorities, payloads, before, is_new = self._next_block(queue, descending)
             keys, positions = priorities >> _NAME_BITS, payloads >> _PREFIX_BITS
             is_new[0] = priorities[0] != last_priority
             names = last_name + is_new.cumsum()
             common = payloads & MAX_PREFIX
             if limit:
-                # What was carried holds if the neighbour is still the same; for a seed, at least.
-                same_neighbour = np.diff(priorities, prepend=last_priority) == 1
-                common *= same_neighbour
-                unsure = np.flatnonzero(~same_neighbour | (keys & 1 == 1))
+                # What was carried holds if the neighbour is still the same; for a valley, at least.
+                common *= np.diff(priorities, prepend=last_priority) == 1
+                is_valley = not descending and keys & 1 == 1
+                unsure = np.flatnonzero((common == 0) | is_valley)
                 neighbours = np.append(last_position, positions[:-1])[unsure]
                 common[unsure] = self._extended(positions[unsure], neighbours, common[unsure])
-            yield _Ranked(keys, names, positions, common)
+            yield _Ranked(keys, before, names, positions, common)
 
-            before = self._keys_before(positions, descending)
             later = np.flatnonzero(before >= keys[-1])
+            later = later[self._stable_order(before[later])]
             queue.push(
                 before[later] << _NAME_BITS | names[later],
                 (positions[later] - 1) << _PREFIX_BITS | np.minimum(common[later] + 1, limit),
@@ -172,50 +178,67 @@ class _Level:
     def _next_block(self, queue: SpillingQueue, descending: bool) -> tuple[np.ndarray, ...]:
         """The lowest tuples in order, with all that they induce below their last key.
 
-        Gives priorities, payloads, and whether each tuple ranks above the one before.
+        Gives priorities, payloads, keys before, and whether each tuple ranks above its neighbour.
         """
         popped = queue.pop(self._pop)
-        while (generations := self._descendants(popped, descending)) is None:
+        before = self._keys_before(popped[1] >> _PREFIX_BITS, descending)
+        while (generations := self._descendants(popped, before, descending)) is None:
             keys = popped[0] >> _NAME_BITS
             half = keys.searchsorted(min(keys[len(keys) // 2], keys[-1] - 1), "right")
             queue.put_back(popped[:, half:])
-            popped = popped[:, :half]
-        block = (*popped, changes(popped[0]))
+            popped, before = popped[:, :half], before[:half]
+        block = (*popped, before, changes(popped[0]))
         if not generations:
             return block
         merged = [np.append(*both) for both in zip(block, _in_order(popped[0], generations))]
         order = merged[0].argsort(kind="stable")
-        return tuple(field[order] for field in merged)
+        return tuple(field.take(order) for field in merged)
 
-    def _descendants(self, popped: np.ndarray, descending: bool) -> list[tuple] | None:
-        """``parents, keys, positions`` for each generation, or None if they would fill the memory.
+    def _descendants(self, popped: np.ndarray, before: np.ndarray, descending: bool) -> list | None:
+        """``parents, keys, positions, before`` of each generation; None if they are too many.
 
         Parents are places in the generation before.
         """
         keys, positions = popped[0] >> _NAME_BITS, popped[1] >> _PREFIX_BITS
         generations, last_key, room = [], keys[-1], 4 * self._space.block_items
         while room >= 0:
-            before = self._keys_before(positions, descending)
             parents = np.flatnonzero((before >= keys) & (before < last_key))
             if not len(parents):
                 return generations
             keys, positions, room = before[parents], positions[parents] - 1, room - len(parents)
-            generations.append((parents, keys, positions))
+            before = self._keys_before(positions, descending)
+            generations.append((parents, keys, positions, before))
         return None
 
+    def _words_at(self, positions: np.ndarray) -> np.ndarray:
+        """The eight bytes from each position on, put together from two aligned words."""
+        bits = positions * (8 * self._text.itemsize)
+        places, shifts = bits >> 6, (bits & 63).view(np.uint64)
+        return self._words.take(places) >> shifts | self._words[1:].take(places) << 64 - shifts
+
     def _extended(self, first: np.ndarray, second: np.ndarray, common: np.ndarray) -> np.ndarray:
         """The common prefixes of pairs of suffixes, from a length that they are known to reach."""
         most = np.minimum(self._length - np.maximum(first, second), self._limit)
         open_pairs = np.flatnonzero(common < most)
         while len(open_pairs):
             known = common[open_pairs]
-            unlike = self._words[first[open_pairs] + known] ^ self._words[second[open_pairs] + known]
+            unlike = self._words_at(first[open_pairs] + known)
+            unlike ^= self._words_at(second[open_pairs] + known)
             known += np.bitwise_count((unlike - 1) & ~unlike) // (8 * self._text.itemsize)
             common[open_pairs] = known
             open_pairs = open_pairs[(unlike == 0) & (known < most[open_pairs])]
         return np.minimum(common, most)
 
 
+def _turned(
+    keys: np.ndarray, names: np.ndarray, positions: np.ndarray, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ranked suffixes as the seeds of a pass in the other direction, where they have these keys."""
+    payloads = positions << _PREFIX_BITS
+    payloads[:-1] |= common[1:]
+    return (keys << _NAME_BITS | (_LAST_NAME - names))[::-1], payloads[::-1]
+
+
 def _in_order(popped_priorities: np.ndarray, generations: list[tuple]) -> tuple[np.ndarray, ...]:
     """Descendants of popped tuples as a sorted block, like ``_next_block`` gives.
 
@@ -224,11 +247,11 @@ def _in_order(popped_priorities: np.ndarray, generations: list[tuple]) -> tuple[
     """
     roots = generations[0][0]
     ancestors, first = [np.arange(len(roots))] * 2, len(roots)
-    for (elders, _, _), (parents, _, _) in zip(generations, generations[1:]):
+    for (elders, *_), (parents, *_) in pairwise(generations):
         ancestors.append(first + parents)
         first += len(elders)
     ancestor = np.concatenate(ancestors)
-    _, keys, positions = map(np.concatenate, zip(*generations))
+    _, keys, positions, before = map(np.concatenate, zip(*generations))
     priorities = keys << _NAME_BITS | _LAST_NAME
     ranks = np.unique(np.append(popped_priorities[roots], priorities), return_inverse=True)[1]
     for _ in range(len(generations).bit_length()):
@@ -236,4 +259,4 @@ def _in_order(popped_priorities: np.ndarray, generations: list[tuple]) -> tuple[
         ancestor = ancestor[ancestor]
     ranks = ranks[len(roots) :]
     order = ranks.argsort()
-    return priorities[order], positions[order] << _PREFIX_BITS, changes(ranks[order])
+    return priorities[order], positions[order] << _PREFIX_BITS, before[order], changes(ranks[order])

@@ -10,138 +10,99 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roofmatch.llm.anchors import ANCHOR_BLOCK_BYTES, MAX_RUN, Runs, anchored_runs
-from roofmatch.llm.blocks import Block, blocks, changes, lists, offsets_of, ranges
-from roofmatch.llm.hashing import mix
-from roofmatch.llm.packed import PackedShuffle, count_buckets, flushes
+from roofmatch.llm.anchors import MAX_RUN, Runs, anchored_runs
+from roofmatch.llm.blocks import CACHED_BYTES, Block, blocks, changes, lists, offsets_of, ranges
+from roofmatch.llm.shared_keys import summarize_shared_keys
 
-PASSAGES = "route bigint, doc_id bigint, text_hash bigint, start bigint, content binary"
+SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
+PASSAGES = f"{SPANS}, route bigint, content binary"
 
-HOT_DOCUMENTS = 100_000
-# Tasks get a list of the hottest anchors, eight bytes each. Any others are exchanged as usual.
-_MAX_HOT_ANCHORS = 2_000_000
-_HOT_ROUTE = np.iinfo(np.int64).min
+_RECUT_BLOCK_BYTES = 1 << 19
 
 
-def shared_passages(
-    docs: DataFrame, window: int, anchor_bytes: int, hot_documents: int = HOT_DOCUMENTS
-) -> DataFrame:
-    """The ``PASSAGES`` of rows of ``doc_id, text_hash, text``.
+def shared_passages(docs: DataFrame, window: int, anchor_bytes: int, hot_anchor: int) -> DataFrame:
+    """The ``PASSAGES`` of rows of ``doc_id, text_hash, text``."""
 
-    Anchors that ``hot_documents`` have are known to be shared. They skip the exchange, where they
-    would crowd one task, and all get one route, which the caller has to ``recut``.
-    """
-    texts = docs.select("doc_id", "text")
-    hot, n_anchors = _survey(texts, window, anchor_bytes, hot_documents)
-    routes = _routes(texts, window, anchor_bytes, hot, count_buckets(docs.sparkSession, n_anchors))
+    def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        runs = anchored_runs(block, window, anchor_bytes)
+        return runs.row, runs.anchor
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in _blocks(batches, "text"):
+        for rows, block in _blocks(batches, "text", CACHED_BYTES):
             runs = anchored_runs(block, window, anchor_bytes)
-            yield _passages(rows, block, *_routed(runs, rows, hot), window)
+            yield _passages(rows, block, *_routed(runs, rows), window)
 
-    routed = docs.join(routes, "doc_id", "left" if len(hot) else "inner")
-    return routed.selectExpr("*", "0L AS start").mapInArrow(cut, PASSAGES)
+    schema = "doc_id bigint, keys array<int>, routes array<bigint>"
+    routes = summarize_shared_keys(docs, anchors, _routes_by_document, schema, hot_anchor)
+    return docs.join(routes, "doc_id").selectExpr("*", "0L AS start").mapInArrow(cut, PASSAGES)
 
 
 def recut(passages: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The same windows in shorter passages, each routed by its own anchor."""
+    """The same windows in shorter passages, each routed by its own anchor.
+
+    Of equal passages that lie close together in the input, the later come as spans without content.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in _blocks(batches, "content"):
+        for rows, block in _blocks(batches, "content", _RECUT_BLOCK_BYTES):
             runs = anchored_runs(block, window, anchor_bytes)
-            yield _passages(rows, block, runs, runs.anchor.view(np.int64), window)
+            shorter = _passages(rows, block, runs, runs.anchor.view(np.int64), window)
+            originals, copies = split_off_copies(shorter)
+            tables = map(pa.table, (originals, copies))
+            yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
     return passages.mapInArrow(cut, PASSAGES)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple]:
-    for batch in batches:
-        for rows, block in blocks(batch[column], ANCHOR_BLOCK_BYTES):
-            yield batch[rows], block
-
-
-def _holders(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[list]:
-    """Long arrays of anchors, and of the ids of the documents that hold them."""
-
-    def held(rows: pa.RecordBatch, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        runs = anchored_runs(block, window, anchor_bytes)
-        return runs.anchor, rows["doc_id"].to_numpy()[runs.row]
-
-    return flushes(held(rows, block) for rows, block in _blocks(batches, "text"))
-
+def split_off_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Equal passages combined: those of the earliest document, and the ``SPANS`` of the others."""
+    ids, numbers = passages["doc_id"].to_numpy(), passages["content"].dictionary_encode().indices
+    is_copy = is_later(numbers.to_numpy(), ids)
+    copies = passages.drop_columns(["route", "content"]).filter(is_copy)
+    ids, hashes, starts, ends = (column.to_numpy() for column in copies.columns)
+    opens = np.append(changes(ids, hashes), True)
+    opens[1:-1] |= (starts[1:] > ends[:-1]) | (starts[1:] < starts[:-1]) | (ends[1:] < ends[:-1])
+    spans = copies.filter(opens[:-1]).set_column(3, "end", pa.array(ends[opens[1:]]))
+    return passages.filter(~is_copy), spans
 
-def _survey(
-    texts: DataFrame, window: int, anchor_bytes: int, hot_documents: int
-) -> tuple[np.ndarray, int]:
-    """The hot anchors in order, by their repeats within tasks, and the number of all anchors."""
 
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchors, _ in _holders(batches, window, anchor_bytes):
-            yield pa.record_batch({"anchor": pa.nulls(1, pa.int64()), "n": [len(anchors)]})
-            anchors, counts = np.unique(anchors.view(np.int64), return_counts=True)
-            yield pa.record_batch({"anchor": anchors[counts > 1], "n": counts[counts > 1]})
+def is_later(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each id is above the smallest of its group. Groups are numbered from 0."""
+    earliest = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, groups, ids)
+    return ids > earliest[groups]
 
-    counts = texts.mapInArrow(repeats, "anchor bigint, n bigint").groupBy("anchor")
-    hot = counts.agg(F.expr("sum(n) AS n")).where(f"anchor IS NULL OR n >= {hot_documents}")
-    hot = hot.orderBy(F.desc("n"), "anchor").limit(_MAX_HOT_ANCHORS).toArrow()
-    anchors = hot["anchor"].drop_null().to_numpy().view(np.uint64)
-    return np.sort(anchors), int(hot["n"].to_numpy().max(initial=0))
 
+def _blocks(
+    batches: Iterator[pa.RecordBatch], column: str, size: int
+) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    for batch in batches:
+        for rows, block in blocks(batch[column], size):
+            yield batch[rows], block
 
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return ordered.searchsorted(values) < ordered.searchsorted(values, "right")
 
+def _routes_by_document(
+    ids: np.ndarray, keys: np.ndarray, _: np.ndarray, routes: np.ndarray
+) -> pa.RecordBatch:
+    """``doc_id, keys, routes``: a document's distinct shared anchors in order, and their routes."""
+    order = np.lexsort([routes, keys, ids])
+    order = order[changes(ids[order], keys[order], routes[order])]
+    ids, keys, routes = ids[order], keys[order].view(np.int32), routes[order]
+    offsets = np.append(np.flatnonzero(changes(ids)), len(ids))
+    columns = [ids[offsets[:-1]], lists(offsets, keys), lists(offsets, routes)]
+    return pa.record_batch(columns, ["doc_id", "keys", "routes"])
 
-def _routes(
-    texts: DataFrame, window: int, anchor_bytes: int, hot: np.ndarray, n_buckets: int
-) -> DataFrame:
-    """``doc_id, keys, routes``: the low halves of a document's shared anchors, and their routes.
 
-    Anchors that are mistaken for each other only send a few more windows to a shard.
-    """
-    by_anchor = PackedShuffle({"key": np.uint32, "doc_id": np.int64}, n_buckets)
-    by_doc = PackedShuffle({"doc_id": np.int64, "key": np.uint32, "route": np.int64}, n_buckets)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchors, ids in _holders(batches, window, anchor_bytes):
-            calm = ~_is_among(anchors, hot)
-            yield by_anchor.pack(anchors[calm], anchors[calm], ids[calm])
-
-    def answer(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        order, group = keys.argsort(), np.empty(len(ids), np.int32)
-        group[order] = changes(keys[order]).cumsum(dtype=np.int32) - 1
-        earliest, is_shared = np.full(len(ids), ids.max()), np.zeros(len(ids), bool)
-        np.minimum.at(earliest, group, ids)
-        is_shared[group[ids > earliest[group]]] = True
-        keys, ids, group = (field[is_shared[group]] for field in (keys, ids, group))
-        return by_doc.pack(mix(ids.view(np.uint64)), ids, keys, earliest[group])
-
-    def gather(*fields: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort(fields[::-1])
-        order = order[changes(*(field[order] for field in fields))]
-        ids, keys, routes = (field[order] for field in fields)
-        offsets = np.append(np.flatnonzero(changes(ids)), len(ids))
-        columns = ids[offsets[:-1]], lists(offsets, keys.view(np.int32)), lists(offsets, routes)
-        return pa.record_batch(list(columns), ["doc_id", "keys", "routes"])
-
-    answers = by_anchor.reduce(texts.mapInArrow(send, by_anchor.schema), answer, by_doc.schema)
-    return by_doc.reduce(answers, gather, "doc_id bigint, keys array<int>, routes array<bigint>")
-
-
-def _routed(runs: Runs, rows: pa.RecordBatch, hot: np.ndarray) -> tuple[Runs, np.ndarray]:
+def _routed(runs: Runs, rows: pa.RecordBatch) -> tuple[Runs, np.ndarray]:
     """The runs that have a route, once for each, and those routes."""
     owners = rows["keys"].value_parent_indices().to_numpy().astype(np.int64)
     known = owners << 32 | rows["keys"].flatten().to_numpy().view(np.uint32)
     wanted = runs.row << 32 | runs.anchor.astype(np.uint32)
     first = known.searchsorted(wanted)
     n_routes = known.searchsorted(wanted, "right") - first
-    hot_runs = np.flatnonzero(_is_among(runs.anchor, hot))
-    chosen = np.append(np.repeat(np.arange(len(wanted)), n_routes), hot_runs)
+    chosen = np.repeat(np.arange(len(wanted)), n_routes)
     routes = rows["routes"].flatten().to_numpy()[ranges(first, n_routes)]
-    routes = np.append(routes, np.full(len(hot_runs), _HOT_ROUTE))
     return Runs(*(field[chosen] for field in runs)), routes
 
 
@@ -154,12 +115,14 @@ def _passages(
     row, first, end = runs.row[opens[:-1]], runs.first[opens[:-1]], runs.end[opens[1:]]
     lengths = end - first + window - 1
     content = Block(block.data[ranges(block.offsets[row] + first, lengths)], offsets_of(lengths))
+    starts = rows["start"].to_numpy()[row] + first
     return pa.record_batch(
         {
-            "route": routes[opens[:-1]],
             "doc_id": rows["doc_id"].take(row),
             "text_hash": rows["text_hash"].take(row),
-            "start": rows["start"].to_numpy()[row] + first,
+            "start": starts,
+            "end": starts + lengths,
+            "route": routes[opens[:-1]],
             "content": content.to_arrow(),
         }
     )

@@ -7,6 +7,7 @@ enough common prefix are the occurrences of one string, and all but the earliest
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -14,20 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.llm.blocks import Block, blocks, changes, cuts, lists, offsets_of, ranges
+from roofmatch.llm.blocks import Block, blocks, cuts, lists, offsets_of, ranges
 from roofmatch.llm.columns import unused_name, with_fields
 from roofmatch.llm.external_memory import MEMORY_BYTES, Spool, Workspace
 from roofmatch.llm.induced_sort import PADDING, sorted_suffixes
-from roofmatch.llm.passages import HOT_DOCUMENTS, recut, shared_passages
+from roofmatch.llm.passages import SPANS, is_later, recut, shared_passages, split_off_copies
+from roofmatch.llm.shared_keys import HOT_OCCURRENCES
 from roofmatch.llm.spans import merge_spans
 from roofmatch.llm.tables import stage_table
-from roofmatch.operators.skew import look_up
 from roofmatch.storage.scratch import broadcast_if_few, stage_and_count
 
 WINDOW_BYTES = 50
 SHARD_BYTES = 4 << 20
 
-_SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 # This byte ends every passage in a shard. UTF-8 never has it, so it keeps runs of one byte short.
 _END_OF_PASSAGE = 0xFF
 
@@ -37,7 +37,7 @@ def remove_repeats(
     window: int = WINDOW_BYTES,
     shard_bytes: int = SHARD_BYTES,
     memory_bytes: int = MEMORY_BYTES,
-    hot_documents: int = HOT_DOCUMENTS,
+    hot_occurrences: int = HOT_OCCURRENCES,
 ) -> DataFrame:
     """Add to every row its ``removed`` spans and the bytes that are ``kept``.
 
@@ -53,14 +53,15 @@ def remove_repeats(
     anchor_bytes = math.ceil(0.64 * window)
     named = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
     named = named.where(f"doc_id IS NOT NULL AND octet_length(text) >= {window}")
-    passages = stage_table(shared_passages(named, window, anchor_bytes, hot_documents))
+    passages = stage_table(shared_passages(named, window, anchor_bytes, hot_occurrences))
     passages, repeats = _thin_crowded_routes(passages, window, anchor_bytes, shard_bytes // 4)
 
-    n_bytes = passages.selectExpr("coalesce(sum(length(content) + 1), 1)").first()[0]
+    n_bytes = passages.selectExpr("coalesce(sum(end - start), 1)").first()[0]
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_bytes / shard_bytes), n_cores)
     search = partial(_search_shard, window=window, space=Workspace(memory_bytes))
-    spans = passages.repartition(n_shards, "route").mapInArrow(lambda rows: search(rows), _SPANS)
+    shards = passages.repartition(n_shards, "route").sortWithinPartitions(F.xxhash64("content"))
+    spans = shards.mapInArrow(lambda rows: search(rows), SPANS)
     spans = stage_table(reduce(DataFrame.union, repeats, spans))
 
     found = unused_name(docs, "found")
@@ -78,99 +79,115 @@ def _thin_crowded_routes(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Passages of which no route has much over ``route_bytes``, and spans that need no sorting.
 
-    On a crowded route, only the earliest document's copy of equal passages is passed on. What is
-    still crowded then is routed by anchors, and what is crowded after that window by window.
+    A crowded route is salted and its windows are routed anew by their anchors. What is crowded even
+    then is routed window by window. Each step combines equal passages before they are shuffled.
     """
     calm, repeats = [], []
-    for finer_anchor in (anchor_bytes, window, None):
-        light, crowded = _split_by_load(passages, route_bytes)
-        calm.append(light)
-        if crowded is None:
+    for finer_anchor in (anchor_bytes, window):
+        n_salts = F.expr(f"ceil(sum(end - start) / {route_bytes}) AS n_salts")
+        loads = passages.groupBy("route").agg(n_salts)
+        routes, n_routes = stage_and_count(loads.where("n_salts > 1"))
+        if not n_routes:
             break
-        earliest = crowded.groupBy("route", "content").agg(F.expr("min(doc_id) AS earliest"))
-        copies = stage_table(look_up(crowded, earliest, ["route", "content"]))
-        whole = "doc_id", "text_hash", "start", "start + length(content) AS end"
-        repeats.append(copies.where("doc_id > earliest").selectExpr(*whole))
-        originals = copies.where("doc_id = earliest").select(passages.columns)
-        if finer_anchor:
-            passages = stage_table(recut(originals, window, finer_anchor))
-        else:
-            calm.append(originals)
-    return reduce(DataFrame.union, calm), repeats
-
-
-def _split_by_load(passages: DataFrame, route_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The passages on routes of at most ``route_bytes``, and the others if there are any."""
-    loads = passages.groupBy("route").agg(F.expr("sum(length(content)) AS n_bytes"))
-    routes, n_routes = stage_and_count(loads.where(f"n_bytes > {route_bytes}").select("route"))
-    if not n_routes:
-        return passages, None
-    routes = broadcast_if_few(routes, n_routes)
-    return passages.join(routes, "route", "left_anti"), passages.join(routes, "route", "left_semi")
+        routes = broadcast_if_few(routes, n_routes)
+        calm.append(passages.join(routes, "route", "left_anti"))
+        salt = F.expr("pmod(xxhash64(doc_id, start), n_salts)")
+        crowded = passages.join(routes, "route").repartition("route", salt)
+        finer = stage_table(recut(crowded.sortWithinPartitions("route"), window, finer_anchor))
+        repeats.append(finer.where("route IS NULL").drop("route", "content"))
+        passages = finer.where("route IS NOT NULL")
+    return reduce(DataFrame.unionByName, calm, passages), repeats
 
 
 def _search_shard(
     batches: Iterator[pa.RecordBatch], window: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    shard = _Shard(batches, window)
-    is_repeat = space.zeros(shard.length, bool)
-    # Of the string that the last block ended in, the occurrences in its earliest document so far.
-    held = np.empty(0, np.int64)
-    for positions, common in sorted_suffixes(shard.text, shard.length, window, space):
-        strings = np.append(np.zeros_like(held), np.cumsum(common < window))
-        positions, last_string = np.append(held, positions), strings[-1]
-        passages = shard.passage_at[positions]
-        whole = np.flatnonzero(passages >= 0)
-        strings, positions, ids = strings[whole], positions[whole], shard.doc_ids[passages[whole]]
-        earliest = np.full(last_string + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, strings, ids)
-        is_later = ids > earliest[strings]
-        is_repeat[positions[is_later]] = True
-        held = positions[~is_later & (strings == last_string)]
+    writer = _ShardWriter(window)
+    for batch in batches:
+        originals, copies = split_off_copies(batch)
+        writer.add(originals)
+        yield copies
+    shard = writer.finish()
+    is_repeat = shard.repeated_windows(space)
     for rows in cuts(shard.offsets, 8 * space.block_items):
         yield shard.spans(rows, is_repeat)
 
 
+@dataclass(frozen=True)
 class _Shard:
     """Passages laid end to end on disk. ``passage_at`` is -1 where no whole window starts."""
 
-    def __init__(self, batches: Iterator[pa.RecordBatch], window: int):
-        self._window, self.length, n_passages = window, 0, 0
-        text, passage_at, offsets = Spool(np.uint8), Spool(np.int32), Spool(np.int64)
-        fields = {name: Spool(np.int64) for name in ("doc_id", "text_hash", "start")}
-        for batch in batches:
-            for name, spool in fields.items():
-                spool.append(batch[name].to_numpy())
-            for _, block in blocks(batch["content"]):
-                numbers, n_windows = np.arange(len(block)), np.diff(block.offsets) - window + 1
-                starts = block.offsets[:-1] + numbers
-                owners = np.full(len(block.data) + len(block), -1, np.int32)
-                owners[ranges(starts, n_windows)] = np.repeat(n_passages + numbers, n_windows)
-                text.append(np.insert(block.data, block.offsets[1:], _END_OF_PASSAGE))
-                passage_at.append(owners)
-                offsets.append(self.length + starts)
-                self.length, n_passages = self.length + len(owners), n_passages + len(block)
-        text.append(np.zeros(PADDING))
-        offsets.append(np.array([self.length]))
-        self.text, self.passage_at, self.offsets = map(Spool.finish, (text, passage_at, offsets))
-        self.doc_ids, self._text_hashes, self._starts = map(Spool.finish, fields.values())
+    window: int
+    text: np.ndarray
+    passage_at: np.ndarray
+    offsets: np.ndarray
+    doc_ids: np.ndarray
+    text_hashes: np.ndarray
+    starts: np.ndarray
+
+    def repeated_windows(self, space: Workspace) -> np.ndarray:
+        """Whether a window that an earlier document has too starts at each position."""
+        length = len(self.passage_at)
+        is_repeat = space.zeros(length, bool)
+        # Of the string that the last block ended in, the occurrences in its earliest document.
+        held = np.empty(0, np.int64)
+        for positions, common in sorted_suffixes(self.text, length, self.window, space):
+            strings = np.append(np.zeros_like(held), np.cumsum(common < self.window))
+            positions, last_string = np.append(held, positions), strings[-1]
+            passages = self.passage_at.take(positions)
+            whole = np.flatnonzero(passages >= 0)
+            strings, positions = strings[whole], positions[whole]
+            is_repeat[positions] = later = is_later(strings, self.doc_ids.take(passages[whole]))
+            held = positions[~later & (strings == last_string)]
+        return is_repeat
 
     def spans(self, rows: slice, is_repeat: np.ndarray) -> pa.RecordBatch:
         """The bytes that repeated windows cover in some of the passages, by document."""
         begin, stop = self.offsets[rows.start], self.offsets[rows.stop]
         edges = np.flatnonzero(np.diff(is_repeat[begin:stop], prepend=False)) + begin
         passages = self.passage_at[edges[::2]]
-        shift = self._starts[passages] - self.offsets[passages]
+        shift = self.starts[passages] - self.offsets[passages]
         return pa.record_batch(
             {
                 "doc_id": self.doc_ids[passages],
-                "text_hash": self._text_hashes[passages],
+                "text_hash": self.text_hashes[passages],
                 "start": edges[::2] + shift,
-                "end": edges[1::2] + shift + self._window - 1,
+                "end": edges[1::2] + shift + self.window - 1,
             }
         )
 
 
+class _ShardWriter:
+    """Lays the passages of a shard down as they arrive."""
+
+    def __init__(self, window: int):
+        self._window, self._length, self._n_passages = window, 0, 0
+        self._text, self._passage_at, self._offsets = map(Spool, (np.uint8, np.int32, np.int64))
+        self._fields = {name: Spool(np.int64) for name in ("doc_id", "text_hash", "start")}
+
+    def add(self, passages: pa.RecordBatch) -> None:
+        """Append passages."""
+        for name, spool in self._fields.items():
+            spool.append(passages[name].to_numpy())
+        for _, block in blocks(passages["content"]):
+            numbers, n_windows = np.arange(len(block)), np.diff(block.offsets) - self._window + 1
+            starts = block.offsets[:-1] + numbers
+            owners = np.full(len(block.data) + len(block), -1, np.int32)
+            owners[ranges(starts, n_windows)] = np.repeat(self._n_passages + numbers, n_windows)
+            self._text.append(np.insert(block.data, block.offsets[1:], _END_OF_PASSAGE))
+            self._passage_at.append(owners)
+            self._offsets.append(self._length + starts)
+            self._length += len(owners)
+            self._n_passages += len(block)
+
+    def finish(self) -> _Shard:
+        """The shard of all passages so far."""
+        self._text.append(np.zeros(PADDING))
+        self._offsets.append(np.array([self._length]))
+        spools = self._text, self._passage_at, self._offsets, *self._fields.values()
+        return _Shard(self._window, *map(Spool.finish, spools))
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The union of each text's spans, and the bytes outside it."""
     return pa.concat_arrays([_cut_block(block, spans[rows]) for rows, block in blocks(texts)])

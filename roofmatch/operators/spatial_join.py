@@ -84,11 +84,12 @@ def boxes_meeting(placed: DataFrame, boxes: DataFrame) -> DataFrame:
 def _without_piles(placed: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add ``n_copies`` and ``folded_cell``. Of a pile, only the lowest id stays for all."""
     shape = ["shape_id", *scope, *CELL]
+    placed = placed.select(*shape, "id", *_OF_SHAPE.split(", "))
     sizes = placed.groupBy(*shape).agg(
-        F.expr("count(*) AS n_copies"), F.expr("min(id) AS first_id")
+        F.expr("count(*) AS n_copies"), F.expr("min(id) AS pile_id")
     )
     piles = sizes.where(f"n_copies >= {PILE_COPIES}").orderBy(F.desc("n_copies")).limit(_MAX_PILES)
-    kept = placed.join(F.broadcast(piles), shape, "left").where("id = coalesce(first_id, id)")
+    kept = placed.join(F.broadcast(piles), shape, "left").where("id = coalesce(pile_id, id)")
     return kept.fillna({"n_copies": 1}).selectExpr("*", _FOLDED_CELL)
 
 

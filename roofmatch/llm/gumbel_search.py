@@ -27,15 +27,20 @@ class Sample(NamedTuple):
     log_inclusion: float
 
 
-class _Paths(NamedTuple):
-    """The paths that follow an earlier ``sample`` for ``n_steps`` and then take ``edge``.
+class _Branch(NamedTuple):
+    """The paths that follow an earlier ``sample`` up to a ``step``, and there take another edge."""
 
-    Without an edge: all that follow it so far and leave it then or later.
-    """
+    sample: int
+    step: int
+    edge: int
+
+
+class _Departures(NamedTuple):
+    """The paths that first leave an earlier ``sample`` from a ``step`` on and before ``end``."""
 
     sample: int
-    n_steps: int
-    edge: int | None = None
+    step: int
+    end: int
 
 
 class GumbelSearch:
@@ -43,7 +48,7 @@ class GumbelSearch:
 
     def __init__(self, lattice: Lattice, dives: Sequence[Path], seed: int):
         self._lattice, self._dives, self._random = lattice, dives, random.Random(seed)
-        self._agenda: list[tuple[float, int, _Paths]] = []
+        self._agenda: list[tuple[float, int, _Branch | _Departures]] = []
         self._arrivals = count()
         self._paths: list[Path] = []
         self._scores: list[float] = []
@@ -55,10 +60,10 @@ class GumbelSearch:
         self._emit(self._dives[0], 0, self._gumbel(0.0, math.inf))
         while self._agenda and len(self._paths) < len(self._dives):
             cost, _, best = heapq.heappop(self._agenda)
-            if best.edge is None:
-                self._split(best, -cost)
+            if isinstance(best, _Branch):
+                self._emit(self._finished(best), best.step + 1, -cost)
             else:
-                self._emit(self._finished(best), best.n_steps + 1, -cost)
+                self._split(best, -cost)
         threshold = -self._agenda[0][0] if self._agenda else -math.inf
         pieces = self._lattice.pieces
         return [
@@ -71,58 +76,62 @@ class GumbelSearch:
         free = log_mass - math.log(self._random.expovariate() or math.ulp(0))
         return min(free, below) - math.log1p(math.exp(-abs(free - below)))
 
-    def _offer(self, paths: _Paths, score: float) -> None:
+    def _offer(self, paths: _Branch | _Departures, score: float) -> None:
         heapq.heappush(self._agenda, (-score, next(self._arrivals), paths))
 
-    def _log_mass(self, paths: _Paths) -> float:
-        tails = self._tails[paths.sample]
-        tail = float(tails[paths.n_steps])
-        if paths.edge is not None:
-            return float(tails[0] + self._lattice.log_probs[paths.edge]) - tail
-        return float(tails[0]) - tail + math.log(-math.expm1(tail))
+    def _offer_departures(self, paths: _Departures, below: float) -> None:
+        whole, before, after = self._tails[paths.sample][[0, paths.step, paths.end]].tolist()
+        if before < after:
+            log_mass = whole - before + math.log(-math.expm1(before - after))
+            self._offer(paths, self._gumbel(log_mass, below))
 
     def _emit(self, path: Path, n_fixed: int, score: float) -> None:
         """Take the best path with its first ``n_fixed`` steps, and offer all others with those."""
-        steps = self._lattice.log_probs[path.edges]
-        tails = np.cumulative_sum(steps[::-1], include_initial=True)[::-1]
-        others = _Paths(len(self._paths), n_fixed)
+        tails = np.zeros(len(path.edges) + 1)
+        self._lattice.log_probs.take(path.edges)[::-1].cumsum(out=tails[-2::-1])
         self._paths.append(path)
         self._scores.append(score)
         self._tails.append(tails)
-        if tails[n_fixed] < 0:
-            self._offer(others, self._gumbel(self._log_mass(others), score))
+        self._offer_departures(_Departures(len(self._paths) - 1, n_fixed, len(path.edges)), score)
 
-    def _split(self, paths: _Paths, score: float) -> None:
-        """Part the paths at the sample's next fork. One part inherits the best score."""
+    def _split(self, paths: _Departures, score: float) -> None:
+        """Draw the branch that has the best score, and offer all the rest below that score."""
         path, tails = self._paths[paths.sample], self._tails[paths.sample]
-        fork = int(tails.searchsorted(tails[paths.n_steps], "right")) - 1
-        node = self._lattice.node_at[path.positions[fork]]
-        edges = range(*self._lattice.first_edge[node : node + 2].tolist())
-        parts = [_Paths(paths.sample, fork, edge) for edge in edges if edge != path.edges[fork]]
-        if tails[fork + 1] < 0:
-            parts.append(_Paths(paths.sample, fork + 1))
-        masses = [self._log_mass(part) for part in parts]
-        heir = self._random.choices(parts, [math.exp(mass - max(masses)) for mass in masses])[0]
-        for part, mass in zip(parts, masses):
-            self._offer(part, score if part is heir else self._gumbel(mass, score))
-
-    def _finished(self, paths: _Paths) -> Path:
+        before, after = tails[paths.step], tails[paths.end]
+        drawn = before - math.log1p(self._random.random() * math.expm1(before - after))
+        fork = int(min(tails.searchsorted(drawn, "right"), tails.searchsorted(after))) - 1
+        others = self._edges_from(path.positions[fork])
+        del others[path.edges[fork]]
+        heir, reached = self._draw(others), tails[0] - tails[fork]
+        for edge, log_prob in others.items():
+            own = score if edge == heir else self._gumbel(reached + log_prob, score)
+            self._offer(_Branch(paths.sample, fork, edge), own)
+        self._offer_departures(paths._replace(end=fork), score)
+        self._offer_departures(paths._replace(step=fork + 1), score)
+
+    def _edges_from(self, position: int) -> dict[int, float]:
+        node = self._lattice.node_at[position]
+        first, end = self._lattice.first_edge[node : node + 2].tolist()
+        return dict(enumerate(self._lattice.log_probs[first:end].tolist(), first))
+
+    def _draw(self, log_probs: dict[int, float]) -> int:
+        return max(log_probs, key=lambda edge: self._gumbel(log_probs[edge], math.inf))
+
+    def _finished(self, paths: _Branch) -> Path:
         """The best of the paths, which is a random one: walk on until the next dive is met."""
         lattice, start = self._lattice, self._paths[paths.sample]
         dive = self._dives[len(self._paths)]
         end = dive.positions[-1] + lattice.lengths[dive.edges[-1]]
-        positions, edges = [start.positions[paths.n_steps]], [paths.edge]
+        positions, edges = [start.positions[paths.step]], [paths.edge]
         while True:
             position = positions[-1] + lattice.lengths[edges[-1]]
             met = dive.positions.searchsorted(position)
             if position == end or (met < len(dive.positions) and dive.positions[met] == position):
                 break
-            node = lattice.node_at[position]
-            first, stop = lattice.first_edge[node : node + 2].tolist()
             positions.append(position)
-            edges += self._random.choices(range(first, stop), np.exp(lattice.log_probs[first:stop]))
+            edges.append(self._draw(self._edges_from(position)))
         parts = zip(start, (positions, edges), dive)
-        return Path(*(np.concatenate([a[: paths.n_steps], b, c[met:]]) for a, b, c in parts))
+        return Path(*(np.concatenate([a[: paths.step], b, c[met:]]) for a, b, c in parts))
 
 
 def _log_chance_above(log_prob: float, threshold: float) -> float:

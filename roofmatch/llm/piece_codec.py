@@ -1,6 +1,7 @@
 """SentencePiece encoding into several sampled segmentations, and decoding. Neither shuffles."""
 
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from roofmatch.llm.piece_vocabulary import PieceVocabulary
 
 N_SAMPLES = 2
 
-_SAMPLES = "sample_no int, ids array<int>, log_prob double, perturbed double, log_inclusion double"
+_SAMPLES = """sample_no int, ids array<int>, log_prob double, perturbed double,
+    log_inclusion double, round_trip boolean"""
 
 
 def sample_segmentations(
@@ -37,8 +39,9 @@ def sample_segmentations(
     unbiased estimates over all segmentations. They depend only on the text, ``key`` and ``seed``,
     so repeated rows get the same samples, and a null key is a key like any other.
 
-    Texts are not normalized, so with a model that has byte pieces they decode exactly. A text with
-    fewer segmentations gives them all: the empty text one without ids, and null one with null ids.
+    Each sample is decoded again on the spot, and ``round_trip`` says that this gave its text. Texts
+    are not normalized, so it always does with a model that has byte pieces. A text with fewer
+    segmentations gives them all: the empty text one without ids, and null one with null ids.
     """
     if n_samples < 1:
         raise ValueError("at least one sample must be asked for")
@@ -53,7 +56,7 @@ def sample_segmentations(
                 seeds = batch[row_seed][rows].to_numpy().view(np.uint64)
                 found = list(_search(Lattice(block, vocabulary, trie, alpha), seeds, n_samples))
                 kept = batch[rows].drop_columns(["text", row_seed])
-                columns = _sample_columns(kept, batch["text"][rows].is_null(), found)
+                columns = _sample_columns(kept, batch["text"][rows], found, vocabulary)
                 yield pa.record_batch(columns, schema.names)
 
     return seeded.mapInArrow(encode, schema)
@@ -69,11 +72,8 @@ def decode(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     @F.arrow_udf("string")
     def decode_ids(id_lists: pa.Array) -> pa.Array:
         parts = cuts(id_lists.offsets.to_numpy(), BLOCK_BYTES)
-        texts = [text for rows in parts for text in _decoded(id_lists[rows], vocabulary)]
-        try:
-            return pa.array(texts, pa.binary()).cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text and text.decode(errors="replace") for text in texts], pa.string())
+        texts = (text for rows in parts for text in _decoded(id_lists[rows], vocabulary))
+        return pa.array((text and text.decode(errors="replace") for text in texts), pa.string())
 
     return decode_ids(ids)
 
@@ -88,14 +88,19 @@ def _search(lattice: Lattice, seeds: np.ndarray, n_samples: int) -> Iterator[lis
         yield GumbelSearch(lattice, own_dives, seed).samples()
 
 
-def _sample_columns(rows: pa.RecordBatch, is_null: pa.Array, found: list[list[Sample]]) -> list:
+def _sample_columns(
+    rows: pa.RecordBatch, texts: pa.Array, found: list[list[Sample]], vocabulary: PieceVocabulary
+) -> list:
     """The columns of the rows, repeated for each of their samples, and then ``_SAMPLES``."""
     owners = np.repeat(np.arange(len(found)), [len(samples) for samples in found])
     numbers = pa.array([number for samples in found for number in range(len(samples))], pa.int32())
     pieces, *scores = zip(*(sample for samples in found for sample in samples))
     offsets = pa.array(offsets_of([len(own) for own in pieces]), pa.int32())
-    ids = pa.ListArray.from_arrays(offsets, np.concatenate(pieces), mask=is_null.take(owners))
-    return [*rows.take(owners).columns, numbers, ids, *np.array(scores, float)]
+    is_null = texts.is_null().take(owners)
+    ids = pa.ListArray.from_arrays(offsets, np.concatenate(pieces), mask=is_null)
+    originals = texts.cast(pa.binary()).take(owners).to_pylist()
+    round_trip = list(map(eq, _decoded(ids, vocabulary), originals))
+    return [*rows.take(owners).columns, numbers, ids, *np.array(scores, float), round_trip]
 
 
 def _decoded(id_lists: pa.Array, vocabulary: PieceVocabulary) -> list[bytes | None]:

@@ -54,7 +54,7 @@ class Lattice:
         node[order] = spots
         self.first_edge = offsets_of(n_edges[order])
         self.pieces, self.lengths, targets = np.empty((3, self.first_edge[-1]), np.int32)
-        self.node_at, self._is_joint = node[places], np.append(is_joint[places], True)
+        self.node_at, self._is_joint = node.take(places), np.append(is_joint.take(places), True)
         free = self.first_edge[node[:-1] + 1]
         node[is_joint] = -1
         for starts, pieces, length in matches:
@@ -63,17 +63,18 @@ class Lattice:
             targets[edges] = node[starts + length]
         weights = (alpha * vocabulary.log_weights)[self.pieces]
         self.log_probs = self._normalized(weights, targets, np.bincount(to_joint).cumsum())
+        # A node's last edge takes whatever rounding leaves over.
+        self._chances = np.exp(self.log_probs)
+        self._chances[self.first_edge[1:] - 1] = 1
 
     def dive(self, seeds: np.ndarray) -> Path:
         """One random path through each text, which depends only on the text and its seed."""
-        chances = np.exp(self.log_probs)
-        chances[self.first_edge[1:] - 1] = 1
-        taken = np.full(len(self.node_at), -1, np.int32)
+        chances, taken = self._chances, np.full(len(self.node_at), -1, np.int32)
         positions = np.flatnonzero(self._is_joint[:-1])
         own_seeds = seeds - self.texts.offsets[:-1].view(np.uint64) * STRIDE
         counters = own_seeds[self.texts.rows_at(positions)] + positions.view(np.uint64) * STRIDE
         while len(positions):
-            edges = self.first_edge[self.node_at[positions]]
+            edges = self.first_edge.take(self.node_at.take(positions))
             luck = (mix(counters) >> 11).view(np.int64) * 2.0**-53 - chances[edges]
             undecided = np.flatnonzero(luck >= 0)
             while len(undecided):
@@ -81,8 +82,8 @@ class Lattice:
                 left = luck[undecided] = luck[undecided] - chances[tried]
                 undecided = undecided[left >= 0]
             taken[positions] = edges
-            positions += self.lengths[edges]
-            walking = np.flatnonzero(~self._is_joint[positions])
+            positions += self.lengths.take(edges)
+            walking = np.flatnonzero(~self._is_joint.take(positions))
             positions, counters = positions[walking], counters[walking] + STRIDE
         positions = np.flatnonzero(taken >= 0)
         return Path(positions, taken[positions])

@@ -1,14 +1,13 @@
 """Each operator applied to the whole corpus of a data folder, with production parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roofmatch.llm.decontamination import find_contamination
 from roofmatch.llm.exact_dedup import exact_duplicates
 from roofmatch.llm.jaccard_join import JaccardJoin
 from roofmatch.llm.language_id import fit_language_identifier
 from roofmatch.llm.licenses import scan_licenses
-from roofmatch.llm.piece_codec import decode, sample_segmentations
+from roofmatch.llm.piece_codec import sample_segmentations
 from roofmatch.llm.piece_vocabulary import PieceVocabulary
 from roofmatch.llm.sharding import shuffle_into_shards
 from roofmatch.llm.substring_dedup import remove_repeats
@@ -57,14 +56,10 @@ def sentencepiece_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_segmentations(docs: DataFrame, model_path: str = PIECE_MODEL) -> DataFrame:
-    """``sample_segmentations`` by ``doc_id``, with ``n_tokens`` and the ``round_trip`` verdict."""
+    """``sample_segmentations`` by ``doc_id``, with their ``n_tokens``."""
     vocabulary = PieceVocabulary(TokenizerFile.read(model_path))
-    texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash")
-    checks = {
-        "n_tokens": F.array_size("ids"),
-        "round_trip": F.xxhash64(decode("ids", vocabulary)) == F.col("text_hash"),
-    }
-    return sample_segmentations(texts, vocabulary).withColumns(checks).drop("text_hash")
+    samples = sample_segmentations(docs.select("doc_id", "text"), vocabulary)
+    return samples.selectExpr("*", "array_size(ids) AS n_tokens")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

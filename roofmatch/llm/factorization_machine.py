@@ -1,8 +1,8 @@
 """A factorization machine (Rendle, 2010) for two classes, over features that a row has or lacks.
 
 Each feature has a weight and a short vector, and a pair of features adds the product of their
-vectors. Unlike Spark's ``FMClassifier`` it is fitted with penalties that set the parameters of
-useless features to exactly zero, so that noise doesn't add up over the terms of a long text.
+vectors. Unlike Spark's ``FMClassifier`` it is fitted with a penalty for each feature, which takes
+useless ones to zero, so that noise doesn't add up over the terms of a long text.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,8 @@ from roofmatch.llm.blocks import offsets_of, ranges
 _BATCH_ROWS = 1024
 _FIRST_RATE = 0.15
 _INITIAL_SPREAD = 0.05
+# Pairs cost so much more than single features that they explain only what those cannot.
+_PAIR_COST = 10
 # Adam's decay rates for the mean and the mean square of a gradient.
 _DECAYS = 0.9, 0.999
 
@@ -61,7 +63,7 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimize the summed log loss by proximal Adam on random batches, the same in every run.
 
-    A feature costs its penalty times the size of its weight plus the length of its vector.
+    A feature's penalty applies to the size of its weight and to the squared length of its vector.
     """
     random, n_rows = np.random.default_rng(0), len(labels)
     machine = FactorizationMachine(
@@ -82,12 +84,7 @@ def fit_machine(
             square += (1 - _DECAYS[1]) * (gradient**2 - square)
             rates.append(rate / (np.sqrt(square / (1 - _DECAYS[1] ** step)) + 1 / n_rows))
             own -= rates[-1] * mean
-        _shrink(machine.weights[None], rates[1] * penalties / n_rows)
-        _shrink(machine.factors, rates[2] * penalties / n_rows)
+        pull = rates[1] * penalties / n_rows
+        machine.weights[:] -= machine.weights.clip(-pull, pull)
+        machine.factors[:] /= 1 + _PAIR_COST * rates[2] * penalties / n_rows
     return machine
-
-
-def _shrink(vectors: np.ndarray, amounts: np.ndarray) -> None:
-    """Shorten the columns in place, to zero at most."""
-    lengths = np.maximum(np.linalg.norm(vectors, axis=0), np.finfo(float).eps)
-    vectors *= np.maximum(1 - amounts / lengths, 0)

@@ -26,7 +26,7 @@ N_FACTORS = 4
 _N_STEPS = 1000
 # A G statistic that a term unrelated to the label reaches once in a thousand times.
 _LEAST_EVIDENCE = 10.83
-_PENALTY = 0.1
+_PENALTY = 0.0015
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,6 @@ def fit_toxicity(
     telling = telling.filter(telling["n"].to_numpy().cumsum() <= max_occurrences)
     order = telling["term"].to_numpy().view(np.uint64).argsort()
     terms = telling["term"].to_numpy().view(np.uint64)[order]
-    # The more clean texts have a term, the more harm a needless weight on it would do.
-    penalties = _PENALTY * np.sqrt(1 + telling["n_clean"].to_numpy()[order])
 
     rows = examples.select("toxic", _known("terms", terms).alias("features"))
     rows = rows.withColumn("rank", F.xxhash64("toxic", "features")).toArrow().sort_by("rank")
@@ -93,6 +91,8 @@ def fit_toxicity(
     offsets, toxic = offsets_of(features.value_lengths().to_numpy()), rows["toxic"].to_numpy()
     if toxic.all():
         offsets, toxic = offsets[:1], toxic[:0]
+    # A penalty grows like chance evidence does, and with the clean texts that a weight could harm.
+    penalties = _PENALTY * np.sqrt(len(toxic) * (1 + telling["n_clean"].to_numpy()[order]))
     machine = fit_machine(
         offsets, features.flatten().to_numpy(), toxic, penalties, n_factors, _N_STEPS
     )

@@ -15,7 +15,6 @@ from roofmatch.llm.blocks import Block, blocks, lists
 from roofmatch.llm.char_grams import char_grams
 from roofmatch.llm.columns import with_fields
 from roofmatch.llm.kneser_ney import CharacterModels, count_grams, estimate
-from roofmatch.operators.skew import look_up
 from roofmatch.storage.scratch import stage
 
 UNDETERMINED = "und"
@@ -161,5 +160,6 @@ def _rejection_bounds(trials: DataFrame, rate: float) -> dict[str, tuple[float,
     # A percentile holds one counter for each distinct value, and rounding leaves few of them.
     medians = trials.groupBy("lang").agg(F.expr("percentile(round(entropy, 3), 0.5) AS typical"))
     limit = F.expr(f"percentile(ceil(100 * (entropy - typical) / spread), {1 - rate}) / 100")
-    bounds = look_up(trials, medians, ["lang"]).groupBy("lang", "typical").agg(limit)
+    # There is at most one median for each language of the models, which are bounded.
+    bounds = trials.join(F.broadcast(medians), "lang").groupBy("lang", "typical").agg(limit)
     return {lang: (typical, most) for lang, typical, most in bounds.collect()}

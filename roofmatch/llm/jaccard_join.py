@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roofmatch.llm import prefix_filters
 from roofmatch.llm.blocks import Block, changes, lists, offsets_of, ranges
@@ -42,7 +43,8 @@ class JaccardJoin:
     Words and sets are those of ``shingle_sets``; shingles are compared by 64-bit hashes. A null or
     wordless text has the empty set, which is linked with nothing, and so is a row with a null id.
     Texts of any length count whole. Rows that share an id are one document, with the greatest of
-    their texts. Other columns are ignored.
+    their texts. A pair exactly at the threshold is linked. Other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def __init__(
@@ -107,7 +109,7 @@ class JaccardJoin:
         )
 
     def _groups(self) -> DataFrame:
-        """``pivot, n_blocks, block, doc_id, component`` of each set in each group of several."""
+        """The ``MEMBERS`` of each group of several sets, with their ``block``."""
         members = self._prefixes.selectExpr("*", "explode(pivots) AS pivot")
         groups = members.groupBy("pivot").agg(
             F.expr(f"ceil(sum({_WEIGHT}) / {self._block_weight}) AS n_blocks"),
@@ -117,14 +119,13 @@ class JaccardJoin:
         can_match = f"n_shared * {100 + self._percent} >= {self._percent} * (size + least)"
         grouped = look_up(members, groups.where("n_sets > 1"), ["pivot"]).where(can_match)
         block = "pmod(xxhash64(doc_id), n_blocks) AS block"
-        return grouped.selectExpr("pivot", "n_blocks", block, "doc_id", "doc_id AS component")
+        return grouped.selectExpr("*", block, "doc_id AS component", "false AS in_core")
 
     def _per_tile(self, tiles: DataFrame, function: Callable, schema: str) -> DataFrame:
         """Give the members of each ``pivot, tile`` their sets, and apply a function to them."""
         percent, n_orders = self._percent, self._n_orders
         return (
-            tiles.select("pivot", "tile", "n_blocks", "block", "side", "doc_id", "component")
-            .join(self._prefixes.drop("digest", "pivots"), "doc_id")
+            tiles.select("tile", "block", "side", *StructType.fromDDL(prefix_filters.MEMBERS).names)
             .join(self._sets, "doc_id")
             .groupBy("pivot", "tile")
             .applyInArrow(lambda tile: function(tile, percent, n_orders), schema)

@@ -11,7 +11,8 @@ import pyarrow as pa
 from roofmatch.llm.hashing import mix
 
 PAIRS = "u bigint, v bigint, n_common bigint, n_either bigint"
-MEMBERS = "pivot long, n_blocks long, doc_id long, size long, component long, in_core boolean"
+MEMBERS = """doc_id bigint, pivot bigint, n_blocks bigint, size bigint, n_shared bigint,
+    prefix array<int>, component bigint, in_core boolean"""
 
 
 def all_pairs(tile: pa.Table, percent: int, n_orders: int) -> pa.Table:
@@ -52,7 +53,7 @@ def components(tile: pa.Table, percent: int, n_orders: int) -> pa.Table:
             core = places[sizes.argmax()]
     in_core = (labels == labels[core]) & (n_first > 0)
     labels[in_core] = tile["doc_id"][core].as_py()
-    members = tile.select(["pivot", "n_blocks", "doc_id", "size"])
+    members = tile.select(["doc_id", "pivot", "n_blocks", "size", "n_shared", "prefix"])
     return members.append_column("component", [labels]).append_column("in_core", [in_core])
 
 

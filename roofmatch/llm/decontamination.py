@@ -8,7 +8,8 @@ is read, and the matches are mapped back to its original characters. Nothing is
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -17,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roofmatch.llm.blocks import Block, blocks, folding, offsets_of
-from roofmatch.llm.columns import with_fields
+from roofmatch.llm.columns import unused_name, with_fields
 from roofmatch.llm.spans import merge_spans
-from roofmatch.llm.tables import stage_table
+from roofmatch.storage.scratch import broadcast_if_few, stage, stage_and_count
 
 WINDOW_WORDS = 10
 # The automaton takes some 400 bytes of a worker's memory for each byte of benchmark text.
@@ -49,6 +50,9 @@ def find_contamination(
 
     A null or wordless text neither has nor causes hits, and an item without an id causes hits but
     is not listed. Texts of any length are scanned whole, and repeated rows each get their result.
+    An empty benchmark hits nothing, no documents give no rows, and columns of these four names are
+    replaced.
+
     A benchmark of more than ``automaton_text_bytes`` is searched in parts, one scan for each.
     """
     texts = f"explode(array({', '.join(text_columns)})) AS text"
@@ -56,13 +60,15 @@ def find_contamination(
     items = items.distinct()
     n_bytes = items.selectExpr("coalesce(sum(octet_length(text) + 1), 1)").first()[0]
     n_parts = math.ceil(n_bytes / automaton_text_bytes)
-    nothing = {"item_ids": "array<string>", "spans": _SPANS}
-    found = docs.withColumns({name: F.array().cast(kind) for name, kind in nothing.items()})
-    for part in range(n_parts):
-        own = items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}")
-        scan = _scan([tuple(item) for item in own.collect()], window)
-        found = with_fields(stage_table(found) if part else found, scan)
-    return found
+    parts = (items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {n}") for n in range(n_parts))
+    scanners = (_scanner(list(map(tuple, part.collect())), window) for part in parts)
+    scan = next(scanners)
+    if n_parts == 1:
+        return with_fields(docs, scan("text", *_no_hits()))
+    name = unused_name(docs, "earlier")
+    hits, earlier = _hits(docs, scanners).selectExpr(f"struct(*) AS {name}"), F.col(name)
+    joined = docs.join(hits, F.sha2("text", 256) == earlier["digest"], "left")
+    return with_fields(joined, scan("text", earlier["item_ids"], earlier["spans"])).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -71,14 +77,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return found.where("n_hit = 0").selectExpr("inline(array(row))")
 
 
-def _scan(items: list[tuple[str | None, str]], window: int) -> Column:
-    """The findings for these items in ``text``, joined to the ``item_ids`` and ``spans`` so far."""
+def _no_hits() -> tuple[Column, Column]:
+    return F.lit(None).cast("array<string>"), F.lit(None).cast(_SPANS)
+
+
+def _hits(docs: DataFrame, scanners: Iterator[Callable[..., Column]]) -> DataFrame:
+    """``digest, item_ids, spans`` of each distinct text in which any scanner finds something."""
+    digested = docs.select("text", F.sha2("text", 256).alias("digest"))
+    scans = (digested.select("digest", F.inline(F.array(s("text", *_no_hits())))) for s in scanners)
+    found = reduce(DataFrame.union, (stage(rows.where("n_hit > 0")) for rows in scans))
+    merged = found.groupBy("digest").agg(
+        *(F.expr(f"flatten(collect_set({name})) AS {name}") for name in ("item_ids", "spans"))
+    )
+    return broadcast_if_few(*stage_and_count(merged, each="size(item_ids) + size(spans)"))
+
+
+def _scanner(items: list[tuple[str | None, str]], window: int) -> Callable[..., Column]:
+    """A function of a text, and of any item ids and spans found before, that adds these items'."""
 
     @F.arrow_udf(_FINDINGS)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         automaton = _automaton(items, window)
         for texts, earlier_ids, earlier_spans in batches:
-            item_ids, spans = earlier_ids.to_pylist(), earlier_spans.to_pylist()
+            item_ids = [own or [] for own in earlier_ids.to_pylist()]
+            spans = [own or [] for own in earlier_spans.to_pylist()]
             n_words = np.zeros(len(texts), np.int64)
             for rows, block in blocks(texts):
                 words = _Words(block)
@@ -97,7 +119,7 @@ def _scan(items: list[tuple[str | None, str]], window: int) -> Column:
             }
             yield pa.record_batch(findings).to_struct_array()
 
-    return scan("text", "item_ids", "spans")
+    return scan
 
 
 def _automaton(items: list[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from roofmatch.llm.blocks import blocks
 from roofmatch.llm.tokenizer_files import TokenizerFile
-from roofmatch.storage.scratch import broadcast_if_few, stage, stage_and_count
+from roofmatch.storage.key_ranges import Keys
+from roofmatch.storage.scratch import stage
 from roofmatch.storage.store import Change, Store
 
 # How text is split before the merges of a rank file are applied.
@@ -93,6 +94,7 @@ class TokenLedger:
         the ``doc_id`` of those that go; an unknown id is ignored, and an id in both is upserted. A
         null text has no tokens, and a null source or language is a group. All rows with one id,
         null included, count and are later replaced together. An empty batch changes no total.
+        Texts of any length are counted whole, and other columns are ignored.
         """
         if self._has_committed(batch_id):
             return False
@@ -101,24 +103,23 @@ class TokenLedger:
         upserts, deletes = (nothing if rows is None else rows for rows in (upserts, deletes))
         added = stage(_entries(upserts, tokenizer))
         key = ["doc_key", "tokenizer"]
-        touched = added.select(key).union(_keyed(deletes, tokenizer).select(key)).distinct()
-        touched, n_touched = stage_and_count(touched)
+        touched = Keys.of(added.select(key).union(_keyed(deletes, tokenizer)), "doc_key")
+        is_own = F.col("tokenizer") == tokenizer.version
 
         signed = added
         if self._store.has("entries"):
-            stored = self._store.read("entries")
-            outdated = stored.join(broadcast_if_few(touched, n_touched), key, "left_semi")
+            outdated = touched.pick(self._store.read("entries").where(is_own))
             signed = added.unionByName(outdated.withColumns({m: -F.col(m) for m in _MEASURES}))
         delta = stage(signed.groupBy(*_GROUP).agg(*_sums()))
         totals = delta.unionByName(self.totals()) if self._store.has("totals") else delta
-        totals = totals.groupBy(*_GROUP).agg(*_sums()).where("n_docs > 0")
+        totals = totals.where(is_own).groupBy(*_GROUP).agg(*_sums()).where("n_docs > 0")
 
         batch = spark.range(1).select(F.lit(batch_id).alias("batch_id"), _version(tokenizer))
-        own_totals = totals.where(F.col("tokenizer") == tokenizer.version)
+        replaced = touched.values.select("doc_key", _version(tokenizer))
         self._store.commit(
             {
-                "entries": Change(added, key, replaces=touched),
-                "totals": Change(own_totals, ["tokenizer"], replaces=batch),
+                "entries": Change(added, key, replaces=replaced, order=["doc_key"]),
+                "totals": Change(totals, ["tokenizer"], replaces=batch),
                 "journal": Change(delta.withColumn("batch_id", F.lit(batch_id))),
                 "batches": Change(batch),
             }
@@ -140,8 +141,8 @@ def _version(tokenizer: TokenizerFile) -> Column:
 
 
 def _keyed(docs: DataFrame, tokenizer: TokenizerFile, *others: Column | str) -> DataFrame:
-    """The key of the documents' entries. It wraps the id, so that a null id matches itself."""
-    doc_key = F.expr("struct(bigint(doc_id) AS id) AS doc_key")
+    """The key of the documents' entries. A null id is booked as the smallest 64-bit integer."""
+    doc_key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("doc_key")
     return docs.select(doc_key, _version(tokenizer), *others)
 
 

@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     Texts are equal if they are identical without ASCII white space; null counts as empty. Of
     equal texts the one with the most characters stays, then the one with the smallest id, a null
     id coming last. A repeated row is a copy like any other: each is counted and listed, and only
-    one is ``kept``. Texts of any length are hashed whole. Other columns are ignored.
+    one is ``kept``. Texts of any length are hashed whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     normalized = docs.selectExpr("doc_id", f"{_N_CHARS} AS n_chars", f"{_NORMALIZED} AS content")
     digests = normalized.selectExpr(

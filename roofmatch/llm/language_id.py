@@ -49,7 +49,8 @@ class LanguageIdentifier:
         whole text; the first by name in a tie. ``score`` is its probability among the learned ones.
         A text that fits it worse than nearly all its own texts do is ``rejected``, and then its
         ``language`` is ``und``. A null text or one without letters, and any text if nothing has
-        been learned, is ``und`` in both columns with score 0. Repeated rows each get their result.
+        been learned, is ``und`` in both columns with score 0. Repeated rows each get their result,
+        an empty table stays empty, and columns of these five names are replaced.
         """
         fields = "closest string, cross_entropy double, score double, rejected boolean"
 
@@ -131,7 +132,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float
 def _trial(models: CharacterModels) -> Column:
     """A text's ``entropy`` and ``spread`` under its ``lang``, and its loss at each sharpness."""
 
-    def judge(block: Block, langs: pa.Array) -> pa.Array:
+    def tried(block: Block, langs: pa.Array) -> pa.Array:
         entropies, lengths = _cross_entropies(models, block)
         is_own = np.array(langs.to_pylist(), object)[:, None] == np.array(models.languages, object)
         losses = [-(_log_posteriors(entropies, lengths, s) * is_own).sum(1) for s in _SHARPNESSES]
@@ -145,7 +146,7 @@ def _trial(models: CharacterModels) -> Column:
 
     @F.arrow_udf("entropy double, spread double, losses array<double>")
     def trial(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge(block, langs[rows]) for rows, block in blocks(texts)])
+        return pa.concat_arrays([tried(block, langs[rows]) for rows, block in blocks(texts)])
 
     return trial("text", "lang")
 

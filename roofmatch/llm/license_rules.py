@@ -19,8 +19,8 @@ class Rule(NamedTuple):
     sequence: str
 
 
-# Each of the SENTENCES holds one of these, so a text without any need not be cut into sentences.
-KEYWORDS = ("licen", "right", "permission", "redistribution", "warrant", "domain", "under")
+# Only a sentence with one of these speaks of a licence, so a text without any need not be cut up.
+KEYWORDS = "licen right permission redistribution warrant domain under subject governed".split()
 
 _UNDER = "(?:under|subject to|governed by|identifier|license|or) (?:the terms of )?(?:the |an? )?"
 _ANY_WORDS = "(?:[a-z]+ ){0,12}?"

@@ -32,6 +32,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``licenses`` are all that the rules find, the most restrictive first; ``license`` and
     ``category`` are those of that first one. A null or empty text, like any without a licence, has
     empty lists and nulls. Texts of any length are read whole, and repeated rows each get a result.
+    An empty table stays empty, and columns of these four names are replaced.
     """
     sequence, found = unused_name(docs, "sequence"), unused_name(docs, "found")
     # A generator is evaluated once for each row, however many expressions use its value.

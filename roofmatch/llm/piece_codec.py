@@ -41,7 +41,8 @@ def sample_segmentations(
 
     Each sample is decoded again on the spot, and ``round_trip`` says that this gave its text. Texts
     are not normalized, so it always does with a model that has byte pieces. A text with fewer
-    segmentations gives them all: the empty text one without ids, and null one with null ids.
+    segmentations gives them all: the empty text one without ids, and null one with null ids. Other
+    columns stay unless they have the name of a new one, and an empty table gives no rows.
     """
     if n_samples < 1:
         raise ValueError("at least one sample must be asked for")

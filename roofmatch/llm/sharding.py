@@ -29,8 +29,10 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     The values of a row play no part, so nulls, empty or long texts and repeated rows each get a
     slot of their own, and equal texts are scattered like any others. With fewer rows than shards
-    the last shards stay empty. The same seed and input partitions give the same result. The input
-    is written down once, so that a task that is run again finds its rows in the same places.
+    the last shards stay empty, and with none all do. Columns of these two names are replaced.
+
+    The same seed and input partitions give the same result. The input is written down once, so
+    that a task that is run again finds its rows in the same places.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -57,7 +57,7 @@ def summarize_shared_keys(
                 yield batch["doc_id"][rows].to_numpy()[holders], keys
 
     texts = docs.select("doc_id", "text")
-    hot, n_keys = _survey(texts, held, hot_occurrences)
+    hot, n_keys = _find_hot_keys(texts, held, hot_occurrences)
     n_buckets = count_buckets(docs.sparkSession, n_keys)
     by_key, by_doc = PackedShuffle(_HELD, n_buckets), PackedShuffle(_SHARED, n_buckets)
 
@@ -99,7 +99,7 @@ def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found, places[found]
 
 
-def _survey(texts: DataFrame, held: Callable, hot_occurrences: int) -> tuple[_Tally, int]:
+def _find_hot_keys(texts: DataFrame, held: Callable, hot_occurrences: int) -> tuple[_Tally, int]:
     """The hot keys, counted wherever a task meets one thrice, and the number of all keys."""
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,7 @@ def remove_repeats(
     document with a smaller id. Spans are maximal, count bytes from 0 and lack their end; they may
     cut a character. A null text is empty, and texts of any length count whole. Repeats within a
     document or between rows of one id stay, and a row with a null id neither loses nor causes any.
+    An empty table stays empty, and columns of these two names are replaced.
 
     A shard has about ``shard_bytes``, and its arrays and queues spill beyond ``memory_bytes`` each.
     """

@@ -50,7 +50,11 @@ class ToxicityModel:
         return toxicity(text)
 
     def classify(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, and ``predicted``: 1 from the threshold on. Repeated rows score alike."""
+        """Add ``score``, and ``predicted``, which is 1 from the threshold on.
+
+        Repeated rows score alike, an empty table stays empty, and columns of these names are
+        replaced. No column but ``text`` plays a part, so the others may be null.
+        """
         scored = docs.withColumn("score", self.score("text"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the corpus tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given.
+all that the stage before it kept. All but the last return the columns that they were given,
+whatever their names, and an empty table stays empty. Texts are taken whole. A null text is treated
+as an empty one, and a repeated row as a copy: one of them is left after the second stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -109,6 +109,12 @@ def build_pyramid(rows: DataFrame) -> DataFrame:
     return shapes.unionByName(overview_features(shapes))
 
 
+def stage_pyramid(rows: DataFrame) -> DataFrame:
+    """``build_pyramid`` with its dots staged too, for features that are read several times."""
+    shapes = stage(shape_features(rows))
+    return shapes.unionByName(stage(overview_features(shapes)))
+
+
 def in_tile_units(features: DataFrame, top_zoom: int = CELL_ZOOM) -> DataFrame:
     """Tile features with integer positions, unclipped, and the attributes that maps style by."""
     weight = F.expr(f"IF(zoom < {top_zoom}, weight, NULL)")

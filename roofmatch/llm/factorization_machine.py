@@ -15,7 +15,7 @@ _BATCH_ROWS = 1024
 _FIRST_RATE = 0.15
 _INITIAL_SPREAD = 0.05
 # Pairs cost so much more than single features that they explain only what those cannot.
-_PAIR_COST = 10
+_PAIR_COST = 6
 # Adam's decay rates for the mean and the mean square of a gradient.
 _DECAYS = 0.9, 0.999
 
@@ -63,7 +63,8 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimize the summed log loss by proximal Adam on random batches, the same in every run.
 
-    A feature's penalty applies to the size of its weight and to the squared length of its vector.
+    A feature's penalty applies to the size of its weight and to the length of its vector. For
+    vectors it sets in gradually, or they would be gone before they could prove useful.
     """
     random, n_rows = np.random.default_rng(0), len(labels)
     machine = FactorizationMachine(
@@ -84,7 +85,13 @@ def fit_machine(
             square += (1 - _DECAYS[1]) * (gradient**2 - square)
             rates.append(rate / (np.sqrt(square / (1 - _DECAYS[1] ** step)) + 1 / n_rows))
             own -= rates[-1] * mean
-        pull = rates[1] * penalties / n_rows
-        machine.weights[:] -= machine.weights.clip(-pull, pull)
-        machine.factors[:] /= 1 + _PAIR_COST * rates[2] * penalties / n_rows
+        pair_cost = _PAIR_COST * min(4 * step / n_steps, 1)
+        _shrink(machine.weights[None], rates[1] * penalties / n_rows)
+        _shrink(machine.factors, pair_cost * rates[2] * penalties / n_rows)
     return machine
+
+
+def _shrink(vectors: np.ndarray, amounts: np.ndarray) -> None:
+    """Shorten the columns in place, to zero at most."""
+    lengths = np.maximum(np.linalg.norm(vectors, axis=0), np.finfo(float).eps)
+    vectors *= np.maximum(1 - amounts / lengths, 0)

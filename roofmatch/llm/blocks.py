@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 # Arrays with a number for each of so many bytes stay in the processor's cache.
 CACHED_BYTES = 1 << 17
 

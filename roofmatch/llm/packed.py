@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roofmatch.llm.blocks import Block, changes
 
-RECORDS_PER_BUCKET = 2_000_000
-RECORDS_PER_FLUSH = 1_000_000
+RECORDS_PER_BUCKET = 1_200_000
+RECORDS_PER_FLUSH = 600_000
 
 
 def count_buckets(spark: SparkSession, n_records: float) -> int:

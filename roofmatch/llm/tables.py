@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roofmatch.session import derived_session, handed_to
 from roofmatch.storage.scratch import new_folder
 
+# Results are the same without these settings, but tasks then need more memory and more disk.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -17,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, to be run with Arrow batches of a few megabytes instead of 10,000 whole texts."""
+    return handed_to(derived_session(rows.sparkSession, _SMALL_BATCHES), rows)
+
+
 def stage_table(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and return them as read from there.
 
@@ -25,5 +32,6 @@ def stage_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    handed_to(derived_session(spark, _FREE_SHUFFLES), rows).write.parquet(path, compression="zstd")
+    writer = derived_session(spark, _SMALL_BATCHES | _FREE_SHUFFLES)
+    handed_to(writer, rows).write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,12 +12,12 @@ from roofmatch.llm.decontamination import drop_contaminated
 from roofmatch.llm.exact_dedup import drop_exact_duplicates
 from roofmatch.llm.jaccard_join import drop_near_duplicates
 from roofmatch.llm.queries import checked_segmentations, toxicity_model
-from roofmatch.llm.tables import read_table, stage_table
+from roofmatch.llm.tables import in_small_batches, read_table, stage_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted on the folder's labels, rejects."""
-    return toxicity_model(spark, sf_dir).drop_toxic(docs)
+    return toxicity_model(spark, sf_dir).drop_toxic(in_small_batches(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document in several ways, and check that each way decodes to its text."""
-    return checked_segmentations(docs)
+    return checked_segmentations(in_small_batches(docs))
 
 
 STAGES = [

@@ -1,3 +1,4 @@
+import struct
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -92,6 +93,23 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary):
     assert dict(counts.collect()) == expected | {-5: 2}
 
 
+def test_a_unigram_model_keeps_its_scores_and_marks_unknown_characters(spark):
+    def entry(piece, chance, kind=1):
+        name, score = piece.encode(), struct.pack("<f", np.log(chance))
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(name), name, score, kind)
+        return b"\x0a%c%s" % (len(fields), fields)
+
+    # A made-up model without byte pieces, in which one piece spans two words.
+    pieces = {"▁": 0.4, "a": 0.3, "▁a": 0.2, "a▁a": 0.1}
+    content = entry("<unk>", 1, kind=2) + b"".join(entry(*piece) for piece in pieces.items())
+    vocabulary = PieceVocabulary(TokenizerFile("tiny.model", content))
+    samples = sample_segmentations(docs_frame(spark, [(1, "a a😀é")]), vocabulary, 9).collect()
+    weights = {(3, 3): 0.04, (1, 4): 0.04, (3, 1, 2): 0.024, (1, 2, 3): 0.024, (1, 2, 1, 2): 0.0144}
+    expected = {(*ids, 0, 0): weight / sum(weights.values()) for ids, weight in weights.items()}
+    assert {tuple(row.ids): np.exp(row.log_prob) for row in samples} == pytest.approx(expected)
+    assert not any(row.round_trip for row in samples)
+
+
 def test_any_ids_decode(spark, model, vocabulary):
     hello, lone_byte = model.encode("hello"), model.piece_to_id("<0xE2>")
     lists = [[1, *hello, 2], [], None, [lone_byte], [*hello, None, -1, 10**6]]

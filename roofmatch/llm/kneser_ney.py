@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roofmatch.llm.blocks import blocks
 from roofmatch.llm.char_grams import char_grams, gram_hashes
-from roofmatch.operators.skew import look_up
+from roofmatch.llm.tables import stage_table
+from roofmatch.operators.skew import look_up, numbered
 from roofmatch.storage.scratch import stage
 
 # Below the shortest n-grams lies an even distribution over about as many letters as Unicode has.
@@ -61,6 +62,51 @@ class CharacterModels:
                 own += shares.get(ends)[numbers]
         return chances
 
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """By language and n-gram, the bits that its last character takes after the others."""
+        return -np.log2(self.probabilities(grams))
+
+
+@dataclass(frozen=True)
+class ModelPart:
+    """Some n-grams of ``StoredModels``: by language, the bits that they and their contexts add."""
+
+    order: int
+    languages: list[str]
+    gram_bits: list[HashArray]
+    context_bits: list[HashArray]
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """By language and n-gram, what this part adds to the bits of its last character."""
+        bits = np.zeros((len(self.languages), len(grams)))
+        for length in range(1, self.order + 1):
+            ends, examples, numbers = np.unique(gram_hashes(grams[:, -length:]), True, True)
+            contexts = gram_hashes(grams[examples, -length:-1])
+            for own, gram_bits, context_bits in zip(bits, self.gram_bits, self.context_bits):
+                own += (gram_bits.get(ends) + context_bits.get(contexts))[numbers]
+        return bits
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """Models too large for a task, as a table that is read in parts of ``max_grams`` n-grams.
+
+    A character takes ``log2(N_LETTERS)`` bits, plus a term for each known n-gram that ends in it
+    and for each known context before it. So the parts' bits add up, wherever the table is cut.
+    """
+
+    order: int
+    languages: list[str]
+    max_grams: int
+    terms: DataFrame
+
+    def parts(self) -> Iterator[ModelPart]:
+        """Every n-gram once, language by language. A part is fetched only when it is asked for."""
+        for first in range(1, self.terms.count() + 1, self.max_grams):
+            inside = F.col("place").between(first, first + self.max_grams - 1)
+            arrays = _by_language(self.terms.where(inside), "gram_bits", "context_bits")
+            yield ModelPart(self.order, *arrays)
+
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """``lang, fold, gram, n`` over all rows of ``lang, fold, text``; ``lang`` is not null."""
@@ -79,43 +125,81 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("lang", "fold", "gram").agg(F.expr("sum(n) AS n"))
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> CharacterModels:
-    """The models for counts of ``lang, gram, n``.
+def estimate(counts: DataFrame, order: int, max_grams: int) -> CharacterModels | StoredModels:
+    """The models for counts of ``lang, gram, n``, with all their n-grams.
 
-    They keep at most ``max_grams`` n-grams: those most frequent within their language and length.
-    The share of any other goes to the shorter contexts, so that probabilities still add up to 1.
+    They are held in memory up to ``max_grams`` n-grams, and stay in a table if they have more.
     """
-    kept = _shares(counts, order).orderBy(F.desc("frequency"), "lang", "gram").limit(max_grams)
-    table = kept.selectExpr("lang", "length", "gram", "share").toArrow()
-    languages = sorted(table["lang"].unique().to_pylist())
-    arrays = [_hash_arrays(table.filter(pc.field("lang") == lang)) for lang in languages]
-    return CharacterModels(order, languages, [a for a, _ in arrays], [b for _, b in arrays])
+    grams = _all_lengths(counts, order)
+    if grams.count() <= max_grams:
+        return CharacterModels(order, *_by_language(_shares(grams), "share", "share"))
+    languages = sorted(row.lang for row in grams.select("lang").distinct().collect())
+    terms = _bit_terms(stage_table(_shares(grams)), order)
+    terms = stage_table(numbered(terms, [], ["lang", "gram"]))
+    return StoredModels(order, languages, max_grams, terms)
 
 
-def _shares(counts: DataFrame, order: int) -> DataFrame:
-    """``lang, length, gram, share, frequency`` for the n-grams of all lengths."""
+def _all_lengths(counts: DataFrame, order: int) -> DataFrame:
+    """``lang, gram, n, length, context`` for the n-grams of all lengths."""
     levels = [counts.groupBy("lang", "gram").agg(F.expr("sum(n) AS n"))]
     while len(levels) < order:
         # A shorter n-gram counts the distinct characters that were seen before it.
         ends = levels[-1].groupBy("lang", F.expr("substring(gram, 2) AS gram"))
         levels.append(ends.agg(F.expr("count(*) AS n")))
     parts = "length(gram) AS length", "left(gram, length(gram) - 1) AS context"
-    grams = stage(reduce(DataFrame.union, levels).selectExpr("*", *parts))
+    return stage(reduce(DataFrame.union, levels).selectExpr("*", *parts))
+
+
+def _shares(grams: DataFrame) -> DataFrame:
+    """Add each n-gram's ``share``, its context's ``n_followers``, and the ``rest`` they leave."""
     # The usual n1 / (n1 + 2 n2), with one more n-gram of each count so that it is never 0 or 1.
     discount = "(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 3) AS discount"
-    lengths = grams.groupBy("lang", "length").agg(F.expr(discount), F.expr("sum(n) AS n_all"))
-    contexts = grams.groupBy("lang", "context").agg(F.expr("sum(n) AS n_in_context"))
+    lengths = grams.groupBy("lang", "length").agg(F.expr(discount))
+    totals = F.expr("sum(n) AS n_in_context"), F.expr("count(*) AS n_followers")
+    contexts = grams.groupBy("lang", "context").agg(*totals)
     totalled = look_up(look_up(grams, contexts, ["lang", "context"]), lengths, ["lang", "length"])
-    return totalled.selectExpr(
-        "*", "(n - discount) / n_in_context AS share", "n / n_all AS frequency"
+    rest = "discount * n_followers / n_in_context AS rest"
+    return totalled.selectExpr("*", "(n - discount) / n_in_context AS share", rest)
+
+
+def _bit_terms(shares: DataFrame, order: int) -> DataFrame:
+    """``lang, length, gram, gram_bits, context_bits``. A context's n-grams split its bits evenly.
+
+    A probability ``share + rest * shorter`` is ``shorter`` times the context's ``rest`` times a
+    factor that is 1 for an unseen n-gram. The terms are the logarithms of those two.
+    """
+    levels = [shares.where("length = 1").withColumn("shorter", F.lit(1 / N_LETTERS))]
+    for length in range(2, order + 1):
+        ends = levels[-1].selectExpr("lang", "gram AS ending", "share + rest * shorter AS shorter")
+        own = shares.where(f"length = {length}").selectExpr("*", "substring(gram, 2) AS ending")
+        levels.append(stage_table(look_up(own, ends, ["lang", "ending"]).drop("ending")))
+    return reduce(DataFrame.unionByName, levels).selectExpr(
+        "lang",
+        "length",
+        "gram",
+        "-log2(1 + share / (rest * shorter)) AS gram_bits",
+        "-log2(rest) / n_followers AS context_bits",
     )
 
 
+def _by_language(
+    grams: DataFrame, for_gram: str, for_context: str
+) -> tuple[list[str], list[HashArray], list[HashArray]]:
+    """The languages and, for each, one column by n-gram and the sums of another by context."""
+    values = f"{for_gram} AS for_gram", f"{for_context} AS for_context"
+    table = grams.selectExpr("lang", "length", "gram", *values).toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
+    own = (table.filter(pc.field("lang") == lang).sort_by("gram") for lang in languages)
+    arrays = list(map(_hash_arrays, own))
+    return languages, [a for a, _ in arrays], [b for _, b in arrays]
+
+
 def _hash_arrays(grams: pa.Table) -> tuple[HashArray, HashArray]:
     parts = []
     for length in grams["length"].unique().to_pylist():
         own = grams.filter(pc.field("length") == length)
         codes = np.array(own["gram"].to_pylist(), f"<U{length}").view(np.int32).reshape(-1, length)
-        parts.append((gram_hashes(codes), gram_hashes(codes[:, :-1]), own["share"].to_numpy()))
-    ends, contexts, shares = map(np.concatenate, zip(*parts))
-    return HashArray.of_sums(ends, shares), HashArray.of_sums(contexts, shares)
+        values = own["for_gram"].to_numpy(), own["for_context"].to_numpy()
+        parts.append((gram_hashes(codes), gram_hashes(codes[:, :-1]), *values))
+    ends, contexts, for_grams, for_contexts = map(np.concatenate, zip(*parts))
+    return HashArray.of_sums(ends, for_grams), HashArray.of_sums(contexts, for_contexts)

@@ -4,22 +4,33 @@ Confidence and rejection are calibrated on a tenth of the training texts, under
 not seen them. The final models are then estimated from all training texts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofmatch.llm.blocks import Block, blocks, lists
 from roofmatch.llm.char_grams import char_grams
-from roofmatch.llm.columns import with_fields
-from roofmatch.llm.kneser_ney import CharacterModels, count_grams, estimate
+from roofmatch.llm.columns import unused_name, with_fields
+from roofmatch.llm.kneser_ney import (
+    N_LETTERS,
+    CharacterModels,
+    ModelPart,
+    StoredModels,
+    count_grams,
+    estimate,
+)
+from roofmatch.llm.tables import stage_table
+from roofmatch.operators.skew import look_up
 from roofmatch.storage.scratch import stage
 
 UNDETERMINED = "und"
 ORDER = 4
-# Every task gets the models, at some 20 bytes an n-gram.
+# A task holds so many n-grams at a time, at some 20 bytes each.
 MAX_GRAMS = 1_000_000
 REJECTION_RATE = 0.005
 
@@ -27,6 +38,7 @@ _N_FOLDS = 10
 _SHARPNESSES = 2.0 ** np.arange(-6, 4)
 # Over more characters than this, a text's cross-entropy varies by its topic rather than by chance.
 _SETTLED_LENGTH = 200
+_DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 
 
 @dataclass(frozen=True)
@@ -37,7 +49,7 @@ class LanguageIdentifier:
     cross-entropy on its own texts, and a text is rejected if its scaled excess is over ``limits``.
     """
 
-    models: CharacterModels
+    models: CharacterModels | StoredModels
     sharpness: float
     typical: np.ndarray
     limits: np.ndarray
@@ -53,35 +65,8 @@ class LanguageIdentifier:
         an empty table stays empty, and columns of these five names are replaced.
         """
         fields = "closest string, cross_entropy double, score double, rejected boolean"
-
-        @F.arrow_udf(f"{fields}, language string")
-        def identify(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._verdicts(block) for _, block in blocks(texts)])
-
-        return with_fields(docs, identify("text"))
-
-    def _verdicts(self, block: Block) -> pa.Array:
-        entropies, lengths = _cross_entropies(self.models, block)
-        n_languages = len(self.models.languages)
-        closest = np.full(len(block), n_languages)
-        lowest, score, rejected = np.zeros(len(block)), np.zeros(len(block)), closest >= 0
-        if n_languages:
-            known = lengths > 0
-            entropies, lengths = entropies[known], lengths[known]
-            best = closest[known] = entropies.argmin(axis=1)
-            lowest[known] = entropies.min(axis=1)
-            score[known] = np.exp(_log_posteriors(entropies, lengths, self.sharpness).max(axis=1))
-            excess = (lowest[known] - self.typical[best]) / _spread(lengths)
-            rejected[known] = excess > self.limits[best]
-        names = pa.array([*self.models.languages, UNDETERMINED])
-        verdicts = {
-            "closest": names.take(closest),
-            "cross_entropy": pa.array(lowest, mask=closest == n_languages),
-            "score": score,
-            "rejected": rejected,
-            "language": names.take(np.where(rejected, n_languages, closest)),
-        }
-        return pa.record_batch(verdicts).to_struct_array()
+        judge = partial(_verdicts, self.models.languages, self.sharpness, self.typical, self.limits)
+        return _judged(docs, self.models, judge, f"{fields}, language string")
 
 
 def fit_language_identifier(
@@ -93,15 +78,15 @@ def fit_language_identifier(
     """Learn from the whole ``text`` of every row with a ``lang``.
 
     About ``rejection_rate`` of a language's own texts will be rejected. A language of which no text
-    is set aside for calibration rejects nothing.
+    is set aside for calibration rejects nothing. ``max_grams`` bounds memory and changes no result:
+    texts are read once for every so many n-grams that the models have.
     """
     fold = f"pmod(xxhash64(text), {_N_FOLDS}) AS fold"
     texts = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", fold, "text")
     texts = texts.withColumn("fold", F.expr("least(fold, 1)"))
     counts = stage(count_grams(texts, order))
     trial = estimate(counts.where("fold > 0"), order, max_grams)
-    trials = texts.where("fold = 0").select("lang", _trial(trial).alias("trial"))
-    trials = stage(trials.select("lang", "trial.*")).where("entropy IS NOT NULL")
+    trials = stage(_trials(texts.where("fold = 0"), trial)).where("entropy IS NOT NULL")
 
     models = estimate(counts, order, max_grams)
     bounds = _rejection_bounds(trials, rejection_rate)
@@ -109,14 +94,107 @@ def fit_language_identifier(
     return LanguageIdentifier(models, _best_sharpness(trials), typical, limits)
 
 
-def _cross_entropies(models: CharacterModels, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Bits a character by text and language, and the texts' numbers of characters."""
+def _verdicts(
+    languages: list[str],
+    sharpness: float,
+    typical: np.ndarray,
+    limits: np.ndarray,
+    entropies: np.ndarray,
+    lengths: np.ndarray,
+) -> pa.Array:
+    n_texts, n_languages = entropies.shape
+    closest = np.full(n_texts, n_languages)
+    lowest, score, rejected = np.zeros(n_texts), np.zeros(n_texts), closest >= 0
+    if n_languages:
+        known = lengths > 0
+        entropies, lengths = entropies[known], lengths[known]
+        best = closest[known] = entropies.argmin(axis=1)
+        lowest[known] = entropies.min(axis=1)
+        score[known] = np.exp(_log_posteriors(entropies, lengths, sharpness).max(axis=1))
+        excess = (lowest[known] - typical[best]) / _spread(lengths)
+        rejected[known] = excess > limits[best]
+    names = pa.array([*languages, UNDETERMINED])
+    verdicts = {
+        "closest": names.take(closest),
+        "cross_entropy": pa.array(lowest, mask=closest == n_languages),
+        "score": score,
+        "rejected": rejected,
+        "language": names.take(np.where(rejected, n_languages, closest)),
+    }
+    return pa.record_batch(verdicts).to_struct_array()
+
+
+def _judged(
+    docs: DataFrame,
+    models: CharacterModels | StoredModels,
+    judge: Callable[..., pa.Array],
+    fields: str,
+    *columns: str,
+) -> DataFrame:
+    """Add the ``fields`` that ``judge`` makes of each text.
+
+    It gets the bits a character by text and language, the numbers of characters, and ``columns``.
+    """
+
+    @F.arrow_udf(fields)
+    def from_texts(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        results = []
+        for rows, block in blocks(texts):
+            bits, lengths = _text_bits(models, block)
+            entropies = bits / np.maximum(lengths, 1)[:, None]
+            results.append(judge(entropies, lengths, *(other[rows] for other in others)))
+        return pa.concat_arrays(results)
+
+    if isinstance(models, CharacterModels):
+        return with_fields(docs, from_texts("text", *columns))
+    n_languages = len(models.languages)
+
+    @F.arrow_udf(fields)
+    def from_sums(sums: pa.Array, n_chars: pa.Array, *others: pa.Array) -> pa.Array:
+        lengths, bits = n_chars.to_numpy(), np.zeros((len(sums), n_languages))
+        rows = np.repeat(np.arange(len(sums)), sums.value_lengths().to_numpy())
+        languages, values = (field.to_numpy() for field in sums.flatten().flatten())
+        np.add.at(bits, (rows, languages), values)
+        entropies = np.log2(N_LETTERS) + bits / np.maximum(lengths, 1)[:, None]
+        # Rounded, so that a tie stays one in whatever order its terms were added.
+        return judge(entropies.round(10), lengths, *others)
+
+    key, found = unused_name(docs, "digest"), unused_name(docs, "found")
+    keyed = docs.withColumn(key, F.expr(_DIGEST))
+    passes = (_part_bits(docs, part, models.languages) for part in models.parts())
+    sums = "struct(sort_array(flatten(collect_list(sums))) AS sums, max(n_chars) AS n_chars)"
+    totals = reduce(DataFrame.union, passes).groupBy(F.col("digest").alias(key))
+    joined = look_up(keyed, stage_table(totals.agg(F.expr(sums).alias(found))), [key])
+    judged = with_fields(joined, from_sums(f"{found}.sums", f"{found}.n_chars", *columns))
+    return judged.drop(key, found)
+
+
+def _part_bits(docs: DataFrame, part: ModelPart, languages: list[str]) -> DataFrame:
+    """``digest, n_chars, sums`` of each distinct text: a part's bits by number of language."""
+    numbers = np.array([languages.index(lang) for lang in part.languages])
+
+    def summed(block: Block) -> pa.Array:
+        bits, lengths = _text_bits(part, block)
+        sums = pa.record_batch({"language": np.tile(numbers, len(block)), "bits": bits.ravel()})
+        sums = lists(len(numbers) * np.arange(len(block) + 1), sums.to_struct_array())
+        return pa.record_batch({"n_chars": lengths, "sums": sums}).to_struct_array()
+
+    @F.arrow_udf("n_chars bigint, sums array<struct<language: bigint, bits: double>>")
+    def part_bits(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([summed(block) for _, block in blocks(texts)])
+
+    scored = docs.select(F.expr(_DIGEST).alias("digest"), part_bits("text").alias("bits"))
+    return stage_table(scored.select("digest", "bits.*").dropDuplicates(["digest"]))
+
+
+def _text_bits(models: CharacterModels | ModelPart, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Bits by text and language, and the texts' numbers of characters."""
     offsets, numbers, distinct = char_grams(block, models.order)
-    lengths, entropies = np.diff(offsets), np.zeros((len(block), len(models.languages)))
+    lengths, sums = np.diff(offsets), np.zeros((len(block), len(models.languages)))
     filled = np.flatnonzero(lengths)
-    for language, bits in enumerate(-np.log2(models.probabilities(distinct))):
-        entropies[filled, language] = np.add.reduceat(bits.take(numbers), offsets[filled])
-    return entropies / np.maximum(lengths, 1)[:, None], lengths
+    for language, bits in enumerate(models.bits(distinct)):
+        sums[filled, language] = np.add.reduceat(bits.take(numbers), offsets[filled])
+    return sums, lengths
 
 
 def _spread(lengths: np.ndarray) -> np.ndarray:
@@ -129,26 +207,24 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float
     return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
 
-def _trial(models: CharacterModels) -> Column:
+def _trials(texts: DataFrame, models: CharacterModels | StoredModels) -> DataFrame:
     """A text's ``entropy`` and ``spread`` under its ``lang``, and its loss at each sharpness."""
+    languages = np.array(models.languages, object)
 
-    def tried(block: Block, langs: pa.Array) -> pa.Array:
-        entropies, lengths = _cross_entropies(models, block)
-        is_own = np.array(langs.to_pylist(), object)[:, None] == np.array(models.languages, object)
+    def tried(entropies: np.ndarray, lengths: np.ndarray, langs: pa.Array) -> pa.Array:
+        is_own = np.array(langs.to_pylist(), object)[:, None] == languages
         losses = [-(_log_posteriors(entropies, lengths, s) * is_own).sum(1) for s in _SHARPNESSES]
         unusable = (lengths == 0) | ~is_own.any(axis=1)
         fields = {
             "entropy": pa.array((entropies * is_own).sum(axis=1), mask=unusable),
             "spread": _spread(lengths),
-            "losses": lists(len(losses) * np.arange(len(block) + 1), np.ravel(losses, order="F")),
+            "losses": lists(len(losses) * np.arange(len(langs) + 1), np.ravel(losses, order="F")),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    @F.arrow_udf("entropy double, spread double, losses array<double>")
-    def trial(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tried(block, langs[rows]) for rows, block in blocks(texts)])
-
-    return trial("text", "lang")
+    fields = "entropy double, spread double, losses array<double>"
+    judged = _judged(texts, models, tried, fields, "lang")
+    return judged.select("lang", "entropy", "spread", "losses")
 
 
 def _best_sharpness(trials: DataFrame) -> float:

@@ -56,13 +56,29 @@ def test_cross_entropy_equals_the_textbook_recursion(spark, identifier):
     assert (row.closest, row.cross_entropy) == ("aa", pytest.approx(expected))
 
 
-def test_probabilities_add_up_to_one_also_in_a_pruned_model(spark):
+def test_probabilities_add_up_to_one_also_in_a_model_read_in_parts(spark):
     texts = labelled_frame(spark, TRAINING[:50]).selectExpr("*", "0L AS fold")
-    models = estimate(count_grams(texts, 3), 3, max_grams=40)
-    assert len(models.shares[0].hashes) == 40
+    whole = estimate(count_grams(texts, 3), 3, max_grams=10_000)
+    parts = list(estimate(count_grams(texts, 3), 3, max_grams=40).parts())
+    sizes = [len(part.gram_bits[0].hashes) for part in parts]
+    assert (max(sizes), sum(sizes)) == (40, len(whole.shares[0].hashes))
     for context in ("ka", "a ", "qq"):
         grams = np.array([[*map(ord, context), code] for code in range(N_LETTERS)], np.int32)
-        assert models.probabilities(grams).sum() == pytest.approx(1)
+        chances = 2 ** -sum(part.bits(grams) for part in parts) / N_LETTERS
+        assert chances.sum() == pytest.approx(1)
+        np.testing.assert_allclose(chances, whole.probabilities(grams))
+
+
+def test_a_tiny_max_grams_gives_the_same_results_as_a_large_one(spark, identifier):
+    labelled = labelled_frame(spark, TRAINING)
+    tiny = fit_language_identifier(labelled, order=3, max_grams=200, rejection_rate=0.1)
+    texts = [prose(n, 9, own) for own in (*SYLLABLES.values(), "th qu ka") for n in range(40)]
+    docs = docs_frame(spark, [*ODD_ROWS, *enumerate(texts)], "score", "digest", "found")
+    got, expected = (own.identify(docs).sort("doc_id", "text") for own in (tiny, identifier))
+    assert got.columns == expected.columns
+    for row, other in zip(got.collect(), expected.collect(), strict=True):
+        assert row.asDict() == pytest.approx(other.asDict())
+    assert tiny.identify(docs_frame(spark, [])).collect() == []
 
 
 def test_rejection_is_calibrated_and_catches_a_foreign_language(spark, identifier):

@@ -72,39 +72,50 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` marks as ``toxic``, 1 or 0.
 
-    At most ``max_labelled_rows`` labels are used, picked by a hash of their ``doc_id``, and the
-    most telling terms, up to ``max_occurrences`` of them in those rows. Null labels are ignored,
-    an id with both labels is toxic, and copies count once. Without both classes no term is
-    learned and every text gets the same score, at most one half.
+    At most ``max_labelled_rows`` labels are used, in the order of a hash of their ``doc_id``. If
+    those rows hold the chosen terms more than ``max_occurrences`` times, the last rows are left
+    out, never a term. Null labels are ignored, an id with both labels is toxic, and copies count
+    once. Without both classes no term is learned and every text gets the same score, at most one
+    half.
     """
     marked = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marked = marked.agg(F.expr("int(max(int(toxic)) > 0) AS toxic"))
     sample = marked.orderBy(F.xxhash64("doc_id")).limit(max_labelled_rows)
     sample = broadcast_if_few(sample, max_labelled_rows)
     texts = docs.select("doc_id", "text").join(sample, "doc_id")
-    examples = stage_table(texts.select("toxic", _terms("text").alias("terms")).distinct())
+    examples = texts.select("doc_id", "toxic", _terms("text").alias("terms"))
+    turn = F.expr("min(xxhash64(doc_id)) AS turn")
+    examples = stage_table(examples.groupBy("toxic", "terms").agg(turn))
 
-    telling = _telling_terms(examples).limit(max_occurrences // 2).toArrow()
-    telling = telling.filter(telling["n"].to_numpy().cumsum() <= max_occurrences)
-    order = telling["term"].to_numpy().view(np.uint64).argsort()
-    terms = telling["term"].to_numpy().view(np.uint64)[order]
-
-    rows = examples.select("toxic", _known("terms", terms).alias("features"))
-    rows = rows.withColumn("rank", F.xxhash64("toxic", "features")).toArrow().sort_by("rank")
-    features = rows["features"].combine_chunks()
-    offsets, toxic = offsets_of(features.value_lengths().to_numpy()), rows["toxic"].to_numpy()
+    terms = _telling_terms(examples)
+    offsets, features, toxic = _first_rows(examples, terms, max_occurrences)
     if toxic.all():
-        offsets, toxic = offsets[:1], toxic[:0]
+        offsets, features, toxic = offsets[:1], features[:0], toxic[:0]
     # A penalty grows like chance evidence does, and with the clean texts that a weight could harm.
-    penalties = _PENALTY * np.sqrt(len(toxic) * (1 + telling["n_clean"].to_numpy()[order]))
-    machine = fit_machine(
-        offsets, features.flatten().to_numpy(), toxic, penalties, n_factors, _N_STEPS
-    )
+    n_clean = np.bincount(features[np.repeat(toxic == 0, np.diff(offsets))], minlength=len(terms))
+    penalties = _PENALTY * np.sqrt(len(toxic) * (1 + n_clean))
+    machine = fit_machine(offsets, features, toxic, penalties, n_factors, _N_STEPS)
     return ToxicityModel(terms, machine)
 
 
-def _telling_terms(examples: DataFrame) -> DataFrame:
-    """``term, n, n_clean`` of the terms that depend on the label by a G test, the surest first."""
+def _first_rows(
+    examples: DataFrame, terms: np.ndarray, max_occurrences: int
+) -> tuple[np.ndarray, ...]:
+    """Offsets, ascending features and labels of as many examples, by ``turn``, as fit the bound."""
+    features = F.sort_array(_known("terms", terms)).alias("features")
+    rows = stage_table(examples.select("turn", "toxic", features))
+    sizes = rows.select("turn", F.size("features").alias("n")).toArrow().sort_by("turn")
+    too_late = sizes["turn"].to_numpy()[sizes["n"].to_numpy().cumsum() > max_occurrences]
+    if len(too_late):
+        rows = rows.where(F.col("turn") < int(too_late[0]))
+    rows = rows.withColumn("rank", F.xxhash64("toxic", "features")).toArrow().sort_by("rank")
+    features = rows["features"].combine_chunks()
+    offsets = offsets_of(features.value_lengths().to_numpy())
+    return offsets, features.flatten().to_numpy(), rows["toxic"].to_numpy()
+
+
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The terms that depend on the label by a G test, in ascending order."""
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
 
     def entropy(a: str | int, b: str | int) -> str:
@@ -116,8 +127,11 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
     evidence = f"2 * ({overall} - {with_term} - {without})"
     counts = examples.selectExpr("toxic", "explode(terms) AS term").groupBy("term")
     counts = counts.agg(F.expr("count(*) AS n"), F.expr("count_if(toxic = 0) AS n_clean"))
-    telling = stage_table(counts.where(f"n > 1 AND {evidence} >= {_LEAST_EVIDENCE}"))
-    return telling.orderBy(F.expr(evidence).desc(), "term")
+    return _listed(counts.where(f"n > 1 AND {evidence} >= {_LEAST_EVIDENCE}"))
+
+
+def _listed(terms: DataFrame) -> np.ndarray:
+    return np.sort(terms.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _features(offsets: np.ndarray, terms: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,11 +1,12 @@
 """The insults and groups in these texts are made-up words."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from roofmatch.llm import queries
+from roofmatch.llm import queries, toxicity
 from roofmatch.llm.factorization_machine import FactorizationMachine
 from roofmatch.llm.toxicity import fit_toxicity
 from tests.fixtures import sample_folder
@@ -73,11 +74,20 @@ def test_odd_rows_get_a_score_from_their_whole_text(spark, model):
     assert model.classify(docs_frame(spark, [])).collect() == []
 
 
-def test_the_fit_does_not_depend_on_row_order_and_keeps_its_bounds(spark):
+def test_the_fit_does_not_depend_on_row_order(spark):
     rows = list(corpus(0, 600))
     first, second = (fit(spark, own, max_labelled_rows=300) for own in (rows, rows[::-1] * 2))
     assert (first.machine.factors == second.machine.factors).all()
-    assert 0 < len(fit(spark, rows, max_occurrences=450).terms) < len(first.terms)
+
+
+def test_too_many_occurrences_cost_rows_and_not_the_rare_insult(spark):
+    texts = [("aa bb cc", 1)] * 300 + [("dd ee ff", 0)] * 300 + [("", 0)] * 200 + [("grr", 1)] * 40
+    rows = [(n, f"{text} {n}", toxic) for n, (text, toxic) in enumerate(texts)]
+    with patch.object(toxicity, "fit_machine", wraps=toxicity.fit_machine) as fitting:
+        bounded = fit(spark, rows, max_occurrences=900)
+    assert bounded.classify(docs_frame(spark, [(1, "grr")])).first().predicted == 1
+    assert len(bounded.terms) == 7
+    assert 900 - 3 < len(fitting.call_args.args[1]) <= 900
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", 0)], [(1, "a", 1), (2, "b", 1), (3, "c", 1)]])

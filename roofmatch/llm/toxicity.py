@@ -2,7 +2,8 @@
 
 Besides a weight for each term it learns a weight for every pair, so it can tell an insult next to
 the mention of a group from either of them alone. Spark finds the terms that say something about
-the label, the machine is fitted on the labelled rows reduced to those, and scoring is one scan.
+the label, alone or in a pair. The machine is fitted on the labelled rows reduced to those, and
+scoring is one scan.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roofmatch.llm.blocks import blocks, lists, offsets_of
 from roofmatch.llm.factorization_machine import FactorizationMachine, fit_machine
+from roofmatch.llm.feature_pairs import paired_features
 from roofmatch.llm.tables import stage_table
 from roofmatch.llm.terms import term_sets
 from roofmatch.storage.scratch import broadcast_if_few
@@ -87,7 +89,10 @@ def fit_toxicity(
     turn = F.expr("min(xxhash64(doc_id)) AS turn")
     examples = stage_table(examples.groupBy("toxic", "terms").agg(turn))
 
-    terms = _telling_terms(examples)
+    counts = _term_counts(examples)
+    terms = _telling_terms(examples, counts)
+    if n_factors:
+        terms = np.union1d(terms, _paired_terms(examples, counts, max_occurrences))
     offsets, features, toxic = _first_rows(examples, terms, max_occurrences)
     if toxic.all():
         offsets, features, toxic = offsets[:1], features[:0], toxic[:0]
@@ -114,20 +119,35 @@ def _first_rows(
     return offsets, features.flatten().to_numpy(), rows["toxic"].to_numpy()
 
 
-def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The terms that depend on the label by a G test, in ascending order."""
-    n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-
-    def entropy(a: str | int, b: str | int) -> str:
-        whole, first, second = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{a} + {b}", a, b))
-        return f"({whole} - {first} - {second})"
-
-    overall, with_term = entropy(n_toxic, n_clean), entropy("n - n_clean", "n_clean")
-    without = entropy(f"{n_toxic} - n + n_clean", f"{n_clean} - n_clean")
-    evidence = f"2 * ({overall} - {with_term} - {without})"
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """``term, n, n_clean`` of the terms that more than one example has."""
     counts = examples.selectExpr("toxic", "explode(terms) AS term").groupBy("term")
     counts = counts.agg(F.expr("count(*) AS n"), F.expr("count_if(toxic = 0) AS n_clean"))
-    return _listed(counts.where(f"n > 1 AND {evidence} >= {_LEAST_EVIDENCE}"))
+    return stage_table(counts.where("n > 1"))
+
+
+def _entropy(a: str | int, b: str | int) -> str:
+    """SQL for the entropy of all labels of ``a`` rows of one class and ``b`` of the other."""
+    whole, first, second = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{a} + {b}", a, b))
+    return f"({whole} - {first} - {second})"
+
+
+def _telling_terms(examples: DataFrame, counts: DataFrame) -> np.ndarray:
+    """The terms that depend on the label by a G test, in ascending order."""
+    n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+    overall, with_term = _entropy(n_toxic, n_clean), _entropy("n - n_clean", "n_clean")
+    without = _entropy(f"{n_toxic} - n + n_clean", f"{n_clean} - n_clean")
+    return _listed(counts.where(f"2 * ({overall} - {with_term} - {without}) >= {_LEAST_EVIDENCE}"))
+
+
+def _paired_terms(examples: DataFrame, counts: DataFrame, max_occurrences: int) -> np.ndarray:
+    """The terms that depend on the label together with another, whatever they do alone."""
+    # A term gets one try with every other, so a pair needs more evidence to be as rare by chance.
+    least = _LEAST_EVIDENCE + 2 * np.log(max(counts.count(), 1))
+    # No partner can explain more than the entropy of a term's rows, so this loses no pair.
+    terms = _listed(counts.where(f"2 * {_entropy('n - n_clean', 'n_clean')} >= {least}"))
+    rows = _first_rows(examples, terms, max_occurrences)
+    return terms[paired_features(examples.sparkSession, *rows, least)]
 
 
 def _listed(terms: DataFrame) -> np.ndarray:

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from roofmatch.llm import queries, toxicity
+from roofmatch.llm.blocks import offsets_of
 from roofmatch.llm.factorization_machine import FactorizationMachine
+from roofmatch.llm.feature_pairs import paired_features
 from roofmatch.llm.toxicity import fit_toxicity
 from tests.fixtures import sample_folder
 from tests.llm.support import ODD_ROWS, docs_frame, prose, sample_rows
@@ -54,6 +56,21 @@ def test_pairs_of_terms_explain_what_single_terms_cannot(spark, model):
     assert held_out_accuracy(spark, fit(spark, list(corpus(0, 600)), n_factors=0)) < 0.87
 
 
+def test_terms_that_matter_only_in_pairs_are_learned(spark):
+    phrases = [(phrase, toxic) for phrase, toxic in PHRASES.items() if " " in phrase]
+    rows = [(n, f"{own} {prose(n, 20)}", toxic) for n, (own, toxic) in enumerate(phrases * 200)]
+    held_out = docs_frame(spark, [row[:2] for row in rows[600:]])
+    scored = fit(spark, rows[:600]).classify(held_out).sort("doc_id").collect()
+    assert [row.predicted for row in scored] == [toxic for *_, toxic in rows[600:]]
+
+
+def test_a_bystander_of_a_telling_feature_makes_no_pair(spark):
+    has = np.random.default_rng(0).random((800, 12)) < 0.4
+    labels = (has[:, 0] | has[:, 3] & has[:, 11]).astype(int)
+    found = paired_features(spark, offsets_of(has.sum(axis=1)), has.nonzero()[1], labels, 20)
+    assert sorted(found) == [3, 11]
+
+
 def test_the_machine_adds_the_product_of_every_pair():
     chance = np.random.default_rng(0)
     machine = FactorizationMachine(np.array(0.3), chance.normal(size=5), chance.normal(size=(2, 5)))

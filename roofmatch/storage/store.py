@@ -21,7 +21,7 @@ from roofmatch.session import run_together
 from roofmatch.storage.files import Location
 from roofmatch.storage.scratch import stage
 
-# A table with more parts than this has its newest ones merged, to keep records and reading cheap.
+# A table with more parts than this has its later ones merged, to keep records and reading cheap.
 MAX_PARTS = 12
 
 
@@ -97,19 +97,11 @@ class Store:
         self._record(number).publish_text(json.dumps({**record, "number": number}))
 
     def _add(self, table: str, entry: dict, change: Change) -> None:
-        """Write a change as a new part of a table's entry, and merge parts if they are too many.
-
-        An older part joins a merge only if it stems from no more commits than the newer ones, so
-        a row is rewritten a few times in all, and the table's first part never.
-        """
+        """Write a change as a new part. If the parts are too many, merge all but the first."""
         entry["key"], parts = list(change.key) or entry["key"], entry["parts"]
         parts.append(self._write(table, entry, change, rebalance=bool(change.key)))
         if len(parts) > MAX_PARTS:
-            sizes, first = [part.get("n_commits", 1) for part in parts], len(parts) - 2
-            while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
-                first -= 1
-            merged = self._write(table, entry, self._merged(entry, parts[first:]), rebalance=True)
-            parts[first:] = [{**merged, "n_commits": sum(sizes[first:])}]
+            parts[1:] = [self._write(table, entry, self._merged(entry, parts[1:]), rebalance=True)]
 
     def _write(self, table: str, entry: dict, change: Change, rebalance: bool) -> dict:
         folder, rows = f"{table}/{uuid.uuid4().hex}", change.rows

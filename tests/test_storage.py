@@ -60,6 +60,17 @@ def test_merging_and_compacting_keep_the_rows(store, table, monkeypatch):
     assert len(store.read("t").inputFiles()) == 1
 
 
+def test_a_merge_leaves_the_first_part_and_one_other(store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store.commit({"t": Change(table((0, "a"), (1, "a")))})
+    first = set(store.read("t").inputFiles())
+    for value in "bcdef":
+        store.commit({"t": Change(table((1, value)), ["key"])})
+    files = {uri for uri in store.read("t").inputFiles() if "-keys/" not in uri}
+    assert first < files and len(files - first) == 1
+    assert_same_rows(store.read("t"), [(0, "a"), (1, "f")])
+
+
 def test_an_append_table_keeps_few_parts_in_its_order(store, table, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     for n in range(8):

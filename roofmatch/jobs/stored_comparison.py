@@ -1,7 +1,10 @@
 """A comparison, and optionally its pyramid, that map edits update only where they reach."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from roofmatch.functions.geometry import BOX
 from roofmatch.functions.grid import CELL, TILE
 from roofmatch.jobs.stored_map import snapshot_change
 from roofmatch.operators import pyramid, units
@@ -9,25 +12,23 @@ from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import in_cells, restricted_to
 from roofmatch.operators.edits import ELEMENT, effective_edits
 from roofmatch.operators.features import stage_features
-from roofmatch.sources import ways
+from roofmatch.operators.spatial_join import ids_near
+from roofmatch.sources import DETECTED, ways
 from roofmatch.sources.footprints import footprint_outlines
 from roofmatch.storage.key_ranges import Keys
-from roofmatch.storage.scratch import (
-    broadcast_if_few,
-    stage,
-    stage_and_count,
-    stage_keys,
-    stage_together,
-)
-from roofmatch.storage.store import Change, Store
+from roofmatch.storage.scratch import broadcast_if_few, stage, stage_and_count, stage_keys
+from roofmatch.storage.store import Change, Pick, Store
 
 _ROW_COLUMNS = [*CELL, "source", "id", "name", "building_type", "geom", "shape_id", "x", "y"]
+_EXTENT = ["id", "cells", *BOX]
 
 
 class StoredComparison:
     """The tables 'elements', 'footprints', 'buildings', 'rows' and maybe 'tiles', kept in step.
 
-    The index 'uses' leads from a node to the building ways that use it, or once did.
+    The index 'uses' leads from a node to the building ways that use it, or once did. A building
+    ``has_yard`` if a footprint holds its centroid without touching it. Only then can its label
+    depend on other buildings.
     """
 
     def __init__(self, store: Store):
@@ -41,11 +42,12 @@ class StoredComparison:
             footprint_outlines(lines.select("line_id", "line")), ways.building_outlines(elements)
         )
         rows = stage(comparison.rows().select(*_ROW_COLUMNS))
+        buildings = _with_yards(comparison.buildings, comparison)
         changes = {
             "elements": snapshot_change(elements.select(*ways.EXTRACT_COLUMNS, "version")),
             "uses": Change(ways.node_uses(elements), order=["ref", "id"]),
             "footprints": Change(units.with_unit(comparison.footprints), order=units.BY_UNIT),
-            "buildings": Change(units.with_unit(comparison.buildings), order=units.BY_UNIT),
+            "buildings": Change(units.with_unit(buildings), order=units.BY_UNIT),
             "rows": Change(rows, order=[*CELL, "id"]),
         }
         if with_tiles:
@@ -70,47 +72,98 @@ class StoredComparison:
         """What a batch of edits does to each table.
 
         Only the ways that the edits reach are assembled again, and only the cells that those
-        covered before or cover now are compared again. Every stored table is read only around the
-        ids or places concerned, and for a batch of moderate size none is shuffled.
+        covered before or cover now are compared again, as far as a label can change in them. Every
+        stored table is read only around the ids or places concerned, and none is shuffled whole.
         """
-        elements, buildings = self.store.read("elements"), self.store.read("buildings")
-        effective, n_edits = stage_and_count(effective_edits(elements, edits))
+        known = self.store.read("elements", Keys.of(edits, "id").pick)
+        effective, n_edits = stage_and_count(effective_edits(known, edits))
         edited = broadcast_if_few(effective.select(*ELEMENT), n_edits)
         visible, reached = effective.where("visible"), self._reached_ways(effective)
-        edited_map = elements.join(edited, ELEMENT, "left_anti").unionByName(visible)
-        rebuilt = units.with_unit(stage_features(ways.outlines_of(edited_map, reached)))
 
-        before_and_after = reached.pick(buildings).unionByName(rebuilt)
+        def from_edited_map(ids: Keys) -> DataFrame:
+            unedited = self.store.read("elements", ids.pick).join(edited, ELEMENT, "left_anti")
+            return unedited.unionByName(ids.pick(visible))
+
+        rebuilt = units.with_unit(stage_features(ways.fetched_outlines(from_edited_map, reached)))
+        former = stage(self._buildings(reached.pick).select(*_EXTENT))
+        before_and_after = former.unionByName(rebuilt.select(*_EXTENT))
         cells = stage_keys(in_cells(before_and_after).select(*CELL).distinct())
-        buildings = buildings.join(reached.values, "id", "left_anti").unionByName(rebuilt)
-        footprints, nearby = self.store.read("footprints"), units.may_cover(cells)
-        sides = (restricted_to(side.where(nearby), cells) for side in (footprints, buildings))
-        rows = Comparison(*stage_together(*sides)).rows().select(*_ROW_COLUMNS)
+        comparison = self._compare_around(former, rebuilt, reached, cells)
+        relabelled = comparison.rows().where(f"source = '{DETECTED}' OR in_doubt")
+        relabelled = stage(relabelled.select(*_ROW_COLUMNS))
+        outdated, unaffected = self._split_rows(cells, comparison, former)
+        rows = unaffected.unionByName(relabelled)
         changes = {
             "elements": Change(effective, ELEMENT),
             "uses": Change(ways.node_uses(visible)),
-            "buildings": Change(rebuilt, ["id"], replaces=reached.values),
+            "buildings": Change(_with_yards(rebuilt, comparison), ["id"], replaces=reached.values),
         }
         if self.store.has("tiles"):
             rows = stage(rows)
-            changes["tiles"] = self._tile_change(rows, cells)
-        return {**changes, "rows": Change(rows, CELL, replaces=cells)}
+            changes["tiles"] = self._tile_change(rows, outdated, relabelled)
+        return {**changes, "rows": Change(rows, CELL, replaces=cells, well_spread=True)}
+
+    def _compare_around(
+        self, former: DataFrame, rebuilt: DataFrame, reached: Keys, cells: DataFrame
+    ) -> Comparison:
+        """The features in the cells whose label may change, and the buildings that it depends on.
+
+        Buildings are ``in_doubt`` if they are rebuilt or have a yard, and footprints if they lie at
+        such a building or a former one. The other buildings at these footprints take part too, but
+        without all their partners, so their own labels don't count.
+        """
+        nearby = units.may_cover(cells)
+
+        def around(others: DataFrame, stored: DataFrame) -> DataFrame:
+            stored = stored.where(nearby)
+            return Keys.of(ids_near(in_cells(stored), in_cells(others)), "id").pick(stored)
+
+        yards = reached.omit(self._buildings(lambda stored: stored.where(nearby)).where("has_yard"))
+        in_doubt = stage(restricted_to(rebuilt.unionByName(yards.drop("has_yard")), cells))
+        sites = former.unionByName(in_doubt.select(*_EXTENT))
+        footprints = self.store.read("footprints", partial(around, sites))
+        footprints = stage(restricted_to(footprints, cells))
+        partners = self._buildings(partial(around, footprints)).where("NOT has_yard")
+        partners = restricted_to(partners.join(reached.values, "id", "left_anti"), cells)
+        buildings = in_doubt.selectExpr("*", "true AS in_doubt").unionByName(
+            partners.selectExpr("* EXCEPT (has_yard)", "false AS in_doubt")
+        )
+        return Comparison(footprints, stage(buildings))
+
+    def _split_rows(
+        self, cells: DataFrame, comparison: Comparison, former: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the cells that were compared again, and those that still hold."""
+        stored = self.rows().where(Keys.of(cells, "cell_col").in_ranges)
+        stored = stored.join(cells, CELL, "left_semi")
+        detected, mapped = (stored.where(f"source {test} '{DETECTED}'") for test in ("=", "!="))
+        in_doubt = comparison.buildings.where("in_doubt").select("id")
+        line_ids = Keys.of(comparison.footprints, "id")
+        way_ids = Keys.of(former.select("id").union(in_doubt), "id")
+        return (
+            line_ids.pick(detected).unionByName(way_ids.pick(mapped)),
+            line_ids.omit(detected).unionByName(way_ids.omit(mapped)),
+        )
+
+    def _buildings(self, pick: Pick) -> DataFrame:
+        """Stored buildings. In a table that doesn't record yards, any of them may have one."""
+        stored = self.store.read("buildings", pick)
+        is_recorded = "has_yard" in stored.columns
+        return stored if is_recorded else stored.selectExpr("*", "true AS has_yard")
 
     def _reached_ways(self, effective: DataFrame) -> Keys:
         """The ``id`` of the edited ways, and of those that the index lists for an edited node."""
         nodes = Keys.of(effective.where("type = 'node'").selectExpr("id AS ref"), "ref")
-        users = nodes.pick(self.store.read("uses")).select("id")
+        users = self.store.read("uses", nodes.pick).select("id")
         return Keys.of(effective.where("type = 'way'").select("id").union(users).distinct(), "id")
 
-    def _tile_change(self, rows: DataFrame, cells: DataFrame) -> Change:
+    def _tile_change(self, rows: DataFrame, outdated: DataFrame, relabelled: DataFrame) -> Change:
         """New features for the cells whose rows now look different, and for their ancestors.
 
         An ancestor's dots are merged from the new shapes under it and from the stored features of
         the untouched tiles next to the changed ones. The rest of the pyramid isn't needed.
         """
-        before = self.rows().where(Keys.of(cells, "cell_col").in_ranges)
-        before = before.join(cells, CELL, "left_semi")
-        seen = before.unionByName(rows).groupBy(*CELL, "source", "id", "shape_id").count()
+        seen = outdated.unionByName(relabelled).groupBy(*CELL, "source", "id", "shape_id").count()
         stale = pyramid.with_ancestors(pyramid.cells_as_tiles(seen.where("count = 1")))
         stale = stage_keys(stale.select(*TILE).distinct())
 
@@ -124,3 +177,10 @@ class StoredComparison:
         beside = beside.join(children, TILE, "left_semi").join(stale, TILE, "left_anti")
         dots = pyramid.overview_features(shapes.unionByName(beside))
         return Change(shapes.unionByName(dots), TILE, replaces=stale)
+
+
+def _with_yards(buildings: DataFrame, comparison: Comparison) -> DataFrame:
+    """Add ``has_yard`` to buildings that met all their footprints in the comparison."""
+    yards = comparison.links.where("NOT intersects")
+    shapes = yards.selectExpr("building_shape AS shape_id", "true AS has_yard").distinct()
+    return buildings.join(stage_keys(shapes), "shape_id", "left").fillna({"has_yard": False})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofmatch.operators.edits import ELEMENT, effective_edits
+from roofmatch.storage.key_ranges import Keys
 from roofmatch.storage.store import Change, Store
 
 
@@ -25,7 +26,7 @@ class StoredMap:
 
     def merge(self, edits: DataFrame) -> None:
         """Apply edits by version. Their order, repeats and division into batches don't matter."""
-        effective = effective_edits(self.store.read("elements"), edits)
+        effective = effective_edits(self.store.read("elements", Keys.of(edits, "id").pick), edits)
         self.store.commit({"elements": Change(effective, ELEMENT)})
 
     def elements(self) -> DataFrame:

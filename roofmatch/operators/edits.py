@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofmatch.storage.key_ranges import Keys
-
 ELEMENT = ["id", "type"]
 
 
@@ -12,14 +10,15 @@ def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     """Per element, the highest version among the edits, if it is higher than the current one.
 
     ``current`` has ``visible`` and keeps deleted elements, so that an old version that is replayed
-    can't revive one. It is read only around the edited ids. The result has its columns.
+    can't revive one. It need only hold the edited ids, and may repeat rows. The result has its
+    columns.
     """
     content = ", ".join(name for name in current.columns if name not in ELEMENT)
     newest = edits.groupBy(*ELEMENT).agg(F.expr(f"max_by(struct({content}), version) AS row"))
-    known = Keys.of(edits, "id").pick(current)
+    known = current.groupBy(*ELEMENT).agg(F.expr("max(version) AS known_version"))
     return (
         newest.select(*ELEMENT, "row.*")
-        .join(known.selectExpr(*ELEMENT, "version AS known_version"), ELEMENT, "left")
+        .join(known, ELEMENT, "left")
         .where("known_version IS NULL OR version > known_version")
         .select(*current.columns)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roofmatch.storage.scratch import broadcast_if_few, stage_and_count
+from roofmatch.storage.sieve import Sieve
 
 # A scan's filter has at most this many ranges. They are chosen among the blocks of a key space.
 MAX_RANGES = 128
@@ -20,11 +21,13 @@ class Keys:
     """The values of an integer ``column``, and a filter that they all pass.
 
     The filter reaches a Parquet scan, which then skips the files and pages outside its ranges.
+    Values that are too many to broadcast have a ``sieve``, so that a table is not shuffled whole.
     """
 
     values: DataFrame
     column: str
     in_ranges: Column
+    sieve: Sieve | None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
@@ -36,11 +39,22 @@ class Keys:
             if len(bounds) <= _MAX_BLOCKS:
                 break
         ranges = _widest_apart(sorted(tuple(row[1:]) for row in bounds))
-        return cls(broadcast_if_few(values, n_values), column, F.expr(_in_any(column, ranges)))
+        sieve = Sieve.unless_few(values, column, n_values)
+        in_ranges = F.expr(_in_any(column, ranges))
+        return cls(broadcast_if_few(values, n_values), column, in_ranges, sieve)
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have one of the keys."""
-        return table.where(self.in_ranges).join(self.values, self.column, "left_semi")
+        rows = table.where(self.in_ranges)
+        rows = self.sieve.passed(rows) if self.sieve else rows
+        return rows.join(self.values, self.column, "left_semi")
+
+    def omit(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have none of the keys."""
+        if not self.sieve:
+            return table.join(self.values, self.column, "left_anti")
+        doubtful = self.sieve.passed(table).join(self.values, self.column, "left_anti")
+        return doubtful.unionByName(self.sieve.held_back(table))
 
 
 def _widest_apart(bounds: list[tuple[int, int]]) -> list[tuple[int, int]]:

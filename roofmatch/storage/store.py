@@ -8,7 +8,7 @@ and nothing is deleted.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
@@ -24,6 +24,12 @@ from roofmatch.storage.scratch import stage
 # A table with more parts than this has its later ones merged, to keep records and reading cheap.
 MAX_PARTS = 12
 
+type Pick = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Change:
@@ -32,12 +38,14 @@ class Change:
     Without ``key`` they are appended. With it they replace the stored rows of the same key, or
     those whose key is in ``replaces``, which can also name keys that get no new rows. The
     ``order`` of a table's first change holds for all its files, so that readers can skip by it.
+    Bulky rows that are ``well_spread`` already are not shuffled: each file is sorted on its own.
     """
 
     rows: DataFrame
     key: Sequence[str] = ()
     replaces: DataFrame | None = None
     order: Sequence[str] = ()
+    well_spread: bool = False
 
 
 class Store:
@@ -56,10 +64,13 @@ class Store:
         """Whether a commit has created the table."""
         return table in self._latest()["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as of the newest commit. Later commits don't affect the frame."""
+    def read(self, table: str, pick: Pick = _all_rows) -> DataFrame:
+        """The table as of the newest commit. Later commits don't affect the frame.
+
+        ``pick`` chooses rows before the join that drops replaced ones, which is then that small.
+        """
         entry = self._latest()["tables"][table]
-        return self._current_rows(entry, entry["parts"])
+        return self._current_rows(entry, entry["parts"], pick)
 
     def commit(self, changes: Mapping[str, Change], **progress: Any) -> None:
         """Apply changes to any number of tables and record progress, as one step."""
@@ -104,8 +115,10 @@ class Store:
             parts[1:] = [self._write(table, entry, self._merged(entry, parts[1:]), rebalance=True)]
 
     def _write(self, table: str, entry: dict, change: Change, rebalance: bool) -> dict:
-        folder, rows = f"{table}/{uuid.uuid4().hex}", change.rows
-        if order := entry.get("order"):
+        folder, rows, order = f"{table}/{uuid.uuid4().hex}", change.rows, entry.get("order")
+        if change.well_spread:
+            rows = rows.sortWithinPartitions(*order) if order else rows
+        elif order:
             # Ranges are chosen from a sample, which would compute the rows a second time.
             rows = stage(rows).repartitionByRange(*order).sortWithinPartitions(*order)
         elif rebalance:
@@ -132,13 +145,13 @@ class Store:
         ]
         return reduce(DataFrame.unionByName, scans)
 
-    def _current_rows(self, entry: dict, parts: list[dict]) -> DataFrame:
+    def _current_rows(self, entry: dict, parts: list[dict], pick: Pick = _all_rows) -> DataFrame:
         """The rows of the parts, less those whose key a later part replaces."""
         row_folders = [part["rows"] for part in parts]
         key_folders = [None, *(part["replaces"] for part in parts[1:])]
         if not any(key_folders):
-            return self._scan(entry, *row_folders)
-        rows = self._scan_numbered(entry, row_folders).alias("stored")
+            return pick(self._scan(entry, *row_folders))
+        rows = pick(self._scan_numbered(entry, row_folders)).alias("stored")
         keys = self._scan_numbered(entry, key_folders).alias("later")
         same_key = " AND ".join(f"stored.{name} = later.{name}" for name in entry["key"])
         is_replaced = F.expr(f"{same_key} AND stored.part_no < later.part_no")

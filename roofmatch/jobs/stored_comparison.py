@@ -51,7 +51,8 @@ class StoredComparison:
             "rows": Change(rows, order=[*CELL, "id"]),
         }
         if with_tiles:
-            changes["tiles"] = Change(pyramid.build_pyramid(rows), order=[*TILE, "feature"])
+            tiles = pyramid.build_pyramid(rows)
+            changes["tiles"] = Change(tiles, order=[*TILE, "feature"], well_spread=True)
         self.store.commit(changes)
 
     def rows(self) -> DataFrame:
@@ -176,7 +177,7 @@ class StoredComparison:
         beside = self.tiles().where(Keys.of(children, "tile_col").in_ranges)
         beside = beside.join(children, TILE, "left_semi").join(stale, TILE, "left_anti")
         dots = pyramid.overview_features(shapes.unionByName(beside))
-        return Change(shapes.unionByName(dots), TILE, replaces=stale)
+        return Change(shapes.unionByName(dots), TILE, replaces=stale, well_spread=True)
 
 
 def _with_yards(buildings: DataFrame, comparison: Comparison) -> DataFrame:

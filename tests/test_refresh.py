@@ -9,7 +9,7 @@ from roofmatch.plans.compare import ROW_COLUMNS
 from roofmatch.storage import scratch
 from roofmatch.storage.key_ranges import Keys
 from roofmatch.storage.store import Store
-from tests.bruteforce import updates
+from tests.bruteforce import outputs, updates
 from tests.bruteforce.land import Land
 from tests.bruteforce.plane import box
 from tests.support import assert_same_rows
@@ -76,3 +76,28 @@ def test_keys_too_many_to_broadcast_let_few_other_rows_into_the_join(spark, monk
     assert_same_rows(keys.pick(rows), [(n,) for n in range(-10_000, 10_000, 20)])
     assert_same_rows(keys.omit(rows), [(n,) for n in range(-10_000, 10_000) if n % 20])
     assert keys.sieve.passed(rows).count() < 1300
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan by which the rows of each stored table were last written."""
+    write, plans = Store._write_folder, {}
+
+    def recording(store, folder, rows):
+        if not folder.endswith("-keys"):
+            plans[folder.split("/")[0]] = rows._jdf.queryExecution().executedPlan().toString()
+        write(store, folder, rows)
+
+    monkeypatch.setattr(Store, "_write_folder", recording)
+    return plans
+
+
+def test_a_large_batch_replaces_tiles_without_a_shuffle_by_range(
+    spark, land, tmp_path, monkeypatch, write_plans
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_KEYS", 3)
+    stored = created(spark, land, tmp_path, with_tiles=True)
+    assert "rangepartitioning" not in write_plans["tiles"]
+    stored.refresh(inputs.edits(spark, land.folder))
+    assert "rangepartitioning" not in write_plans["tiles"]
+    assert_same_rows(stored.tiles().drop("geom"), outputs.tile_features(land.edited_diff.rows))

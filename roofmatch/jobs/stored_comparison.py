@@ -41,14 +41,16 @@ class StoredComparison:
         comparison = Comparison.of_outlines(
             footprint_outlines(lines.select("line_id", "line")), ways.building_outlines(elements)
         )
-        rows = stage(comparison.rows().select(*_ROW_COLUMNS))
+        rows = comparison.rows().select(*_ROW_COLUMNS)
+        snapshot = elements.select(*ways.EXTRACT_COLUMNS, "version")
         buildings = _with_yards(comparison.buildings, comparison)
+        unshuffled = partial(Change, well_spread=True)
         changes = {
-            "elements": snapshot_change(elements.select(*ways.EXTRACT_COLUMNS, "version")),
-            "uses": Change(ways.node_uses(elements), order=["ref", "id"]),
-            "footprints": Change(units.with_unit(comparison.footprints), order=units.BY_UNIT),
-            "buildings": Change(units.with_unit(buildings), order=units.BY_UNIT),
-            "rows": Change(rows, order=[*CELL, "id"]),
+            "elements": snapshot_change(snapshot, keep_copies=True),
+            "uses": unshuffled(ways.node_uses(elements), order=["ref", "id"]),
+            "footprints": unshuffled(units.with_unit(comparison.footprints), order=units.BY_UNIT),
+            "buildings": unshuffled(units.with_unit(buildings), order=units.BY_UNIT),
+            "rows": unshuffled(rows, order=[*CELL, "id"]),
         }
         if with_tiles:
             tiles = pyramid.build_pyramid(rows)

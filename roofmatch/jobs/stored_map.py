@@ -8,9 +8,13 @@ from roofmatch.storage.key_ranges import Keys
 from roofmatch.storage.store import Change, Store
 
 
-def snapshot_change(elements: DataFrame) -> Change:
-    """A snapshot as the first content of a table of elements: each once, visible, in order."""
-    return Change(elements.dropDuplicates(ELEMENT).withColumn("visible", F.lit(True)), order=["id"])
+def snapshot_change(elements: DataFrame, keep_copies: bool = False) -> Change:
+    """A snapshot as the first content of a table of elements: each once, visible, in order.
+
+    For readers that merge repeated rows themselves, ``keep_copies`` spares it every shuffle.
+    """
+    rows = elements if keep_copies else elements.dropDuplicates(ELEMENT)
+    return Change(rows.withColumn("visible", F.lit(True)), order=["id"], well_spread=keep_copies)
 
 
 class StoredMap:

@@ -131,7 +131,7 @@ class Store:
         return part
 
     def _write_folder(self, folder: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", compression="zstd")
 
     def _scan(self, entry: dict, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))

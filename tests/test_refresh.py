@@ -101,3 +101,10 @@ def test_a_large_batch_replaces_tiles_without_a_shuffle_by_range(
     stored.refresh(inputs.edits(spark, land.folder))
     assert "rangepartitioning" not in write_plans["tiles"]
     assert_same_rows(stored.tiles().drop("geom"), outputs.tile_features(land.edited_diff.rows))
+
+
+def test_the_first_tables_are_written_without_a_shuffle(spark, street, tmp_path, write_plans):
+    created(spark, street, tmp_path)
+    assert "rangepartitioning" not in write_plans.pop("rows")
+    assert write_plans.keys() == {"elements", "uses", "footprints", "buildings"}
+    assert not [table for table, plan in write_plans.items() if " Exchange " in plan]

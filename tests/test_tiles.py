@@ -13,6 +13,7 @@ from roofmatch.operators.pyramid import build_pyramid
 from roofmatch.plans import inputs, tiles
 from roofmatch.sinks.combined import write_combined
 from roofmatch.sinks.vector_tiles import current_tile_set, publish_tiles
+from roofmatch.sources.vector_tiles import inspect_tiles
 from tests.bruteforce.land import grouped
 from tests.bruteforce.outputs import thinned_tiles
 from tests.bruteforce.plane import place_in_tile, signed_area, tile_square
@@ -126,6 +127,20 @@ def test_the_geojson_route_ends_in_files_with_the_kept_features(spark, land, tmp
         assert sum(about.get("weight", 1) for about, *_ in decoded[*tile]) == n_features
 
 
+def test_large_tiles_are_not_all_decoded_by_one_task(spark, tmp_path):
+    # Made up for the test: a layer of one feature, and a padding field that readers step over.
+    tile = bytes([26, 9, 10, 1, 97, 40, 64, 18, 2, 18, 0])
+    padding = bytes([34, 128, 128, 64]) + bytes(1 << 20)
+    (tmp_path / "12" / "0").mkdir(parents=True)
+    for row in range(2000):
+        (tmp_path / "12" / "0" / f"{row}.mvt").write_bytes(tile + padding * (row < 40))
+    listed = inspect_tiles(spark, str(tmp_path)).selectExpr("spark_partition_id()", "n_bytes")
+    tasks = grouped(listed.collect(), lambda row: row[0]).values()
+    loads = [sum(row.n_bytes for row in rows) for rows in tasks]
+    assert sum(loads) == 2000 * len(tile) + 40 * len(padding)
+    assert max(loads) <= 16 << 20
+
+
 def test_the_pyramid_computes_its_rows_once(spark, land, capsys):
     features = build_pyramid(inputs.comparison(spark, land.folder).rows())
     assert "Join" not in executed_plan(features, capsys)

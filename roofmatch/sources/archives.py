@@ -96,7 +96,7 @@ def read_footprint_files(
 
     text = load_files(spark, splittable, "text")
     lines = text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
-    lines = spread(lines, "line_id")
+    lines = spread(lines, "line_id", even_splits=True)
     if not (uris := absolute_uris(spark, streamed) + downloads):
         return lines
     files = pa.table({"file_name": uris, "content": pa.nulls(len(uris), pa.binary())})

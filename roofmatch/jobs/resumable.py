@@ -14,6 +14,7 @@ from roofmatch.functions.grid import CELL_ZOOM
 from roofmatch.operators.comparison import Comparison
 from roofmatch.operators.cover import cell_by_cell, in_cells
 from roofmatch.operators.pyramid import MIN_ZOOM, next_zoom_features, shape_features
+from roofmatch.operators.row_numbers import with_row_numbers
 from roofmatch.operators.units import clustered, list_units, unit_of_cell
 from roofmatch.sources import DETECTED, MAPPED
 from roofmatch.storage.store import Change, Store
@@ -22,13 +23,13 @@ from roofmatch.storage.store import Change, Store
 def compare_in_units(store: Store, comparison: Callable[[], Comparison], waves: int = 16) -> None:
     """Fill the store's table 'rows' with the per-cell comparison, some units at a time.
 
-    ``comparison`` is called by the first run only. Its features are stored by unit, each in every
-    cell it covers, so that a wave reads just its own units and misses no partner.
+    ``comparison`` is called by the first run only. Its features are stored in files sorted by unit,
+    each in every cell it covers, so that a wave reads just its own units and misses no partner.
     """
     attempt = store.progress().get("attempt", 0) + 1
     if not store.has("features"):
         placed = in_cells(comparison().features).withColumns(unit_of_cell())
-        features = clustered(cell_by_cell(placed))
+        features = with_row_numbers(clustered(cell_by_cell(placed)))
         store.commit({"features": Change(features)}, attempt=attempt, finished_units=[])
     features, finished = store.read("features"), store.progress()["finished_units"]
     units = list_units(features)

@@ -33,8 +33,8 @@ def with_unit(features: DataFrame) -> DataFrame:
 
 
 def clustered(rows: DataFrame) -> DataFrame:
-    """Rows arranged to be written by ``unit``. A large unit is still spread over many files."""
-    return rows.hint("rebalance", "unit").sortWithinPartitions("unit")
+    """Rows arranged to be written by ``unit``, without a shuffle: each file is in that order."""
+    return rows.sortWithinPartitions("unit")
 
 
 def list_units(rows: DataFrame) -> list[int]:

@@ -113,6 +113,24 @@ def test_each_side_shuffles_and_sorts_its_geometry_once(spark, capsys):
     assert re.findall(with_geometry, capsys.readouterr().out) == ["Exchange", "Sort"] * 2
 
 
+def test_many_links_label_the_rows_without_shuffling_them(spark, monkeypatch, capsys):
+    footprints = [plot(box(x, 0, x + 10, 10)) for x in range(0, 9000, 50)]
+    outlines = [(1, 1, 11, 11), (-1, -1, 30, 30), (9, 0, 19, 10), (20, 20, 30, 30)]
+    buildings = [
+        plot(box(x + west, south, x + east, north))
+        for x, (west, south, east, north) in zip(range(0, 9000, 50), outlines * 45)
+    ]
+    sides = features_of(spark, "bing", footprints), features_of(spark, "osm", buildings)
+    comparison = Comparison(*sides)
+    expected = comparison.rows(keep_unresolved=True)
+    assert expected.select("outcome").distinct().count() == 4
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_KEYS", 20)
+    rows = comparison.rows(keep_unresolved=True)
+    assert rows.dtypes == expected.dtypes
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+    assert " Exchange " not in executed_plan(rows, capsys)
+
+
 def test_a_wide_ring_meets_its_huts_in_several_tasks(spark):
     spots = range(0, 710, 5)
     huts = features_of(spark, "bing", [plot(box(x, y, x + 3, y + 3)) for x in spots for y in spots])
